@@ -1,0 +1,32 @@
+"""Exact percentiles. Spark's own gather all values of a group in one task's memory."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from smeltery.operators.joins import join_groups
+from smeltery.operators.running import SLICE, in_slices
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], count: str
+) -> DataFrame:
+    """Per group, its number ``n`` of non-null values as ``count``, and one column per percent.
+
+    Percent ``p`` is the value at position ``ceil(p * n / 100)`` in ascending order.
+    """
+    sliced = in_slices(rows.select(*keys, value).dropna(subset=[value]), keys, [value])
+    group = Window.partitionBy(*keys)
+    size = F.count("*")
+    slices = sliced.groupBy(*keys, SLICE).agg(
+        (F.sum(size).over(group.orderBy(SLICE)) - size).alias("_before"),
+        F.sum(size).over(group).alias(count),
+    )
+    place = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(value))
+    placed = join_groups(sliced.withColumn("_place", place), slices, [*keys, SLICE], "inner")
+    picks = (
+        F.expr(f"max({value}) FILTER (WHERE _before + _place = ({p} * {count} + 99) div 100) {name}")
+        for name, p in percents.items()
+    )
+    return placed.groupBy(*keys, count).agg(*picks)

@@ -1,0 +1,84 @@
+"""Paths on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Path:
+    """A file or folder. It cannot be removed; only an :class:`OwnPath` can."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = str(location).rstrip("/")
+
+    def __str__(self) -> str:
+        return self.location
+
+    def __truediv__(self, name: str) -> "Path":
+        return Path(self.spark, f"{self.location}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
+    def _hadoop(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        files, path = self._hadoop()
+        return files.exists(path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        files, path = self._hadoop()
+        return files.getContentSummary(path).getLength()
+
+    def folder_names(self) -> list[str]:
+        """The names of the subfolders that Spark does not treat as hidden."""
+        files, path = self._hadoop()
+        names = (item.getPath().getName() for item in files.listStatus(path) if item.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def last_match(self, pattern: str) -> "Path | None":
+        """The child that matches a glob pattern and sorts last."""
+        files, path = (self / pattern)._hadoop()
+        matches = files.globStatus(path)
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        files, path = self._hadoop()
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def new_child(self, prefix: str) -> "OwnPath":
+        """Reserve a name in this folder that nothing else uses."""
+        return OwnPath(self.spark, f"{self.location}/{prefix}{uuid.uuid4().hex}")
+
+    def publish_text(self, name: str, text: str) -> "OwnPath":
+        """Create a file in this folder that appears whole or not at all, and replaces nothing."""
+        files, staged = self.new_child(".staged-")._hadoop()
+        stream = files.create(staged, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = self / name
+        if target.exists() or not files.rename(staged, target._hadoop()[1]):
+            raise FileExistsError(str(target))
+        return OwnPath(self.spark, str(target))
+
+
+class OwnPath(Path):
+    """A file or folder that this process created, and may therefore remove."""
+
+    def own_folders(self) -> list["OwnPath"]:
+        return [OwnPath(self.spark, f"{self.location}/{name}") for name in self.folder_names()]
+
+    def remove(self) -> None:
+        files, path = self._hadoop()
+        files.delete(path, True)

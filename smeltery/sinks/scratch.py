@@ -1,0 +1,57 @@
+"""Intermediate tables in the cluster's shared folder.
+
+Writing an intermediate result cuts its lineage in a way that survives lost executors, and tells
+the optimizer its true size.
+"""
+
+import functools
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.sinks.paths import OwnPath, Path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def new_shared_folder(spark: SparkSession, label: str) -> OwnPath:
+    """An unused folder that every executor can reach."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+        root = _single_machine_folder()
+    return Path(spark, root).new_child(f"smeltery-{label}-")
+
+
+@functools.cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="smeltery-")
+
+
+class Scratch:
+    """Intermediate tables that are removed together when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_shared_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now and return them as read back."""
+        location = str(self._folder.new_child("table-"))
+        rows.write.parquet(location)
+        return self._spark.read.schema(rows.schema).parquet(location)
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like :meth:`Scratch.keep`, for rows that a returned DataFrame still needs.
+
+    As with a checkpoint, the files stay until the shared folder is cleaned.
+    """
+    return Scratch(rows.sparkSession).keep(rows)
