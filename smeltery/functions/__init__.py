@@ -1 +1,4 @@
-"""Column expressions. All are native to Spark and ignore the session time zone."""
+"""Native Spark expressions, none of which depends on the session time zone.
+
+Each takes and returns SQL text, so that they nest in formulas and in ``selectExpr``.
+"""

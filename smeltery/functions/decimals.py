@@ -1,4 +1,4 @@
-"""Exact decimal products.
+"""Exact decimal arithmetic.
 
 When a product needs more than 38 digits Spark gives up fraction digits, so a score would be
 rounded twice. Multiplying whole numbers of each factor's smallest unit avoids that.
@@ -7,48 +7,45 @@ rounded twice. Multiplying whole numbers of each factor's smallest unit avoids t
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from smeltery.model.tables import MEASURE
 
-_MEASURE_WHOLE_DIGITS = 15
+_WHOLE_DIGITS, _PLACES = 15, 4
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Exact:
     """A decimal held as a count of units of ``10 ** -scale``; null once it passes 38 digits."""
 
-    units: Column
+    units: str
     scale: int
 
     @classmethod
-    def of(cls, expression: str, scale: int) -> "Exact":
-        """Wrap a decimal SQL expression that has at most ``scale`` fraction digits."""
-        return cls(F.expr(f"cast(({expression}) * {10**scale} AS decimal(38,0))"), scale)
+    def of(cls, number: str, scale: int = _PLACES) -> "Exact":
+        """Wrap a decimal expression that has at most ``scale`` fraction digits."""
+        return cls(f"cast(({number}) * {10**scale} AS decimal(38,0))", scale)
 
     def __mul__(self, other: "Exact") -> "Exact":
-        return Exact(F.try_multiply(self.units, other.units), self.scale + other.scale)
+        return Exact(f"try_multiply({self.units}, {other.units})", self.scale + other.scale)
 
     def percent(self) -> "Exact":
         """This value divided by 100."""
         return Exact(self.units, self.scale + 2)
 
-    def exceeds(self, bound: Decimal) -> Column:
-        """Compare the unrounded value with a bound."""
-        return self.units > int(bound.scaleb(self.scale))
+    def exceeds(self, bound: Decimal) -> str:
+        """Whether the unrounded value is above a bound."""
+        return f"({self.units} > {int(bound.scaleb(self.scale))})"
 
-    def rounded(self) -> Column:
+    def rounded(self) -> str:
         """The value rounded half-up to a measure; null if it does not fit."""
-        narrowed = self.units.try_cast(f"decimal({_MEASURE_WHOLE_DIGITS + self.scale},0)")
-        return (narrowed * F.expr(f"1e-{self.scale}BD")).try_cast(MEASURE)
+        fitting = f"try_cast({self.units} AS decimal({_WHOLE_DIGITS + self.scale},0))"
+        return f"try_cast(round({fitting}, {_PLACES - self.scale}) * 1e-{self.scale}BD AS {MEASURE})"
 
 
-def exact_sum(measure: str) -> Column:
+def exact_sum(measure: str) -> str:
     """The sum of a measure, with room for any number of rows."""
-    return F.sum(F.col(measure).cast("decimal(38,4)"))
+    return f"sum(cast({measure} AS decimal(38,{_PLACES})))"
 
 
-def mean(measure: str) -> Column:
+def mean(measure: str) -> str:
     """The mean of a measure as a double. It is summed exactly, so row order cannot move it."""
-    return F.try_divide(exact_sum(measure).cast("double"), F.count(measure))
+    return f"try_divide(double({exact_sum(measure)}), count({measure}))"

@@ -1,50 +1,50 @@
-"""Geometry on a spherical Earth. Coordinates are degrees, passed by column name."""
+"""Geometry on a spherical Earth. Coordinates are in degrees."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+EARTH_RADIUS_KM = 6371
 
-EARTH_RADIUS_KM = 6371.0
 
-
-def on_globe(lat: str, lon: str) -> Column:
+def on_globe(lat: str, lon: str) -> str:
     """Whether both coordinates are present and within range."""
-    return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180)
+    return f"({lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180)"
 
 
-def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     """Great-circle distance; null if a coordinate is missing."""
-    phi1, phi2 = F.radians(lat1), F.radians(lat2)
-    north = F.sin((phi2 - phi1) / 2)
-    east = F.sin((F.radians(lon2) - F.radians(lon1)) / 2)
-    share = F.pow(north, 2) + F.cos(phi1) * F.cos(phi2) * F.pow(east, 2)
+    share = (
+        f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+        f" + cos(radians({lat1})) * cos(radians({lat2}))"
+        f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
+    )
     # Rounding can push the share a hair outside 0..1, where the roots would be NaN.
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(share)), F.sqrt(F.abs(1 - share)))
+    return f"({2 * EARTH_RADIUS_KM} * atan2(sqrt(abs({share})), sqrt(abs(1 - {share}))))"
 
 
-def cartesian_km(lat: str, lon: str) -> dict[str, Column]:
+def cartesian_km(lat: str, lon: str) -> dict[str, str]:
     """A position as x, y and z from the Earth's centre, free of date line and pole seams."""
-    phi, lam = F.radians(lat), F.radians(lon)
-    ring = F.cos(phi) * EARTH_RADIUS_KM
-    return {"x": ring * F.cos(lam), "y": ring * F.sin(lam), "z": F.sin(phi) * EARTH_RADIUS_KM}
+    ring = f"{EARTH_RADIUS_KM} * cos(radians({lat}))"
+    return {
+        "x": f"({ring} * cos(radians({lon})))",
+        "y": f"({ring} * sin(radians({lon})))",
+        "z": f"({EARTH_RADIUS_KM} * sin(radians({lat})))",
+    }
 
 
-def geographic(x: Column, y: Column, z: Column) -> dict[str, Column]:
+def geographic(x: str, y: str, z: str) -> dict[str, str]:
     """Latitude and longitude of the surface point above or below x, y and z."""
-    return {"lat": F.degrees(F.atan2(z, F.hypot(x, y))), "lon": F.degrees(F.atan2(y, x))}
+    return {"lat": f"degrees(atan2({z}, hypot({x}, {y})))", "lon": f"degrees(atan2({y}, {x}))"}
 
 
-def heading_vector(lat: str, lon: str, heading: str) -> dict[str, Column]:
+def heading_vector(lat: str, lon: str, heading: str) -> dict[str, str]:
     """The x, y and z of a unit step from a position along a heading, clockwise from north."""
-    phi, lam, course = F.radians(lat), F.radians(lon), F.radians(heading)
-    north, east = F.cos(course), F.sin(course)
-    inward = north * F.sin(phi)
+    north, east = f"cos(radians({heading}))", f"sin(radians({heading}))"
+    inward = f"{north} * sin(radians({lat}))"
     return {
-        "x": -inward * F.cos(lam) - east * F.sin(lam),
-        "y": -inward * F.sin(lam) + east * F.cos(lam),
-        "z": north * F.cos(phi),
+        "x": f"(-{inward} * cos(radians({lon})) - {east} * sin(radians({lon})))",
+        "y": f"(-{inward} * sin(radians({lon})) + {east} * cos(radians({lon})))",
+        "z": f"({north} * cos(radians({lat})))",
     }
 
 
-def wrap_heading(degrees: Column | str) -> Column:
+def wrap_heading(degrees: str) -> str:
     """A decimal heading brought into 0 up to but excluding 360."""
-    return F.pmod(degrees, F.lit(360)).cast("decimal(19,4)")
+    return f"cast(pmod({degrees}, 360) AS decimal(19,4))"

@@ -1,85 +1,67 @@
 """Strict JSON parsing, and typed values from the text of JSON fields."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from smeltery.functions.times import iso_text
 from smeltery.model.tables import COORDINATE, FLAG, MEASURE, TEXT, TIME
 
 # What the text of a field must look like to be read as each type. Spark's casts alone would
 # also accept padding, "yes" and "no", and times without a zone.
-_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?0*\d{1,4})?"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?"
 _PATTERNS = {
     MEASURE: _NUMBER,
     COORDINATE: _NUMBER,
     FLAG: "true|false",
-    TIME: r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z",
+    TIME: r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?Z",
 }
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: str) -> str:
     """Parse text into a variant that :func:`document_value` can read.
 
     Spark's parser stops after the first value and ignores the rest. Parsing the text as the
     first of two array elements makes trailing garbage an error.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]")))
+    return f"try_parse_json(concat('[', {text}, ',true]'))"
 
 
-def document_value(document: Column, path: str, schema: str) -> Column:
-    """The value at ``path`` (such as ``""`` or ``".payload"``) of a parsed document.
+def document_value(document: str, schema: str, *paths: str) -> str:
+    """The value at the first of some paths (such as ``$`` or ``$.payload``) that fits ``schema``.
 
-    Null if the text was not exactly one JSON value, or the value does not fit ``schema``.
+    Null if there is none, or the text was not exactly one JSON value.
     """
     is_single = (
-        F.try_variant_get(document, "$[1]", "boolean")
-        & F.try_variant_get(document, "$[2]", "variant").isNull()
+        f"try_variant_get({document}, '$[1]', 'boolean')"
+        f" AND try_variant_get({document}, '$[2]') IS NULL"
     )
-    return F.when(is_single, F.try_variant_get(document, f"$[0]{path}", schema))
+    values = (f"try_variant_get({document}, '$[0]{path[1:]}', '{schema}')" for path in paths)
+    return f"if({is_single}, coalesce({', '.join(values)}), NULL)"
 
 
-def _typed_sql(text: str, kind: str) -> str:
-    if kind == TEXT:
-        return text
-    return rf"if({text} RLIKE r'\A(?:{_PATTERNS[kind]})\z', try_cast({text} AS {kind}), NULL)"
+def field_text(variant: str, name: str) -> str:
+    """A field of a JSON object: a string as it is, and any other value as its JSON text."""
+    return f"try_variant_get({variant}, '$.{name}', 'string')"
 
 
-def typed_value(text_column: str, kind: str) -> Column:
+def typed_value(text: str, kind: str) -> str:
     """Field text as a value of a declared type; null if it does not fit."""
-    return F.expr(_typed_sql(text_column, kind))
-
-
-def typed_fields(map_column: str, columns: Mapping[str, str]) -> list[Column]:
-    """One typed column per declared field of a map from field name to field text."""
-    return [
-        F.expr(_typed_sql(f"{map_column}['{name}']", kind) + f" AS `{name}`")
-        for name, kind in columns.items()
-    ]
-
+    if kind == TEXT:
+        return text
+    return rf"try_cast(regexp_extract({text}, r'\A(?:{_PATTERNS[kind]})\z', 0) AS {kind})"
 
-def is_readable(text_column: str, kind: Column) -> Column:
-    """Whether field text fits the type named in a column."""
-    fits = kind == TEXT
-    for name in _PATTERNS:
-        fits |= (kind == name) & typed_value(text_column, name).isNotNull()
-    return fits
 
+def is_readable(text: str, kind: str) -> str:
+    """Whether field text fits the type that the expression ``kind`` names."""
+    cases = (f"WHEN '{name}' THEN {typed_value(text, name)} IS NOT NULL" for name in _PATTERNS)
+    return f"CASE {kind} {' '.join(cases)} ELSE true END"
 
-def canonical_text(text_column: str, kind: Column) -> Column:
-    """Field text in the one spelling of its typed value; null if it does not fit its type.
 
-    The type comes from a column, so fields of all tables can be handled in one pass.
+def canonical_text(text: str, kind: str) -> str:
+    """Field text in the one spelling of its value as the type that ``kind`` names, or null."""
+    return f"""
+        CASE {kind}
+            WHEN '{MEASURE}' THEN format_number({typed_value(text, MEASURE)}, '0.0000')
+            WHEN '{COORDINATE}' THEN format_number({typed_value(text, COORDINATE)}, '0.00000000')
+            WHEN '{FLAG}' THEN string({typed_value(text, FLAG)})
+            WHEN '{TIME}' THEN {iso_text(typed_value(text, TIME))}
+            ELSE {text}
+        END
     """
-    return (
-        F.when(kind == MEASURE, _plain_number(typed_value(text_column, MEASURE), 4))
-        .when(kind == COORDINATE, _plain_number(typed_value(text_column, COORDINATE), 8))
-        .when(kind == FLAG, typed_value(text_column, FLAG).cast(TEXT))
-        .when(kind == TIME, iso_text(typed_value(text_column, TIME)))
-        .otherwise(F.col(text_column))
-    )
-
-
-def _plain_number(number: Column, places: int) -> Column:
-    return F.call_function("format_number", number, F.lit("0." + "0" * places))

@@ -1,35 +1,42 @@
 """Cleaning of text labels, and comparison on ordered scales."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def literals(labels: Iterable[str]) -> str:
+    """Labels from the library's own lists as comma-separated SQL strings."""
+    return ", ".join(f"'{label}'" for label in labels)
 
-def standardise(label: Column | str) -> Column:
+
+def is_one_of(label: str, allowed: Iterable[str]) -> str:
+    return f"({label} IN ({literals(allowed)}))"
+
+
+def standardise(label: str) -> str:
     """Strip outer spaces, then lower-case."""
-    return F.lower(F.trim(label))
+    return f"lower(trim({label}))"
 
 
-def squeeze_spaces(text: Column | str) -> Column:
+def squeeze_spaces(text: str) -> str:
     """Strip outer spaces and shrink each inner run of spaces to one."""
-    return F.regexp_replace(F.trim(text), " {2,}", " ")
+    return f"regexp_replace(trim({text}), '  +', ' ')"
 
 
-def rank_on(label: Column, scale: Sequence[str]) -> Column:
+def rank_on(label: str, scale: Sequence[str]) -> str:
     """The position of a label on an ordered scale, from 1; null if it is not on the scale."""
-    return F.nullif(F.array_position(F.lit(list(scale)), label), F.lit(0)).cast("int")
+    ranks = (f"WHEN '{name}' THEN {rank}" for rank, name in enumerate(scale, start=1))
+    return f"CASE {label} {' '.join(ranks)} END"
 
 
-def label_at(rank: Column, scale: Sequence[str]) -> Column:
+def label_at(rank: str, scale: Sequence[str]) -> str:
     """The inverse of :func:`rank_on`."""
-    return F.element_at(F.lit(list(scale)), rank)
+    return f"element_at(array({literals(scale)}), {rank})"
 
 
-def at_least(label: Column, floor: str, scale: Sequence[str]) -> Column:
+def at_least(label: str, floor: str, scale: Sequence[str]) -> str:
     """Whether a label ranks at or above ``floor``.
 
     Comparing the text would put ``critical`` below ``high``. A membership test also reaches
     the file scan as a pushed filter.
     """
-    return label.isin(*scale[scale.index(floor) :])
+    return is_one_of(label, scale[scale.index(floor) :])

@@ -1,49 +1,67 @@
 """Calendar arithmetic in UTC, done on epoch values so that no session setting can shift it."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import UTC, datetime, timedelta
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 # The first and last millisecond of the years 1 to 9999.
-_CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
-def utc_date(time: Column | str) -> Column:
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970. A time without a zone is taken as UTC."""
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return (zoned - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> str:
+    """A constant timestamp."""
+    return f"timestamp_micros({epoch_micros(moment)})"
+
+
+def utc_date(time: str) -> str:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / {SECONDS_PER_DAY})))"
 
 
-def utc_month(time: Column | str) -> Column:
+def utc_month(time: str) -> str:
     """The UTC month of a timestamp as the integer yyyymm."""
-    day = utc_date(time)
-    return F.year(day) * 100 + F.month(day)
+    return f"(year({utc_date(time)}) * 100 + month({utc_date(time)}))"
+
+
+def in_month(time: str, yyyymm: int) -> str:
+    """Whether a timestamp lies in a UTC month, as a range that file scans can skip by."""
+    year, month = divmod(yyyymm, 100)
+    start, end = datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+    return f"({time} >= {instant(start)} AND {time} < {instant(end)})"
 
 
-def utc_hour(time: Column | str) -> Column:
+def utc_hour(time: str) -> str:
     """The start of the UTC hour that holds a timestamp."""
-    seconds = F.unix_seconds(time)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
+    seconds = f"unix_seconds({time})"
+    return f"timestamp_seconds({seconds} - pmod({seconds}, {SECONDS_PER_HOUR}))"
 
 
-def cut_to_millis(time: Column | str) -> Column:
+def cut_to_millis(time: str) -> str:
     """A timestamp without its microseconds, the precision of Gold tables and marts."""
-    return F.date_trunc("millisecond", time)
+    return f"date_trunc('millisecond', {time})"
 
 
-def from_epoch_millis(millis: Column) -> Column:
+def from_epoch_millis(millis: str) -> str:
     """Epoch milliseconds as a timestamp; null if they lie outside the calendar."""
-    return F.when(millis.between(*_CALENDAR_MILLIS), F.timestamp_millis(millis))
+    in_calendar = f"{millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}"
+    return f"if({in_calendar}, timestamp_millis({millis}), NULL)"
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """Seconds from one timestamp to another, with fractions."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
+    return f"((unix_micros({end}) - unix_micros({start})) / {MICROS_PER_SECOND})"
 
 
-def iso_text(time: Column) -> Column:
+def iso_text(time: str) -> str:
     """A timestamp as text like ``2025-01-02T03:04:05.120000Z``."""
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
-    return F.when(time.isNotNull(), F.btrim(F.to_json(F.array(time), options), F.lit('["]')))
+    # Unlike date_format, the JSON writer takes its time zone as an option.
+    options = """map('timeZone', 'UTC', 'timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")"""
+    return f"get_json_object(to_json(named_struct('at', {time}), {options}), '$.at')"

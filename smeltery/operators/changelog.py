@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import join_groups, union_all
+from smeltery.operators.frames import summarise
+from smeltery.operators.joins import join_groups, without_keys
 from smeltery.operators.latest import latest_by_key
 
 CHANGE = "_change"
@@ -31,14 +32,12 @@ def diff(
 
     A row that differs only in the bookkeeping columns ``stamps`` is a restamp, not an update.
     """
-    values = [name for name in new.columns if name not in stamps]
+    row = f"struct({', '.join(new.columns)})"
     pairs = join_groups(
-        old.select(*keys, F.struct(*new.columns).alias("_old")),
-        new.select(*keys, F.struct(*new.columns).alias("_new")),
-        keys,
-        "full",
+        old.selectExpr(*keys, f"{row} AS _old"), new.selectExpr(*keys, f"{row} AS _new"), keys, "full"
     )
-    same_values = " AND ".join(f"_old.`{name}` <=> _new.`{name}`" for name in values)
+    values = [name for name in new.columns if name not in stamps]
+    same_values = " AND ".join(f"_old.{name} <=> _new.{name}" for name in values)
     change = f"""
         CASE
             WHEN _old IS NULL THEN '{INSERTED}'
@@ -54,21 +53,19 @@ def diff(
     )
 
 
-def apply_patches(
-    base: DataFrame, patches: DataFrame, keys: Sequence[str], version: Sequence[str], sequence: str
+def apply_delta(
+    base: DataFrame, delta: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:
-    """Lay a series of deltas, ordered by the column ``sequence``, over a table.
+    """Lay a delta over a table that has the same columns. Deletes stay in the result.
 
-    Per key the greatest ``version`` wins, then the latest delta. Deletes stay in the result.
-    Rows that no delta touches only pass an anti join, so small deltas cause no large shuffle.
+    The delta's row wins, unless the table's is greater in the columns ``version``.
     """
-    touched = patches.select(*keys)
-    contenders = [patches]
+    winners = delta
     if version:
-        versioned = base.where(F.col(version[0]).isNotNull())
-        contenders.append(join_groups(versioned, touched, keys, "left_semi"))
-    winners = latest_by_key(union_all(contenders), keys, [*version, sequence]).drop(sequence)
-    return join_groups(base, touched, keys, "left_anti").unionByName(winners)
+        versioned = base.where(f"{version[0]} IS NOT NULL")
+        rivals = join_groups(versioned, delta.select(*keys), keys, "left_semi")
+        winners = latest_by_key(delta.unionByName(rivals), keys, version)
+    return without_keys(base, delta, keys).unionByName(winners)
 
 
 def without_deletes(delta: DataFrame) -> DataFrame:
@@ -78,15 +75,23 @@ def without_deletes(delta: DataFrame) -> DataFrame:
 
 def upsert_records(delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A delta as JSON key/value records, with a null value for each deleted key."""
-    row = F.struct(*(name for name in delta.columns if name != CHANGE))
+    values = ", ".join(name for name in delta.columns if name != CHANGE)
+    key = F.expr(f"struct({', '.join(keys)})")
+    row = F.expr(f"if({CHANGE} = '{DELETED}', NULL, struct({values}))")
     return delta.select(
         *keys,
-        F.col(CHANGE).alias("change"),
-        F.to_json(F.struct(*keys), RECORD_FORMAT).alias("record_key"),
-        F.when(F.col(CHANGE) != DELETED, F.to_json(row, RECORD_FORMAT)).alias("record_value"),
+        F.expr(f"{CHANGE} AS change"),
+        F.to_json(key, RECORD_FORMAT).alias("record_key"),
+        F.to_json(row, RECORD_FORMAT).alias("record_value"),
     )
 
 
+def record_values(records: DataFrame, schema: str) -> DataFrame:
+    """The rows that upsert records hold. Null values hold none."""
+    row = F.from_json("record_value", schema, RECORD_FORMAT)
+    return records.where("record_value IS NOT NULL").select(F.inline(F.array(row)))
+
+
 def compact_log(
     records: DataFrame,
     keys: Sequence[str] = ("topic", "record_key"),
@@ -96,13 +101,11 @@ def compact_log(
 
     Records without a key are dropped. A null value deletes its key.
     """
-    return (
-        records.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(
-            F.max(offset).alias(offset),
-            F.max_by("record_value", offset).alias("record_value"),
-            (F.count("*") - 1).alias("superseded"),
-        )
-        .where("record_value IS NOT NULL")
+    last = summarise(
+        records.dropna(subset=list(keys)),
+        keys,
+        **{offset: f"max({offset})"},
+        record_value=f"max_by(record_value, {offset})",
+        superseded="count(*) - 1",
     )
+    return last.where("record_value IS NOT NULL")

@@ -5,37 +5,36 @@ never grows, long chains shrink geometrically, and no neighbourhood is gathered
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from smeltery.operators.frames import derive, summarise
 from smeltery.operators.joins import lookup
-from smeltery.sinks.scratch import Scratch, materialise
+from smeltery.runtime.scratch import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map ``node`` to ``root``, the least node of its component, for a two-column edge list.
 
-    Roots themselves are not listed; see :func:`with_root`.
+    Roots themselves are not listed; see :func:`with_root`. Each pass is materialised.
     """
-    oriented = (
+    links = materialise(
         edges.toDF("one", "other")
         .where("one <> other")
         .selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+        .distinct()
     )
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.keep(oriented.distinct())
-        while not _only_stars(links):
-            links = scratch.keep(_small_star(_large_star(links)))
-        return materialise(links)
+    while not _only_stars(links):
+        links = materialise(_small_star(_large_star(links)))
+    return links
 
 
 def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
     """Add the root of each row's node as ``name``. An unlinked node is its own root."""
     joined = lookup(rows, components, node, "node", "left")
-    return joined.withColumn(name, F.coalesce("root", node)).drop("root")
+    return derive(joined, **{name: f"coalesce(root, {node})"}).drop("root")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    return summarise(links, ["node"], least="min(root)")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -56,5 +55,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether each node that points at a root has no other link, in or out."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    tangled = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    nodes = summarise(ends, ["node"], tangled="any(points) AND count(*) > 1")
+    return nodes.where("tangled").isEmpty()

@@ -1,13 +1,21 @@
 """Insert-if-absent with two unique columns, for a whole batch at once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup, union_all
-from smeltery.sinks.scratch import Scratch, materialise
+from smeltery.operators.frames import derive, summarise, union_all
+from smeltery.operators.joins import lookup
+from smeltery.runtime.scratch import materialise
 
 INSERTED = "inserted"
 
+# Offers still undecided after this many passes form chains, which are then settled in order,
+# this many offers at a time.
+_PASSES_BEFORE_CHAINS = 2
+_CHAIN_STEP = 500_000
+
 
 def judge_offers(
     existing: DataFrame, offers: DataFrame, unique: str, order: str, unique_outcome: str
@@ -17,26 +25,26 @@ def judge_offers(
     It is ``id_exists`` if the table by then holds the offer's id, else ``unique_outcome`` if it
     holds its non-null value of ``unique``, else ``inserted``. A skipped offer blocks nothing.
     """
-    columns = ("id", unique)
+    columns = ["id", unique]
     held = existing.select(*columns)
-    candidates = offers.groupBy(*columns).agg(F.min(order).alias("_turn"))
-    holders = union_all([held, _winners(_not_blocked(candidates, held), columns)])
+    candidates = summarise(offers, columns, _turn=f"min({order})")
+    holders = union_all([held, *_winners(_not_blocked(candidates, held), columns)])
 
     judged = offers
     for column in columns:
         # A value held from the start has no turn; it is taken before every offer.
-        since = holders.groupBy(column).agg(F.struct(F.min("_turn").alias("turn")).alias("_since"))
+        since = summarise(holders, [column], _since="struct(min(_turn) AS turn)")
+        is_taken = f"_since IS NOT NULL AND coalesce(_since.turn < {order}, true)"
         judged = lookup(judged, since, column, column, "left")
-        judged = judged.withColumn(
-            f"_{column}_taken",
-            F.expr(f"_since IS NOT NULL AND coalesce(_since.turn < {order}, true)"),
-        ).drop("_since")
-    outcome = (
-        F.when(F.col("_id_taken"), "id_exists")
-        .when(F.col(f"_{unique}_taken"), unique_outcome)
-        .otherwise(INSERTED)
-    )
-    return judged.select(*offers.columns, outcome.alias("outcome"))
+        judged = derive(judged, **{f"_{column}_taken": is_taken}).drop("_since")
+    outcome = f"""
+        CASE
+            WHEN _id_taken THEN 'id_exists'
+            WHEN _{unique}_taken THEN '{unique_outcome}'
+            ELSE '{INSERTED}'
+        END
+    """
+    return judged.selectExpr(*offers.columns, f"{outcome} AS outcome")
 
 
 def _not_blocked(candidates: DataFrame, holders: DataFrame) -> DataFrame:
@@ -46,21 +54,39 @@ def _not_blocked(candidates: DataFrame, holders: DataFrame) -> DataFrame:
     return candidates
 
 
-def _winners(candidates: DataFrame, columns: tuple[str, str]) -> DataFrame:
-    """The candidates that get inserted.
+def _winners(candidates: DataFrame, columns: list[str]) -> list[DataFrame]:
+    """The candidates that get inserted. Each pass finds some, and removes those they block."""
+    winners, undecided = [], materialise(candidates)
+    while not undecided.isEmpty():
+        is_chained = len(winners) >= _PASSES_BEFORE_CHAINS and len(winners) % 2 == 0
+        settle = _earliest_in_order if is_chained else _first_for_both_values
+        winners.append(materialise(settle(undecided, columns)))
+        undecided = materialise(_not_blocked(undecided, winners[-1].select(*columns)))
+    return winners
 
-    A candidate that comes first for each of its values wins whatever happens to the others.
-    Removing the winners and those they block lets the next ones come first, until none is left.
-    """
-    with Scratch(candidates.sparkSession) as scratch:
-        undecided = scratch.keep(candidates)
-        winners = [undecided.limit(0)]
-        while not undecided.isEmpty():
-            leading = undecided
-            for column in columns:
-                firsts = undecided.groupBy(column).agg(F.min("_turn").alias("_first"))
-                leading = lookup(leading, firsts, column, column, "left")
-                leading = leading.where("_first IS NULL OR _first = _turn").drop("_first")
-            winners.append(scratch.keep(leading))
-            undecided = scratch.keep(_not_blocked(undecided, winners[-1].select(*columns)))
-        return materialise(union_all(winners))
+
+def _first_for_both_values(undecided: DataFrame, columns: list[str]) -> DataFrame:
+    """A candidate that comes first for each of its values wins, whatever happens to the others."""
+    leading = undecided
+    for column in columns:
+        firsts = summarise(undecided, [column], _first="min(_turn)")
+        leading = lookup(leading, firsts, column, column, "left")
+        leading = leading.where("_first IS NULL OR _first = _turn").drop("_first")
+    return leading
+
+
+def _earliest_in_order(undecided: DataFrame, columns: list[str]) -> DataFrame:
+    """The winners among a bounded number of earliest candidates, whom no later one can affect."""
+
+    def offer_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
+        for batch in batches:
+            wins = []
+            for offer in batch.select(columns).to_pylist():
+                claims = {claim for claim in offer.items() if claim[1] is not None}
+                wins.append(taken.isdisjoint(claims))
+                if wins[-1]:
+                    taken |= claims
+            yield batch.filter(pa.array(wins, pa.bool_()))
+
+    return undecided.orderBy("_turn").limit(_CHAIN_STEP).mapInArrow(offer_each, undecided.schema)

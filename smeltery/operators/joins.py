@@ -1,9 +1,8 @@
 """Joins on keys that may be hot. None forces a broadcast: Spark decides by size."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,15 +27,15 @@ def referring_to(rows: DataFrame, other: DataFrame, on: str, key: str = "id") ->
 def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named key columns, with null matching null as it does in a grouping."""
     renamed = {key: f"_other_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"`{key}` <=> `{copy}`" for key, copy in renamed.items()))
+    same_group = F.expr(" AND ".join(f"{key} <=> {copy}" for key, copy in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name; a column that one of them lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``other``, which holds each key at most once.
 
-
-def zero_if_null(*names: str) -> dict[str, Column]:
-    """Replacements for counts that an outer join left empty."""
-    return {name: F.coalesce(name, F.lit(0)) for name in names}
+    This is an outer join because Spark moves a later :func:`referring_to` below one, but not
+    below an anti join. A caller that wants few of the rows then never shuffles the rest.
+    """
+    marked = join_groups(rows, other.selectExpr(*keys, "true AS _listed"), keys, "left")
+    return marked.where("_listed IS NULL").drop("_listed")

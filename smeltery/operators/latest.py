@@ -7,22 +7,21 @@ columns are still pruned.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # Of two events, the one that is greater in these columns is the later.
 EVENT_ORDER = ("event_time", "id")
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``."""
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, number).where(f"{rank} <= {limit:d}")
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {limit:d}")
 
 
-def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key."""
     return first_rows(rows, keys, order, 1, "_rank").drop("_rank")
 
@@ -31,7 +30,7 @@ def latest_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:
     """The row of each key that is greatest in ``order``, where null is lowest."""
-    return first_by_key(rows, keys, [F.desc(name) for name in order])
+    return first_by_key(rows, keys, [f"{name} DESC" for name in order])
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:

@@ -1,104 +1,117 @@
-"""Running totals and row numbers within groups of any size.
+"""Running totals within groups of any size.
 
-A plain window sends a whole group to one task. Here the ordered rows are cut into *slices*.
-Each slice is totalled on its own, one small row per slice carries the totals of all earlier
-slices into it, and the window runs over one slice at a time.
+A plain window sends a whole group to one task. Here each large group is cut into *slices* of
+consecutive rows. One small row per slice carries the totals of all earlier slices into it, and
+the window runs over one slice at a time. The rows themselves are still shuffled only once.
+
+The cuts are placed by a sample. They decide how even the tasks are, never what comes out.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import union_all, zero_if_null
-from smeltery.operators.latest import first_rows
-from smeltery.sinks.scratch import materialise
+from smeltery.operators.frames import derive, summarise, union_all
+from smeltery.operators.joins import join_groups
+from smeltery.runtime.scratch import materialise
+from smeltery.runtime.sizes import UNKNOWN_BYTES, input_bytes, is_small
+
+SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS = "spark.smeltery.rowsPerSlice", 20_000
 
-SLICE = "_slice"
+# Fewer than 2**_CUT_BITS cuts are broadcast, whatever the size of the input.
+_CUT_BITS = 17
+_SAMPLES_PER_SLICE = 8
 
-# Spark applies larger limits per group only after the shuffle.
-_MAX_GROUP_LIMIT = 1000
+# Parquet bytes per row, for thinning the sample of a very large input.
+_TYPICAL_ROW_BYTES = 32
 
 
 class Total(NamedTuple):
-    """A value per row, and an aggregate that can also merge its own results (sum, min, max)."""
+    """An aggregate that can merge its own results (``sum``, ``min`` or ``max``), and its input."""
 
-    value: Column
-    merge: Callable[[str], Column]
+    merge: str
+    value: str
 
 
 Totals = Mapping[str, Total]
 
 
-def merged(totals: Totals) -> list[Column]:
-    """Aggregates that merge the columns named after the totals."""
-    return [total.merge(name).alias(name) for name, total in totals.items()]
-
-
-def accumulate(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], totals: Totals
-) -> DataFrame:
-    """Replace each total's column by its merge over the earlier rows of a bounded group."""
-    earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: t.merge(name).over(earlier) for name, t in totals.items()})
-
-
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number consecutive stretches of the sorted rows, each about as large as the others.
-
-    The boundaries come from a sample, so the result is stored to make every use agree on them.
-    """
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
-
-
-def totals_before(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Totals
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals
 ) -> DataFrame:
     """Add to each row the totals of the rows before it in its group; null for the first.
 
-    ``sliced`` comes from :func:`in_slices` with the same keys and order, and may be filtered.
+    ``order`` is ascending with nulls first. Its last expression must tell the rows of a group
+    apart. Large input is read up to three times, so it must be deterministic.
     """
-    rows = sliced.withColumns({name: total.value for name, total in totals.items()})
-    per_slice = rows.groupBy(*keys, SLICE).agg(*merged(totals))
-    carried = accumulate(per_slice, keys, [SLICE], totals).dropna("all", subset=list(totals))
-    both = union_all([rows.withColumn("_is_row", F.lit(True)), carried])
-    running = accumulate(both, [*keys, SLICE], [F.asc_nulls_first("_is_row"), *order], totals)
-    return running.where("_is_row").drop("_is_row")
-
+    valued = derive(rows, **{name: total.value for name, total in totals.items()})
+    if is_small(rows):
+        return _accumulate(valued, keys, order, totals)
 
-def totals_after(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals
-) -> DataFrame:
-    """Like :func:`totals_before`, for the rows that follow in an ascending order."""
-    mirrored = -F.col(SLICE)
-    backwards = [F.desc(name) for name in order]
-    running = totals_before(sliced.withColumn(SLICE, mirrored), keys, backwards, totals)
-    return running.withColumn(SLICE, mirrored)
+    place = ", ".join(f"'by_{index}', {value}" for index, value in enumerate(order))
+    placed = derive(valued, _place=f"named_struct({place})")
+    cuts = _cuts(placed.where(f"pmod(xxhash64({order[-1]}), {_sample_stride(rows)}) = 0"), keys)
 
+    contributions = placed.dropna("all", subset=list(totals)).select(*keys, "_place", *totals)
+    every_slice = cuts.selectExpr(*keys, "explode(sequence(0, size(_cuts))) AS _slice")
+    per_slice = merge_totals(
+        union_all([_in_slices(contributions, cuts, keys, "inner"), every_slice]),
+        [*keys, "_slice"],
+        totals,
+    )
+    carried = _accumulate(per_slice, keys, ["_slice"], totals)
 
-def count_before(sliced: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``rows_before``: how many rows precede each row in its group."""
-    counted = totals_before(sliced, keys, order, {"rows_before": Total(F.lit(1), F.sum)})
-    return counted.withColumns(zero_if_null("rows_before"))
+    # Carried totals have no place, so they sort before the rows of their slice.
+    sliced = union_all([_in_slices(placed, cuts, keys, "left"), carried])
+    running = _accumulate(sliced, [*keys, "_slice"], ["_place"], totals)
+    return running.where("_place IS NOT NULL").drop("_place", "_slice")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows of each group from 1, as ``position``."""
-    return _as_position(count_before(in_slices(rows, keys, order), keys, order))
+def merge_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
+    """Per key, merge the columns that are named after the totals."""
+    merges = {name: f"{total.merge}({name})" for name, total in totals.items()}
+    return summarise(rows, keys, **merges)
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
+def _accumulate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Totals
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 as ``position``."""
-    if limit <= _MAX_GROUP_LIMIT:
-        return first_rows(rows, keys, order, limit, "position")
-    counted = count_before(in_slices(rows, keys, order), keys, order)
-    return _as_position(counted.where(F.col("rows_before") < limit))
-
-
-def _as_position(counted: DataFrame) -> DataFrame:
-    position = (F.col("rows_before") + 1).cast("int")
-    return counted.withColumn("position", position).drop("rows_before", SLICE)
+    """Replace each total's column by its merge over the earlier rows of a bounded group."""
+    earlier = (
+        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+    merges = {name: f"{total.merge}({name}) OVER ({earlier})" for name, total in totals.items()}
+    return derive(rows, **merges)
+
+
+def _sample_stride(rows: DataFrame) -> int:
+    """One in how many rows is sampled. Slices grow once there would be too many of them."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    size = input_bytes(rows)
+    if size < UNKNOWN_BYTES:
+        slice_rows = max(slice_rows, size // _TYPICAL_ROW_BYTES // 2**_CUT_BITS)
+    return max(1, slice_rows // _SAMPLES_PER_SLICE)
+
+
+def _cuts(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per large group, the sorted places ``_cuts`` at which a new slice starts."""
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _place)"
+    spaced = (
+        sample.selectExpr(*keys, "_place", f"{number} AS _number")
+        .where(f"_number % {_SAMPLES_PER_SLICE} = 0")
+        .orderBy(F.xxhash64("_place"))
+        .limit(2**_CUT_BITS - 1)
+    )
+    return materialise(summarise(spaced, keys, _cuts="sort_array(collect_list(_place))"))
+
+
+def _in_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Add ``_slice``: how many of its group's cuts a row has passed, found by bisection."""
+    sliced = derive(join_groups(rows, F.broadcast(cuts), keys, how), _slice="0")
+    for step in (2**bit for bit in reversed(range(_CUT_BITS))):
+        has_passed = f"get(_cuts, _slice + {step - 1}) <= _place"
+        sliced = derive(sliced, _slice=f"_slice + if({has_passed}, {step}, 0)")
+    return sliced.drop("_cuts")

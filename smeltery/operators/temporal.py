@@ -1,27 +1,18 @@
 """Point-in-time joins: what had happened to a fact's key at or before the fact.
 
 Joining on ``history.time <= fact.time`` pairs every fact with its key's whole past. Instead,
-facts and history are sorted into one timeline and read once. The timeline of a key is cut into
-time slices (see :mod:`smeltery.operators.running`), so a busy key is spread over many tasks. A
-slice that is still crowded with facts is dealt into *lanes* that each see the slice's history.
+facts and history are sorted into one timeline per key and read once, as running totals. A busy
+key, and even a single busy instant, is thereby spread over many tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from smeltery.functions.times import MICROS_PER_SECOND
-from smeltery.operators.joins import union_all
+from smeltery.operators.frames import union_all
 from smeltery.operators.latest import EVENT_ORDER
-from smeltery.operators.running import SLICE, Total, Totals, accumulate, merged
-
-SLICE_SECONDS = 900
-FACTS_PER_LANE = 250_000
-
-# Bounds the broadcast of lane counts. A slice that misses this list is read in one lane, and
-# holds less than this fraction of the facts.
-_MAX_CROWDED_SLICES = 10_000
+from smeltery.operators.running import Total, Totals, merge_totals, running_totals
+from smeltery.runtime.sizes import is_small
 
 
 def totals_as_of(
@@ -31,32 +22,26 @@ def totals_as_of(
     totals: Totals,
     time: str = "event_time",
 ) -> DataFrame:
-    """Add to each fact the totals of its key's history at or before ``facts[time]``.
+    """Add to each fact the totals of its key's history at or before the fact's ``time``.
 
     Facts need an ``id`` and history an ``event_time``. Totals are null where there is no such
     history; null keys and times match nothing. Every fact is returned exactly once.
     """
-    cell = [*keys, SLICE]
-    probes = facts.withColumns({**_placement(keys, time), "_is_fact": F.lit(True)})
-    entries = (
-        history.withColumns(_placement(keys, "event_time"))
-        .where(f"{SLICE} IS NOT NULL")
-        .select(*cell, "_at", *(total.value.alias(name) for name, total in totals.items()))
+    entries = history.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "event_time")))
+    entries = entries.selectExpr(
+        *keys, "event_time AS _at", *(f"{total.value} AS {name}" for name, total in totals.items())
     )
-    probed_cells = probes.where(f"{SLICE} IS NOT NULL").select(*cell, "_is_fact")
-
-    per_slice = (
-        union_all([entries.drop("_at"), probed_cells])
-        .groupBy(*cell)
-        .agg(*merged(totals), F.max("_is_fact").alias("_has_facts"))
+    if not is_small(entries):
+        entries = merge_totals(entries, [*keys, "_at"], totals)
+    timeline = union_all(
+        [
+            facts.selectExpr("*", f"{time} AS _at", "true AS _is_fact", "xxhash64(id) AS _tie"),
+            entries.selectExpr("*", "false AS _is_fact", f"xxhash64({', '.join(keys)}, _at) _tie"),
+        ]
     )
-    carried = accumulate(per_slice, keys, [SLICE], totals).where("_has_facts").drop("_has_facts")
-    per_instant = entries.groupBy(*cell, "_at").agg(*merged(totals))
-
-    timeline = _deal_into_lanes(union_all([probes, per_instant, carried]), probed_cells, cell)
-    # Nulls sort first: carried totals have no time, and history has no fact flag.
-    running = accumulate(timeline, [*cell, "_lane"], ["_at", "_is_fact"], totals)
-    return running.where("_is_fact").select(*facts.columns, *totals)
+    merges = {name: Total(total.merge, name) for name, total in totals.items()}
+    running = running_totals(timeline, keys, ["_at", "_is_fact", "_tie"], merges)
+    return running.where("_is_fact").drop("_at", "_is_fact", "_tie")
 
 
 def asof_join(
@@ -65,42 +50,12 @@ def asof_join(
     """Add to each fact the latest row of each history at or before it, as a struct column.
 
     A history has the key columns, ``event_time``, ``id`` to break ties, and whatever else the
-    struct should hold. Several histories on the same keys share one pass.
+    struct should hold. Its rows may be repeated. Several histories share one pass.
     """
     tagged = []
     for name, history in histories.items():
         values = [column for column in history.columns if column not in (*keys, *EVENT_ORDER)]
-        row = F.struct(*EVENT_ORDER, *values)
-        tagged.append(history.select(*keys, "event_time", row.alias(name)))
-    latest = {name: Total(F.col(name), F.max) for name in histories}
+        row = f"struct({', '.join([*EVENT_ORDER, *values])})"
+        tagged.append(history.selectExpr(*keys, "event_time", f"{row} AS {name}"))
+    latest = {name: Total("max", name) for name in histories}
     return totals_as_of(facts, union_all(tagged), keys, latest, time)
-
-
-def _placement(keys: Sequence[str], time: str) -> dict[str, Column]:
-    """A row's instant and slice. Rows that can match nothing get no slice."""
-    can_match = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, time))
-    width = SLICE_SECONDS * MICROS_PER_SECOND
-    return {
-        "_at": F.col(time),
-        SLICE: F.expr(f"if({can_match}, unix_micros({time}) div {width}, NULL)"),
-    }
-
-
-def _deal_into_lanes(timeline: DataFrame, probed_cells: DataFrame, cell: list[str]) -> DataFrame:
-    """Put each fact in one lane of its slice, and all other rows in every lane."""
-    crowded = (
-        probed_cells.groupBy(*cell)
-        .agg(F.expr(f"ceil(count(*) / {FACTS_PER_LANE}) AS _lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), *cell)
-        .limit(_MAX_CROWDED_SLICES)
-    )
-    lanes = F.expr(f"""
-        CASE
-            WHEN {SLICE} IS NULL THEN array(xxhash64(id))
-            WHEN _lanes IS NULL THEN array(0L)
-            WHEN _is_fact THEN array(pmod(xxhash64(id), _lanes))
-            ELSE sequence(0L, _lanes - 1)
-        END
-    """)
-    return timeline.join(F.broadcast(crowded), cell, "left").withColumn("_lane", F.explode(lanes))

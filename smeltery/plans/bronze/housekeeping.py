@@ -3,18 +3,20 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.decimals import exact_sum
+from smeltery.functions.times import epoch_micros
 from smeltery.model.tables import TABLES
-from smeltery.operators.joins import join_groups, union_all
-from smeltery.session import concurrently
+from smeltery.operators.frames import summarise, union_all
+from smeltery.operators.joins import join_groups
+from smeltery.runtime.scratch import materialise
+from smeltery.runtime.session import concurrently
 from smeltery.sinks import upkeep
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.scratch import materialise
 from smeltery.sinks.warehouse import Snapshot, Warehouse
 from smeltery.sources.folder import Source
 
+# A fixed default, so that a run without a date always removes the same rows.
 DEFAULT_AS_OF = datetime(2025, 3, 16, 6, tzinfo=UTC)
 
 
@@ -36,19 +38,18 @@ def retention_purge(
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     layouts = {name: _retained_layout(name) for name in TABLES}
     with warehouse.transaction() as full:
-        missing = [name for name, layout in layouts.items() if layout.name not in full]
-        concurrently(spark, lambda name: full.replace(layouts[name], source.baseline[name]), missing)
-    held = materialise(_rows_per_day(full, "held_rows"))
+        absent = [name for name, layout in layouts.items() if layout.name not in full]
+        concurrently(spark, lambda name: full.replace(layouts[name], source.baseline[name]), absent)
+    held = materialise(summarise(_days(full), ["table_name", "day"], held_rows="count(*)"))
 
-    cutoff = as_of - timedelta(days=days) - datetime.fromtimestamp(0, UTC)
-    cutoff_micros = cutoff // timedelta(microseconds=1)
+    cutoff = epoch_micros(as_of - timedelta(days=days))
     with warehouse.transaction() as purged:
         stored = [layout.name for layout in layouts.values()]
-        concurrently(spark, lambda name: upkeep.expire(purged, name, cutoff_micros), stored)
+        concurrently(spark, lambda name: upkeep.expire(purged, name, cutoff), stored)
     warehouse.release_superseded()
 
-    both = join_groups(held, _rows_per_day(purged, "left_rows"), ["table_name", "day"], "left")
-    return both.selectExpr(
+    left = summarise(_days(purged), ["table_name", "day"], left_rows="count(*)")
+    return join_groups(held, left, ["table_name", "day"], "left").selectExpr(
         "table_name",
         "day",
         "coalesce(left_rows, 0) AS kept_rows",
@@ -56,30 +57,28 @@ def retention_purge(
     )
 
 
-def _rows_per_day(snapshot: Snapshot, count: str) -> DataFrame:
-    days = union_all(
-        snapshot.read(_retained_layout(name).name, folder_columns=True).selectExpr(
-            f"'{name}' AS table_name", "day"
-        )
-        for name in TABLES
-    )
-    return days.groupBy("table_name", "day").agg(F.count("*").alias(count))
+def _days(snapshot: Snapshot) -> DataFrame:
+    """The table and day of every stored row. Both come from folder names, so no column is read."""
+
+    def of_table(name: str) -> DataFrame:
+        rows = snapshot.read(_retained_layout(name).name, folder_columns=True)
+        return rows.selectExpr(f"'{name}' AS table_name", "day")
+
+    return union_all(concurrently(snapshot.spark, of_table, TABLES))
 
 
 def compact_detections(
-    warehouse: Warehouse, name: str, target_bytes: int = upkeep.TARGET_FILE_BYTES
+    spark: SparkSession, warehouse_dir: str, target_bytes: int = upkeep.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact a stored detections table, and return control totals per ingest date and domain."""
-    with warehouse.transaction() as draft:
+    """Merge the small files of the detections log, and return totals per ingest date and domain."""
+    name = "log/detections"
+    with Warehouse(spark, warehouse_dir).transaction() as draft:
         upkeep.compact(draft, name, target_bytes)
-    return (
-        draft.scan(name, draft.tables[name].folders)
-        .withColumn("file", F.input_file_name())
-        .groupBy("ingest_date", "target_domain")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            exact_sum("confidence").alias("confidence_sum"),
-            F.count_distinct("file").alias("file_count"),
-        )
+    return summarise(
+        draft.scan(name, draft.tables[name].folders).selectExpr("*", "_metadata.file_path"),
+        ["ingest_date", "target_domain"],
+        row_count="count(*)",
+        distinct_ids="count(DISTINCT id)",
+        confidence_sum=exact_sum("confidence"),
+        file_count="count(DISTINCT file_path)",
     )

@@ -3,57 +3,71 @@
 The tables are stacked and handled together, so the change log is parsed once, not once each.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from smeltery.functions.json_values import field_text
+from smeltery.functions.labels import is_one_of, literals
 from smeltery.model.tables import TABLES, Table
-from smeltery.operators.joins import lookup, union_all
+from smeltery.operators.frames import derive, summarise, union_all
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_by_key
-from smeltery.sinks.scratch import materialise
+from smeltery.runtime.scratch import materialise
 from smeltery.sources import envelopes
+from smeltery.sources.envelopes import CHANGE_ORDER, IS_DELETE
 from smeltery.sources.folder import Source
 
-_LINKS = "array<struct<column_name:string, parent_table:string, parent_id:string>>"
 
+def _per_foreign_key(table: Table, value: Callable[[str, str], str]) -> str:
+    """An array with one string for each of a table's foreign keys, given its column and parent."""
+    values = ", ".join(value(column, parent) for column, parent in table.parents.items())
+    return f"cast(array({values}) AS array<string>)"
+
+
+def _per_own_foreign_key(value: Callable[[str, str], str]) -> str:
+    """The same for the table that each row names in ``table_name``."""
+    cases = (f"WHEN '{t.name}' THEN {_per_foreign_key(t, value)}" for t in TABLES.values())
+    return f"CASE table_name {' '.join(cases)} END"
 
-def _links(table: Table, value: str) -> str:
-    """SQL for a row's foreign keys. ``value`` is the template that reads one of its columns."""
-    links = ", ".join(
-        f"struct('{column}', '{parent}', {value.format(column)} || '')"
-        for column, parent in table.parents.items()
-    )
-    return f"cast(array({links}) AS {_LINKS})"
+
+def _last_known_keys(source: Source) -> DataFrame:
+    """Every id that a table ever held, with its ``parent_ids`` and whether it is ``gone``."""
+    in_image = _per_own_foreign_key(lambda column, _: field_text("image", column))
+    changes = envelopes.usable(source.parsed)
+    versions = [changes.selectExpr("table_name", "id", f"{in_image} parent_ids", "op", *CHANGE_ORDER)]
+    for name, table in TABLES.items():
+        in_row = _per_foreign_key(table, lambda column, _: column)
+        landed = source.landed.with_copies(name)
+        versions.append(landed.selectExpr(f"'{name}' AS table_name", "id", f"{in_row} parent_ids"))
+    latest = latest_by_key(union_all(versions), ["id", "table_name"], CHANGE_ORDER)
+    return latest.selectExpr("table_name", "id", "parent_ids", f"{IS_DELETE} AS gone")
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every foreign key of a current row that names no current row, and if that was deleted."""
-    source = Source(spark, source_dir)
-    in_image = "image['{}']"
-    by_table = " ".join(f"WHEN '{name}' THEN {_links(t, in_image)}" for name, t in TABLES.items())
-    changes = envelopes.usable(source.parsed()).selectExpr(
-        "table_name", "id", f"CASE table_name {by_table} END AS links", "op", *envelopes.CHANGE_ORDER
+    rows = materialise(_last_known_keys(Source(spark, source_dir)))
+    keys = rows.where("NOT gone").selectExpr(
+        "table_name", "id", "posexplode(parent_ids) AS (place, missing_id)"
     )
-    landed = [
-        source.files[name].selectExpr(f"'{name}' AS table_name", "id", _links(table, "{}") + " links")
-        for name, table in TABLES.items()
-    ]
-    latest = latest_by_key(union_all([changes, *landed]), ["table_name", "id"], envelopes.CHANGE_ORDER)
-    rows = materialise(latest.select("table_name", "id", "links", envelopes.is_delete().alias("gone")))
-
-    links = rows.where("NOT gone").selectExpr("table_name", "id", "inline(links)")
-    wanted = links.where("parent_id IS NOT NULL").selectExpr(
-        "*", "parent_table || '/' || parent_id AS address"
+    links = derive(
+        keys.where("missing_id IS NOT NULL"),
+        column_name=_per_own_foreign_key(lambda column, _: f"'{column}'") + "[place]",
+        parent_table=_per_own_foreign_key(lambda _, parent: f"'{parent}'") + "[place]",
+    )
+    referred_to = {parent for table in TABLES.values() for parent in table.parents.values()}
+    parents = rows.where(is_one_of("table_name", sorted(referred_to))).selectExpr(
+        "id || '/' || table_name AS address", "gone"
     )
-    parents = rows.selectExpr("table_name || '/' || id AS address", "gone")
     return (
-        lookup(wanted, parents, "address", "address", "left")
+        lookup(links, parents, "missing_id || '/' || parent_table", "address", "left")
         .where("gone IS NOT FALSE")
         .selectExpr(
             "table_name",
             "id",
             "column_name",
             "parent_table",
-            "parent_id AS missing_id",
+            "missing_id",
             "gone IS TRUE AS parent_deleted",
         )
     )
@@ -72,50 +86,49 @@ def unique_violations(spark: SparkSession, source_dir: str) -> DataFrame:
         for name, table in TABLES.items()
         if table.unique_column
     )
-    return (
-        held.where("shared_value IS NOT NULL")
-        .groupBy("table_name", "column_name", "shared_value")
-        .agg(
-            F.count("*").alias("holders"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-        )
-        .where("holders > 1")
-    )
+    return summarise(
+        held.where("shared_value IS NOT NULL"),
+        ["table_name", "column_name", "shared_value"],
+        holders="count(*)",
+        first_id="min(id)",
+        last_id="max(id)",
+    ).where("holders > 1")
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconcile each table's row counts between its Bronze file, its topic and its current state."""
+    """Reconcile each table's row counts between its Bronze file, its topic and its current rows."""
     source = Source(spark, source_dir)
-    records = envelopes.in_topics(source.parsed(), TABLES).selectExpr(
+    records = envelopes.in_topics(source.parsed, TABLES).selectExpr(
         "table_name",
         "id",
         "false AS in_file",
         "if(reason IS NULL, struct(ts_ms, record_offset, op), NULL) AS change",
     )
     files = [
-        source.files[name].selectExpr(f"'{name}' AS table_name", "id", "true AS in_file")
+        source.landed.with_copies(name).selectExpr(f"'{name}' table_name", "id", "true AS in_file")
         for name in TABLES
     ]
-    every_table = spark.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
-    per_id = (
-        union_all([records, *files, every_table])
-        .groupBy("table_name", "id")
-        .agg(
-            F.expr("count_if(in_file) AS file_rows"),
-            F.expr("count_if(NOT in_file) AS records"),
-            F.count("change").alias("changes"),
-            F.max("change")["op"].alias("op"),
-        )
+    every_table = spark.sql(f"SELECT explode(array({literals(TABLES)})) AS table_name")
+    per_id = summarise(
+        union_all([records, *files, every_table]),
+        ["id", "table_name"],
+        deliveries="count_if(in_file)",
+        record_count="count_if(NOT in_file)",
+        change_count="count(change)",
+        op="max(change).op",
     )
-    is_landed = F.col("file_rows") > 0
-    is_current = (is_landed | (F.col("changes") > 0)) & ~envelopes.is_delete()
-    return per_id.groupBy("table_name").agg(
-        F.sum("file_rows").alias("file_rows"),
-        F.count_if(is_landed).alias("landed_rows"),
-        F.sum("records").alias("records"),
-        F.sum("changes").alias("changes"),
-        F.count_if(is_current & ~is_landed).alias("added_rows"),
-        F.count_if(is_landed & ~is_current).alias("removed_rows"),
-        F.count_if(is_current).alias("current_rows"),
+    return summarise(
+        derive(
+            per_id,
+            is_landed="deliveries > 0",
+            is_current=f"deliveries + change_count > 0 AND NOT {IS_DELETE}",
+        ),
+        ["table_name"],
+        file_rows="sum(deliveries)",
+        landed_rows="count_if(is_landed)",
+        records="sum(record_count)",
+        changes="sum(change_count)",
+        added_rows="count_if(is_current AND NOT is_landed)",
+        removed_rows="count_if(is_landed AND NOT is_current)",
+        current_rows="count_if(is_current)",
     )

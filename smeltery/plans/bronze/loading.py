@@ -1,12 +1,11 @@
 """Batch jobs that apply pending changes to a Bronze table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.model.tables import TABLES, Table
 from smeltery.operators.conflicts import INSERTED, judge_offers
+from smeltery.runtime.scratch import materialise
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.scratch import Scratch, materialise
 from smeltery.sinks.warehouse import Warehouse
 from smeltery.sources import envelopes
 from smeltery.sources.folder import Source
@@ -25,13 +24,13 @@ def merge_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``merge_action`` tells whether a row was kept, updated or inserted.
     """
-    row = F.struct(*rows.columns)
-    pairs = rows.select("id", row.alias("old")).join(
-        envelopes.latest_changes(changes).select("id", "op", row.alias("new")), "id", "full"
-    )
+    row = f"struct({', '.join(rows.columns)})"
+    latest = envelopes.latest_changes(changes).selectExpr("id", "op", f"{row} AS new")
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END"
     return (
-        pairs.where(~envelopes.is_delete())
+        rows.selectExpr("id", f"{row} AS old")
+        .join(latest, "id", "full")
+        .where(f"NOT {envelopes.IS_DELETE}")
         .selectExpr("coalesce(new, old) AS merged", f"{action} AS merge_action")
         .select("merged.*", "merge_action")
     )
@@ -55,16 +54,17 @@ def insert_if_absent_targets(
     Returns the outcome of each offer. A rerun finds everything taken and adds nothing.
     """
     source, table = Source(spark, source_dir), TABLES["targets"]
-    layout = Layout("register/targets")
-    with Scratch(spark) as scratch, Warehouse(spark, output_dir).transaction() as draft:
-        if layout.name not in draft:
-            draft.replace(layout, source.landed[table.name])
-        offers = scratch.keep(source.changes[table.name].where(F.col("op") == envelopes.INSERT))
-        stored = draft.read(layout.name)
-        judged = materialise(
-            judge_offers(stored, offers, table.unique_column, "record_offset", "designator_exists")
+    register, report = Layout("register/targets"), Layout("register/last_offers")
+    with Warehouse(spark, output_dir).transaction() as draft:
+        if register.name not in draft:
+            draft.replace(register, source.landed[table.name])
+        held = draft.read(register.name)
+        offers = materialise(source.changes[table.name].where(f"op = '{envelopes.INSERT}'"))
+        draft.replace(
+            report,
+            judge_offers(held, offers, table.unique_column, "record_offset", "designator_exists"),
         )
-        new_rows = judged.where(F.col("outcome") == INSERTED).select(*table.columns)
+        new_rows = draft.read(report.name).where(f"outcome = '{INSERTED}'").select(*table.columns)
         if not new_rows.isEmpty():
-            draft.append(layout, new_rows)
-    return judged.select("record_offset", "id", "target_id", "outcome")
+            draft.append(register, new_rows)
+    return draft.read(report.name).select("record_offset", "id", "target_id", "outcome")

@@ -4,25 +4,24 @@ Each stored row remembers the change that wrote it, and deletes are remembered t
 can be applied in any order and any number of times without reading the table first.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.model.tables import TABLES
 from smeltery.operators.changelog import CHANGE, DELETED, UPDATED, without_deletes
-from smeltery.operators.joins import lookup, union_all
-from smeltery.session import concurrently
+from smeltery.operators.joins import without_keys
+from smeltery.runtime.session import concurrently
 from smeltery.sinks.layout import Layout
 from smeltery.sinks.warehouse import Draft, Snapshot
 from smeltery.sources import envelopes
-from smeltery.sources.folder import LazyTables, Source, Tables
+from smeltery.sources.folder import Source
+from smeltery.sources.tables import Tables
 
 # Whole tables: the landed rows are copied in before any change is applied.
 BRONZE = "bronze"
 
 
 def keyed_layout(layer: str, name: str) -> Layout:
+    """A table with one row per id, where the later change wins however late it is written."""
     return Layout(f"{layer}/{name}", sort=("id",), key=("id",), version=envelopes.CHANGE_ORDER)
 
 
@@ -31,41 +30,44 @@ def copy_landed_rows(draft: Draft, source: Source) -> None:
 
     def copy(name: str) -> None:
         layout = keyed_layout(BRONZE, name)
-        rows = union_all([source.landed[name], source.changes[name].limit(0)])
         if TABLES[name].has_file:
-            draft.replace(layout, rows)
+            draft.replace(layout, _as_unchanged(source.landed[name]))
         else:
-            draft.declare(layout, rows)
+            draft.declare(layout, envelopes.change_schema(TABLES[name]))
 
     missing = [name for name in TABLES if keyed_layout(BRONZE, name).name not in draft]
     concurrently(draft.spark, copy, missing)
 
 
-def apply_changes(
-    draft: Draft, layer: str, parsed: DataFrame, names: Iterable[str]
-) -> dict[str, DataFrame]:
-    """Upsert the named tables' changes among parsed records; return each id's latest of them."""
+def apply_changes(draft: Draft, layer: str, batch: envelopes.Batch) -> dict[str, DataFrame]:
+    """Upsert a batch's changes. Returns, per changed table, each id's latest change in it."""
 
     def apply(name: str) -> tuple[str, DataFrame]:
-        latest = envelopes.latest_changes(envelopes.typed_changes(parsed, TABLES[name]))
-        delta = latest.withColumn(CHANGE, F.when(envelopes.is_delete(), DELETED).otherwise(UPDATED))
+        change = f"if({envelopes.IS_DELETE}, '{DELETED}', '{UPDATED}') AS {CHANGE}"
+        delta = envelopes.latest_changes(batch.changes(name)).selectExpr("*", change)
         return name, draft.upsert(keyed_layout(layer, name), delta).drop(CHANGE)
 
-    return dict(concurrently(draft.spark, apply, names))
+    return dict(concurrently(draft.spark, apply, batch.changed))
 
 
 def over_landed_files(snapshot: Snapshot, layer: str, source: Source) -> Tables:
-    """The source tables, given a layer that holds only changes. Landed rows may be repeated.
+    """The source tables, given a layer that holds only changes.
 
     Jobs that keep such a layer as their state never have to copy the landed files.
     """
 
     def overlay(name: str) -> DataFrame:
+        landed = _as_unchanged(source.landed.with_copies(name))
         stored = keyed_layout(layer, name).name
         if stored not in snapshot:
-            return union_all([source.files[name], source.changes[name].limit(0)])
+            return landed
         applied = snapshot.read_with_deletes(stored)
-        untouched = lookup(source.files[name], applied.select("id"), "id", how="left_anti")
-        return union_all([untouched, without_deletes(applied)])
+        return without_keys(landed, applied, ["id"]).unionByName(without_deletes(applied))
+
+    return Tables.from_copies(overlay)
+
 
-    return LazyTables(overlay)
+def _as_unchanged(landed: DataFrame) -> DataFrame:
+    return landed.selectExpr(
+        "*", "string(NULL) AS op", "bigint(NULL) AS ts_ms", "bigint(NULL) AS record_offset"
+    )

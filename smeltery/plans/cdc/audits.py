@@ -1,48 +1,52 @@
 """Audits of the change log. Each handles all topics in one pass."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.json_values import canonical_text, is_readable
+from smeltery.functions.labels import literals
 from smeltery.model.tables import TABLES
-from smeltery.operators.running import Total, in_slices, totals_before
-from smeltery.session import concurrently
-from smeltery.sinks.scratch import Scratch
+from smeltery.operators.frames import derive, summarise
+from smeltery.operators.running import Total, running_totals
+from smeltery.runtime.scratch import reusable
 from smeltery.sources import envelopes
 from smeltery.sources.folder import Source
 
 
-def _declared_types() -> Column:
+def _declared_types() -> str:
     """The declared columns of each row's table, as a map from name to type."""
-    tables = []
-    for name, table in TABLES.items():
-        columns = ", ".join(f"'{column}', '{kind}'" for column, kind in table.columns.items())
-        tables.append(f"'{name}', map({columns})")
-    return F.expr(f"map({', '.join(tables)})[table_name]")
+    cases = (
+        f"WHEN '{name}' THEN map({', '.join(map(literals, table.columns.items()))})"
+        for name, table in TABLES.items()
+    )
+    return f"CASE table_name {' '.join(cases)} END"
+
+
+def _field_texts(variant: str) -> str:
+    """A JSON object as a map from field name to field text; null for any other JSON value."""
+    return f"try_cast({variant} AS map<string,string>)"
 
 
 def cdc_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the fields that changes add to, leave out of, or garble in the declared schemas."""
-    changes = envelopes.usable(Source(spark, source_dir).parsed())
+    changes = envelopes.usable(Source(spark, source_dir).parsed)
     fields = (
-        changes.withColumn("declared", _declared_types())
-        .selectExpr("*", "explode(array_union(map_keys(declared), map_keys(image))) AS field")
-        .selectExpr("*", "declared[field] AS type", "image[field] AS text")
-    )
-    kind = (
-        F.when(F.isnull("type"), "undeclared")
-        .when(F.expr("text IS NULL AND NOT map_contains_key(image, field)"), "absent")
-        .when(F.isnotnull("text") & ~is_readable("text", F.col("type")), "unreadable")
+        derive(changes, declared=_declared_types(), texts=_field_texts("image"))
+        .selectExpr("*", "explode(array_union(map_keys(declared), map_keys(texts))) AS field")
+        .selectExpr("*", "declared[field] AS type", "texts[field] AS text")
     )
-    return (
-        fields.withColumn("kind", kind)
-        .where("kind IS NOT NULL")
-        .groupBy("table_name", "field", "kind")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("record_offset").alias("first_offset"),
-            F.max("record_offset").alias("last_offset"),
-        )
+    kind = f"""
+        CASE
+            WHEN type IS NULL THEN 'undeclared'
+            WHEN text IS NULL THEN if(map_contains_key(texts, field), NULL, 'absent')
+            WHEN NOT {is_readable("text", "type")} THEN 'unreadable'
+        END
+    """
+    return summarise(
+        derive(fields, kind=kind).where("kind IS NOT NULL"),
+        ["table_name", "field", "kind"],
+        records="count(*)",
+        first_offset="min(record_offset)",
+        last_offset="max(record_offset)",
     )
 
 
@@ -51,21 +55,21 @@ def cdc_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Values are compared as their declared type, so respelling a number or a time is no change.
     """
-    changes = envelopes.usable(Source(spark, source_dir).parsed())
-    updates = changes.where((F.col("op") == envelopes.UPDATE) & F.isnotnull("before"))
+    updates = envelopes.usable(Source(spark, source_dir).parsed).where(f"op = '{envelopes.UPDATE}'")
     respelled = (
-        updates.select("*", F.explode(_declared_types()).alias("column_name", "type"))
-        .selectExpr("*", "before[column_name] AS old_text", "image[column_name] AS new_text")
+        derive(updates, old=_field_texts("before"), new=_field_texts("image"))
+        .selectExpr("*", f"explode(if(old IS NULL, NULL, {_declared_types()})) (column_name, type)")
+        .selectExpr("*", "old[column_name] AS old_text", "new[column_name] AS new_text")
         .where("NOT old_text <=> new_text")
     )
-    return respelled.select(
+    return respelled.selectExpr(
         "table_name",
         "record_offset",
         "column_name",
         "id",
         "ts_ms",
-        canonical_text("old_text", F.col("type")).alias("old_value"),
-        canonical_text("new_text", F.col("type")).alias("new_value"),
+        f"{canonical_text('old_text', 'type')} AS old_value",
+        f"{canonical_text('new_text', 'type')} AS new_value",
     ).where("NOT old_value <=> new_value")
 
 
@@ -75,33 +79,21 @@ def cdc_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     ``overtaken`` counts changes that arrived after a newer one to the same row.
     ``max_delay_ms`` is the most that any change lagged behind the newest before it in its topic.
     """
-    changes = envelopes.usable(Source(spark, source_dir).parsed())
-    newest = {"newest_ms": Total(F.col("ts_ms"), F.max)}
-    with Scratch(spark) as scratch:
-        # Values can be many kilobytes, so they are told apart by their SHA-256 digests.
-        digest = "unhex(sha2(record_value, 256)) AS digest"
-        arrivals = scratch.keep(
-            changes.selectExpr("table_name", "id", "op", *envelopes.CHANGE_ORDER, digest)
-        )
-
-        def in_arrival_order(keys: list[str]) -> DataFrame:
-            sliced = in_slices(arrivals, keys, ["record_offset"])
-            return totals_before(sliced, keys, ["record_offset"], newest)
-
-        by_topic, by_row = concurrently(
-            spark, in_arrival_order, [["table_name"], ["table_name", "id"]]
-        )
-
-    op, is_behind = F.col("op"), F.col("ts_ms") < F.col("newest_ms")
-    delay = F.when(is_behind, F.try_subtract("newest_ms", "ts_ms")).otherwise(0)
-    counts = by_row.groupBy("table_name").agg(
-        F.count("*").alias("changes"),
-        F.count_if(op == envelopes.INSERT).alias("inserts"),
-        F.count_if(op == envelopes.SNAPSHOT_READ).alias("snapshots"),
-        F.count_if(op == envelopes.UPDATE).alias("updates"),
-        F.count_if(op == envelopes.DELETE).alias("deletes"),
-        (F.count("*") - F.count_distinct("digest")).alias("redelivered"),
-        F.count_if(is_behind).alias("overtaken"),
+    changes = envelopes.usable(Source(spark, source_dir).parsed)
+    # Values can be many kilobytes, so they are told apart by their SHA-256 digests.
+    digest = "unhex(sha2(record_value, 256)) AS digest"
+    arrivals = reusable(changes.selectExpr("table_name", "id", "op", *envelopes.CHANGE_ORDER, digest))
+    for name, keys in {"topic_ms": ["table_name"], "row_ms": ["id", "table_name"]}.items():
+        arrivals = running_totals(arrivals, keys, ["record_offset"], {name: Total("max", "ts_ms")})
+    return summarise(
+        arrivals,
+        ["table_name"],
+        changes="count(*)",
+        inserts=f"count_if(op = '{envelopes.INSERT}')",
+        snapshots=f"count_if(op = '{envelopes.SNAPSHOT_READ}')",
+        updates=f"count_if(op = '{envelopes.UPDATE}')",
+        deletes=f"count_if(op = '{envelopes.DELETE}')",
+        redelivered="count(*) - count(DISTINCT digest)",
+        overtaken="count_if(ts_ms < row_ms)",
+        max_delay_ms="max(if(ts_ms < topic_ms, try_subtract(topic_ms, ts_ms), 0))",
     )
-    delays = by_topic.groupBy("table_name").agg(F.max(delay).alias("max_delay_ms"))
-    return counts.join(delays, "table_name")

@@ -1,15 +1,14 @@
 """What the change log says about the past."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.times import from_epoch_millis
 from smeltery.operators.latest import latest_by_key
-from smeltery.operators.running import Total, in_slices, totals_after, totals_before
+from smeltery.operators.running import Total, running_totals
 from smeltery.operators.temporal import asof_join
-from smeltery.plans.gold.conditions import weather_history
-from smeltery.sinks.scratch import materialise
-from smeltery.sources import envelopes
+from smeltery.plans.gold.conditions import WEATHER_VALUES, weather_history
+from smeltery.runtime.scratch import reusable
+from smeltery.sources.envelopes import IS_DELETE
 from smeltery.sources.folder import Source
 
 
@@ -19,26 +18,26 @@ def value_runs(changes: DataFrame, column: str) -> DataFrame:
     Of changes made in one millisecond the last to arrive counts. A delete ends a period, and an
     open period has no ``valid_to``.
     """
-    keys, order = ["id"], ["ts_ms"]
-    is_delete = envelopes.is_delete()
-    state = F.struct(is_delete.alias("deleted"), F.when(~is_delete, F.col(column)).alias("value"))
-    states = latest_by_key(changes, ["id", "ts_ms"], ["record_offset"]).select(
-        "id", "ts_ms", state.alias("state")
+    states = latest_by_key(changes, ["id", "ts_ms"], ["record_offset"]).selectExpr(
+        "id",
+        "ts_ms",
+        f"struct({IS_DELETE} AS deleted, if({IS_DELETE}, NULL, {column}) AS value) AS state",
     )
-    step = F.struct("ts_ms", "state")
-    paired = totals_before(in_slices(states, keys, order), keys, order, {"last": Total(step, F.max)})
-    turns = materialise(paired.where("NOT state <=> last.state").drop("last"))
+    step = "struct(ts_ms, state)"
+    paired = running_totals(reusable(states), ["id"], ["ts_ms"], {"previous": Total("max", step)})
+    turns = reusable(paired.where("NOT state <=> previous.state").drop("previous"))
 
-    starts_run = F.expr("if(state.deleted, 0, 1)")
-    counted = totals_before(turns, keys, order, {"earlier_runs": Total(starts_run, F.sum)})
-    closed = totals_after(counted, keys, order, {"next": Total(step, F.min)})
-    return closed.where("NOT state.deleted").select(
+    starts = Total("sum", "if(state.deleted, 0, 1)")
+    counted = running_totals(turns, ["id"], ["ts_ms"], {"earlier_runs": starts})
+    # The complement reverses the order and, unlike a minus sign, cannot overflow.
+    closed = running_totals(counted, ["id"], ["~ts_ms"], {"next": Total("min", step)})
+    return closed.where("NOT state.deleted").selectExpr(
         "id",
-        F.expr("cast(coalesce(earlier_runs, 0) + 1 AS int) AS version"),
-        F.col("state.value").alias(column),
-        from_epoch_millis(F.col("ts_ms")).alias("valid_from"),
-        from_epoch_millis(F.col("next.ts_ms")).alias("valid_to"),
-        F.expr("next.state.deleted IS TRUE AS ended_by_delete"),
+        "int(coalesce(earlier_runs, 0) + 1) AS version",
+        f"state.value AS {column}",
+        f"{from_epoch_millis('ts_ms')} AS valid_from",
+        f"{from_epoch_millis('next.ts_ms')} AS valid_to",
+        "next.state.deleted IS TRUE AS ended_by_delete",
     )
 
 
@@ -54,11 +53,11 @@ def late_weather_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     reports = asof_join(
         source.landed["unit_status_updates"].select("id", "unit_id", "region_id", "event_time"),
         ["region_id"],
-        old=weather_history(source.files["weather_events"]),
-        new=materialise(weather_history(source.current["weather_events"])),
+        old=weather_history(source.landed),
+        new=reusable(weather_history(source.current)),
     )
-    old, new = (F.col(name).dropFields("event_time") for name in ("old", "new"))
-    return reports.where(~old.eqNullSafe(new)).selectExpr(
+    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in ("id", *WEATHER_VALUES))
+    return reports.where(f"NOT ({is_same})").selectExpr(
         "id AS status_id",
         "unit_id",
         "region_id",

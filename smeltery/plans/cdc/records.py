@@ -1,7 +1,6 @@
 """Decoding, setting aside and compacting change records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.times import from_epoch_millis
 from smeltery.model.tables import TABLES
@@ -15,11 +14,11 @@ from smeltery.sources.folder import Source
 def decode_topic(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Every change of one source table as a typed row. A delete shows the row it removed."""
     changes = Source(spark, source_dir).changes[table]
-    return changes.select(
+    return changes.selectExpr(
         "record_offset",
         "op",
-        from_epoch_millis(F.col("ts_ms")).alias("changed_at"),
-        envelopes.is_delete().alias("is_delete"),
+        f"{from_epoch_millis('ts_ms')} AS changed_at",
+        f"{envelopes.IS_DELETE} AS is_delete",
         *TABLES[table].columns,
     )
 
@@ -33,7 +32,7 @@ def cdc_dead_letters(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the records that no job can apply, each with the first reason why."""
-    letters = envelopes.dead_letters(Source(spark, source_dir).parsed())
+    letters = envelopes.dead_letters(Source(spark, source_dir).parsed)
     return Warehouse(spark, output_dir).store(Layout("records/dead_letters"), letters)
 
 
@@ -41,6 +40,6 @@ def changelog_compaction(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the last record of each live key of every topic, without looking into the values."""
-    compacted = compact_log(Source(spark, source_dir).records())
+    compacted = compact_log(Source(spark, source_dir).records)
     layout = Layout("records/compacted", sort=("topic", "record_offset"))
     return Warehouse(spark, output_dir).store(layout, compacted)

@@ -1,15 +1,15 @@
 """Where detections gather: around region centres, and in dense patches of the map."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.geo import cartesian_km, haversine_km, on_globe
 from smeltery.functions.times import utc_date
 from smeltery.operators.components import connected_components, with_root
+from smeltery.operators.frames import derive, summarise
 from smeltery.operators.grid import Axis, cell_columns, in_home_cell, in_reachable_cells
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import one_per_id
-from smeltery.sinks.scratch import materialise
+from smeltery.runtime.scratch import materialise
 from smeltery.sources.folder import Source
 
 CELLS_PER_DEGREE = 20
@@ -20,31 +20,28 @@ def detections_near_regions(
     spark: SparkSession, source_dir: str, radius_km: float = 50.0
 ) -> DataFrame:
     """Daily detections within a radius of each region's centre, wherever they were filed."""
-    source = Source(spark, source_dir)
+    landed = Source(spark, source_dir).landed
     # A straight line is never longer than the way over the surface, so the cubes miss nothing.
     axes = [Axis(name, 2 * radius_km, radius_km) for name in "xyz"]
-    regions = (
-        source.landed["regions"]
-        .where(on_globe("lat_center", "lon_center"))
-        .withColumns(cartesian_km("lat_center", "lon_center"))
-    )
+    centre = ("lat_center", "lon_center")
+    regions = derive(landed["regions"].where(on_globe(*centre)), **cartesian_km(*centre))
     surroundings = in_reachable_cells(regions, axes).selectExpr(
-        *cell_columns(axes), "id AS near_region", "lat_center", "lon_center"
+        *cell_columns(axes), "id AS region_id", *centre
+    )
+    usable = landed.with_copies("detections").where(on_globe("lat", "lon"))
+    detections = derive(
+        one_per_id(usable.where("event_time IS NOT NULL")).withColumnRenamed("region_id", "filed_in"),
+        day=utc_date("event_time"),
+        **cartesian_km("lat", "lon"),
     )
-    usable = source.files["detections"].where(on_globe("lat", "lon") & F.isnotnull("event_time"))
-    detections = in_home_cell(one_per_id(usable).withColumns(cartesian_km("lat", "lon")), axes)
-    return (
-        detections.withColumnRenamed("region_id", "filed_region")
-        .join(surroundings, cell_columns(axes))
-        .withColumn("km", haversine_km("lat", "lon", "lat_center", "lon_center"))
-        .where(F.col("km") <= radius_km)
-        .groupBy(F.col("near_region").alias("region_id"), utc_date("event_time").alias("day"))
-        .agg(
-            F.count("*").alias("detections"),
-            F.expr("count_if(NOT filed_region <=> near_region) AS filed_elsewhere"),
-            F.count_distinct("target_id").alias("targets"),
-            F.min("km").alias("nearest_km"),
-        )
+    pairs = in_home_cell(detections, axes).join(surroundings, cell_columns(axes))
+    return summarise(
+        derive(pairs, km=haversine_km("lat", "lon", *centre)).where(f"km <= {radius_km}"),
+        ["region_id", "day"],
+        detections="count(*)",
+        filed_elsewhere="count_if(NOT filed_in <=> region_id)",
+        targets="count(DISTINCT target_id)",
+        nearest_km="min(km)",
     )
 
 
@@ -54,16 +51,13 @@ def detection_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     A cell is dense if it has at least the mean count of all occupied cells. Cells touch at sides
     and corners, also across longitude 180. A hotspot is named after its least cell.
     """
-    detections = Source(spark, source_dir).files["detections"].where(on_globe("lat", "lon"))
-    row = f"floor({CELLS_PER_DEGREE} * lat)"
-    column = f"floor({CELLS_PER_DEGREE} * lon)"
-    occupied = materialise(
-        one_per_id(detections.selectExpr("id", f"{_cell_number(row, column)} AS cell"))
-        .groupBy("cell")
-        .agg(F.count("*").alias("detections"))
-    )
+    detections = Source(spark, source_dir).landed.with_copies("detections")
+    cell = _cell_number(f"floor({CELLS_PER_DEGREE} * lat)", f"floor({CELLS_PER_DEGREE} * lon)")
+    placed = detections.where(on_globe("lat", "lon")).selectExpr("id", f"int({cell}) AS cell")
+    occupied = materialise(summarise(placed.distinct(), ["cell"], detections="count(*)"))
     cells, total = occupied.selectExpr("count(*)", "coalesce(sum(detections), 0)").first()
-    dense = occupied.where(F.col("detections") >= -(-total // max(cells, 1)))
+    mean_rounded_up = (total + cells - 1) // max(cells, 1)
+    dense = occupied.where(f"detections >= {mean_rounded_up}")
 
     # Looking only east and north finds each pair of touching cells once.
     ahead = ", ".join(
@@ -73,8 +67,8 @@ def detection_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     neighbours = dense.selectExpr("cell AS origin", f"explode(array({ahead})) AS cell")
     touching = neighbours.join(dense, "cell", "left_semi")
     members = with_root(dense, connected_components(touching), "cell", "hotspot")
-    totals = members.groupBy("hotspot").agg(
-        F.count("*").alias("hotspot_cells"), F.sum("detections").alias("hotspot_detections")
+    totals = summarise(
+        members, ["hotspot"], hotspot_cells="count(*)", hotspot_detections="sum(detections)"
     )
     return lookup(members, totals, "hotspot", "hotspot").selectExpr(
         f"{_row_of('cell')} AS cell_y",
@@ -88,13 +82,13 @@ def detection_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cell_number(row: str, column: str) -> str:
-    """SQL that numbers the cells row by row from the south-west. Columns wrap around."""
+    """Numbers the cells row by row from the south-west. Columns wrap around."""
     return f"({row} + {_ROWS // 2}) * {_COLUMNS} + pmod({column} + {_COLUMNS // 2}, {_COLUMNS})"
 
 
 def _row_of(cell: str) -> str:
-    return f"cast({cell} div {_COLUMNS} - {_ROWS // 2} AS int)"
+    return f"int({cell} div {_COLUMNS} - {_ROWS // 2})"
 
 
 def _column_of(cell: str) -> str:
-    return f"cast({cell} % {_COLUMNS} - {_COLUMNS // 2} AS int)"
+    return f"int({cell} % {_COLUMNS} - {_COLUMNS // 2})"

@@ -5,14 +5,15 @@ predictions for a step are averaged, weighted by the inverse of their variance.
 that walks a track from start to end, this is a plain aggregate, so long tracks need no long task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.geo import cartesian_km, geographic, heading_vector
 from smeltery.functions.labels import standardise
 from smeltery.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
+from smeltery.operators.components import with_root
+from smeltery.operators.frames import derive, summarise
 from smeltery.operators.joins import lookup
-from smeltery.plans.fusion.tracks import correlate, usable_detections
+from smeltery.plans.fusion.tracks import linked_targets, usable_detections
 from smeltery.sources.folder import Source
 
 # A detection informs this many steps before and after its own.
@@ -26,7 +27,15 @@ COURSE_ERROR_SHARE = 0.15
 
 # Assumed where a detection's own value is missing or impossible.
 FALLBACK_CONFIDENCE = 0.3
-FALLBACK_SPEED_KMH = 1000.0
+FALLBACK_SPEED_KMH = 1000
+
+_POSITION_ERROR_KM = f"""
+    {BASE_ERROR_KM} * if({standardise("sensor_status")} = 'active', 1, {IMPAIRED_SENSOR_FACTOR})
+    / double(if(confidence > 0 AND confidence <= 1, confidence, {FALLBACK_CONFIDENCE}))
+"""
+_KM_PER_SECOND = (
+    f"if(speed_kmh >= 0 AND heading_deg IS NOT NULL, double(speed_kmh) / {SECONDS_PER_HOUR}, NULL)"
+)
 
 
 def fused_track_estimates(
@@ -39,7 +48,7 @@ def fused_track_estimates(
     """
     source = Source(spark, source_dir)
     detections = usable_detections(source)
-    tracked = lookup(detections, correlate(detections), "target_id", "target_id")
+    tracked = with_root(detections, linked_targets(detections), "target_id", "track_id")
     sensors = source.landed["sensors"].selectExpr("id", "status AS sensor_status")
     estimates = fuse(lookup(tracked, sensors, "sensor_id", how="left"), step_seconds)
     targets = source.landed["targets"].selectExpr("id", "target_id AS designator")
@@ -48,48 +57,38 @@ def fused_track_estimates(
 
 def fuse(detections: DataFrame, step_seconds: int) -> DataFrame:
     """Fuse usable detections that have a ``track_id`` and a ``sensor_status``."""
-    seconds = F.unix_micros("event_time") / MICROS_PER_SECOND
-    has_course = (F.col("speed_kmh") >= 0) & F.isnotnull("heading_deg")
-    speed = F.col("speed_kmh").cast("double") / SECONDS_PER_HOUR
-    unknown_course = F.lit(FALLBACK_SPEED_KMH / SECONDS_PER_HOUR)
     course = heading_vector("lat", "lon", "heading_deg")
-    observations = detections.withColumns(
-        {
-            **cartesian_km("lat", "lon"),
-            **{f"d{axis}": F.when(has_course, speed * course[axis]).otherwise(0) for axis in "xyz"},
-            "seconds": seconds,
-            "own_step": F.floor(seconds / step_seconds),
-            "error": _position_error_km(),
-            "drift": F.when(has_course, COURSE_ERROR_SHARE * speed).otherwise(unknown_course),
-        }
+    unknown_course = f"{FALLBACK_SPEED_KMH} / {SECONDS_PER_HOUR}"
+    observations = derive(
+        detections,
+        **cartesian_km("lat", "lon"),
+        **{f"d{axis}": f"coalesce({_KM_PER_SECOND} * {course[axis]}, 0)" for axis in "xyz"},
+        seconds=f"unix_micros(event_time) / {MICROS_PER_SECOND}",
+        error_km=_POSITION_ERROR_KM,
+        drift=f"coalesce({COURSE_ERROR_SHARE} * {_KM_PER_SECOND}, {unknown_course})",
     )
-    steps = F.sequence(F.col("own_step") - NEIGHBOUR_STEPS, F.col("own_step") + NEIGHBOUR_STEPS)
-    middle = (F.col("step") + 0.5) * step_seconds
+    middle = f"(step + 0.5D) * {step_seconds}"
     predictions = (
-        observations.withColumn("step", F.explode(steps))
-        .withColumn("ahead", middle - F.col("seconds"))
-        .withColumn("weight", F.expr("1 / (pow(error, 2) + pow(drift * ahead, 2))"))
+        observations.selectExpr("*", f"explode(sequence(-{NEIGHBOUR_STEPS}, {NEIGHBOUR_STEPS})) shift")
+        .selectExpr("*", f"floor(seconds / {step_seconds}) + shift AS step")
+        .selectExpr("*", f"{middle} - seconds AS ahead")
+        .selectExpr("*", "1 / (pow(error_km, 2) + pow(drift * ahead, 2)) AS weight")
     )
-    fused = predictions.groupBy("track_id", "step").agg(
-        *(F.expr(f"sum(weight * ({axis} + d{axis} * ahead)) AS {axis}") for axis in "xyz"),
-        F.expr("sqrt(1 / sum(weight)) AS error_km"),
-        F.count("*").alias("detections"),
-        F.count_distinct("sensor_id").alias("sensors"),
-        F.expr("any(step = own_step) AS was_detected"),
+    fused = summarise(
+        predictions,
+        ["track_id", "step"],
+        **{f"sum_{axis}": f"sum(weight * ({axis} + d{axis} * ahead))" for axis in "xyz"},
+        total_weight="sum(weight)",
+        detections="count(*)",
+        sensors="count(DISTINCT sensor_id)",
+        was_detected="any(shift = 0)",
     )
-    position = geographic(F.col("x"), F.col("y"), F.col("z"))
-    return fused.where("was_detected").select(
+    position = geographic("sum_x", "sum_y", "sum_z")
+    return fused.where("was_detected").selectExpr(
         "track_id",
-        F.timestamp_seconds(middle).alias("estimate_time"),
-        *(value.alias(name) for name, value in position.items()),
-        "error_km",
+        f"timestamp_seconds({middle}) AS estimate_time",
+        *(f"round({degrees}, 8) AS {name}" for name, degrees in position.items()),
+        "round(sqrt(1 / total_weight), 6) AS error_km",
         "detections",
         "sensors",
     )
-
-
-def _position_error_km() -> Column:
-    reported = F.col("confidence").cast("double")
-    confidence = F.when((reported > 0) & (reported <= 1), reported).otherwise(FALLBACK_CONFIDENCE)
-    sensor = F.when(standardise("sensor_status") == "active", 1.0).otherwise(IMPAIRED_SENSOR_FACTOR)
-    return BASE_ERROR_KM * sensor / confidence

@@ -1,109 +1,140 @@
 """Track correlation: finding the target ids under which one object was logged.
 
-Two detections *coincide* if they are close in time and place. Two target ids are *linked* if
-enough pairs of their detections coincide, and a *track* is a set of ids joined by links.
+Two detections *coincide* if they are close in time and place. Two target ids are *linked* if at
+least two pairs of their detections coincide, and a *track* is a set of ids joined by links.
 
-Comparing all detections in a crowded spot would be quadratic. So the links that follow from
-counting alone are settled first. Detections are then compared only with those of *other* groups,
-and only where that group's bounding box in a cell is within reach.
+Comparing all detections in a crowded spot would be quadratic. Three exact shortcuts avoid that:
+
+- A target seen twice in a *spot*, a cell so tight that everything in it coincides, is linked to
+  all others there. The *groups* that this forms need no comparisons within them.
+- Each target holds back one *spare* detection, from its most crowded spot. Only one of a link's
+  pairs can be spare against spare, so the search never has to look for those.
+- A detection is compared with a group's only if their bounding box in a cell is within reach.
 """
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.geo import cartesian_km, haversine_km, on_globe
 from smeltery.functions.times import MICROS_PER_SECOND
 from smeltery.operators.components import connected_components, with_root
+from smeltery.operators.frames import derive, summarise
 from smeltery.operators.grid import Axis, cell_columns, in_home_cell, in_reachable_cells
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import one_per_id
-from smeltery.sinks.scratch import Scratch, materialise
+from smeltery.runtime.scratch import materialise, reusable, scratch_space
 from smeltery.sources.folder import Source
 
 MAX_KM = 1.0
-MAX_SECONDS = 60
-MIN_COINCIDENCES = 2
+MAX_MICROS = 60 * MICROS_PER_SECOND
 
 # Leaves room for rounding in the grids; the final test of a pair is exact.
 _MARGIN = 1.001
 
-# Any two detections in one tight cell coincide.
-_TIGHT_GRID = [
+_SPOTS = [
     *(Axis(name, MAX_KM / math.sqrt(3) / _MARGIN) for name in "xyz"),
-    Axis("seconds", MAX_SECONDS / _MARGIN),
+    Axis("micros", MAX_MICROS / _MARGIN),
 ]
 _SEARCH_GRID = [
-    *(Axis(name, 6 * MAX_KM, MAX_KM * _MARGIN) for name in "xyz"),
-    Axis("seconds", 3 * MAX_SECONDS, MAX_SECONDS * _MARGIN),
+    *(Axis(name, 8 * MAX_KM, MAX_KM * _MARGIN) for name in "xyz"),
+    Axis("micros", 4 * MAX_MICROS, MAX_MICROS * _MARGIN),
 ]
 
+_FIX = "struct(micros, lat, lon)"
+
 
 def usable_detections(source: Source) -> DataFrame:
     """The detections that have a target, a time and a place."""
-    known = source.files["detections"].dropna(subset=["target_id", "event_time"])
-    return one_per_id(known.where(on_globe("lat", "lon")))
-
-
-def correlate(detections: DataFrame) -> DataFrame:
-    """Map each ``target_id`` of some usable detections to ``track_id``, the least of its track."""
-    with Scratch(detections.sparkSession) as scratch:
-        points = scratch.keep(
-            detections.groupBy("target_id", "lat", "lon", F.unix_micros("event_time").alias("micros"))
-            .agg(F.count("*").alias("sightings"))
-            .withColumns(cartesian_km("lat", "lon"))
-            .withColumn("seconds", F.col("micros") / MICROS_PER_SECOND)
-        )
-        groups = connected_components(_certain_links(points))
-        tracks = connected_components(_measured_links(with_root(points, groups, "target_id", "grp")))
-        targets = with_root(points.select("target_id").distinct(), groups, "target_id", "grp")
-        return materialise(with_root(targets, tracks, "grp", "track_id").drop("grp"))
+    is_usable = f"target_id IS NOT NULL AND event_time IS NOT NULL AND {on_globe('lat', 'lon')}"
+    return one_per_id(source.landed.with_copies("detections").where(is_usable))
 
 
 def track_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the target ids that are repeatedly seen at the same place and time into tracks."""
-    members = correlate(usable_detections(Source(spark, source_dir)))
-    sizes = members.groupBy("track_id").agg(F.count("*").alias("track_size"))
+    with scratch_space(spark) as keep:
+        points = _points(usable_detections(Source(spark, source_dir)))
+        targets = points.select("target_id").distinct()
+        members = keep(with_root(targets, _tracks(points), "target_id", "track_id"))
+    sizes = summarise(members, ["track_id"], track_size="count(*)")
     return lookup(members, sizes, "track_id", "track_id")
 
 
-def _certain_links(points: DataFrame) -> DataFrame:
-    """A target seen often enough in one tight cell is linked to every other target in it."""
-    presence = (
-        in_home_cell(points, _TIGHT_GRID)
-        .groupBy(F.concat_ws(",", *cell_columns(_TIGHT_GRID)).alias("cell"), "target_id")
-        .agg(F.sum("sightings").alias("sightings"))
+def linked_targets(detections: DataFrame) -> DataFrame:
+    """The tracks among usable detections, as :func:`connected_components` lists them."""
+    with scratch_space(detections.sparkSession) as keep:
+        return keep(_tracks(_points(detections)))
+
+
+def _points(detections: DataFrame) -> DataFrame:
+    """Each distinct time and place of each target, with its number of ``sightings``."""
+    fixes = detections.selectExpr(
+        "target_id", "unix_micros(event_time) AS micros", "double(lat) lat", "double(lon) lon"
+    )
+    points = summarise(fixes, fixes.columns, sightings="count(*)")
+    return materialise(derive(points, **cartesian_km("lat", "lon")))
+
+
+def _tracks(points: DataFrame) -> DataFrame:
+    company = materialise(_in_company(points))
+    groups = connected_components(company.select("target_id", "hub"))
+    spares = summarise(
+        company.where("sightings = 1"), ["target_id"], spare="max_by(fix, struct(crowd, fix))"
     )
-    hubs = (
-        presence.where(F.col("sightings") >= MIN_COINCIDENCES)
-        .groupBy("cell")
-        .agg(F.min("target_id").alias("hub"))
+    labelled = lookup(points, spares, "target_id", "target_id", "left")
+    labelled = derive(labelled, fix=_FIX, is_spare=f"spare <=> {_FIX}")
+    links = _measured_links(reusable(with_root(labelled, groups, "target_id", "grp")))
+    return connected_components(groups.union(links))
+
+
+def _in_company(points: DataFrame) -> DataFrame:
+    """Each target in each spot that it shares, with the ``crowd`` there and a ``hub``, if any."""
+    spot = f"concat_ws(',', {', '.join(axis.number() for axis in _SPOTS)})"
+    presence = summarise(
+        derive(points, spot=spot),
+        ["spot", "target_id"],
+        sightings="sum(sightings)",
+        fix="struct(max(micros) AS micros, max(lat) AS lat, max(lon) AS lon)",
     )
-    return lookup(presence, hubs, "cell", "cell").select("target_id", "hub")
+    crowds = summarise(
+        presence, ["spot"], crowd="count(*)", hub="min(target_id) FILTER (WHERE sightings > 1)"
+    )
+    return lookup(presence, crowds.where("crowd > 1"), "spot", "spot")
+
+
+def _coincide(fix: str, other: str) -> str:
+    km = haversine_km(f"{fix}.lat", f"{fix}.lon", f"{other}.lat", f"{other}.lon")
+    return f"(abs({fix}.micros - {other}.micros) <= {MAX_MICROS} AND {km} <= {MAX_KM})"
 
 
 def _measured_links(points: DataFrame) -> DataFrame:
-    """The pairs of groups that hold a pair of linked targets."""
-    cell, axes = cell_columns(_SEARCH_GRID), [axis.column for axis in _SEARCH_GRID]
+    """The pairs of linked targets that lie in different groups."""
+    cell = cell_columns(_SEARCH_GRID)
+    block = [*cell, "other_grp", "other_is_spare"]
     residents = in_home_cell(points, _SEARCH_GRID).selectExpr(
         *cell, *(f"{name} AS other_{name}" for name in points.columns)
     )
-    boxes = residents.groupBy(*cell, "other_grp").agg(
-        *(F.expr(f"{end}(other_{name}) AS {end}_{name}") for name in axes for end in ("min", "max"))
-    )
-    near_box = " AND ".join(
-        f"{name} BETWEEN min_{name} - {reach}D AND max_{name} + {reach}D"
+    bounds = {
+        f"{end}_{axis.column}": f"{end}(other_{axis.column})"
+        for axis in _SEARCH_GRID
+        for end in ("min", "max")
+    }
+    is_near_box = " AND ".join(
+        f"{name} >= min_{name} - {reach}D AND {name} <= max_{name} + {reach}D"
         for name, _, reach in _SEARCH_GRID
     )
-    visits = in_reachable_cells(points, _SEARCH_GRID).join(boxes, cell)
-    return (
-        visits.where(f"{near_box} AND grp < other_grp")
-        .join(residents, [*cell, "other_grp"])
-        .where(f"abs(micros - other_micros) <= {MAX_SECONDS * MICROS_PER_SECOND}")
-        .where(haversine_km("lat", "lon", "other_lat", "other_lon") <= MAX_KM)
-        .groupBy("grp", "other_grp", "target_id", "other_target_id")
-        .agg(F.expr("sum(sightings * other_sightings) AS coincidences"))
-        .where(F.col("coincidences") >= MIN_COINCIDENCES)
-        .select("grp", "other_grp")
+    pairs = (
+        in_reachable_cells(points.where("NOT is_spare"), _SEARCH_GRID)
+        .join(summarise(residents, block, **bounds), cell)
+        .where(f"{is_near_box} AND if(other_is_spare, grp <> other_grp, grp < other_grp)")
+        .join(residents, block)
+        .where(_coincide("fix", "other_fix"))
+    )
+    both = "target_id, other_target_id"
+    links = summarise(
+        derive(pairs, one=f"least({both})", other=f"greatest({both})"),
+        ["one", "other"],
+        found="sum(sightings * other_sightings)",
+        spares_coincide=f"any({_coincide('spare', 'other_spare')})",
     )
+    return links.where("found > 1 OR spares_coincide").select("one", "other")

@@ -1,26 +1,36 @@
 """Alerts with commands: serious alerts, where they are, and what a commander ordered."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from smeltery.functions.labels import at_least
 from smeltery.functions.times import cut_to_millis
 from smeltery.model.vocabulary import COMMANDER, THREAT_LEVELS
-from smeltery.operators.joins import lookup
-from smeltery.operators.latest import latest_by_key
+from smeltery.operators.frames import derive
+from smeltery.operators.joins import lookup, referring_to
+from smeltery.operators.latest import latest_by_key, one_per_id
 from smeltery.plans.gold.view import Impact, Link, View, gold_layout
-from smeltery.sources.folder import Tables
+from smeltery.runtime.scratch import materialise
+from smeltery.runtime.sizes import is_small
+from smeltery.sources.tables import Tables
 
+IS_SERIOUS = at_least("threat_level", "high", THREAT_LEVELS)
 
-def is_serious() -> Column:
-    """Whether a row's ``threat_level`` is high or above."""
-    return at_least(F.col("threat_level"), "high", THREAT_LEVELS)
 
+def with_detection(alerts: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """Keep the alerts whose detection exists, and add some of its columns."""
+    detections = tables.with_copies("detections").select("id", *columns)
+    if not is_small(detections):
+        # Few detections raise an alert, so the others are dropped before copies are removed.
+        alerts = materialise(alerts)
+        detections = referring_to(detections, alerts, "id", "detection_id")
+    return lookup(alerts, one_per_id(detections), "detection_id")
 
-def _answered_by(commands: DataFrame, tables: Tables) -> DataFrame:
+
+def _answered_by(commands: DataFrame, tables: Tables, *details: str) -> DataFrame:
     """Pair serious alerts with commands, showing only what commanders ordered."""
-    detections = tables["detections"].select("id", "target_id", "region_id")
-    alerts = lookup(tables["alerts"].where(is_serious()), detections, "detection_id")
+    serious = tables["alerts"].where(IS_SERIOUS)
+    alerts = serious.select("id", "detection_id", "threat_level", "created_at", *details)
+    located = with_detection(alerts, tables, "target_id", "region_id")
     issuers = tables["users"].selectExpr("id", "id AS user_id", "role", "classification")
     orders = commands.selectExpr("id", "alert_id", "user_id AS issuer", "action", "event_time")
     shown = lookup(orders, issuers, "issuer", how="left").selectExpr(
@@ -31,15 +41,16 @@ def _answered_by(commands: DataFrame, tables: Tables) -> DataFrame:
         "classification",
         "event_time AS issued_at",
     )
-    last_activity = cut_to_millis(F.greatest("created_at", "issued_at"))
-    return lookup(alerts, shown, "id", "alert_id", "left").withColumns(
-        {"alert_id": F.col("id"), "event_time": last_activity}
+    return derive(
+        lookup(located, shown, "id", "alert_id", "left"),
+        alert_id="id",
+        event_time=cut_to_millis("greatest(created_at, issued_at)"),
     )
 
 
 def alerts_with_commands(tables: Tables) -> DataFrame:
     """One row per serious alert whose detection exists, with its latest command by anyone."""
-    return _answered_by(latest_by_key(tables["commands"], ["alert_id"]), tables).select(
+    return _answered_by(latest_by_key(tables.with_copies("commands"), ["alert_id"]), tables).select(
         "alert_id",
         "detection_id",
         "region_id",
@@ -53,7 +64,7 @@ def alerts_with_commands(tables: Tables) -> DataFrame:
 
 def command_history(tables: Tables) -> DataFrame:
     """The same alerts with each of their commands, labelled with the issuer's clearance."""
-    return _answered_by(tables["commands"], tables).selectExpr(
+    return _answered_by(tables["commands"], tables, "msg", "status").selectExpr(
         "alert_id",
         "detection_id",
         "command_id",
@@ -78,6 +89,10 @@ def _reach(impact: Impact, stored: DataFrame) -> list[DataFrame]:
 
 ALERTS = View(
     gold_layout("alerts_with_commands", "alert_id"),
+    """
+        alert_id string, detection_id string, region_id string, threat_level string,
+        command_id string, action string, user_id string, event_time timestamp
+    """,
     alerts_with_commands,
     anchor="alert_id",
     anchored={"alerts": "id", "commands": "alert_id"},

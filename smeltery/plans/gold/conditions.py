@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from smeltery.functions.times import cut_to_millis
+from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
-from smeltery.operators.temporal import asof_join
-from smeltery.sources.folder import Tables
+from smeltery.operators.running import Total
+from smeltery.operators.temporal import asof_join, totals_as_of
+from smeltery.plans.gold.view import Impact
+from smeltery.sources.tables import Tables
 
 # SQL for what the scores read from the ``weather`` and ``interference`` structs. A missing
 # report, or a missing value in one, counts as calm.
@@ -18,14 +22,15 @@ IS_MOUNTAIN = "terrain_type <=> 'mountain'"
 WEATHER_VALUES = ("type", "intensity", "wind_speed_kmh", "precipitation_mm")
 
 
-def weather_history(weather: DataFrame) -> DataFrame:
+def weather_history(tables: Tables) -> DataFrame:
     """Weather reports in the shape that an as-of join on ``region_id`` takes."""
-    return weather.select("region_id", "event_time", "id", *WEATHER_VALUES)
+    reports = tables.with_copies("weather_events")
+    return reports.select("region_id", "event_time", "id", *WEATHER_VALUES)
 
 
 def with_weather(events: DataFrame, tables: Tables) -> DataFrame:
     """Add ``weather``: the latest report of the event's region at or before the event."""
-    return asof_join(events, ["region_id"], weather=weather_history(tables["weather_events"]))
+    return asof_join(events, ["region_id"], weather=weather_history(tables))
 
 
 def in_known_region(events: DataFrame, tables: Tables) -> DataFrame:
@@ -36,4 +41,42 @@ def in_known_region(events: DataFrame, tables: Tables) -> DataFrame:
 
 def whereabouts(tables: Tables) -> DataFrame:
     """The regions that units reported from, for an as-of join on ``unit_id``."""
-    return tables["unit_status_updates"].select("unit_id", "event_time", "id", "region_id")
+    reports = tables.with_copies("unit_status_updates")
+    return reports.select("unit_id", "event_time", "id", "region_id")
+
+
+def under_changed_weather(impact: Impact, stored: DataFrame, anchor: str) -> DataFrame:
+    """The anchors of the Gold rows whose latest weather is, or was, a changed report.
+
+    A report only matters until the next unchanged one in its region.
+    """
+    if "weather_events" not in impact.deltas:
+        return stored.select(anchor).limit(0)
+    # Gold times are cut to milliseconds, so a change counts from the start of its millisecond.
+    changed = derive(
+        impact.touched("weather_events"),
+        changed_at="event_time",
+        event_time=cut_to_millis("event_time"),
+    )
+    earliest = summarise(changed, ["region_id"], since="min(event_time)")
+
+    def from_earliest(rows: DataFrame) -> DataFrame:
+        return lookup(rows, earliest, "region_id", "region_id").where("event_time >= since")
+
+    weather = from_earliest(weather_history(impact.after))
+    settled = lookup(weather, changed.select("id"), "id", how="left_anti")
+    latest = totals_as_of(
+        from_earliest(stored).selectExpr(f"{anchor} AS id", "region_id", "event_time"),
+        union_all([changed, derive(settled, settled_at="event_time")]),
+        ["region_id"],
+        {name: Total("max", name) for name in ("changed_at", "settled_at")},
+    )
+    return latest.where("changed_at >= coalesce(settled_at, changed_at)").select("id")
+
+
+def units_under_changed_conditions(impact: Impact, stored: DataFrame) -> list[DataFrame]:
+    """The units that reported from a changed region, or have a Gold row under changed weather."""
+    return [
+        impact.children("unit_status_updates", "region_id", "regions").select("unit_id"),
+        under_changed_weather(impact, stored, "unit_id"),
+    ]

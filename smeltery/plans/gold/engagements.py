@@ -1,12 +1,13 @@
 """Engagement analysis: the after-action review of each engagement under its conditions."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.functions.decimals import Exact
 from smeltery.functions.times import cut_to_millis
 from smeltery.model.tables import MEASURE
-from smeltery.operators.joins import lookup, referring_to, union_all
+from smeltery.operators.frames import derive, summarise, union_all
+from smeltery.operators.joins import lookup, referring_to
+from smeltery.operators.latest import EVENT_ORDER
 from smeltery.operators.temporal import asof_join
 from smeltery.plans.gold.conditions import (
     INTENSITY,
@@ -14,55 +15,49 @@ from smeltery.plans.gold.conditions import (
     IS_JAMMED,
     IS_MOUNTAIN,
     in_known_region,
+    under_changed_weather,
     whereabouts,
     with_weather,
 )
 from smeltery.plans.gold.view import Impact, Link, View, gold_layout
-from smeltery.sources.folder import Tables
+from smeltery.runtime.scratch import reusable
+from smeltery.sources.tables import Tables
 
 # The shares of accuracy and of effect that remain under fog, jamming and terrain.
 _JAMMING_LOSS = f"if({IS_JAMMED}, 0.3, 0)"
-_ACCURACY_SHARE = f"1 - if({IS_FOG}, 0.2 * {INTENSITY}, 0) - {_JAMMING_LOSS}"
+_ACCURACY_SHARE = Exact.of(f"1 - if({IS_FOG}, 0.2 * {INTENSITY}, 0) - {_JAMMING_LOSS}", scale=5)
 _IMPACT_SHARE = f"(1 - if({IS_FOG}, 0.2, 0) - {_JAMMING_LOSS}) * if({IS_MOUNTAIN}, 0.8, 1.0)"
 
-_REVIEW_COLUMNS = (
-    "engagement_id",
-    "attacker_id",
-    "target_id",
-    "weapon_id",
-    "region_id",
-    "result",
-    "adjusted_hit_probability",
-    "impact_factor",
-)
+_PARTIES = ("attacker_id", "target_id", "weapon_id")
+_SCORES = ("adjusted_hit_probability", "impact_factor")
+_REVIEW_COLUMNS = ("engagement_id", *_PARTIES, "region_id", "result", *_SCORES)
+
+
+def _per_unit(interference: DataFrame, tables: Tables) -> DataFrame:
+    """Interference reaches a unit through any of its sensors."""
+    sensors = tables["sensors"].select("id", "unit_id")
+    return lookup(interference, sensors, "target_sensor_id").select("unit_id", *EVENT_ORDER, "effect")
 
 
 def engagements_in_context(tables: Tables) -> DataFrame:
     """Scored engagements with the ``weather``, ``interference`` and terrain behind the scores.
 
     An engagement needs a known weapon, and an attacker that had reported from a known region.
-    Interference reaches the attacker through any of its sensors.
     """
-    engagements = tables["engagement_events"].withColumn("unit_id", F.col("attacker_id"))
-    sensors = tables["sensors"].select("id", "unit_id")
-    interference = lookup(tables["cyber_ew_events"], sensors, "target_sensor_id")
+    engagements = tables["engagement_events"].select(*EVENT_ORDER, *_PARTIES, "hit", "result")
     located = asof_join(
-        engagements,
+        derive(engagements, unit_id="attacker_id"),
         ["unit_id"],
         position=whereabouts(tables),
-        interference=interference.select("unit_id", "event_time", "id", "effect"),
-    ).withColumn("region_id", F.col("position.region_id"))
-    weapons = tables["weapons"].select("id", "hit_probability")
-    armed = lookup(in_known_region(with_weather(located, tables), tables), weapons, "weapon_id")
-
-    hit = Exact.of("hit_probability", 4) * Exact.of(_ACCURACY_SHARE, 5)
-    return armed.withColumns(
-        {
-            "engagement_id": F.col("id"),
-            "adjusted_hit_probability": hit.rounded(),
-            "impact_factor": F.expr(_IMPACT_SHARE).cast(MEASURE),
-            "event_time": cut_to_millis("event_time"),
-        }
+        interference=reusable(_per_unit(tables.with_copies("cyber_ew_events"), tables)),
+    ).select(*engagements.columns, "position.region_id", "interference")
+    placed = in_known_region(with_weather(reusable(located), tables), tables)
+    return derive(
+        lookup(placed, tables["weapons"].select("id", "hit_probability"), "weapon_id"),
+        engagement_id="id",
+        adjusted_hit_probability=(Exact.of("hit_probability") * _ACCURACY_SHARE).rounded(),
+        impact_factor=f"cast({_IMPACT_SHARE} AS {MEASURE})",
+        event_time=cut_to_millis("event_time"),
     )
 
 
@@ -79,30 +74,31 @@ def engagement_history(tables: Tables) -> DataFrame:
 
 
 def _reach(impact: Impact, stored: DataFrame) -> list[DataFrame]:
-    sensors = impact.tables["sensors"].select("id", "unit_id")
     causes = [
-        impact.changed("unit_status_updates"),
+        impact.touched("unit_status_updates"),
         impact.children("unit_status_updates", "region_id", "regions"),
-        lookup(impact.changed("cyber_ew_events"), sensors, "target_sensor_id"),
+        _per_unit(impact.touched("cyber_ew_events"), impact.after),
     ]
     # These can only affect what their unit did afterwards.
-    earliest = (
-        union_all(rows.select("unit_id", "event_time") for rows in causes)
-        .groupBy("unit_id")
-        .agg(F.min("event_time").alias("since"))
-    )
-    engagements = impact.tables["engagement_events"]
+    moments = union_all(rows.select("unit_id", "event_time") for rows in causes)
+    earliest = summarise(moments, ["unit_id"], since="min(event_time)")
+    engagements = impact.after.with_copies("engagement_events")
     later = lookup(engagements, earliest, "attacker_id", "unit_id").where("event_time >= since")
     return [
         later.select("id"),
-        referring_to(engagements, impact.changed("sensors"), "attacker_id", "unit_id").select("id"),
+        referring_to(engagements, impact.touched("sensors"), "attacker_id", "unit_id").select("id"),
         impact.children("engagement_events", "weapon_id", "weapons").select("id"),
-        impact.under_changed_weather(stored, "engagement_id"),
+        under_changed_weather(impact, stored, "engagement_id"),
     ]
 
 
 ENGAGEMENTS = View(
     gold_layout("engagement_analysis", "engagement_id"),
+    f"""
+        engagement_id string, attacker_id string, target_id string, weapon_id string,
+        region_id string, result string, adjusted_hit_probability {MEASURE},
+        impact_factor {MEASURE}, event_time timestamp
+    """,
     engagement_analysis,
     anchor="engagement_id",
     anchored={"engagement_events": "id"},

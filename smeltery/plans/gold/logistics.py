@@ -1,11 +1,11 @@
 """Logistics readiness: the supply a unit can count on, and whether more can be delivered."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.functions.decimals import Exact
 from smeltery.functions.times import cut_to_millis
 from smeltery.model.tables import MEASURE
+from smeltery.operators.frames import derive
 from smeltery.operators.latest import latest_by_key
 from smeltery.operators.temporal import asof_join
 from smeltery.plans.gold.conditions import (
@@ -14,16 +14,17 @@ from smeltery.plans.gold.conditions import (
     PRECIPITATION_MM,
     WIND_KMH,
     in_known_region,
+    units_under_changed_conditions,
     whereabouts,
     with_weather,
 )
-from smeltery.plans.gold.view import Impact, View, gold_layout
-from smeltery.sources.folder import Tables
+from smeltery.plans.gold.view import View, gold_layout
+from smeltery.runtime.scratch import reusable
+from smeltery.sources.tables import Tables
 
-# The share of supply that wet weather spoils, and the weather that stops deliveries.
-_SPOILED_SHARE = (
-    f"if(weather.type IN ('storm', 'rain'), 0.5 * {INTENSITY} * if({IS_MOUNTAIN}, 0.7, 1.0), 0)"
-)
+# The share of supply that wet weather leaves, and the weather that stops deliveries.
+_WET_LOSS = f"0.5 * {INTENSITY} * if({IS_MOUNTAIN}, 0.7, 1.0)"
+_USABLE_SHARE = Exact.of(f"1 - if(weather.type IN ('storm', 'rain'), {_WET_LOSS}, 0)", scale=6)
 _IS_GROUNDED = f"{WIND_KMH} > 50 OR {PRECIPITATION_MM} > 10"
 
 
@@ -35,13 +36,11 @@ def _located_supply(tables: Tables) -> DataFrame:
 
 
 def _score(reports: DataFrame, tables: Tables) -> DataFrame:
-    projected = Exact.of("supply_level", 4) * Exact.of(f"1 - {_SPOILED_SHARE}", 6)
-    return in_known_region(with_weather(reports, tables), tables).withColumns(
-        {
-            "projected_supply": projected.rounded(),
-            "resupply_feasibility": F.expr(f"if({_IS_GROUNDED}, 0, 1)"),
-            "event_time": cut_to_millis("event_time"),
-        }
+    return derive(
+        in_known_region(with_weather(reusable(reports), tables), tables),
+        projected_supply=(Exact.of("supply_level") * _USABLE_SHARE).rounded(),
+        resupply_feasibility=f"if({_IS_GROUNDED}, 0, 1)",
+        event_time=cut_to_millis("event_time"),
     )
 
 
@@ -70,18 +69,15 @@ def supply_history(tables: Tables) -> DataFrame:
     )
 
 
-def _reach(impact: Impact, stored: DataFrame) -> list[DataFrame]:
-    return [
-        impact.children("unit_status_updates", "region_id", "regions").select("unit_id"),
-        impact.under_changed_weather(stored, "unit_id"),
-    ]
-
-
 LOGISTICS = View(
     gold_layout("logistics_readiness", "unit_id", "region_id"),
+    f"""
+        unit_id string, region_id string, supply_level {MEASURE}, projected_supply {MEASURE},
+        resupply_feasibility int, event_time timestamp
+    """,
     logistics_readiness,
     anchor="unit_id",
     anchored={"supply_status": "unit_id", "unit_status_updates": "unit_id"},
     shared=("regions", "weather_events"),
-    reach=_reach,
+    reach=units_under_changed_conditions,
 )

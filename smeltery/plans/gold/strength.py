@@ -1,10 +1,11 @@
 """Effective unit strength: what each weapon can do where its unit last stood."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.functions.decimals import Exact
 from smeltery.functions.times import cut_to_millis
+from smeltery.model.tables import MEASURE
+from smeltery.operators.frames import derive
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_by_key
 from smeltery.plans.gold.conditions import (
@@ -13,16 +14,24 @@ from smeltery.plans.gold.conditions import (
     PRECIPITATION_MM,
     WIND_KMH,
     in_known_region,
+    units_under_changed_conditions,
     with_weather,
 )
-from smeltery.plans.gold.view import Impact, View, gold_layout
-from smeltery.sources.folder import Tables
+from smeltery.plans.gold.view import View, gold_layout
+from smeltery.runtime.scratch import reusable
+from smeltery.sources.tables import Tables
 
 # The shares of range and accuracy that remain under terrain and weather. They are not clamped,
 # so heavy rain makes a hit probability negative.
-_TERRAIN_SHARE = "CASE terrain_type WHEN 'mountain' THEN 0.8 WHEN 'swamp' THEN 0.7 ELSE 1.0 END"
-_WIND_SHARE = f"1 - 0.001 * {WIND_KMH}"
-_ACCURACY_SHARE = f"1 - 0.15 * {PRECIPITATION_MM} - if({IS_FOG}, 0.2 * {INTENSITY}, 0)"
+_TERRAIN_SHARE = Exact.of(
+    "CASE terrain_type WHEN 'mountain' THEN 0.8 WHEN 'swamp' THEN 0.7 ELSE 1.0 END", scale=1
+)
+_WIND_SHARE = Exact.of(f"1 - 0.001 * {WIND_KMH}", scale=7)
+_ACCURACY_SHARE = Exact.of(
+    f"1 - 0.15 * {PRECIPITATION_MM} - if({IS_FOG}, 0.2 * {INTENSITY}, 0)", scale=6
+)
+
+_REPORT_COLUMNS = ("id", "unit_id", "region_id", "health_percent", "status", "event_time")
 
 
 def _score(reports: DataFrame, tables: Tables) -> DataFrame:
@@ -32,28 +41,21 @@ def _score(reports: DataFrame, tables: Tables) -> DataFrame:
         "unit_id", "id AS weapon_id", "range_km", "hit_probability"
     )
     placed = in_known_region(with_weather(reports, tables), tables)
-    armed = lookup(placed, lookup(weapons, units, "unit_id"), "unit_id", "unit_id")
-
-    terrain = Exact.of(_TERRAIN_SHARE, 1)
-    accuracy = Exact.of(_ACCURACY_SHARE, 6)
-    hit = Exact.of("hit_probability", 4)
-    health = Exact.of("coalesce(health_percent, 0)", 4).percent()
-    reach = Exact.of("range_km", 4) * terrain * Exact.of(_WIND_SHARE, 7)
-    return armed.withColumns(
-        {
-            "terrain_factor": terrain.rounded(),
-            "effective_range_km": reach.rounded(),
-            "adjusted_hit_probability": (hit * accuracy).rounded(),
-            "attacking_strength": (hit * health * accuracy).rounded(),
-            "event_time": cut_to_millis("event_time"),
-        }
+    hit, health = Exact.of("hit_probability"), Exact.of("coalesce(health_percent, 0)").percent()
+    return derive(
+        lookup(placed, lookup(weapons, units, "unit_id"), "unit_id", "unit_id"),
+        terrain_factor=_TERRAIN_SHARE.rounded(),
+        effective_range_km=(Exact.of("range_km") * _TERRAIN_SHARE * _WIND_SHARE).rounded(),
+        adjusted_hit_probability=(hit * _ACCURACY_SHARE).rounded(),
+        attacking_strength=(hit * health * _ACCURACY_SHARE).rounded(),
+        event_time=cut_to_millis("event_time"),
     )
 
 
 def effective_unit_strength(tables: Tables) -> DataFrame:
     """One row per unit, region it reported from, and weapon, as of its latest report there."""
-    reports = latest_by_key(tables["unit_status_updates"], ["unit_id", "region_id"])
-    return _score(reports, tables).select(
+    reports = tables.with_copies("unit_status_updates").select(*_REPORT_COLUMNS)
+    return _score(reusable(latest_by_key(reports, ["unit_id", "region_id"])), tables).select(
         "unit_id",
         "region_id",
         "weapon_id",
@@ -67,7 +69,7 @@ def effective_unit_strength(tables: Tables) -> DataFrame:
 
 def strength_history(tables: Tables) -> DataFrame:
     """The same scores for every status report, labelled with the unit's classification."""
-    return _score(tables["unit_status_updates"], tables).selectExpr(
+    return _score(tables["unit_status_updates"].select(*_REPORT_COLUMNS), tables).selectExpr(
         "unit_id",
         "weapon_id",
         "region_id",
@@ -81,18 +83,16 @@ def strength_history(tables: Tables) -> DataFrame:
     )
 
 
-def _reach(impact: Impact, stored: DataFrame) -> list[DataFrame]:
-    return [
-        impact.children("unit_status_updates", "region_id", "regions").select("unit_id"),
-        impact.under_changed_weather(stored, "unit_id"),
-    ]
-
-
 STRENGTH = View(
     gold_layout("effective_unit_strength", "unit_id", "region_id", "weapon_id"),
+    f"""
+        unit_id string, region_id string, weapon_id string, terrain_factor {MEASURE},
+        effective_range_km {MEASURE}, adjusted_hit_probability {MEASURE},
+        attacking_strength {MEASURE}, event_time timestamp
+    """,
     effective_unit_strength,
     anchor="unit_id",
     anchored={"units": "id", "unit_status_updates": "unit_id", "weapons": "unit_id"},
     shared=("regions", "weather_events"),
-    reach=_reach,
+    reach=units_under_changed_conditions,
 )

@@ -3,30 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.changelog import diff, upsert_records
+from smeltery.operators.frames import only
+from smeltery.operators.joins import referring_to
 from smeltery.plans.gold.alerts import ALERTS
 from smeltery.plans.gold.engagements import ENGAGEMENTS
 from smeltery.plans.gold.logistics import LOGISTICS
 from smeltery.plans.gold.strength import STRENGTH
 from smeltery.plans.gold.threats import THREATS
 from smeltery.plans.gold.view import View
-from smeltery.sinks.layout import Layout
+from smeltery.sinks.layout import Layout, region_bucket
 from smeltery.sinks.warehouse import Warehouse
-from smeltery.sources.folder import LazyTables, Source, Tables
+from smeltery.sources.folder import Source
+from smeltery.sources.tables import Tables
 
 GOLD = {view.name: view for view in (STRENGTH, THREATS, ALERTS, LOGISTICS, ENGAGEMENTS)}
 
 
-def open_gold(source: Source, gold_dir: str | None = None) -> Tables:
-    """The Gold tables by name: as stored in ``gold_dir``, or else computed from the source."""
-    if gold_dir is None:
-        return LazyTables(lambda name: GOLD[name].build(source.baseline))
-    snapshot = Warehouse(source.spark, gold_dir).snapshot()
-    return LazyTables(lambda name: snapshot.read(GOLD[name].layout.name))
+def open_gold(source: Source, gold_dir: str | None = None, region_name: str | None = None) -> Tables:
+    """The Gold tables by name: as stored in ``gold_dir``, or else computed from the source.
+
+    Given ``region_name`` they hold only the regions of that name, and other folders stay unread.
+    """
+    stored = Warehouse(source.spark, gold_dir).snapshot() if gold_dir else None
+
+    def plan(name: str) -> DataFrame:
+        view = GOLD[name]
+        if region_name is None:
+            return stored.read(view.layout.name) if stored else view.build(source.baseline)
+        regions = only(source.landed.with_copies("regions"), region_name=region_name)
+        if not stored:
+            return referring_to(view.build(source.baseline), regions, "region_id")
+        wanted = regions.selectExpr("id AS region_id", f"{region_bucket('id')} AS region_bucket")
+        rows = stored.read(view.layout.name, folder_columns=True)
+        chosen = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+        return chosen.drop(*view.layout.folder_columns)
+
+    return Tables(plan)
 
 
 def _store(view: View, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
-    rows = view.build(Source(spark, source_dir).baseline)
-    return Warehouse(spark, output_dir).store(view.layout, rows)
+    with Warehouse(spark, output_dir).transaction() as draft:
+        draft.replace(view.layout, view.build(Source(spark, source_dir).baseline))
+    return draft.read(view.layout.name)
 
 
 def gold_effective_unit_strength(
@@ -69,7 +87,8 @@ def gold_upsert_records(
 ) -> DataFrame:
     """Publish what the pending changes do to a Gold table, as keyed JSON upserts and deletes."""
     view, source = GOLD[table], Source(spark, source_dir)
-    key = view.layout.key
-    delta = diff(view.build(source.baseline), view.build(source.current), key)
-    log = Layout(f"pending_upserts/{table}")
-    return Warehouse(spark, output_dir).store(log, upsert_records(delta, key))
+    key, log = view.layout.key, Layout(f"pending_upserts/{table}")
+    with Warehouse(spark, output_dir).transaction() as draft:
+        delta = diff(view.build(source.baseline), view.build(source.current), key)
+        draft.replace(log, upsert_records(delta, key))
+    return draft.read(log.name)

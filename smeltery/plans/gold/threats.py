@@ -3,78 +3,82 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from smeltery.functions.decimals import Exact
 from smeltery.functions.geo import haversine_km
 from smeltery.functions.times import SECONDS_PER_HOUR, cut_to_millis
-from smeltery.operators.joins import lookup, referring_to, union_all
-from smeltery.operators.latest import latest_by_key
+from smeltery.model.tables import MEASURE
+from smeltery.operators.frames import derive, union_all
+from smeltery.operators.joins import lookup, referring_to
+from smeltery.operators.latest import EVENT_ORDER, latest_by_key
 from smeltery.operators.temporal import asof_join
-from smeltery.plans.gold.conditions import INTENSITY, IS_JAMMED, with_weather
+from smeltery.plans.gold.conditions import INTENSITY, IS_JAMMED, under_changed_weather, with_weather
 from smeltery.plans.gold.view import Impact, Link, View, gold_layout
-from smeltery.sources.folder import Tables
+from smeltery.runtime.scratch import reusable
+from smeltery.sources.tables import Tables
 
 # Stands for a distance or time that cannot be computed, so that minima ignore it.
-UNKNOWN = 1e9
+UNKNOWN = "1e9"
 
 # A target is a high threat if it is a foe or faster than this, and more certain than this.
 FAST_KMH = 500
 CERTAIN = Decimal("0.8")
 
 # The share of a detection's confidence that remains under poor visibility and jamming.
-_TRUST_SHARE = (
-    f"1 - if(weather.type IN ('fog', 'storm'), 0.3 * {INTENSITY}, 0) - if({IS_JAMMED}, 0.5, 0)"
+_TRUST_SHARE = Exact.of(
+    f"1 - if(weather.type IN ('fog', 'storm'), 0.3 * {INTENSITY}, 0) - if({IS_JAMMED}, 0.5, 0)",
+    scale=5,
 )
 
+_SIGHTING = ("sensor_id", "target_id", "region_id", "lat", "lon", "speed_kmh", "confidence")
+
 
 def with_distance_to_observer(detections: DataFrame, tables: Tables) -> DataFrame:
     """Add ``measured_km``: how far each detection is from where its sensor's unit last was.
 
     Null if the sensor, the unit, its report or a coordinate is missing.
     """
-    positions = latest_by_key(tables["unit_status_updates"], ["unit_id"]).selectExpr(
-        "unit_id AS id", "lat AS unit_lat", "lon AS unit_lon"
+    positions = (
+        latest_by_key(tables.with_copies("unit_status_updates"), ["unit_id"])
+        .selectExpr("unit_id AS id", "lat AS unit_lat", "lon AS unit_lon")
+        .join(tables["units"], "id", "left_semi")
     )
-    units = tables["units"].select("id").join(positions, "id")
-    sensors = lookup(tables["sensors"].select("id", "unit_id"), units, "unit_id")
-    return lookup(detections, sensors, "sensor_id", how="left").withColumn(
-        "measured_km", haversine_km("lat", "lon", "unit_lat", "unit_lon")
+    sensors = lookup(tables["sensors"].select("id", "unit_id"), positions, "unit_id")
+    return derive(
+        lookup(detections, sensors, "sensor_id", how="left"),
+        measured_km=haversine_km("lat", "lon", "unit_lat", "unit_lon"),
     )
 
 
 def _score(detections: DataFrame, tables: Tables) -> DataFrame:
     """Score the detections whose target exists."""
-    interference = tables["cyber_ew_events"].selectExpr(
-        "target_sensor_id AS sensor_id", "event_time", "id", "effect"
+    interference = tables.with_copies("cyber_ew_events").selectExpr(
+        "target_sensor_id AS sensor_id", *EVENT_ORDER, "effect"
     )
     observed = with_weather(asof_join(detections, ["sensor_id"], interference=interference), tables)
     targets = tables["targets"].select("id", "iff_status", "classification")
-    identified = lookup(observed.drop("iff_status"), targets, "target_id")
 
-    reported, trust = Exact.of("confidence", 4), Exact.of(_TRUST_SHARE, 5)
-    confidence = reported * trust
+    confidence = Exact.of("confidence") * _TRUST_SHARE
     # A product too large to hold is certain exactly if it is positive.
-    same_sign = F.signum(reported.units) == F.signum(trust.units)
-    is_certain = F.coalesce(confidence.exceeds(CERTAIN), same_sign)
-    speed = F.col("speed_kmh")
-    is_dangerous = (speed > FAST_KMH) | (F.col("iff_status") == "foe")
-    travel_sec = F.when(speed > 0, SECONDS_PER_HOUR * F.col("measured_km") / speed)
-    return with_distance_to_observer(identified, tables).withColumns(
-        {
-            "adjusted_confidence": confidence.rounded(),
-            "predicted_threat": F.when(is_dangerous & is_certain, "high").otherwise("medium"),
-            "distance_km": F.coalesce("measured_km", F.lit(UNKNOWN)),
-            "response_time_sec": F.coalesce(travel_sec, F.lit(UNKNOWN)),
-            "event_time": cut_to_millis("event_time"),
-        }
+    is_positive = f"sign(confidence) = sign({_TRUST_SHARE.units})"
+    is_certain = f"coalesce({confidence.exceeds(CERTAIN)}, {is_positive})"
+    is_dangerous = f"(speed_kmh > {FAST_KMH} OR iff_status = 'foe')"
+    travel_sec = f"if(speed_kmh > 0, {SECONDS_PER_HOUR} * measured_km / speed_kmh, NULL)"
+    return derive(
+        with_distance_to_observer(lookup(observed, targets, "target_id"), tables),
+        adjusted_confidence=confidence.rounded(),
+        predicted_threat=f"if({is_dangerous} AND {is_certain}, 'high', 'medium')",
+        distance_km=f"coalesce(measured_km, {UNKNOWN})",
+        response_time_sec=f"coalesce({travel_sec}, {UNKNOWN})",
+        event_time=cut_to_millis("event_time"),
     )
 
 
 def threat_assessment(tables: Tables) -> DataFrame:
     """One row per target and region, from the target's latest detection there."""
-    located = tables["detections"].where("region_id IS NOT NULL")
-    return _score(latest_by_key(located, ["target_id", "region_id"]), tables).select(
+    detections = tables.with_copies("detections").select(*EVENT_ORDER, *_SIGHTING)
+    latest = latest_by_key(detections.where("region_id IS NOT NULL"), ["target_id", "region_id"])
+    return _score(reusable(latest), tables).select(
         "target_id",
         "region_id",
         "iff_status",
@@ -88,7 +92,7 @@ def threat_assessment(tables: Tables) -> DataFrame:
 
 def threat_history(tables: Tables) -> DataFrame:
     """The same scores for every detection, labelled with the target's classification."""
-    return _score(tables["detections"], tables).selectExpr(
+    return _score(tables["detections"].select(*EVENT_ORDER, *_SIGHTING), tables).selectExpr(
         "id AS detection_id",
         "target_id",
         "region_id",
@@ -104,25 +108,27 @@ def threat_history(tables: Tables) -> DataFrame:
 def _reach(impact: Impact, stored: DataFrame) -> list[DataFrame]:
     moved_units = union_all(
         [
-            impact.changed("units").select("id"),
-            impact.changed("unit_status_updates").selectExpr("unit_id AS id"),
+            impact.touched("units").select("id"),
+            impact.touched("unit_status_updates").selectExpr("unit_id AS id"),
         ]
     )
     sensors = union_all(
         [
-            impact.changed("sensors").select("id"),
-            impact.changed("cyber_ew_events").selectExpr("target_sensor_id AS id"),
-            referring_to(impact.tables["sensors"], moved_units, "unit_id").select("id"),
+            impact.touched("sensors").select("id"),
+            impact.touched("cyber_ew_events").selectExpr("target_sensor_id AS id"),
+            referring_to(impact.after.with_copies("sensors"), moved_units, "unit_id").select("id"),
         ]
     )
-    return [
-        referring_to(impact.tables["detections"], sensors, "sensor_id").select("target_id"),
-        impact.under_changed_weather(stored, "target_id"),
-    ]
+    detections = referring_to(impact.after.with_copies("detections"), sensors, "sensor_id")
+    return [detections.select("target_id"), under_changed_weather(impact, stored, "target_id")]
 
 
 THREATS = View(
     gold_layout("threat_assessment", "target_id", "region_id"),
+    f"""
+        target_id string, region_id string, iff_status string, adjusted_confidence {MEASURE},
+        predicted_threat string, distance_km double, response_time_sec double, event_time timestamp
+    """,
     threat_assessment,
     anchor="target_id",
     anchored={"targets": "id", "detections": "target_id"},

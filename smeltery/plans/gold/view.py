@@ -2,27 +2,30 @@
 
 A view has one builder. A full build runs it on whole tables. An update finds the *anchors*
 (units, targets, ...) that some changed rows can affect, runs the same builder on only their
-inputs, and writes the difference.
+inputs, and writes the difference. A batch so large that it would reach most anchors anyway skips
+the search, and is compared with a full build.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import functools
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from smeltery.functions.times import cut_to_millis
 from smeltery.operators.changelog import diff
-from smeltery.operators.joins import lookup, referring_to, union_all
+from smeltery.operators.frames import union_all
+from smeltery.operators.joins import referring_to
 from smeltery.operators.latest import one_per_id
-from smeltery.operators.running import Total
-from smeltery.operators.temporal import totals_as_of
-from smeltery.session import concurrently
+from smeltery.runtime.scratch import materialise
+from smeltery.runtime.session import concurrently
+from smeltery.runtime.sizes import input_bytes
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.scratch import Scratch
 from smeltery.sinks.warehouse import Draft
-from smeltery.sources.folder import LazyTables, Tables
+from smeltery.sources.tables import Tables
+
+# Changes of more than this share of their tables, in bytes, are applied by a full build.
+REBUILD_SHARE_SETTING, DEFAULT_REBUILD_SHARE = "spark.smeltery.rebuildShare", 0.05
 
 
 def gold_layout(name: str, *key: str) -> Layout:
@@ -38,51 +41,39 @@ def gold_layout(name: str, *key: str) -> Layout:
     )
 
 
-@dataclass(frozen=True)
 class Impact:
     """What a batch of changes did to the source tables.
 
     Attributes:
-        tables: The tables afterwards. Rows may be repeated.
-        touched: For each table that changed, the old and the new versions of its changed rows.
+        after: The tables with the changes applied.
+        deltas: For each table that changed, a stored row for each id that did.
+        touched: Gives the old and the new versions of a table's changed rows.
     """
 
-    tables: Tables
-    touched: Tables
+    def __init__(self, before: Tables, after: Tables, deltas: Mapping[str, DataFrame]):
+        self._before = before
+        self.after = after
+        self.deltas = deltas
+        self.touched = functools.cache(self._old_and_new)
 
-    def changed(self, name: str) -> DataFrame:
-        """The touched rows of a table; empty if it did not change."""
-        return self.touched[name] if name in self.touched else self.tables[name].limit(0)
+    def _old_and_new(self, name: str) -> DataFrame:
+        if name not in self.deltas:
+            return self.after.with_copies(name).limit(0)
+        replaced = referring_to(self._before.with_copies(name), self.deltas[name], "id")
+        return materialise(union_all([replaced, self.deltas[name]]))
 
     def children(self, name: str, column: str, parent: str) -> DataFrame:
         """The rows of a table whose ``column`` names a changed row of ``parent``."""
-        return referring_to(self.tables[name], self.changed(parent), column)
-
-    def under_changed_weather(self, stored: DataFrame, anchor: str) -> DataFrame:
-        """The anchors of the Gold rows whose latest weather is, or was, a changed report.
-
-        A report only matters until the next unchanged one in its region.
-        """
-        if "weather_events" not in self.touched:
-            return stored.select(anchor).limit(0)
-        # Gold times are cut to milliseconds, so a change counts from the start of its millisecond.
-        changed = self.touched["weather_events"].withColumns(
-            {"changed_at": F.col("event_time"), "event_time": cut_to_millis("event_time")}
-        )
-        earliest = changed.groupBy("region_id").agg(F.min("event_time").alias("since"))
-
-        def from_earliest(rows: DataFrame) -> DataFrame:
-            return lookup(rows, earliest, "region_id", "region_id").where("event_time >= since")
-
-        weather = from_earliest(self.tables["weather_events"])
-        settled = lookup(weather, changed.select("id"), "id", how="left_anti")
-        latest = totals_as_of(
-            from_earliest(stored).selectExpr(f"{anchor} AS id", "region_id", "event_time"),
-            union_all([changed, settled.withColumn("settled_at", F.col("event_time"))]),
-            ["region_id"],
-            {name: Total(F.col(name), F.max) for name in ("changed_at", "settled_at")},
-        )
-        return latest.where("changed_at >= coalesce(settled_at, changed_at)").select("id")
+        return referring_to(self.after.with_copies(name), self.touched(parent), column)
+
+    def is_sweeping(self, names: Iterable[str]) -> bool:
+        """Whether so much of some tables changed that following each change would not pay."""
+        tables = {name: self.after.with_copies(name) for name in names}
+        deltas = [self.deltas[name] for name in tables if name in self.deltas]
+        if not deltas:
+            return False
+        share = deltas[0].sparkSession.conf.get(REBUILD_SHARE_SETTING, str(DEFAULT_REBUILD_SHARE))
+        return sum(map(input_bytes, deltas)) > float(share) * sum(map(input_bytes, tables.values()))
 
 
 class Link(NamedTuple):
@@ -99,7 +90,8 @@ class View:
     """A derived table.
 
     Attributes:
-        build: Computes the rows from source tables that have one row per id.
+        schema: Its columns, for those who read its upsert records.
+        build: Computes the rows from source tables.
         anchor: The output column by whose values rows are rebuilt.
         anchored: The inputs that hold the anchor, and in which column.
         linked: Further inputs that can be narrowed, in stages that each use the ones before.
@@ -109,6 +101,7 @@ class View:
     """
 
     layout: Layout
+    schema: str
     build: Callable[[Tables], DataFrame]
     anchor: str
     anchored: Mapping[str, str]
@@ -127,30 +120,31 @@ class View:
 
     def update(self, draft: Draft, impact: Impact) -> DataFrame | None:
         """Bring the stored table up to date. Returns the delta, or None if no input changed."""
-        if not any(name in impact.touched for name in self.inputs):
+        changed = [name for name in self.inputs if name in impact.deltas]
+        if not changed:
             return None
-        stored = draft.read(self.layout.name)
-        with Scratch(draft.spark) as scratch:
-            scope = scratch.keep(self._affected_anchors(impact, stored))
-            rebuilt = self.build(self._inputs_for(scope, impact.tables, scratch))
-            outdated = referring_to(stored, scope, self.anchor)
-            return draft.upsert(self.layout, diff(outdated, rebuilt, self.layout.key))
+        outdated, inputs = draft.read(self.layout.name), impact.after
+        if not impact.is_sweeping(self.inputs):
+            concurrently(draft.spark, impact.touched, changed)
+            scope = materialise(self._affected_anchors(impact, outdated))
+            outdated = referring_to(outdated, scope, self.anchor)
+            inputs = self._inputs_for(scope, inputs)
+        return draft.upsert(self.layout, diff(outdated, self.build(inputs), self.layout.key))
 
     def _affected_anchors(self, impact: Impact, stored: DataFrame) -> DataFrame:
-        direct = [impact.changed(name).select(column) for name, column in self.anchored.items()]
+        direct = [impact.touched(name).select(column) for name, column in self.anchored.items()]
         indirect = self.reach(impact, stored) if self.reach else []
         return union_all(anchors.toDF("id") for anchors in direct + indirect).distinct()
 
-    def _inputs_for(self, scope: DataFrame, tables: Tables, scratch: Scratch) -> Tables:
-        inputs = LazyTables(lambda name: one_per_id(tables[name]))
-        inputs["scope"] = scope
+    def _inputs_for(self, scope: DataFrame, tables: Tables) -> Tables:
+        narrowed = {"scope": scope}
 
         def narrow(link: Link) -> None:
-            wanted = inputs[link.source]
-            rows = referring_to(tables[link.table], wanted, link.column, link.source_column)
-            inputs[link.table] = scratch.keep(one_per_id(rows))
+            rows, wanted = tables.with_copies(link.table), narrowed[link.source]
+            needed = referring_to(rows, wanted, link.column, link.source_column)
+            narrowed[link.table] = materialise(one_per_id(needed))
 
         first = [Link(name, column, "scope", "id") for name, column in self.anchored.items()]
         for stage in (first, *self.linked):
             concurrently(scope.sparkSession, narrow, stage)
-        return inputs
+        return tables.replacing(**narrowed)

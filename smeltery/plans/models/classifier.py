@@ -5,8 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from smeltery.functions.labels import standardise
 
@@ -17,20 +16,19 @@ DEFAULT_SPLIT = datetime(2025, 2, 20, tzinfo=UTC)
 _PRIOR_ROWS = 10.0
 
 
-def share(value: Column | str, fallback: float) -> Column:
+def share(value: str, fallback: float) -> str:
     """A value that should lie within 0 to 1, or the fallback if it is missing or does not."""
-    number = F.col(value) if isinstance(value, str) else value
-    return F.when(number.between(0, 1), number.cast("double")).otherwise(fallback)
+    return f"double(if({value} >= 0 AND {value} <= 1, {value}, {fallback}))"
 
 
-def is_label(column: str, label: str) -> Column:
+def is_label(column: str, label: str) -> str:
     """1 if a column holds a label in any case or padding, else 0."""
-    return standardise(column).eqNullSafe(label).cast("double")
+    return f"double({standardise(column)} <=> '{label}')"
 
 
-def with_features(rows: DataFrame, features: Sequence[Column], *keep: Column | str) -> DataFrame:
+def with_features(rows: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """The columns in ``keep``, and the features as the array ``features``."""
-    return rows.select(*keep, F.array(*features).alias("features"))
+    return rows.selectExpr(*keep, f"array({', '.join(features)}) AS features")
 
 
 def fit(examples: DataFrame, feature_count: int) -> GeneralizedLinearRegressionModel:
@@ -39,10 +37,8 @@ def fit(examples: DataFrame, feature_count: int) -> GeneralizedLinearRegressionM
     Two balanced, nearly weightless rows at each extreme keep the fit defined when there are no
     examples, only one outcome, or a feature that never varies.
     """
-    anchors = examples.sparkSession.range(4, numPartitions=1).select(
-        F.array_repeat(F.expr("double(id div 2)"), feature_count).alias("features"),
-        F.expr("double(id % 2) AS label"),
-        F.lit(0.01).alias("weight"),
+    anchors = examples.sparkSession.range(4, numPartitions=1).selectExpr(
+        f"array_repeat(double(id div 2), {feature_count})", "double(id % 2)", "0.01D"
     )
     weighted = examples.selectExpr("features", "double(label) AS label", "1D AS weight")
     training = weighted.union(anchors).withColumn("features", array_to_vector("features")).persist()

@@ -3,22 +3,36 @@
 from datetime import datetime
 
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.labels import rank_on, standardise
+from smeltery.functions.times import instant
 from smeltery.model.vocabulary import THREAT_LEVELS
-from smeltery.operators.joins import lookup
+from smeltery.plans.gold.alerts import with_detection
 from smeltery.plans.gold.engagements import engagements_in_context
 from smeltery.plans.models import classifier
 from smeltery.plans.models.classifier import DEFAULT_SPLIT, is_label, share
-from smeltery.sinks.scratch import materialise
+from smeltery.runtime.scratch import materialise
 from smeltery.sinks.warehouse import Warehouse
 from smeltery.sources.folder import Source
 
 # The mark that names the folder of the newest saved false-alert model.
 _FALSE_ALERT_MODEL = "model/false_alert"
 
+_URGENCY = f"{rank_on(standardise('threat_level'), THREAT_LEVELS)} / {len(THREAT_LEVELS)}"
+_ALERT_FEATURES = (
+    share("confidence", 0.75),
+    is_label("iff_status", "foe"),
+    f"{is_label('iff_status', 'friend')} + {is_label('iff_status', 'neutral')}",
+    share(_URGENCY, 0.625),
+)
+_ENGAGEMENT_FEATURES = (
+    share("hit_probability", 0.7),
+    f"{is_label('weather.type', 'fog')} * {share('weather.intensity', 0.5)}",
+    is_label("interference.effect", "jammed"),
+    is_label("terrain_type", "mountain"),
+)
+
 
 def false_alert_model(
     spark: SparkSession,
@@ -26,20 +40,19 @@ def false_alert_model(
     output_dir: str | None = None,
     split: datetime = DEFAULT_SPLIT,
 ) -> DataFrame:
-    """Learn from alerts closed before ``split`` which are false, and score the alerts since.
+    """Learn from closed alerts raised before ``split`` which are false, and score those since.
 
     ``label`` is 1 for a dismissed alert, 0 for a resolved one, and null for an open one. The model
     is saved for :func:`score_alerts`.
     """
-    features = _alert_features()
-    alerts = materialise(_alerts(Source(spark, source_dir), features))
-    is_new = F.col("created_at") >= F.lit(split)
-    model = classifier.fit(alerts.where(~is_new & F.isnotnull("label")), len(features))
+    alerts = materialise(_alerts(Source(spark, source_dir)))
+    examples = alerts.where(f"created_at < {instant(split)} AND label IS NOT NULL")
+    model = classifier.fit(examples, len(_ALERT_FEATURES))
     with Warehouse(spark, output_dir).transaction() as draft:
         folder = (draft.root / "models").new_child("false_alert-")
         model.save(str(folder))
         draft.marks[_FALSE_ALERT_MODEL] = folder.name
-    return _scored_alerts(model, alerts.where(is_new))
+    return _scored_since(split, model, alerts)
 
 
 def score_alerts(
@@ -48,30 +61,21 @@ def score_alerts(
     """Score alerts with the model that :func:`false_alert_model` last saved in ``model_dir``."""
     snapshot = Warehouse(spark, model_dir).snapshot()
     saved = snapshot.root / "models" / snapshot.marks[_FALSE_ALERT_MODEL]
-    alerts = _alerts(Source(spark, source_dir), _alert_features())
     model = GeneralizedLinearRegressionModel.load(str(saved))
-    return _scored_alerts(model, alerts.where(F.col("created_at") >= F.lit(since)))
-
+    return _scored_since(since, model, _alerts(Source(spark, source_dir)))
 
-def _alert_features() -> list[Column]:
-    urgency = rank_on(standardise("threat_level"), THREAT_LEVELS) / len(THREAT_LEVELS)
-    return [
-        share("confidence", 0.75),
-        is_label("iff_status", "foe"),
-        is_label("iff_status", "friend") + is_label("iff_status", "neutral"),
-        share(urgency, 0.625),
-    ]
 
+def _alerts(source: Source) -> DataFrame:
+    alerts = source.current["alerts"].drop("msg")
+    detected = with_detection(alerts, source.landed, "confidence", "iff_status")
+    label = "CASE status WHEN 'dismissed' THEN 1 WHEN 'resolved' THEN 0 END AS label"
+    return classifier.with_features(detected, _ALERT_FEATURES, "id", "created_at", label)
 
-def _alerts(source: Source, features: list[Column]) -> DataFrame:
-    detections = source.landed["detections"].select("id", "confidence", "iff_status")
-    alerts = lookup(source.current["alerts"], detections, "detection_id")
-    label = F.expr("CASE status WHEN 'dismissed' THEN 1 WHEN 'resolved' THEN 0 END AS label")
-    return classifier.with_features(alerts, features, "id", "created_at", label)
 
-
-def _scored_alerts(model: GeneralizedLinearRegressionModel, alerts: DataFrame) -> DataFrame:
-    return classifier.predict(model, alerts).selectExpr(
+def _scored_since(
+    since: datetime, model: GeneralizedLinearRegressionModel, alerts: DataFrame
+) -> DataFrame:
+    return classifier.predict(model, alerts.where(f"created_at >= {instant(since)}")).selectExpr(
         "id AS alert_id", "label", "probability AS false_probability"
     )
 
@@ -84,19 +88,12 @@ def engagement_hit_model(
     Both use the weapon, the terrain, the weather and the interference; neither sees the outcome
     of the engagement it scores.
     """
-    features = [
-        share("hit_probability", 0.7),
-        is_label("weather.type", "fog") * share("weather.intensity", 0.5),
-        is_label("interference.effect", "jammed"),
-        is_label("terrain_type", "mountain"),
-    ]
     context = engagements_in_context(Source(spark, source_dir).landed)
-    kept = ("engagement_id", "event_time", "hit", "adjusted_hit_probability")
-    engagements = materialise(classifier.with_features(context, features, *kept))
-    is_new = F.col("event_time") >= F.lit(split)
-    examples = engagements.where(~is_new & F.isnotnull("hit")).selectExpr("*", "int(hit) AS label")
-    model = classifier.fit(examples, len(features))
-    return classifier.predict(model, engagements.where(is_new)).selectExpr(
+    kept = ("engagement_id", "event_time", "hit", "int(hit) AS label", "adjusted_hit_probability")
+    engagements = materialise(classifier.with_features(context, _ENGAGEMENT_FEATURES, *kept))
+    examples = engagements.where(f"event_time < {instant(split)} AND label IS NOT NULL")
+    model = classifier.fit(examples, len(_ENGAGEMENT_FEATURES))
+    return classifier.predict(model, engagements.where(f"event_time >= {instant(split)}")).selectExpr(
         "engagement_id",
         "hit",
         "adjusted_hit_probability AS formula_probability",

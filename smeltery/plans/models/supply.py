@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.decimals import exact_sum
-from smeltery.functions.times import SECONDS_PER_HOUR, seconds_between
-from smeltery.operators.latest import one_per_id
+from smeltery.functions.times import SECONDS_PER_HOUR, instant, seconds_between
+from smeltery.operators.frames import derive, summarise
+from smeltery.operators.latest import EVENT_ORDER, one_per_id
 from smeltery.operators.temporal import asof_join
 from smeltery.plans.models.classifier import DEFAULT_SPLIT
-from smeltery.sinks.scratch import materialise
+from smeltery.runtime.scratch import materialise
 from smeltery.sources.folder import Source
 
 FULL = 100
@@ -38,19 +39,17 @@ def supply_forecast(
     The model is learned from the reports before ``split``.
     """
     steps = materialise(_consecutive_reports(Source(spark, source_dir)))
-    is_new = F.col("event_time") >= F.lit(split)
-
-    projected = F.col("previous_level") - _drain_per_hour(steps.where(~is_new)) * F.col("hours")
-    bounded = F.least(F.greatest(projected, F.lit(-FULL)), F.lit(FULL))
-    banded = steps.withColumns({"projected": bounded, "band": F.floor(bounded / BAND_WIDTH)})
-    corrections = (
-        banded.where(~is_new)
-        .withColumn("miss", F.col("supply_level") - F.col("projected"))
-        .groupBy("band")
-        .agg((exact_sum("miss") / (F.count("*") + _PRIOR_REPORTS)).alias("correction"))
+    is_past = f"event_time < {instant(split)}"
+    drained = f"previous_level - double({_drain_per_hour(steps.where(is_past))}) * hours"
+    projected = f"least(greatest({drained}, -{FULL}), {FULL})"
+    banded = derive(steps, projected=projected, band=f"floor({projected} / {BAND_WIDTH})")
+    corrections = summarise(
+        banded.where(is_past),
+        ["band"],
+        correction=f"{exact_sum('supply_level - projected')} / (count(*) + {_PRIOR_REPORTS})",
     )
     # Projections are bounded, so there are only a few dozen bands.
-    corrected = banded.where(is_new).join(F.broadcast(corrections), "band", "left")
+    corrected = banded.where(f"NOT {is_past}").join(F.broadcast(corrections), "band", "left")
     return corrected.selectExpr(
         "id AS supply_id",
         "unit_id",
@@ -63,20 +62,22 @@ def supply_forecast(
 
 def _consecutive_reports(source: Source) -> DataFrame:
     """Usable reports with the level of, and the hours since, the last strictly earlier one."""
-    delivered = source.files["supply_status"].select("id", "unit_id", "event_time", "supply_level")
-    usable = delivered.dropna().where(F.col("supply_level").between(0, FULL))
-    reports = one_per_id(usable).selectExpr(
-        "*", "timestamp_micros(unix_micros(event_time) - 1) AS just_before"
+    delivered = source.landed.with_copies("supply_status")
+    usable = (
+        delivered.select("unit_id", *EVENT_ORDER, "supply_level")
+        .dropna()
+        .where(f"supply_level >= 0 AND supply_level <= {FULL}")
     )
-    paired = asof_join(reports, ["unit_id"], time="just_before", previous=usable)
-    return paired.where("previous IS NOT NULL").select(
-        *delivered.columns,
-        F.col("previous.supply_level").alias("previous_level"),
-        (seconds_between("previous.event_time", "event_time") / SECONDS_PER_HOUR).alias("hours"),
+    just_before = "timestamp_micros(unix_micros(event_time) - 1)"
+    paired = asof_join(one_per_id(usable), ["unit_id"], time=just_before, previous=usable)
+    return paired.where("previous IS NOT NULL").selectExpr(
+        *usable.columns,
+        "previous.supply_level AS previous_level",
+        f"{seconds_between('previous.event_time', 'event_time')} / {SECONDS_PER_HOUR} AS hours",
     )
 
 
 def _drain_per_hour(steps: DataFrame) -> float:
-    drains = steps.selectExpr("previous_level - supply_level AS used", "hours")
-    rate = F.try_divide(exact_sum("used"), exact_sum("hours"))
-    return float(drains.where(F.col("used") >= -REFILL_RISE).agg(rate).first()[0] or 0)
+    drains = derive(steps, used="previous_level - supply_level").where(f"used >= -{REFILL_RISE}")
+    rate = drains.selectExpr(f"try_divide({exact_sum('used')}, {exact_sum('hours')})").first()[0]
+    return float(rate or 0)

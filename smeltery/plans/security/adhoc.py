@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.gold.tables import GOLD
 from smeltery.plans.security.access import Reader, visible_gold
+from smeltery.runtime.session import separate_session
 from smeltery.sources.folder import Source
 
 # What a dashboard asks when it is given no other question.
@@ -63,12 +64,8 @@ def adhoc_gold_sql(
 
 def _isolated_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's settings but none of its views, and no way out to the JVM."""
-    session = spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(setting):
-            session.conf.set(setting, value)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    session.conf.set("spark.sql.variable.substitute", "false")
+    locked = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
+    session = separate_session(spark, locked)
     functions = session._jsparkSession.sessionState().functionRegistry()
     for name in _REFLECTION_FUNCTIONS:
         functions.dropFunction(session._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))

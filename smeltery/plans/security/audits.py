@@ -1,15 +1,16 @@
 """Audits that judge each act by the rules and roles in force when it happened."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.model.tables import TABLES
 from smeltery.model.vocabulary import COMMANDER
+from smeltery.operators.frames import derive, summarise
 from smeltery.operators.joins import lookup
+from smeltery.operators.latest import EVENT_ORDER
 from smeltery.operators.running import Total
 from smeltery.operators.temporal import asof_join, totals_as_of
 from smeltery.plans.silver import validation
-from smeltery.sinks.scratch import materialise
+from smeltery.runtime.scratch import reusable
 from smeltery.sources import envelopes
 from smeltery.sources.folder import Source
 
@@ -18,32 +19,33 @@ NO_RULE = "(none)"
 # Change times are any 64-bit number; those beyond this do not fit a timestamp.
 _MAX_MILLIS = 2**63 // 1000
 
+# Rule sets apply everywhere, so they have no key to join on. Each salt gets a copy of them.
+_RULE_SALTS = 4
+
+_WHY_UNAUTHORISED = f"""
+    CASE
+        WHEN user_id IS NULL OR event_time IS NULL THEN 'unverifiable'
+        WHEN issuer IS NULL THEN 'unknown_user'
+        WHEN issuer.op = '{envelopes.DELETE}' THEN 'deleted_user'
+        WHEN NOT issuer.role <=> '{COMMANDER}' THEN 'wrong_role'
+    END
+"""
+
 
 def unauthorized_commands(spark: SparkSession, source_dir: str) -> DataFrame:
     """The commands whose issuer cannot be shown to have been a commander when issuing them."""
     source = Source(spark, source_dir)
-    users = materialise(source.changes["users"].select("id", "role", "op", *envelopes.CHANGE_ORDER))
-    commands = materialise(
-        source.current["commands"].select("id", "alert_id", "user_id", "event_time")
+    users = reusable(source.changes["users"].select("id", "role", "op", *envelopes.CHANGE_ORDER))
+    commands = reusable(source.current["commands"].select("alert_id", "user_id", *EVENT_ORDER))
+    history = derive(
+        users,
+        user_id="id",
+        event_time=f"timestamp_millis(least(greatest(ts_ms, -{_MAX_MILLIS}), {_MAX_MILLIS}))",
     )
-    history = users.selectExpr(
-        "*",
-        "id AS user_id",
-        f"timestamp_millis(least(greatest(ts_ms, -{_MAX_MILLIS}), {_MAX_MILLIS})) AS event_time",
-    )
-    then = Total(F.struct(*envelopes.CHANGE_ORDER, "op", "role"), F.max)
-    judged = totals_as_of(commands, history, ["user_id"], {"issuer": then})
-
-    reason = F.expr(f"""
-        CASE
-            WHEN user_id IS NULL OR event_time IS NULL THEN 'unverifiable'
-            WHEN issuer IS NULL THEN 'unknown_user'
-            WHEN issuer.op = '{envelopes.DELETE}' THEN 'deleted_user'
-            WHEN NOT issuer.role <=> '{COMMANDER}' THEN 'wrong_role'
-        END
-    """)
-    suspect = judged.withColumn("reason", reason).where("reason IS NOT NULL")
-    now = envelopes.latest_changes(users).where(~envelopes.is_delete()).select("id", "role")
+    latest_change = Total("max", "struct(ts_ms, record_offset, op, role)")
+    judged = totals_as_of(commands, history, ["user_id"], {"issuer": latest_change})
+    suspect = derive(judged, reason=_WHY_UNAUTHORISED).where("reason IS NOT NULL")
+    now = envelopes.latest_changes(users).where(f"NOT {envelopes.IS_DELETE}").select("id", "role")
     return lookup(suspect, now, "user_id", how="left").selectExpr(
         "id AS command_id",
         "alert_id",
@@ -58,22 +60,21 @@ def unauthorized_commands(spark: SparkSession, source_dir: str) -> DataFrame:
 def roe_compliance_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compliance of engagements under each rule of the valid rule set in force at their time."""
     source, table = Source(spark, source_dir), TABLES["roe_updates"]
-    updates = materialise(source.current[table.name])
-    rejects = validation.rejected(table, validation.assess(table, updates, {}))
-    rule_sets = validation.accepted(table, updates, rejects).select("id", "event_time", "rules")
-
-    engagements = source.landed["engagement_events"].select("id", "event_time", "roe_compliant")
+    valid = validation.assess(table, source.current[table.name], {}).where(validation.IS_VALID)
+    rule_sets = reusable(validation.cleaned(table, valid)).selectExpr(
+        *EVENT_ORDER, "rules", f"explode(sequence(0L, {_RULE_SALTS - 1})) AS salt"
+    )
+    engagements = source.landed["engagement_events"].selectExpr(
+        *EVENT_ORDER, "roe_compliant", f"pmod(xxhash64(id), {_RULE_SALTS}) AS salt"
+    )
     rules = f"if(size(in_force.rules) > 0, array_distinct(in_force.rules), array('{NO_RULE}'))"
-    violations = F.count_if(~F.col("roe_compliant"))
-    return (
-        asof_join(engagements, [], in_force=rule_sets)
-        .selectExpr(f"explode({rules}) AS rule", "roe_compliant")
-        .groupBy("rule")
-        .agg(
-            F.count("*").alias("engagements"),
-            F.count_if("roe_compliant").alias("compliant"),
-            violations.alias("violations"),
-            F.count_if(F.isnull("roe_compliant")).alias("unrated"),
-            F.try_divide(violations, F.count("roe_compliant")).alias("violation_rate"),
-        )
+    governed = asof_join(engagements, ["salt"], in_force=rule_sets)
+    return summarise(
+        governed.selectExpr(f"explode({rules}) AS rule", "roe_compliant"),
+        ["rule"],
+        engagements="count(*)",
+        compliant="count_if(roe_compliant)",
+        violations="count_if(NOT roe_compliant)",
+        unrated="count_if(roe_compliant IS NULL)",
+        violation_rate="try_divide(count_if(NOT roe_compliant), count(roe_compliant))",
     )

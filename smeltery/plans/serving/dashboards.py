@@ -1,17 +1,18 @@
 """Aggregates for dashboards."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.decimals import exact_sum, mean
 from smeltery.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from smeltery.model.tables import TABLES
-from smeltery.operators.joins import join_groups, lookup, union_all, zero_if_null
-from smeltery.operators.percentiles import exact_percentiles
+from smeltery.operators.frames import derive, summarise, union_all
+from smeltery.operators.joins import join_groups, lookup
+from smeltery.operators.ranking import exact_percentiles
+from smeltery.plans.gold.alerts import with_detection
 from smeltery.plans.gold.tables import open_gold
 from smeltery.plans.serving.questions import named_regions
-from smeltery.session import concurrently
-from smeltery.sinks.scratch import materialise
+from smeltery.runtime.scratch import materialise, scratch_space
+from smeltery.runtime.session import concurrently
 from smeltery.sources.folder import Source
 
 # Sketches of 2**14 buckets have a standard error of 0.8%.
@@ -20,6 +21,27 @@ _SKETCH_BITS = 14
 # Approximate percentiles are off by at most one in this many positions.
 _PERCENTILE_ACCURACY = 10_000
 
+# What each Gold table adds to a region's summary.
+_SITUATION_FIGURES = {
+    "effective_unit_strength": {
+        "armed_units": "count(DISTINCT unit_id)",
+        "total_strength": exact_sum("attacking_strength"),
+    },
+    "threat_assessment": {
+        "targets": "count(*)",
+        "high_threats": "count_if(predicted_threat = 'high')",
+    },
+    "alerts_with_commands": {
+        "alerts": "count(*)",
+        "unanswered_alerts": "count_if(command_id IS NULL)",
+    },
+    "logistics_readiness": {
+        "supplied_units": "count(*)",
+        "blocked_units": "count_if(resupply_feasibility = 0)",
+    },
+    "engagement_analysis": {"engagements": "count(*)", "misses": "count_if(result = 'missed')"},
+}
+
 
 def region_situation_summary(
     spark: SparkSession, source_dir: str, gold_dir: str | None = None
@@ -27,53 +49,33 @@ def region_situation_summary(
     """One row per region that sums up all five Gold tables."""
     source = Source(spark, source_dir)
     gold = open_gold(source, gold_dir)
+    with scratch_space(spark) as keep:
+        per_table = concurrently(
+            spark,
+            lambda name: keep(summarise(gold[name], ["region_id"], **_SITUATION_FIGURES[name])),
+            _SITUATION_FIGURES,
+        )
     figures = {
-        "effective_unit_strength": {
-            "armed_units": F.count_distinct("unit_id"),
-            "total_strength": exact_sum("attacking_strength"),
-        },
-        "threat_assessment": {
-            "targets": F.count("*"),
-            "high_threats": F.expr("count_if(predicted_threat = 'high')"),
-        },
-        "alerts_with_commands": {
-            "alerts": F.count("*"),
-            "unanswered_alerts": F.expr("count_if(command_id IS NULL)"),
-        },
-        "logistics_readiness": {
-            "supplied_units": F.count("*"),
-            "blocked_units": F.expr("count_if(resupply_feasibility = 0)"),
-        },
-        "engagement_analysis": {
-            "engagements": F.count("*"),
-            "misses": F.expr("count_if(result = 'missed')"),
-        },
+        name: f"coalesce(max({name}), 0)" if value.startswith("count") else f"max({name})"
+        for of_table in _SITUATION_FIGURES.values()
+        for name, value in of_table.items()
     }
-
-    def per_region(table: str) -> DataFrame:
-        aggregates = (figure.alias(name) for name, figure in figures[table].items())
-        return materialise(gold[table].groupBy("region_id").agg(*aggregates))
-
-    summary = named_regions(source)
-    for totals in concurrently(spark, per_region, figures):
-        summary = summary.join(totals, "region_id", "left")
-    counts = [name for names in figures.values() for name in names if name != "total_strength"]
-    return summary.withColumns(zero_if_null(*counts))
+    stacked = named_regions(source).join(union_all(per_table), "region_id", "left")
+    return summarise(stacked, ["region_id", "region_name"], **figures)
 
 
 def engagement_outcome_breakdown(
     spark: SparkSession, source_dir: str, gold_dir: str | None = None
 ) -> DataFrame:
     """Engagements per region and result, with each result's share and mean scores."""
-    engagements = open_gold(Source(spark, source_dir), gold_dir)["engagement_analysis"]
-    newest = F.max_by("engagement_id", F.struct("event_time", "engagement_id"))
-    in_region = F.sum(F.count("*")).over(Window.partitionBy("region_id"))
-    return engagements.groupBy("region_id", "result").agg(
-        F.count("*").alias("engagements"),
-        (F.count("*") / in_region).alias("share"),
-        mean("adjusted_hit_probability").alias("avg_hit_probability"),
-        mean("impact_factor").alias("avg_impact_factor"),
-        newest.alias("last_engagement_id"),
+    return summarise(
+        open_gold(Source(spark, source_dir), gold_dir)["engagement_analysis"],
+        ["region_id", "result"],
+        engagements="count(*)",
+        share="count(*) / sum(count(*)) OVER (PARTITION BY region_id)",
+        avg_hit_probability=mean("adjusted_hit_probability"),
+        avg_impact_factor=mean("impact_factor"),
+        last_engagement_id="max_by(engagement_id, struct(event_time, engagement_id))",
     )
 
 
@@ -84,19 +86,20 @@ def alert_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = Source(spark, source_dir).baseline
     group = ["region_id", "threat_level"]
-    dated = tables["alerts"].where("created_at IS NOT NULL")
-    located = lookup(dated, tables["detections"].select("id", "region_id"), "detection_id")
-    alerts = materialise(located.select("id", *group, "created_at"))
-    responses = (
-        lookup(tables["commands"].select("alert_id", "event_time"), alerts, "alert_id")
-        .where("event_time >= created_at")
-        .groupBy("alert_id", *group)
-        .agg(F.min(seconds_between("created_at", "event_time")).alias("seconds"))
+    alerts = tables["alerts"].select("id", "detection_id", "threat_level", "created_at")
+    located = with_detection(alerts.where("created_at IS NOT NULL"), tables, "region_id")
+    commands = tables["commands"].select("alert_id", "event_time")
+    wait = seconds_between("created_at", "event_time")
+    responses = materialise(
+        summarise(
+            lookup(located, commands, "id", "alert_id", "left"),
+            ["id", *group],
+            seconds=f"min({wait}) FILTER (WHERE event_time >= created_at)",
+        )
     )
+    counts = summarise(responses, group, alerts="count(*)", answered="count(seconds)")
     percents = {"median_sec": 50, "p95_sec": 95, "max_sec": 100}
-    speeds = exact_percentiles(responses, group, "seconds", percents, count="answered")
-    counts = alerts.groupBy(*group).agg(F.count("*").alias("alerts"))
-    return join_groups(counts, speeds, group, "left").withColumns(zero_if_null("answered"))
+    return join_groups(counts, exact_percentiles(responses, group, "seconds", percents), group, "left")
 
 
 def approx_distinct_targets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,41 +107,40 @@ def approx_distinct_targets(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Weeks are unions of the daily sketches, so the detections are read once.
     """
-    detections = Source(spark, source_dir).files["detections"]
-    # Ids are hashed first because a sketch would skip an empty one.
-    sketch = F.hll_sketch_agg(F.xxhash64("target_id"), _SKETCH_BITS)
-    daily = (
-        detections.dropna(subset=["region_id", "target_id", "event_time"])
-        .groupBy("region_id", utc_date("event_time").alias("day"))
-        .agg(sketch.alias("sketch"))
+    detections = Source(spark, source_dir).landed.with_copies("detections")
+    sightings = detections.select("region_id", "target_id", "event_time").dropna()
+    daily = summarise(
+        derive(sightings, day=utc_date("event_time")),
+        ["region_id", "day"],
+        # Ids are hashed first because a sketch would skip an empty one.
+        sketch=f"hll_sketch_agg(xxhash64(target_id), {_SKETCH_BITS})",
     )
-    week = Window.partitionBy("region_id").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
-    return daily.select(
+    week = "PARTITION BY region_id ORDER BY unix_date(day) RANGE 6 PRECEDING"
+    return daily.selectExpr(
         "region_id",
         "day",
-        F.hll_sketch_estimate("sketch").alias("targets_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("targets_week"),
+        "hll_sketch_estimate(sketch) AS targets_day",
+        f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({week})) AS targets_week",
     )
 
 
 def approx_ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long events take to be stored, per table and feed, with approximate percentiles."""
     source = Source(spark, source_dir)
-    lag = seconds_between("event_time", "ingest_timestamp").alias("lag")
+    lag = f"{seconds_between('event_time', 'ingest_timestamp')} AS lag_sec"
     lags = union_all(
-        source.landed[name].select(F.lit(name).alias("table_name"), "src", lag)
+        source.landed[name].selectExpr(f"'{name}' AS table_name", "src", lag)
         for name, table in TABLES.items()
         if table.has_file and "event_time" in table.fields
     )
-    percents = (50, 95, 99)
-    estimates = F.percentile_approx("lag", [p / 100 for p in percents], _PERCENTILE_ACCURACY)
-    return (
-        lags.where("lag IS NOT NULL")
-        .groupBy("table_name", "src")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("lag") > SECONDS_PER_HOUR).alias("late_rows"),
-            F.max("lag").alias("max_lag_sec"),
-            *(estimates[index].alias(f"p{p}_sec") for index, p in enumerate(percents)),
-        )
+    estimates = f"percentile_approx(lag_sec, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})"
+    return summarise(
+        lags.where("lag_sec IS NOT NULL"),
+        ["table_name", "src"],
+        row_count="count(*)",
+        late_rows=f"count_if(lag_sec > {SECONDS_PER_HOUR})",
+        max_lag_sec="max(lag_sec)",
+        p50_sec=f"{estimates}[0]",
+        p95_sec=f"{estimates}[1]",
+        p99_sec=f"{estimates}[2]",
     )

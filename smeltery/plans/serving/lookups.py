@@ -1,40 +1,39 @@
 """Point-in-time and latest-state lookups on the landed rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup, zero_if_null
+from smeltery.operators.frames import only, summarise
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import EVENT_ORDER, one_per_id
 from smeltery.operators.running import Total
 from smeltery.operators.temporal import totals_as_of
 from smeltery.plans.gold.conditions import with_weather
 from smeltery.plans.gold.threats import UNKNOWN, with_distance_to_observer
+from smeltery.runtime.scratch import reusable
 from smeltery.sources.folder import Source
 
 
 def latest_unit_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every unit with its last reported position, health and status, and its number of reports."""
     landed = Source(spark, source_dir).landed
-    report = F.expr(
-        "struct(id AS status_id, region_id, lat, lon, health_percent, status, event_time)"
-    )
-    summaries = (
-        landed["unit_status_updates"]
-        .groupBy("unit_id")
-        .agg(F.max_by(report, F.struct(*EVENT_ORDER)).alias("last"), F.count("*").alias("reports"))
+    report = "struct(id AS status_id, region_id, lat, lon, health_percent, status, event_time)"
+    summaries = summarise(
+        landed["unit_status_updates"],
+        ["unit_id"],
+        latest=f"max_by({report}, struct({', '.join(EVENT_ORDER)}))",
+        reports="count(*)",
     )
     units = landed["units"].selectExpr("id AS unit_id", "name", "domain")
-    return (
-        units.join(summaries, "unit_id", "left")
-        .select(*units.columns, "last.*", "reports")
-        .withColumns(zero_if_null("reports"))
+    return units.join(summaries, "unit_id", "left").selectExpr(
+        *units.columns, "latest.*", "coalesce(reports, 0) AS reports"
     )
 
 
 def detection_weather_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every detection with the weather last reported in its region, however long before."""
-    source = Source(spark, source_dir)
-    return with_weather(source.landed["detections"], source.files).selectExpr(
+    landed = Source(spark, source_dir).landed
+    return with_weather(landed["detections"].select("region_id", *EVENT_ORDER), landed).selectExpr(
         "id AS detection_id",
         "region_id",
         "event_time",
@@ -48,16 +47,19 @@ def detection_weather_asof(spark: SparkSession, source_dir: str) -> DataFrame:
 def prior_weather_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every status report with a summary of all weather in its region up to then."""
     landed = Source(spark, source_dir).landed
+    reports = landed["unit_status_updates"].select("region_id", *EVENT_ORDER)
     totals = {
-        "prior_reports": Total(F.lit(1), F.sum),
-        "fog_reports": Total(F.expr("if(type = 'fog', 1, 0)"), F.sum),
-        "precipitation_sum": Total(F.col("precipitation_mm").cast("decimal(38,4)"), F.sum),
-        "max_wind_kmh": Total(F.col("wind_speed_kmh"), F.max),
+        "prior_reports": Total("sum", "1"),
+        "fog_reports": Total("sum", "if(type = 'fog', 1, 0)"),
+        "precipitation_sum": Total("sum", "cast(precipitation_mm AS decimal(38,4))"),
+        "max_wind_kmh": Total("max", "wind_speed_kmh"),
     }
-    return (
-        totals_as_of(landed["unit_status_updates"], landed["weather_events"], ["region_id"], totals)
-        .selectExpr("id AS status_id", *totals)
-        .withColumns(zero_if_null("prior_reports", "fog_reports"))
+    return totals_as_of(reports, landed["weather_events"], ["region_id"], totals).selectExpr(
+        "id AS status_id",
+        "coalesce(prior_reports, 0) AS prior_reports",
+        "coalesce(fog_reports, 0) AS fog_reports",
+        "precipitation_sum",
+        "max_wind_kmh",
     )
 
 
@@ -65,11 +67,11 @@ def engagement_prior_positions(spark: SparkSession, source_dir: str) -> DataFram
     """Per engagement, each region its attacker had reported from, how often, and when."""
     landed = Source(spark, source_dir).landed
     keys = ["unit_id", "region_id"]
-    reports = landed["unit_status_updates"].select(*keys, "event_time").dropna()
-    visits = reports.groupBy(*keys).agg(F.min("event_time").alias("first_report"))
-    engagements = landed["engagement_events"].selectExpr("id", "attacker_id unit_id", "event_time")
+    reports = reusable(landed["unit_status_updates"].select(*keys, "event_time").dropna())
+    visits = summarise(reports, keys, first_report="min(event_time)")
+    engagements = landed["engagement_events"].selectExpr("attacker_id AS unit_id", *EVENT_ORDER)
     visited = lookup(engagements, visits, "unit_id", "unit_id").where("first_report <= event_time")
-    totals = {"reports": Total(F.lit(1), F.sum), "last_report": Total(F.col("event_time"), F.max)}
+    totals = {"reports": Total("sum", "1"), "last_report": Total("max", "event_time")}
     return totals_as_of(visited, reports, keys, totals).selectExpr(
         "id AS engagement_id", "region_id", "reports", "first_report", "last_report"
     )
@@ -78,15 +80,13 @@ def engagement_prior_positions(spark: SparkSession, source_dir: str) -> DataFram
 def target_min_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """How close each target came, per region, to the units whose sensors detected it."""
     landed = Source(spark, source_dir).landed
-    located = landed["detections"].where("region_id IS NOT NULL")
-    closest = (
-        with_distance_to_observer(located, landed)
-        .groupBy("target_id", "region_id")
-        .agg(
-            F.coalesce(F.min("measured_km"), F.lit(UNKNOWN)).alias("min_distance_km"),
-            F.count("*").alias("detections"),
-            F.count("measured_km").alias("measured"),
-        )
+    located = one_per_id(landed.with_copies("detections").where("region_id IS NOT NULL"))
+    closest = summarise(
+        with_distance_to_observer(located, landed),
+        ["target_id", "region_id"],
+        min_distance_km=f"coalesce(min(measured_km), {UNKNOWN})",
+        detections="count(*)",
+        measured="count(measured_km)",
     )
     return lookup(closest, landed["targets"].select("id"), "target_id")
 
@@ -95,12 +95,12 @@ def recent_critical_detections(
     spark: SparkSession, source_dir: str, threat_level: str = "critical", limit: int = 100
 ) -> DataFrame:
     """The ``limit`` newest detections of one threat level, numbered from the newest."""
-    delivered = Source(spark, source_dir).files["detections"]
-    matching = delivered.where((F.col("threat_level") == threat_level) & F.isnotnull("event_time"))
-    newest_first = [F.desc(name) for name in EVENT_ORDER]
-    newest = one_per_id(matching).orderBy(*newest_first).limit(limit)
-    return newest.select(
-        F.row_number().over(Window.orderBy(*newest_first)).alias("position"),
+    delivered = Source(spark, source_dir).landed.with_copies("detections")
+    matching = only(delivered.where("event_time IS NOT NULL"), threat_level=threat_level)
+    newest = one_per_id(matching).orderBy(*map(F.desc, EVENT_ORDER)).limit(limit)
+    position = "row_number() OVER (PARTITION BY threat_level ORDER BY event_time DESC, id DESC)"
+    return newest.selectExpr(
+        f"{position} AS position",
         "id",
         "target_id",
         "region_id",

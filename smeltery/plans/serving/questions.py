@@ -4,14 +4,15 @@ Given ``gold_dir``, each reads the Gold tables stored there. Otherwise it comput
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.decimals import exact_sum, mean
-from smeltery.functions.labels import rank_on
+from smeltery.functions.labels import is_one_of, rank_on
 from smeltery.model.vocabulary import COMMANDER, THREAT_LEVELS
-from smeltery.operators.joins import lookup, zero_if_null
+from smeltery.operators.frames import derive, only, summarise
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import first_by_key, latest_by_key
-from smeltery.operators.running import number_rows, top_rows
+from smeltery.operators.ranking import descending, number_rows, top_rows
+from smeltery.plans.gold.alerts import with_detection
 from smeltery.plans.gold.conditions import IS_FOG, IS_JAMMED, IS_MOUNTAIN
 from smeltery.plans.gold.engagements import engagements_in_context
 from smeltery.plans.gold.tables import open_gold
@@ -20,22 +21,16 @@ from smeltery.sources.folder import Source
 AVAILABLE_STATUSES = ("ready", "engaged")
 OPEN_ALERT_STATUSES = ("active", "acknowledged")
 
-
-def _only(rows: DataFrame, **wanted: str | None) -> DataFrame:
-    """Apply those of the optional filters that are given."""
-    for name, value in wanted.items():
-        if value is not None:
-            rows = rows.where(F.col(name) == value)
-    return rows
+_NEWEST_FIRST = descending("unix_micros(event_time)")
 
 
 def named_regions(source: Source, region_name: str | None = None) -> DataFrame:
     """``region_id`` and ``region_name`` of all regions, or of those with one name."""
     regions = source.landed["regions"].selectExpr("id AS region_id", "region_name")
-    return _only(regions, region_name=region_name)
+    return only(regions, region_name=region_name)
 
 
-def _in_regions(rows: DataFrame, source: Source, region_name: str | None) -> DataFrame:
+def _in_regions(rows: DataFrame, source: Source, region_name: str | None = None) -> DataFrame:
     return lookup(rows, named_regions(source, region_name), "region_id", "region_id")
 
 
@@ -48,14 +43,14 @@ def hostile_targets_by_region(
 ) -> DataFrame:
     """Which foes and high threats are in a region? Numbered from the most recently seen."""
     source = Source(spark, source_dir)
-    threats = open_gold(source, gold_dir)["threat_assessment"]
+    threats = open_gold(source, gold_dir, region_name)["threat_assessment"]
     targets = source.landed["targets"].selectExpr("id", "target_id AS designator", "target_type")
     hostile = lookup(
         threats.where("iff_status = 'foe' OR predicted_threat = 'high'"),
-        _only(targets, target_type=target_type),
+        only(targets, target_type=target_type),
         "target_id",
     )
-    listed = _in_regions(hostile, source, region_name).select(
+    listed = _in_regions(hostile, source).select(
         "region_id",
         "target_id",
         "region_name",
@@ -66,7 +61,7 @@ def hostile_targets_by_region(
         "adjusted_confidence",
         "event_time",
     )
-    return number_rows(listed, ["region_id"], [F.desc("event_time"), "target_id"])
+    return number_rows(listed, ["region_id"], [*_NEWEST_FIRST, "target_id"])
 
 
 def top_threats_per_region(
@@ -75,9 +70,9 @@ def top_threats_per_region(
     """Which targets are the most pressing? By threat, then confidence, then recency."""
     threats = open_gold(Source(spark, source_dir), gold_dir)["threat_assessment"]
     most_pressing = [
-        rank_on(F.col("predicted_threat"), THREAT_LEVELS).desc(),
-        F.desc("adjusted_confidence"),
-        F.desc("event_time"),
+        *descending(rank_on("predicted_threat", THREAT_LEVELS)),
+        *descending("adjusted_confidence"),
+        *_NEWEST_FIRST,
         "target_id",
     ]
     return top_rows(threats, ["region_id"], most_pressing, limit).select(
@@ -100,18 +95,16 @@ def region_strength_by_domain(
 ) -> DataFrame:
     """How strong are the units of each domain in a region?"""
     source = Source(spark, source_dir)
-    strength = open_gold(source, gold_dir)["effective_unit_strength"]
-    units = _only(source.landed["units"].select("id", "domain"), domain=domain)
-    return (
-        _in_regions(lookup(strength, units, "unit_id"), source, region_name)
-        .groupBy("region_id", "domain", "region_name")
-        .agg(
-            F.count_distinct("unit_id").alias("units"),
-            F.count("*").alias("weapons"),
-            exact_sum("attacking_strength").alias("total_strength"),
-            mean("attacking_strength").alias("avg_strength"),
-            F.max("effective_range_km").alias("max_range_km"),
-        )
+    strength = open_gold(source, gold_dir, region_name)["effective_unit_strength"]
+    units = only(source.landed["units"].select("id", "domain"), domain=domain)
+    return summarise(
+        _in_regions(lookup(strength, units, "unit_id"), source),
+        ["region_id", "domain", "region_name"],
+        units="count(DISTINCT unit_id)",
+        weapons="count(*)",
+        total_strength=exact_sum("attacking_strength"),
+        avg_strength=mean("attacking_strength"),
+        max_range_km="max(effective_range_km)",
     )
 
 
@@ -124,24 +117,22 @@ def top_units_per_region(
 ) -> DataFrame:
     """Which units can engage in a region? The strongest now available there, by best weapon."""
     source = Source(spark, source_dir)
-    strength = open_gold(source, gold_dir)["effective_unit_strength"]
+    strength = open_gold(source, gold_dir, region_name)["effective_unit_strength"]
     available = (
-        latest_by_key(source.files["unit_status_updates"], ["unit_id"])
-        .where(F.col("status").isin(*AVAILABLE_STATUSES))
+        latest_by_key(source.landed.with_copies("unit_status_updates"), ["unit_id"])
+        .where(is_one_of("status", AVAILABLE_STATUSES))
         .selectExpr("unit_id AS id", "region_id AS current_region")
-        .join(source.landed["units"].selectExpr("id", "name AS unit_name"), "id")
     )
     present = lookup(strength, available, "unit_id").where(
         "region_id = current_region AND attacking_strength IS NOT NULL"
     )
-    strongest = F.desc("attacking_strength")
-    best = first_by_key(present, ["unit_id"], [strongest, "weapon_id"])
-    ranked = top_rows(best, ["region_id"], [strongest, "unit_id"], limit)
-    return _in_regions(ranked, source, region_name).select(
+    best = first_by_key(present, ["unit_id"], ["attacking_strength DESC", "weapon_id"])
+    ranked = top_rows(best, ["region_id"], [*descending("attacking_strength"), "unit_id"], limit)
+    return lookup(ranked, source.landed["units"].select("id", "name"), "unit_id").selectExpr(
         "region_id",
         "position",
         "unit_id",
-        "unit_name",
+        "name AS unit_name",
         "weapon_id",
         "attacking_strength",
         "effective_range_km",
@@ -156,16 +147,11 @@ def priority_alerts_by_region(
 ) -> DataFrame:
     """Which serious alerts are open in a region, and what was ordered? The most urgent first."""
     source = Source(spark, source_dir)
-    alerts = open_gold(source, gold_dir)["alerts_with_commands"]
-    still_open = source.current["alerts"].where(F.col("status").isin(*OPEN_ALERT_STATUSES))
+    alerts = open_gold(source, gold_dir, region_name)["alerts_with_commands"]
+    still_open = source.current["alerts"].where(is_one_of("status", OPEN_ALERT_STATUSES))
     described = lookup(alerts, still_open.select("id", "status", "msg"), "alert_id")
-    most_urgent = [
-        rank_on(F.col("threat_level"), THREAT_LEVELS).desc(),
-        F.desc("event_time"),
-        "alert_id",
-    ]
-    listed = number_rows(_in_regions(described, source, region_name), ["region_id"], most_urgent)
-    return listed.selectExpr(
+    most_urgent = [*descending(rank_on("threat_level", THREAT_LEVELS)), *_NEWEST_FIRST, "alert_id"]
+    return number_rows(_in_regions(described, source), ["region_id"], most_urgent).selectExpr(
         "alert_id",
         "region_id",
         "region_name",
@@ -187,21 +173,23 @@ def resupply_outlook_by_region(
 ) -> DataFrame:
     """Can resupply proceed in a region? Only if it can for every unit last supplied there."""
     source = Source(spark, source_dir)
+    # A unit's newest row may lie in any region, so all of them are read.
     readiness = open_gold(source, gold_dir)["logistics_readiness"]
-    outlook = (
-        latest_by_key(readiness, ["unit_id"], ["event_time", "region_id"])
-        .groupBy("region_id")
-        .agg(
-            F.count("*").alias("units"),
-            F.expr("count_if(resupply_feasibility = 1) AS feasible_units"),
-            F.expr("every(resupply_feasibility = 1) AS can_proceed"),
-            F.min("projected_supply").alias("min_projected_supply"),
-            mean("projected_supply").alias("avg_projected_supply"),
-            F.max("event_time").alias("as_of"),
-        )
+    outlook = summarise(
+        latest_by_key(readiness, ["unit_id"], ["event_time", "region_id"]),
+        ["region_id"],
+        units="count(*)",
+        feasible_units="count_if(resupply_feasibility = 1)",
+        can_proceed="every(resupply_feasibility = 1)",
+        min_projected_supply="min(projected_supply)",
+        avg_projected_supply=mean("projected_supply"),
+        as_of="max(event_time)",
+    )
+    return derive(
+        named_regions(source, region_name).join(outlook, "region_id", "left"),
+        units="coalesce(units, 0)",
+        feasible_units="coalesce(feasible_units, 0)",
     )
-    regions = named_regions(source, region_name).join(outlook, "region_id", "left")
-    return regions.withColumns(zero_if_null("units", "feasible_units"))
 
 
 def engagement_miss_reasons(
@@ -212,11 +200,16 @@ def engagement_miss_reasons(
 ) -> DataFrame:
     """Why did an engagement miss? The fog, jamming and terrain that applied, with the evidence."""
     source = Source(spark, source_dir)
-    misses = _only(source.landed["engagement_events"], result="missed", target_id=target_id)
-    explained = engagements_in_context(source.landed.replacing(engagement_events=misses))
+    explained = engagements_in_context(
+        source.landed.filtering(
+            "engagement_events", lambda rows: only(rows, result="missed", target_id=target_id)
+        )
+    )
+    if region_name is not None:
+        explained = _in_regions(explained, source, region_name)
     causes = {"fog": IS_FOG, "jamming": IS_JAMMED, "terrain": IS_MOUNTAIN}
     applying = ", ".join(f"if({applies}, '{cause}', NULL)" for cause, applies in causes.items())
-    return _in_regions(explained, source, region_name).selectExpr(
+    return explained.selectExpr(
         "engagement_id",
         "region_id",
         "target_id",
@@ -234,23 +227,15 @@ def region_authorizers(
 ) -> DataFrame:
     """Who can authorise commands in a region? The commanders who have issued some there."""
     tables = Source(spark, source_dir).baseline
-    detections = tables["detections"].select("id", "region_id").dropna()
-    alerts = lookup(
-        tables["alerts"].select("id", "detection_id"),
-        _only(detections, region_id=region_id),
-        "detection_id",
+    located = with_detection(tables["alerts"].select("id", "detection_id"), tables, "region_id")
+    alerts = only(located.where("region_id IS NOT NULL"), region_id=region_id)
+    commanders = only(tables["users"], role=COMMANDER).selectExpr(
+        "id", "username", "classification AS clearance"
     )
-    commanders = (
-        tables["users"]
-        .where(F.col("role") == COMMANDER)
-        .selectExpr("id", "username", "classification AS clearance")
-    )
-    return (
-        lookup(lookup(tables["commands"], commanders, "user_id"), alerts, "alert_id")
-        .groupBy("region_id", "user_id", "username", "clearance")
-        .agg(
-            F.count("*").alias("commands"),
-            F.count_distinct("alert_id").alias("alerts"),
-            F.max("event_time").alias("last_command"),
-        )
+    return summarise(
+        lookup(lookup(tables["commands"], commanders, "user_id"), alerts, "alert_id"),
+        ["region_id", "user_id", "username", "clearance"],
+        commands="count(*)",
+        alerts="count(DISTINCT alert_id)",
+        last_command="max(event_time)",
     )

@@ -1,18 +1,24 @@
 """Building Silver tables and their quarantines, parents first, so that rejections spread."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame
 
 from smeltery.model.tables import TABLES, Table, generations
 from smeltery.plans.silver import validation
-from smeltery.session import concurrently
+from smeltery.runtime.scratch import reusable
+from smeltery.runtime.session import concurrently
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.scratch import Scratch
 from smeltery.sinks.warehouse import Draft
-from smeltery.sources.folder import LazyTables, Source, Tables
+from smeltery.sources.folder import Source
+from smeltery.sources.tables import Tables
 
 # These take most of the rows. A month of any other table is about as large as a day of them.
 _SPLIT_BY_DAY = ("detections", "unit_status_updates")
 
+# Makes some rows the whole content of a stored table.
+Write = Callable[[Draft, Layout, DataFrame], None]
+
 
 def silver_layout(table: Table) -> Layout:
     """Event tables are split by time, and any table that has a domain by that."""
@@ -28,50 +34,49 @@ def silver_layout(table: Table) -> Layout:
 
 
 def quarantine_layout(table: Table) -> Layout:
+    """Rejected rows, with their original values and the checks they failed."""
     return Layout(f"quarantine/{table.name}", key=("id",))
 
 
-def bronze_rows(source: Source, scratch: Scratch) -> Tables:
+def bronze_rows(source: Source) -> Tables:
     """The rows that Silver starts from. Those decoded from change records are decoded once."""
-    return LazyTables(
-        lambda name: (
-            source.files[name] if TABLES[name].has_file else scratch.keep(source.current[name])
-        )
-    )
+
+    def plan(name: str) -> DataFrame:
+        rows = source.baseline.with_copies(name)
+        return rows if TABLES[name].has_file else reusable(rows)
+
+    return Tables.from_copies(plan)
 
 
 def write_quarantines(
-    draft: Draft, bronze: Tables, names: Collection[str], scratch: Scratch
+    draft: Draft, bronze: Tables, names: Collection[str], write: Write = Draft.replace
 ) -> None:
-    """Replace the quarantines of the named tables. Other ancestors are judged but not stored."""
+    """Write the quarantines of the named tables. Other ancestors are judged but not stored."""
     verdicts = {}
 
     def judge(table: Table) -> None:
-        rows = bronze[table.name]
-        rejects = validation.rejected(table, validation.assess(table, rows, verdicts))
+        rows = bronze.with_copies(table.name)
+        assessed = validation.assess(table, rows, verdicts)
         if table.name in names:
             layout = quarantine_layout(table)
-            draft.replace(layout, rejects)
-            rejects = draft.read(layout.name)
+            write(draft, layout, validation.rejected(table, assessed))
+            verdicts[table.name] = validation.stored_verdicts(rows, draft.read(layout.name))
         else:
-            rejects = scratch.keep(rejects.select("id"))
-        verdicts[table.name] = validation.verdicts(rows, rejects)
+            verdicts[table.name] = reusable(validation.verdicts(assessed))
 
-    ordered = generations(names)
-    concurrently(draft.spark, bronze.__getitem__, [t.name for level in ordered for t in level])
-    for generation in ordered:
+    for generation in generations(names):
         concurrently(draft.spark, judge, generation)
 
 
-def write_silver(draft: Draft, source: Source, names: Collection[str]) -> None:
-    """Replace the named Silver tables and their quarantines."""
-    with Scratch(draft.spark) as scratch:
-        bronze = bronze_rows(source, scratch)
-        write_quarantines(draft, bronze, names, scratch)
+def write_silver(
+    draft: Draft, bronze: Tables, names: Collection[str], write: Write = Draft.replace
+) -> None:
+    """Write the named Silver tables and their quarantines."""
+    write_quarantines(draft, bronze, names, write)
 
-        def write(table: Table) -> None:
-            rejects = draft.read(quarantine_layout(table).name)
-            rows = validation.accepted(table, bronze[table.name], rejects)
-            draft.replace(silver_layout(table), rows)
+    def admit(table: Table) -> None:
+        rejects = draft.read(quarantine_layout(table).name)
+        rows = validation.accepted(table, bronze.with_copies(table.name), rejects)
+        write(draft, silver_layout(table), rows)
 
-        concurrently(draft.spark, write, [TABLES[name] for name in names])
+    concurrently(draft.spark, admit, [TABLES[name] for name in names])

@@ -7,53 +7,51 @@ declared in :mod:`smeltery.model.tables`.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from smeltery.functions.geo import wrap_heading
 from smeltery.functions.json_values import document_value, parse_document
-from smeltery.functions.labels import squeeze_spaces, standardise
+from smeltery.functions.labels import is_one_of, squeeze_spaces, standardise
 from smeltery.model import vocabulary
 
 NOT_ALLOWED = "not_allowed"
 OUT_OF_RANGE = "out_of_range"
 
-Expression = Callable[[Column], Column]
+Formula = Callable[[str], str]
 
 
 class Rule(NamedTuple):
-    """Both expressions take the raw value. A row fails for ``reason`` if ``passes`` is false."""
+    """Both formulas take the raw column. A row fails for ``reason`` if ``passes`` is false."""
 
-    clean: Expression | None = None
-    passes: Expression | None = None
+    clean: Formula | None = None
+    passes: Formula | None = None
     reason: str | None = None
 
 
 def one_of(values: Sequence[str]) -> Rule:
-    return Rule(standardise, lambda raw: standardise(raw).isin(*values), NOT_ALLOWED)
+    return Rule(standardise, lambda raw: is_one_of(standardise(raw), values), NOT_ALLOWED)
 
 
 def within(low: int, high: int) -> Rule:
-    return Rule(passes=lambda raw: raw.between(low, high), reason=OUT_OF_RANGE)
+    return Rule(passes=lambda raw: f"{raw} >= {low} AND {raw} <= {high}", reason=OUT_OF_RANGE)
 
 
-def not_empty(clean: Expression) -> Rule:
-    return Rule(clean, lambda raw: clean(raw) != "", NOT_ALLOWED)
+def not_empty(clean: Formula) -> Rule:
+    return Rule(clean, lambda raw: f"{clean(raw)} <> ''", NOT_ALLOWED)
 
 
-def _rule_names(raw: Column) -> Column:
-    return F.transform(document_value(parse_document(raw), "", "array<string>"), standardise)
+def _rule_names(raw: str) -> str:
+    names = document_value(parse_document(raw), "array<string>", "$")
+    return f"transform({names}, name -> {standardise('name')})"
 
 
-def _are_rule_names(raw: Column) -> Column:
-    known = F.forall(_rule_names(raw), lambda name: name.isin(*vocabulary.RULE_NAMES))
-    return raw.isNull() | known.eqNullSafe(True)
+def _are_rule_names(raw: str) -> str:
+    is_known = is_one_of("name", vocabulary.RULE_NAMES)
+    return f"{raw} IS NULL OR forall({_rule_names(raw)}, name -> {is_known}) IS TRUE"
 
 
 LABEL = Rule(clean=standardise)
-POSITIVE = Rule(passes=lambda raw: raw > 0, reason=OUT_OF_RANGE)
-NOT_NEGATIVE = Rule(passes=lambda raw: raw >= 0, reason=OUT_OF_RANGE)
-REQUIRED = Rule(passes=lambda raw: raw.isNotNull(), reason="missing")
+POSITIVE = Rule(passes=lambda raw: f"{raw} > 0", reason=OUT_OF_RANGE)
+NOT_NEGATIVE = Rule(passes=lambda raw: f"{raw} >= 0", reason=OUT_OF_RANGE)
+REQUIRED = Rule(passes=lambda raw: f"{raw} IS NOT NULL", reason="missing")
 SHARE = within(0, 1)
 PERCENT = within(0, 100)
 LATITUDE = within(-90, 90)
@@ -95,7 +93,7 @@ RULES: Mapping[str, Mapping[str, Rule]] = {
         "speed_kmh": NOT_NEGATIVE,
     },
     "sensors": {
-        "sensor_type": not_empty(F.trim),
+        "sensor_type": not_empty(lambda raw: f"trim({raw})"),
         "range_km": NOT_NEGATIVE,
         "status": one_of(vocabulary.SENSOR_STATUSES),
     },
@@ -132,7 +130,7 @@ RULES: Mapping[str, Mapping[str, Rule]] = {
     "roe_updates": {"rules": Rule(_rule_names, _are_rule_names, NOT_ALLOWED)},
     "alerts": {
         "status": one_of(vocabulary.ALERT_STATUSES),
-        "msg": Rule(clean=lambda raw: F.coalesce(raw, F.lit(""))),
+        "msg": Rule(clean=lambda raw: f"coalesce({raw}, '')"),
         "threat_level": THREAT_LEVEL,
     },
     "commands": {"alert_id": REQUIRED, "unit_id": REQUIRED},

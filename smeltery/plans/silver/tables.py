@@ -6,10 +6,9 @@ A rerun replaces both. The checks are listed in :mod:`smeltery.plans.silver.rule
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.model.tables import TABLES
-from smeltery.operators.joins import union_all
+from smeltery.operators.frames import union_all
 from smeltery.plans.silver import build
 from smeltery.plans.silver.validation import FAILURES
-from smeltery.sinks.scratch import Scratch
 from smeltery.sinks.warehouse import Warehouse
 from smeltery.sources.folder import Source
 
@@ -18,9 +17,8 @@ def quarantine_report(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the rows that Silver rejects in any table, and list each check they fail."""
-    with Scratch(spark) as scratch, Warehouse(spark, output_dir).transaction() as draft:
-        bronze = build.bronze_rows(Source(spark, source_dir), scratch)
-        build.write_quarantines(draft, bronze, TABLES, scratch)
+    with Warehouse(spark, output_dir).transaction() as draft:
+        build.write_quarantines(draft, build.bronze_rows(Source(spark, source_dir)), TABLES)
     return union_all(
         draft.read(build.quarantine_layout(table).name).selectExpr(
             f"'{name}' AS table_name", "id", f"inline({FAILURES})"
@@ -31,7 +29,7 @@ def quarantine_report(
 
 def _store(name: str, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
     with Warehouse(spark, output_dir).transaction() as draft:
-        build.write_silver(draft, Source(spark, source_dir), [name])
+        build.write_silver(draft, build.bronze_rows(Source(spark, source_dir)), [name])
     return draft.read(build.silver_layout(TABLES[name]).name)
 
 

@@ -1,48 +1,47 @@
 """Applying the Silver rules to the rows of a table. Input rows may be repeated."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 
 from smeltery.functions.times import from_epoch_millis
 from smeltery.model.tables import Table
-from smeltery.operators.joins import lookup, union_all
+from smeltery.operators.frames import derive, summarise, union_all
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import first_by_key, latest_by_key, one_per_id
 from smeltery.plans.silver.rules import RULES
-from smeltery.sources.folder import Tables
 
 FAILURES = "failures"
+IS_VALID = f"size({FAILURES}) = 0"
 
 
-def assess(table: Table, rows: DataFrame, parents: Tables) -> DataFrame:
+def assess(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``failures``: the ``column_name`` and ``reason`` of each check that a row fails.
 
     ``parents`` holds the :func:`verdicts` of the tables that this one refers to. If the table
     has a unique column, ``rows`` must include all holders of each value that occurs.
     """
-    reasons = [
-        (name, F.when(~rule.passes(F.col(name)), rule.reason))
+    failures = [
+        _failure_if(f"NOT ({rule.passes(name)})", name, rule.reason)
         for name, rule in RULES[table.name].items()
         if rule.passes
     ]
-    joined = rows
+    joined, flags = rows, []
     for name, parent in table.parents.items():
-        verdict = parents[parent].withColumnRenamed("rejected", f"_{name}_rejected")
+        flags.append(flag := f"_{name}_rejected")
+        verdict = parents[parent].withColumnRenamed("rejected", flag)
         joined = lookup(joined, verdict, name, how="left")
-        reason = f"""
-            CASE
-                WHEN _{name}_rejected THEN 'parent_rejected'
-                WHEN _{name}_rejected IS NULL AND {name} IS NOT NULL THEN 'parent_absent'
-            END
-        """
-        reasons.append((name, F.expr(reason)))
-    failures = F.array_compact(F.array(*(_failure(name, reason) for name, reason in reasons)))
-    assessed = joined.select(*rows.columns, failures.alias(FAILURES))
+        failures += [
+            _failure_if(flag, name, "parent_rejected"),
+            _failure_if(f"{flag} IS NULL AND {name} IS NOT NULL", name, "parent_absent"),
+        ]
+    assessed = derive(joined, failures=f"concat({', '.join(failures)})").drop(*flags)
     return _reject_duplicates(assessed, table.unique_column) if table.unique_column else assessed
 
 
 def rejected(table: Table, assessed: DataFrame) -> DataFrame:
     """The rows that failed, once each, with their original values and their failures."""
-    return one_per_id(assessed.where(F.size(FAILURES) > 0).select(*table.columns, FAILURES))
+    return one_per_id(assessed.where(f"NOT {IS_VALID}").select(*table.columns, FAILURES))
 
 
 def accepted(table: Table, rows: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -50,44 +49,42 @@ def accepted(table: Table, rows: DataFrame, rejects: DataFrame) -> DataFrame:
     # A rejection outranks the copies of its row, so one shuffle removes both.
     marks = rejects.selectExpr("id", "true AS _rejected")
     survivors = latest_by_key(union_all([rows, marks]), ["id"], ["_rejected"])
-    return survivors.where("_rejected IS NULL").select("id", *_silver_columns(table))
+    return cleaned(table, survivors.where("_rejected IS NULL"))
 
 
-def verdicts(rows: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Each ``id`` of a table, and whether it was ``rejected``."""
-    ids = [
-        rows.selectExpr("id", "false AS rejected"),
-        rejects.selectExpr("id", "true AS rejected"),
+def cleaned(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows in their Silver form. Those that are edited in place get an ``update_timestamp``."""
+    cleaners = {name: rule.clean for name, rule in RULES[table.name].items() if rule.clean}
+    columns = [
+        f"{cleaners[name](name)} AS {name}" if name in cleaners else name for name in table.fields
     ]
-    return union_all(ids).groupBy("id").agg(F.max("rejected").alias("rejected"))
+    if not table.has_file:
+        columns.append(f"{from_epoch_millis('ts_ms')} AS update_timestamp")
+    elif table.time_column == "ingest_timestamp":
+        columns.append("ingest_timestamp AS update_timestamp")
+    return rows.selectExpr("id", *columns)
+
+
+def verdicts(assessed: DataFrame) -> DataFrame:
+    """Each ``id`` of a table, and whether it was ``rejected``."""
+    return assessed.selectExpr("id", f"NOT {IS_VALID} AS rejected").distinct()
 
 
-def _failure(column: str, reason: Column) -> Column:
-    entry = F.struct(F.lit(column).alias("column_name"), reason.alias("reason"))
-    return F.when(reason.isNotNull(), entry)
+def stored_verdicts(rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The same from a table's quarantine, without assessing its rows again."""
+    ids = [rows.selectExpr("id", "false AS rejected"), rejects.selectExpr("id", "true AS rejected")]
+    return summarise(union_all(ids), ["id"], rejected="max(rejected)")
+
+
+def _failure_if(condition: str, column: str, reason: str) -> str:
+    """An array of one failure, or of none."""
+    failure = f"named_struct('column_name', '{column}', 'reason', '{reason}')"
+    return f"if({condition}, array({failure}), array())"
 
 
 def _reject_duplicates(assessed: DataFrame, column: str) -> DataFrame:
     """Of the otherwise valid rows that share a value, only the first stored keeps it."""
-    is_valid = F.size(FAILURES) == 0
-    first_stored = [F.asc_nulls_last("ingest_timestamp"), "id"]
-    owners = first_by_key(assessed.where(is_valid), [column], first_stored)
+    owners = first_by_key(assessed.where(IS_VALID), [column], ["ingest_timestamp NULLS LAST", "id"])
     joined = lookup(assessed, owners.selectExpr(column, "id AS _owner"), column, column, "left")
-    loses = is_valid & (F.col("_owner") != F.col("id"))
-    duplicate = F.array(_failure(column, F.lit("duplicate")))
-    failures = F.when(loses, duplicate).otherwise(F.col(FAILURES))
-    return joined.withColumn(FAILURES, failures).drop("_owner")
-
-
-def _silver_columns(table: Table) -> list[Column]:
-    """The cleaned fields. Rows that are edited in place also get an ``update_timestamp``."""
-    cleaners = {name: rule.clean for name, rule in RULES[table.name].items() if rule.clean}
-    columns = [
-        cleaners[name](F.col(name)).alias(name) if name in cleaners else F.col(name)
-        for name in table.fields
-    ]
-    if not table.has_file:
-        columns.append(from_epoch_millis(F.col("ts_ms")).alias("update_timestamp"))
-    elif table.time_column == "ingest_timestamp":
-        columns.append(F.col("ingest_timestamp").alias("update_timestamp"))
-    return columns
+    duplicate = _failure_if(f"{IS_VALID} AND _owner <> id", column, "duplicate")
+    return derive(joined, failures=f"concat({FAILURES}, {duplicate})").drop("_owner")

@@ -3,25 +3,26 @@
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from smeltery.functions.labels import standardise
+from smeltery.functions.labels import is_one_of, standardise
 from smeltery.functions.times import from_epoch_millis, utc_date, utc_month
 from smeltery.model.vocabulary import DOMAINS
+from smeltery.operators.frames import derive
+from smeltery.runtime.sizes import is_small
 
 REGION_BUCKETS = 16
 
 
-def domain_folder(domain: Column) -> Column:
+def domain_folder(domain: str) -> str:
     """The folder for a domain. Unknown values share one, so dirty data adds no folders."""
     label = standardise(domain)
-    return F.when(label.isin(*DOMAINS), label).otherwise("other")
+    return f"if({is_one_of(label, DOMAINS)}, {label}, 'other')"
 
 
-def region_bucket(region_id: Column) -> Column:
+def region_bucket(region_id: str) -> str:
     """The folder for a region. Dangling ids grow with the data, so ids are hashed to buckets."""
-    return F.pmod(F.xxhash64(region_id), F.lit(REGION_BUCKETS)).cast("int")
+    return f"int(pmod(xxhash64({region_id}), {REGION_BUCKETS}))"
 
 
 _TRANSFORMS = {
@@ -80,17 +81,19 @@ class Layout:
         return replace(self, max_rows_per_file=limit)
 
     def with_folder_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {name: _TRANSFORMS[kind](F.col(source)) for name, kind, source in self.partitions}
-        )
+        levels = {name: _TRANSFORMS[kind](source) for name, kind, source in self.partitions}
+        return derive(rows, **levels) if levels else rows
 
     def write(self, rows: DataFrame, location: str) -> None:
-        """Write rows that have their folder columns to a new folder.
-
-        Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        """
-        arranged = rows.hint("rebalance", *self.folder_columns)
+        """Write rows that have their folder columns to a new folder."""
+        folders = self.folder_columns
+        if folders and is_small(rows):
+            # The time goes into creating files, which a rebalance would leave to a single task.
+            arranged = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
+        else:
+            # Gathers small partitions into few files, and splits large ones over many tasks.
+            arranged = rows.hint("rebalance", *folders)
         if self.sort:
-            arranged = arranged.sortWithinPartitions(*self.folder_columns, *self.sort)
+            arranged = arranged.sortWithinPartitions(*folders, *self.sort)
         writer = arranged.write.option("maxRecordsPerFile", self.max_rows_per_file)
-        writer.partitionBy(*self.folder_columns).parquet(location)
+        writer.partitionBy(*folders).parquet(location)

@@ -18,15 +18,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.changelog import CHANGE, apply_patches, without_deletes
+from smeltery.operators.changelog import CHANGE, apply_delta, without_deletes
 from smeltery.operators.latest import latest_by_key
-from smeltery.session import empty_frame
+from smeltery.runtime.paths import OwnPath, Path
+from smeltery.runtime.scratch import new_shared_folder, scratch_space
+from smeltery.runtime.session import empty_frame
 from smeltery.sinks.layout import Layout
-from smeltery.sinks.paths import OwnPath, Path
-from smeltery.sinks.scratch import new_shared_folder
 
 LOAD, PATCH = "load", "patch"
 
@@ -75,11 +74,19 @@ class Snapshot:
     def read_with_deletes(self, name: str) -> DataFrame:
         """The winning row of each key, also where that row marks the key as deleted."""
         table = self.tables[name]
+        if table.patches and not table.folders:
+            return self._merged_patches(name)
         rows = self.scan(name, table.folders).drop(LOAD)
         if not table.patches:
             return rows
+        return apply_delta(rows, self._merged_patches(name), table.layout.key, table.layout.version)
+
+    def _merged_patches(self, name: str) -> DataFrame:
+        table = self.tables[name]
         patches = self.scan(name, table.patches, PATCH)
-        return apply_patches(rows, patches, table.layout.key, table.layout.version, PATCH)
+        if len(table.patches) > 1:
+            patches = latest_by_key(patches, table.layout.key, [*table.layout.version, PATCH])
+        return patches.drop(PATCH)
 
     def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders of a table that only takes appends."""
@@ -135,11 +142,10 @@ class Draft(Snapshot):
         """Take folders out of a table."""
         self._update(name, folders=sorted(set(self.tables[name].folders) - set(folders)))
 
-    def declare(self, layout: Layout, like: DataFrame) -> None:
-        """Create an empty table with the columns of ``like``, unless it exists."""
+    def declare(self, layout: Layout, schema: StructType | str) -> None:
+        """Create an empty table, unless it exists."""
         if layout.name not in self:
-            schema = layout.with_folder_columns(like).drop(CHANGE).schema
-            self.tables[layout.name] = Contents(layout, schema.toNullable().jsonValue())
+            self._register(layout, layout.with_folder_columns(empty_frame(self.spark, schema)))
 
     def upsert(self, layout: Layout, delta: DataFrame) -> DataFrame:
         """Apply a delta (see :mod:`smeltery.operators.changelog`) and return it as stored.
@@ -147,7 +153,6 @@ class Draft(Snapshot):
         Only the delta is written. Readers lay it over the table until enough has piled up to
         be worth a rewrite.
         """
-        self.declare(layout, delta)
         patch = self._patch(layout, layout.with_folder_columns(delta))
         patches = [*self.tables[layout.name].patches, patch]
         self._update(layout.name, patches=patches)
@@ -158,9 +163,7 @@ class Draft(Snapshot):
     def _fold_patches(self, layout: Layout) -> None:
         name, table = layout.name, self.tables[layout.name]
         if self._size(name, table.patches) < REWRITE_SHARE * self._size(name, table.folders):
-            patches = self.scan(name, table.patches, PATCH)
-            merged = latest_by_key(patches, layout.key, [*layout.version, PATCH]).drop(PATCH)
-            self._update(name, patches=[self._patch(layout, merged)])
+            self._update(name, patches=[self._patch(layout, self._merged_patches(name))])
         elif layout.version:
             # Deletes are kept, so that an older row that arrives later cannot revive its key.
             self.replace(layout, self.read_with_deletes(name))
@@ -170,11 +173,15 @@ class Draft(Snapshot):
     def _size(self, name: str, folders: Sequence[str]) -> int:
         return sum((self.root / name / folder).size() for folder in folders)
 
-    def _load(self, layout: Layout, rows: DataFrame) -> list[str]:
-        rows = layout.with_folder_columns(rows)
-        schema = rows.drop(CHANGE).schema.toNullable().jsonValue()
+    def _register(self, layout: Layout, rows: DataFrame) -> None:
+        columns = StructType([field for field in rows.schema if field.name != CHANGE])
+        schema = columns.toNullable().jsonValue()
         self.tables.setdefault(layout.name, Contents(layout, schema))
         self._update(layout.name, schema=schema)
+
+    def _load(self, layout: Layout, rows: DataFrame) -> list[str]:
+        rows = layout.with_folder_columns(rows)
+        self._register(layout, rows)
         load = self._new_folder(layout.name, LOAD)
         layout.write(rows, str(load))
         if not layout.partitions:
@@ -185,6 +192,7 @@ class Draft(Snapshot):
         return [f"{load.name}/{part.name}" for part in parts]
 
     def _patch(self, layout: Layout, rows: DataFrame) -> str:
+        self._register(layout, rows)
         patch = self._new_folder(layout.name, PATCH)
         rows.write.parquet(str(patch))
         self.created.append(patch)
@@ -231,9 +239,13 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
-        """Collect writes, and publish them if the block ends without an error."""
+        """Collect writes, and publish them if the block ends without an error.
+
+        The block is also a scratch space: what is materialised in it does not outlive it.
+        """
         draft = Draft(self.snapshot())
-        yield draft
+        with scratch_space(self.spark):
+            yield draft
         if (draft.tables, draft.marks) != (draft.before.tables, draft.before.marks):
             self._commit(draft)
             self._remove_unused(draft, COMMITS_KEPT)

@@ -5,72 +5,74 @@ wrapped in ``payload``. Its *image* is ``before`` for a delete and ``after`` oth
 is a *change* if it is in a known topic and has a usable op, change time and image id.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from smeltery.functions.json_values import document_value, parse_document, typed_fields
+from smeltery.functions.json_values import document_value, field_text, parse_document, typed_value
+from smeltery.functions.labels import is_one_of
 from smeltery.model.tables import TABLES, TOPIC_PREFIX, Table
+from smeltery.operators.frames import derive, summarise
 from smeltery.operators.latest import latest_by_key
 
 RECORD_SCHEMA = "record_offset bigint, topic string, record_key string, record_value string"
 
 INSERT, SNAPSHOT_READ, UPDATE, DELETE = "c", "r", "u", "d"
 
+# False for landed rows, which have no op.
+IS_DELETE = f"(op <=> '{DELETE}')"
+
 # Of two changes to one row, the one that is greater in these columns wins.
 CHANGE_ORDER = ("ts_ms", "record_offset")
 
-_ENVELOPE = "struct<op:string, ts_ms:variant, before:map<string,string>, after:map<string,string>>"
+_ENVELOPE = "struct<op:string, ts_ms:variant, before:variant, after:variant>"
+
+_REASON = f"""
+    CASE
+        WHEN table_name IS NULL THEN 'unknown_topic'
+        WHEN record_value IS NULL THEN 'null_value'
+        WHEN _envelope IS NULL THEN 'bad_json'
+        WHEN {is_one_of("op", (INSERT, SNAPSHOT_READ, UPDATE, DELETE))} IS NOT TRUE THEN 'bad_op'
+        WHEN ts_ms IS NULL THEN 'bad_ts'
+        WHEN id IS NULL THEN 'missing_id'
+    END
+"""
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse records of any topics, once each.
 
-    Adds ``table_name``, ``op``, ``ts_ms``, ``id``, the maps of field text ``before`` and
-    ``image``, and ``reason``: why the record is not a change, or null if it is one.
+    Adds ``table_name``, ``op``, ``ts_ms``, ``id``, the variants ``before`` and ``image``, and
+    ``reason``: why the record is not a change, or null if it is one.
     """
-    # Exploding a one-element array stops later filters from each repeating the parse.
-    parsed = records.select(
-        "*", F.explode(F.array(parse_document(F.col("record_value")))).alias("_document")
-    )
-    envelope = F.coalesce(
-        document_value(F.col("_document"), ".payload", _ENVELOPE),
-        document_value(F.col("_document"), "", _ENVELOPE),
-    )
-    topics = ", ".join(f"'{table.topic}'" for table in TABLES.values())
+    envelope = document_value("_document", _ENVELOPE, "$.payload", "$")
     return (
-        parsed.select("*", F.explode(F.array(envelope)).alias("_envelope"))
+        records.selectExpr("*", f"{parse_document('record_value')} AS _document")
+        # Exploding a one-element array stops later filters from each repeating the parse.
+        .selectExpr("*", f"explode(array({envelope})) AS _envelope")
         .selectExpr(
             "*",
-            f"if(topic IN ({topics}), substr(topic, {len(TOPIC_PREFIX) + 1}), NULL) AS table_name",
+            f"if({_is_topic_of(TABLES)}, substr(topic, {len(TOPIC_PREFIX) + 1}), NULL) table_name",
             "_envelope.op",
             "if(schema_of_variant(_envelope.ts_ms) = 'BIGINT',"
             " try_cast(_envelope.ts_ms AS bigint), NULL) AS ts_ms",
             "_envelope.before",
             f"if(_envelope.op = '{DELETE}', _envelope.before, _envelope.after) AS image",
         )
-        .withColumns({"id": F.expr("image['id']"), "reason": _reason()})
-        .drop("_document", "_envelope")
+        .selectExpr("*", f"{field_text('image', 'id')} AS id")
+        .selectExpr("* EXCEPT (_document, _envelope)", f"{_REASON} AS reason")
     )
 
 
-def _reason() -> Column:
-    return F.expr(f"""
-        CASE
-            WHEN table_name IS NULL THEN 'unknown_topic'
-            WHEN record_value IS NULL THEN 'null_value'
-            WHEN _envelope IS NULL THEN 'bad_json'
-            WHEN op IS NULL OR op NOT IN {INSERT, SNAPSHOT_READ, UPDATE, DELETE} THEN 'bad_op'
-            WHEN ts_ms IS NULL THEN 'bad_ts'
-            WHEN image['id'] IS NULL THEN 'missing_id'
-        END
-    """)
+def _is_topic_of(names: Iterable[str]) -> str:
+    return is_one_of("topic", (TABLES[name].topic for name in names))
 
 
 def in_topics(records: DataFrame, names: Iterable[str]) -> DataFrame:
     """The records of the named source tables."""
-    return records.where(F.col("topic").isin([TABLES[name].topic for name in names]))
+    return records.where(_is_topic_of(names))
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -85,36 +87,24 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
     )
 
 
-def slimmed(parsed: DataFrame) -> DataFrame:
-    """Parsed records without the text that is no longer needed to apply or set them aside."""
-    unusable = F.isnotnull("reason")
-    return parsed.drop("before").withColumns(
-        {name: F.when(unusable, F.col(name)) for name in ("record_key", "record_value")}
-    )
-
-
-def progress(parsed: DataFrame) -> dict[str, Row]:
-    """Per source table with records: its ``changes``, ``last_offset`` and ``newest_ms``."""
-    topics = (
-        parsed.where("table_name IS NOT NULL")
-        .groupBy("table_name")
-        .agg(
-            F.expr("count_if(reason IS NULL) AS changes"),
-            F.expr("max(record_offset) AS last_offset"),
-            F.expr("max(ts_ms) FILTER (WHERE reason IS NULL) AS newest_ms"),
-        )
-    )
-    return {topic.table_name: topic for topic in topics.collect()}
+def change_schema(table: Table) -> str:
+    """The columns of :func:`typed_changes`."""
+    return f"{table.schema}, op string, ts_ms bigint, record_offset bigint"
 
 
 def typed_changes(parsed: DataFrame, table: Table) -> DataFrame:
     """A table's changes: its declared columns, then ``op``, ``ts_ms`` and ``record_offset``.
 
-    A field that is absent or unreadable is null and spoils no other field.
+    A field that is absent or unreadable is null and spoils no other field. Fields that the
+    caller does not use are never extracted.
     """
-    return usable(in_topics(parsed, [table.name])).select(
-        *typed_fields("image", table.columns), "op", *CHANGE_ORDER
+    fields = (
+        f"{typed_value(field_text('image', name), kind)} AS {name}"
+        for name, kind in table.columns.items()
+        if name != "id"
     )
+    changes = usable(in_topics(parsed, [table.name]))
+    return changes.selectExpr("id", *fields, "op", *CHANGE_ORDER)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -122,6 +112,39 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_by_key(changes, ["id"], CHANGE_ORDER)
 
 
-def is_delete() -> Column:
-    """Whether a row's ``op`` is a delete; false for landed rows, which have no op."""
-    return F.col("op").eqNullSafe(DELETE)
+class Batch(NamedTuple):
+    """Parsed records of several topics that are about to be applied.
+
+    Attributes:
+        topics: Per source table with records, its number of ``changes``, its ``last_offset``,
+            and the time of its newest change as ``newest_ms``.
+    """
+
+    parsed: DataFrame
+    topics: Mapping[str, Row]
+
+    @property
+    def changed(self) -> list[str]:
+        """The tables that have changes."""
+        return [name for name, topic in self.topics.items() if topic.changes]
+
+    def changes(self, name: str) -> DataFrame:
+        return typed_changes(self.parsed, TABLES[name])
+
+
+@contextmanager
+def opened(records: DataFrame) -> Iterator[Batch]:
+    """Parse records once, and cache what is needed to apply them or set them aside."""
+    texts = {name: f"if(reason IS NULL, NULL, {name})" for name in ("record_key", "record_value")}
+    parsed = derive(parse_records(records).drop("before"), **texts).persist()
+    try:
+        topics = summarise(
+            parsed.where("table_name IS NOT NULL"),
+            ["table_name"],
+            changes="count_if(reason IS NULL)",
+            last_offset="max(record_offset)",
+            newest_ms="max(ts_ms) FILTER (WHERE reason IS NULL)",
+        )
+        yield Batch(parsed, {topic.table_name: topic for topic in topics.collect()})
+    finally:
+        parsed.unpersist()

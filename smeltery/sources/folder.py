@@ -1,40 +1,23 @@
 """A source folder: one Parquet table per landed Bronze table, plus the change records."""
 
-from collections.abc import Callable, Mapping
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.model.tables import TABLES
-from smeltery.operators.latest import one_per_id
-from smeltery.session import empty_frame
+from smeltery.operators.frames import union_all
+from smeltery.runtime.session import empty_frame
 from smeltery.sources import envelopes
+from smeltery.sources.tables import Tables
 
 RECORDS = "cdc_records"
 
-Tables = Mapping[str, DataFrame]
-
-
-class LazyTables(dict[str, DataFrame]):
-    """Tables by name, each planned when it is first asked for."""
-
-    def __init__(self, plan: Callable[[str], DataFrame]):
-        super().__init__()
-        self._plan = plan
-
-    def __missing__(self, name: str) -> DataFrame:
-        return self.setdefault(name, self._plan(name))
-
-    def replacing(self, **tables: DataFrame) -> "LazyTables":
-        """The same tables, with some of them swapped."""
-        return LazyTables(lambda name: tables[name] if name in tables else self[name])
-
 
 class Source:
     """Batch views of a source folder, by table name.
 
     Attributes:
-        files: The Bronze files as delivered. Rows that share an id are exact copies.
-        landed: The same, one row per id.
+        landed: The rows of the Bronze files. Rows that share an id there are exact copies.
         changes: Every typed change, redeliveries included.
         current: The landed rows with all changes applied. ``op``, ``ts_ms`` and
             ``record_offset`` describe the winning change and are null for untouched rows.
@@ -45,28 +28,27 @@ class Source:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.files = LazyTables(self._file)
-        self.landed = LazyTables(lambda name: one_per_id(self.files[name]))
-        self.changes = LazyTables(self._changes)
-        self.current = LazyTables(self._current)
-        self.baseline = LazyTables(
-            lambda name: (self.landed if TABLES[name].has_file else self.current)[name]
+        self.landed = Tables.from_copies(self._file)
+        self.changes = Tables(lambda name: envelopes.typed_changes(self.parsed, TABLES[name]))
+        self.current = Tables(self._current)
+        self.baseline = Tables(
+            lambda name: self._baseline_of(name)[name],
+            lambda name: self._baseline_of(name).with_copies(name),
         )
-        self._parsed: DataFrame | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies; it may be a single file or a folder of files."""
         return f"{self.folder}/{name}.parquet"
 
+    @functools.cached_property
     def records(self) -> DataFrame:
         """The raw records of all topics."""
         return self.spark.read.schema(envelopes.RECORD_SCHEMA).parquet(self.path(RECORDS))
 
+    @functools.cached_property
     def parsed(self) -> DataFrame:
         """The parsed records. Filters on topic and offset apply before any JSON is read."""
-        if self._parsed is None:
-            self._parsed = envelopes.parse_records(self.records())
-        return self._parsed
+        return envelopes.parse_records(self.records)
 
     def _file(self, name: str) -> DataFrame:
         table = TABLES[name]
@@ -74,10 +56,12 @@ class Source:
             return empty_frame(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
-    def _changes(self, name: str) -> DataFrame:
-        return envelopes.typed_changes(self.parsed(), TABLES[name])
-
     def _current(self, name: str) -> DataFrame:
-        # Landed rows have no change time, so any change outranks them.
-        versions = self.changes[name].unionByName(self.files[name], allowMissingColumns=True)
-        return envelopes.latest_changes(versions).where(~envelopes.is_delete())
+        versions = [self.changes[name]]
+        if TABLES[name].has_file:
+            # Landed rows have no change time, so any change outranks them.
+            versions.append(self.landed.with_copies(name))
+        return envelopes.latest_changes(union_all(versions)).where(f"NOT {envelopes.IS_DELETE}")
+
+    def _baseline_of(self, name: str) -> Tables:
+        return self.landed if TABLES[name].has_file else self.current

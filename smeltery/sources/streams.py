@@ -14,16 +14,17 @@ from smeltery.sources.folder import RECORDS, Source
 
 
 @dataclass(frozen=True)
-class Intake:
-    """How a streaming job takes in its input.
+class StreamOptions:
+    """How a streaming job runs. Kafka needs Spark's ``spark-sql-kafka`` package.
 
     Attributes:
         continuous: Keep running, instead of stopping once everything available is processed.
         interval: How often a continuous job starts a batch, and so saves its progress.
         max_bytes: Bytes of input files per batch. A batch always takes at least one file.
         max_files: Input files per batch; replaces ``max_bytes`` if given.
-        kafka_servers: Read change records from these brokers instead of the source folder.
+        kafka_servers: Read records from these brokers instead of from files.
         max_records: Kafka records per batch.
+        publish_servers: Also send the upserts of live tables to these brokers.
     """
 
     continuous: bool = False
@@ -32,6 +33,7 @@ class Intake:
     max_files: int | None = None
     kafka_servers: str | None = None
     max_records: int = 10_000_000
+    publish_servers: str | None = None
 
     @property
     def trigger(self) -> dict:
@@ -44,36 +46,46 @@ class Intake:
             return reader.option("maxFilesPerTrigger", self.max_files)
         return reader.option("maxBytesPerTrigger", self.max_bytes)
 
+    def kafka_options(self, topics: Iterable[str] | None) -> dict[str, str]:
+        """Options for reading some topics, or else all change topics."""
+        if topics is None:
+            subscription = {"subscribePattern": re.escape(TOPIC_PREFIX) + ".*"}
+        else:
+            subscription = {"subscribe": ",".join(topics)}
+        return {
+            "kafka.bootstrap.servers": self.kafka_servers,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.max_records),
+            **subscription,
+        }
 
-DRAIN = Intake()
 
+# Process what is there, then stop.
+DRAIN = StreamOptions()
 
-def table_stream(source: Source, name: str, intake: Intake) -> DataFrame:
+
+def table_stream(source: Source, name: str, options: StreamOptions) -> DataFrame:
     """The rows of a Bronze table as its files appear."""
-    return _file_stream(source, name, TABLES[name].schema, intake)
+    return _file_stream(source, name, TABLES[name].schema, options)
 
 
-def record_stream(source: Source, intake: Intake, names: Iterable[str] | None = None) -> DataFrame:
+def record_stream(
+    source: Source, options: StreamOptions, names: Iterable[str] | None = None
+) -> DataFrame:
     """The change records of the named source tables, or else of every topic."""
-    if intake.kafka_servers:
-        reader = source.spark.readStream.format("kafka").options(**kafka_options(intake, names))
-        return from_kafka(reader.load())
-    records = _file_stream(source, RECORDS, envelopes.RECORD_SCHEMA, intake)
+    if options.kafka_servers:
+        topics = None if names is None else [TABLES[name].topic for name in names]
+        return kafka_stream(source.spark, options, topics)
+    records = _file_stream(source, RECORDS, envelopes.RECORD_SCHEMA, options)
     return records if names is None else envelopes.in_topics(records, names)
 
 
-def kafka_options(intake: Intake, names: Iterable[str] | None) -> dict[str, str]:
-    """Options for Spark's Kafka source, which needs the ``spark-sql-kafka`` package."""
-    if names is None:
-        topics = {"subscribePattern": re.escape(TOPIC_PREFIX) + ".*"}
-    else:
-        topics = {"subscribe": ",".join(TABLES[name].topic for name in names)}
-    return {
-        "kafka.bootstrap.servers": intake.kafka_servers,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": str(intake.max_records),
-        **topics,
-    }
+def kafka_stream(
+    spark: SparkSession, options: StreamOptions, topics: Iterable[str] | None
+) -> DataFrame:
+    """The records of some Kafka topics."""
+    reader = spark.readStream.format("kafka").options(**options.kafka_options(topics))
+    return from_kafka(reader.load())
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -86,7 +98,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def _file_stream(source: Source, name: str, schema: str, intake: Intake) -> DataFrame:
+def _file_stream(source: Source, name: str, schema: str, options: StreamOptions) -> DataFrame:
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     folder, _, entry = source.path(name).rpartition("/")
-    return intake.file_reader(source.spark, schema).parquet(f"{folder}/{{{entry}}}")
+    return options.file_reader(source.spark, schema).parquet(f"{folder}/{{{entry}}}")

@@ -1,38 +1,27 @@
 """Running a stream into a warehouse so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
+from smeltery.runtime.session import concurrently
 from smeltery.sinks import upkeep
 from smeltery.sinks.layout import Layout
 from smeltery.sinks.warehouse import Draft, Warehouse
 from smeltery.sources import envelopes
 from smeltery.sources.folder import Source
-from smeltery.sources.streams import Intake, record_stream
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from smeltery.sources.streams import StreamOptions, record_stream
 
 # A table that a stream appends to has its small files merged after this many appends.
 APPENDS_BETWEEN_COMPACTIONS = 120
 
 
-class ChangeBatch(NamedTuple):
-    """The parsed records of one micro-batch, and the progress of the tables that changed."""
-
-    parsed: DataFrame
-    changed: Mapping[str, Row]
-
-
 def run_batches(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
     apply: Callable[[Draft, DataFrame], None],
-    intake: Intake,
+    options: StreamOptions,
     output_mode: str = "append",
 ) -> None:
     """Apply each micro-batch in a transaction, until the input is drained or the job is stopped.
@@ -52,14 +41,13 @@ def run_batches(
                 apply(draft, batch)
                 draft.marks[job] = position
 
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", str(warehouse.root / "_checkpoints" / job))
-        .trigger(**intake.trigger)
+        .trigger(**options.trigger)
+        .start()
     )
-    with _state_on_disk(warehouse.spark):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -71,8 +59,8 @@ def run_changes(
     source: Source,
     warehouse: Warehouse,
     job: str,
-    apply: Callable[[Draft, ChangeBatch], None],
-    intake: Intake,
+    apply: Callable[[Draft, envelopes.Batch], None],
+    options: StreamOptions,
     tables: Iterable[str] | None = None,
 ) -> None:
     """Like :func:`run_batches` for the records of some tables, or of all topics.
@@ -80,18 +68,14 @@ def run_changes(
     Records that are not changes go to the table ``dead_letters/<job>``.
     """
 
+    def set_aside(draft: Draft, batch: envelopes.Batch) -> None:
+        append_to_log(draft, Layout(f"dead_letters/{job}"), envelopes.dead_letters(batch.parsed))
+
     def apply_records(draft: Draft, records: DataFrame) -> None:
-        parsed = envelopes.slimmed(envelopes.parse_records(records)).persist()
-        try:
-            progress = envelopes.progress(parsed)
-            append_to_log(draft, Layout(f"dead_letters/{job}"), envelopes.dead_letters(parsed))
-            changed = {name: topic for name, topic in progress.items() if topic.changes}
-            apply(draft, ChangeBatch(parsed, changed))
-        finally:
-            parsed.unpersist()
+        with envelopes.opened(records) as batch:
+            concurrently(source.spark, lambda step: step(draft, batch), (apply, set_aside))
 
-    stream = record_stream(source, intake, tables)
-    run_batches(stream, warehouse, job, apply_records, intake)
+    run_batches(record_stream(source, options, tables), warehouse, job, apply_records, options)
 
 
 def append_to_log(draft: Draft, layout: Layout, rows: DataFrame) -> None:
@@ -101,16 +85,3 @@ def append_to_log(draft: Draft, layout: Layout, rows: DataFrame) -> None:
     draft.marks[counter] = draft.marks.get(counter, 0) + 1
     if draft.marks[counter] % APPENDS_BETWEEN_COMPACTIONS == 0:
         upkeep.compact(draft, layout.name)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started here keep state in RocksDB, unless the session names a store itself."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

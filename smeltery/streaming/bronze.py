@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.model.tables import TABLES
-from smeltery.operators.joins import union_all
+from smeltery.operators.frames import union_all
 from smeltery.plans.bronze import replica
 from smeltery.plans.bronze.loading import by_ingest_date
-from smeltery.session import concurrently
+from smeltery.runtime.session import concurrently
 from smeltery.sinks.warehouse import Draft, Warehouse
-from smeltery.sources import envelopes
+from smeltery.sources.envelopes import Batch, change_schema
 from smeltery.sources.folder import Source
-from smeltery.sources.streams import DRAIN, Intake
-from smeltery.streaming.batches import ChangeBatch, append_to_log, run_changes
+from smeltery.sources.streams import DRAIN, StreamOptions
+from smeltery.streaming.batches import append_to_log, run_changes
 
 
 def bronze_cdc_landing(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = DRAIN
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Land every change in a typed, append-only log per source table. Nothing is cleaned.
 
@@ -23,16 +26,15 @@ def bronze_cdc_landing(
     """
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     logs = {name: by_ingest_date("log", table) for name, table in TABLES.items()}
-    with warehouse.transaction() as draft:
-        concurrently(spark, lambda name: draft.declare(logs[name], source.changes[name]), logs)
+    with warehouse.transaction() as first:
+        concurrently(spark, lambda name: first.declare(logs[name], change_schema(TABLES[name])), logs)
 
-    def land(draft: Draft, batch: ChangeBatch) -> None:
-        def append(name: str) -> None:
-            append_to_log(draft, logs[name], envelopes.typed_changes(batch.parsed, TABLES[name]))
-
-        concurrently(spark, append, batch.changed)
+    def land(draft: Draft, batch: Batch) -> None:
+        concurrently(
+            spark, lambda name: append_to_log(draft, logs[name], batch.changes(name)), batch.changed
+        )
 
-    run_changes(source, warehouse, "bronze_cdc_landing", land, intake)
+    run_changes(source, warehouse, "bronze_cdc_landing", land, options)
     snapshot = warehouse.snapshot()
 
     def shared_columns(name: str) -> DataFrame:
@@ -44,7 +46,7 @@ def bronze_cdc_landing(
             "id",
             "ingest_timestamp",
             "ingest_date",
-            f"cast({TABLES[name].domain_column or 'NULL'} AS string) AS domain",
+            f"string({TABLES[name].domain_column or 'NULL'}) AS domain",
             "src",
         )
 
@@ -52,23 +54,27 @@ def bronze_cdc_landing(
 
 
 def bronze_cdc_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = DRAIN
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Keep 15 keyed tables equal to the source: the landed rows, then each id's latest change.
 
     Returns every current id with the change that wrote it.
     """
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
-    with warehouse.transaction() as draft:
-        replica.copy_landed_rows(draft, source)
+    with warehouse.transaction() as first:
+        replica.copy_landed_rows(first, source)
 
-    def upsert(draft: Draft, batch: ChangeBatch) -> None:
-        replica.apply_changes(draft, replica.BRONZE, batch.parsed, batch.changed)
+    def upsert(draft: Draft, batch: Batch) -> None:
+        replica.apply_changes(draft, replica.BRONZE, batch)
 
-    run_changes(source, warehouse, "bronze_cdc_upsert", upsert, intake)
+    run_changes(source, warehouse, "bronze_cdc_upsert", upsert, options)
     snapshot = warehouse.snapshot()
-    return union_all(
-        snapshot.read(replica.keyed_layout(replica.BRONZE, name).name).selectExpr(
+
+    def shared_columns(name: str) -> DataFrame:
+        return snapshot.read(replica.keyed_layout(replica.BRONZE, name).name).selectExpr(
             f"'{name}' AS table_name",
             "id",
             "op AS last_op",
@@ -77,5 +83,5 @@ def bronze_cdc_upsert(
             "ingest_timestamp",
             "src",
         )
-        for name in TABLES
-    )
+
+    return union_all(concurrently(spark, shared_columns, TABLES))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.functions.times import utc_month
-from smeltery.operators.joins import union_all
-from smeltery.session import empty_frame
+from smeltery.operators.frames import derive, summarise, union_all
+from smeltery.runtime.paths import Path
+from smeltery.runtime.session import empty_frame
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.paths import Path
 from smeltery.sinks.warehouse import Warehouse
 from smeltery.sources.streams import DRAIN
 from smeltery.streaming.batches import append_to_log, run_batches
@@ -20,28 +20,26 @@ _ANY_PARQUET_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet
 _TIME_COLUMNS = ("timestamp", "event_time", "created_at")
 
 
-def import_marts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_marts(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every ``<table>/.../*.parquet`` file under a folder into the table ``marts/<table>``.
 
     Files directly in the folder name no table and are skipped. Each table is read as a file
     stream, whose checkpoint remembers the loaded files, so a rerun loads only new ones. Returns
     control totals per table and month.
     """
-    exports, warehouse = Path(spark, source_dir), Warehouse(spark, output_dir)
-    loaded = [empty_frame(spark, "table_name string, id string, time timestamp")]
+    exports, warehouse = Path(spark, export_dir), Warehouse(spark, output_dir)
+    loaded = [empty_frame(spark, "table_name string, id string, row_time timestamp")]
     for table in exports.folder_names():
         schema = _exported_schema(exports / table)
         if schema is not None:
             loaded.append(_import_table(exports / table, schema, warehouse))
-    return (
-        union_all(loaded)
-        .groupBy("table_name", utc_month("time").alias("yyyymm"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
+    return summarise(
+        derive(union_all(loaded), yyyymm=utc_month("row_time")),
+        ["table_name", "yyyymm"],
+        row_count="count(*)",
+        distinct_ids="count(DISTINCT id)",
+        first_time="min(row_time)",
+        last_time="max(row_time)",
     )
 
 
@@ -57,11 +55,11 @@ def _exported_schema(folder: Path) -> StructType | None:
 
 
 def _import_table(folder: Path, schema: StructType, warehouse: Warehouse) -> DataFrame:
-    """Load a table's new files, and return the ``id`` and ``time`` of all its stored rows."""
+    """Load a table's new files, and return the ``id`` and ``row_time`` of all its stored rows."""
     time = next((name for name in _TIME_COLUMNS if name in schema.names), None)
     layout = Layout(f"marts/{folder.name}", (Partition("yyyymm", "month", time),) if time else ())
     with warehouse.transaction() as first:
-        first.declare(layout, empty_frame(folder.spark, schema))
+        first.declare(layout, schema)
     reader = DRAIN.file_reader(folder.spark, schema).options(**_ANY_PARQUET_FILE)
     run_batches(
         reader.parquet(str(folder)),
@@ -73,5 +71,5 @@ def _import_table(folder: Path, schema: StructType, warehouse: Warehouse) -> Dat
     return warehouse.read(layout.name).select(
         F.lit(folder.name).alias("table_name"),
         F.expr(f"cast({'id' if 'id' in schema.names else 'NULL'} AS string) AS id"),
-        F.expr(f"cast({time or 'NULL'} AS timestamp) AS time"),
+        F.expr(f"cast({time or 'NULL'} AS timestamp) AS row_time"),
     )

@@ -1,26 +1,36 @@
 """Streaming jobs that watch detections, alerts and unit positions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltery.functions.times import utc_hour
+from smeltery.model.tables import COORDINATE, MEASURE
 from smeltery.operators.changelog import CHANGE, UPDATED, diff
-from smeltery.operators.joins import lookup, union_all
-from smeltery.operators.latest import latest_by_key, one_per_id
+from smeltery.operators.frames import summarise, union_all
+from smeltery.operators.joins import lookup, referring_to
+from smeltery.operators.latest import latest_by_key
 from smeltery.plans.bronze import replica
-from smeltery.plans.gold.alerts import is_serious
+from smeltery.plans.gold.alerts import IS_SERIOUS
 from smeltery.plans.gold.view import View
+from smeltery.runtime.scratch import materialise, scratch_space
+from smeltery.runtime.session import separate_session
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.scratch import Scratch
 from smeltery.sinks.warehouse import Draft, Warehouse
-from smeltery.sources.folder import Source, Tables
-from smeltery.sources.streams import DRAIN, Intake, table_stream
-from smeltery.streaming.batches import ChangeBatch, append_to_log, run_batches, run_changes
+from smeltery.sources.envelopes import Batch
+from smeltery.sources.folder import Source
+from smeltery.sources.streams import DRAIN, StreamOptions, table_stream
+from smeltery.sources.tables import Tables
+from smeltery.streaming.batches import append_to_log, run_batches, run_changes
 from smeltery.streaming.live import live_table
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_threat_alerting(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = DRAIN
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Raise one alert for each high or critical detection that has none; return all raised.
 
@@ -28,20 +38,22 @@ def stream_threat_alerting(
     """
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     layout = Layout("monitors/raised_alerts", (Partition("created_date", "day", "created_at"),))
+    serious = table_stream(source, "detections", options).where(IS_SERIOUS)
     with warehouse.transaction() as first:
-        first.declare(layout, _new_alerts(source.files["detections"]))
+        first.declare(layout, _new_alerts(serious).schema)
 
-    with Scratch(spark) as scratch:
-        known = scratch.keep(source.current["alerts"].select("detection_id").distinct())
+    with scratch_space(spark):
+        known = materialise(source.current["alerts"].select("detection_id"))
 
-        def raise_alerts(draft: Draft, detections: DataFrame) -> None:
-            covered = union_all([known, draft.read(layout.name).select("detection_id")])
-            uncovered = lookup(one_per_id(detections), covered, "id", "detection_id", "left_anti")
+        def raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
+            detections = materialise(deliveries.distinct())
+            alerts = union_all([known, draft.read(layout.name).select("detection_id")])
+            covered = referring_to(alerts, detections, "detection_id").distinct()
+            uncovered = lookup(detections, covered, "id", "detection_id", "left_anti")
             append_to_log(draft, layout, _new_alerts(uncovered))
 
-        detections = table_stream(source, "detections", intake)
-        serious = detections.where(is_serious()).select("id", "threat_level")
-        run_batches(serious, warehouse, "stream_threat_alerting", raise_alerts, intake)
+        job = "stream_threat_alerting"
+        run_batches(serious.select("id", "threat_level"), warehouse, job, raise_alerts, options)
     return warehouse.read(layout.name)
 
 
@@ -57,55 +69,48 @@ def _new_alerts(detections: DataFrame) -> DataFrame:
 
 
 def stream_region_activity(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = DRAIN
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Keep hourly detection totals per region.
 
-    There is no watermark: each id counts exactly once, however late its deliveries come.
+    There is no watermark: each id counts exactly once, however late its deliveries come. The ids
+    seen are therefore kept on disk in RocksDB, unless the session names another state store.
     """
-    source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
+    store = spark.conf.get(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+    source = Source(separate_session(spark, {_STATE_STORE_SETTING: store}), source_dir)
+    detections = table_stream(source, "detections", options).where("event_time IS NOT NULL")
+    totals = summarise(
+        detections.selectExpr(
+            "id",
+            "region_id",
+            f"{utc_hour('event_time')} AS hour_start",
+            f"{IS_SERIOUS} AS is_serious",
+            "iff_status = 'foe' AS is_foe",
+            "confidence",
+        ).dropDuplicates(["id"]),
+        ["region_id", "hour_start"],
+        detections="count(*)",
+        high_or_critical="count_if(is_serious)",
+        foes="count_if(is_foe)",
+        max_confidence="max(confidence)",
+    )
+    warehouse = Warehouse(spark, output_dir)
     layout = Layout("monitors/region_activity", key=("region_id", "hour_start"))
     with warehouse.transaction() as first:
-        first.declare(layout, _hourly_activity(source.files["detections"]))
+        first.declare(layout, totals.schema)
 
-    def store_totals(draft: Draft, totals: DataFrame) -> None:
-        draft.upsert(layout, totals.withColumn(CHANGE, F.lit(UPDATED)))
+    def store_totals(draft: Draft, changed: DataFrame) -> None:
+        draft.upsert(layout, changed.selectExpr("*", f"'{UPDATED}' AS {CHANGE}"))
 
-    totals = _hourly_activity(table_stream(source, "detections", intake))
-    run_batches(totals, warehouse, "stream_region_activity", store_totals, intake, "update")
+    run_batches(totals, warehouse, "stream_region_activity", store_totals, options, "update")
     return warehouse.read(layout.name)
 
 
-def _hourly_activity(detections: DataFrame) -> DataFrame:
-    return (
-        detections.where("event_time IS NOT NULL")
-        .select("id", "region_id", "event_time", "threat_level", "iff_status", "confidence")
-        .dropDuplicates(["id"])
-        .groupBy("region_id", utc_hour("event_time").alias("hour_start"))
-        .agg(
-            F.count("*").alias("detections"),
-            F.count_if(is_serious()).alias("high_or_critical"),
-            F.count_if(F.col("iff_status") == "foe").alias("foes"),
-            F.max("confidence").alias("max_confidence"),
-        )
-    )
-
-
-def stream_unit_positions(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = DRAIN
-) -> DataFrame:
-    """Keep each unit's latest position, falling back when that report is corrected or deleted."""
-    positions = View(
-        Layout("monitors/unit_positions", sort=("unit_id",), key=("unit_id",)),
-        _latest_positions,
-        anchor="unit_id",
-        anchored={"unit_status_updates": "unit_id"},
-    )
-    return live_table(positions, spark, source_dir, output_dir, intake)
-
-
 def _latest_positions(tables: Tables) -> DataFrame:
-    reports = tables["unit_status_updates"].where("unit_id IS NOT NULL")
+    reports = tables.with_copies("unit_status_updates").where("unit_id IS NOT NULL")
     return latest_by_key(reports, ["unit_id"]).selectExpr(
         "unit_id",
         "id AS status_id",
@@ -118,8 +123,33 @@ def _latest_positions(tables: Tables) -> DataFrame:
     )
 
 
+POSITIONS = View(
+    Layout("monitors/unit_positions", sort=("unit_id",), key=("unit_id",)),
+    f"""
+        unit_id string, status_id string, region_id string, lat {COORDINATE}, lon {COORDINATE},
+        health_percent {MEASURE}, status string, event_time timestamp
+    """,
+    _latest_positions,
+    anchor="unit_id",
+    anchored={"unit_status_updates": "unit_id"},
+)
+
+
+def stream_unit_positions(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
+) -> DataFrame:
+    """Keep each unit's latest position, falling back when that report is corrected or deleted."""
+    return live_table(POSITIONS, spark, source_dir, output_dir, options)
+
+
 def stream_alert_counts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, intake: Intake = DRAIN
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
 ) -> DataFrame:
     """Keep counts of current alerts by status and threat level.
 
@@ -130,21 +160,23 @@ def stream_alert_counts(
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     layout = Layout("monitors/alert_counts", key=("status", "threat_level"))
     with warehouse.transaction() as first:
-        first.declare(layout, _alert_counts(source.files["alerts"]))
+        first.declare(layout, _alert_counts(source.landed.with_copies("alerts")).schema)
 
-    def recount(draft: Draft, batch: ChangeBatch) -> None:
+    def recount(draft: Draft, batch: Batch) -> None:
         state = f"state/{job}"
-        if replica.apply_changes(draft, state, batch.parsed, batch.changed):
+        if replica.apply_changes(draft, state, batch):
             counts = _alert_counts(draft.read(replica.keyed_layout(state, "alerts").name))
             draft.upsert(layout, diff(draft.read(layout.name), counts, layout.key))
 
-    run_changes(source, warehouse, job, recount, intake, ["alerts"])
+    run_changes(source, warehouse, job, recount, options, ["alerts"])
     return warehouse.read(layout.name)
 
 
 def _alert_counts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("status", "threat_level").agg(
-        F.count("*").alias("alerts"),
-        F.min("created_at").alias("oldest"),
-        F.max("created_at").alias("newest"),
+    return summarise(
+        alerts,
+        ["status", "threat_level"],
+        alerts="count(*)",
+        oldest="min(created_at)",
+        newest="max(created_at)",
     )

@@ -1,21 +1,20 @@
 """Append-only serving tables with times in epoch milliseconds and 30 days of history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from smeltery.functions.times import SECONDS_PER_DAY
 from smeltery.model.tables import TABLES, TIME, Table
-from smeltery.operators.changelog import RECORD_FORMAT
-from smeltery.operators.joins import union_all
-from smeltery.session import concurrently, empty_frame
-from smeltery.sinks import upkeep
+from smeltery.operators.changelog import record_values
+from smeltery.operators.frames import union_all
+from smeltery.plans.gold.tables import GOLD
+from smeltery.runtime.session import concurrently, empty_frame
+from smeltery.sinks import kafka, upkeep
 from smeltery.sinks.layout import Layout, Partition
 from smeltery.sinks.warehouse import Draft, Warehouse
-from smeltery.sources import envelopes
+from smeltery.sources.envelopes import IS_DELETE, Batch, change_schema
 from smeltery.sources.folder import Source
-from smeltery.sources.streams import DRAIN, Intake
-from smeltery.streaming.batches import ChangeBatch, append_to_log, run_batches, run_changes
+from smeltery.sources.streams import DRAIN, StreamOptions, kafka_stream
+from smeltery.streaming.batches import append_to_log, run_batches, run_changes
 
 MAX_ROWS_PER_FILE = 500_000
 
@@ -46,16 +45,18 @@ def _retain(draft: Draft, layout: Layout, arrivals: DataFrame | None, cutoff_ms:
 
 def _flatten(changes: DataFrame, table: Table) -> DataFrame:
     """The rows that changes wrote, with every time as epoch milliseconds."""
-    times = [name for name, kind in table.columns.items() if kind == TIME]
-    written = changes.where(~envelopes.is_delete()).select("record_offset", *table.columns)
-    return written.withColumns({name: F.unix_millis(name) for name in times})
+    columns = (
+        f"unix_millis({name}) AS {name}" if kind == TIME else name
+        for name, kind in table.columns.items()
+    )
+    return changes.where(f"NOT {IS_DELETE}").selectExpr("record_offset", *columns)
 
 
 def realtime_bronze_ingest(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    intake: Intake = DRAIN,
+    options: StreamOptions = DRAIN,
     days: int = upkeep.RETENTION_DAYS,
 ) -> DataFrame:
     """Append every inserted or updated row to its table's serving copy, and expire old rows.
@@ -66,24 +67,26 @@ def realtime_bronze_ingest(
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     layouts = {table: _serving_layout(name, table.time_column) for name, table in TABLES.items()}
 
-    def declare(table: Table) -> None:
-        first.declare(layouts[table], _flatten(source.changes[table.name], table))
+    def declare(draft: Draft, table: Table) -> None:
+        no_rows = _flatten(empty_frame(spark, change_schema(table)), table)
+        draft.declare(layouts[table], no_rows.schema)
 
-    def ingest(draft: Draft, batch: ChangeBatch) -> None:
+    def ingest(draft: Draft, batch: Batch) -> None:
         if not batch.changed:
             return
-        newest_ms = max(topic.newest_ms for topic in batch.changed.values())
+        newest_ms = max(batch.topics[name].newest_ms for name in batch.changed)
         cutoff_ms = _advance_cutoff(draft, job, newest_ms, days)
 
         def serve(table: Table) -> None:
-            rows = _flatten(envelopes.typed_changes(batch.parsed, table), table)
-            _retain(draft, layouts[table], rows if table.name in batch.changed else None, cutoff_ms)
+            has_rows = table.name in batch.changed
+            arrivals = _flatten(batch.changes(table.name), table) if has_rows else None
+            _retain(draft, layouts[table], arrivals, cutoff_ms)
 
         concurrently(spark, serve, layouts)
 
     with warehouse.transaction() as first:
-        concurrently(spark, declare, layouts)
-    run_changes(source, warehouse, job, ingest, intake)
+        concurrently(spark, lambda table: declare(first, table), layouts)
+    run_changes(source, warehouse, job, ingest, options)
     snapshot = warehouse.snapshot()
 
     def shared_columns(table: Table) -> DataFrame:
@@ -100,34 +103,37 @@ def realtime_bronze_ingest(
 
 
 def ingest_upserts(
-    records: DataFrame,
-    warehouse: Warehouse,
+    spark: SparkSession,
+    records_dir: str,
     table: str,
-    schema: StructType,
-    intake: Intake = DRAIN,
+    output_dir: str | None = None,
+    options: StreamOptions = DRAIN,
     days: int = upkeep.RETENTION_DAYS,
 ) -> DataFrame:
-    """Append each value in a stream of Gold upsert records to a serving table, and return it.
+    """Append each value in a stream of a Gold table's upserts to a serving table, and return it.
 
-    Every version of a key stays, until it is ``days`` older than the newest row. Null values add
-    and remove nothing. ``schema`` is that of the Gold table; its ``event_time`` is stored as
-    ``event_timestamp``.
+    The records are Parquet files in a folder, or the table's Kafka topic. Every version of a key
+    stays until it is ``days`` older than the newest row. Null values add and remove nothing.
+    ``event_time`` is stored as ``event_timestamp``.
     """
     job, layout = f"realtime_{table}", _serving_layout(table, "event_timestamp")
-
-    def decode(upserts: DataFrame) -> DataFrame:
-        row = F.from_json("record_value", schema, RECORD_FORMAT)
-        rows = upserts.where("record_value IS NOT NULL").select(F.inline(F.array(row)))
-        return rows.withColumn("event_timestamp", F.unix_millis("event_time")).drop("event_time")
+    if options.kafka_servers:
+        records = kafka_stream(spark, options, [kafka.upsert_topic(table)])
+    else:
+        records = options.file_reader(spark, "record_value string").parquet(str(records_dir))
+    values = record_values(records, GOLD[table].schema).selectExpr(
+        "* EXCEPT (event_time)", "unix_millis(event_time) AS event_timestamp"
+    )
 
     def ingest(draft: Draft, rows: DataFrame) -> None:
-        newest_ms = rows.agg(F.max("event_timestamp")).first()[0]
+        newest_ms = rows.selectExpr("max(event_timestamp)").first()[0]
         if newest_ms is None:
             append_to_log(draft, layout, rows)
         else:
             _retain(draft, layout, rows, _advance_cutoff(draft, job, newest_ms, days))
 
+    warehouse = Warehouse(spark, output_dir)
     with warehouse.transaction() as first:
-        first.declare(layout, decode(empty_frame(warehouse.spark, "record_value string")))
-    run_batches(decode(records), warehouse, job, ingest, intake)
+        first.declare(layout, values.schema)
+    run_batches(values, warehouse, job, ingest, options)
     return warehouse.read(layout.name)
