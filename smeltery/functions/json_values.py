@@ -41,6 +41,11 @@ def field_text(variant: str, name: str) -> str:
     return f"try_variant_get({variant}, '$.{name}', 'string')"
 
 
+def field_texts(variant: str) -> str:
+    """A JSON object as a map from field name to field text; null for any other JSON value."""
+    return f"try_cast({variant} AS map<string,string>)"
+
+
 def typed_value(text: str, kind: str) -> str:
     """Field text as a value of a declared type; null if it does not fit."""
     if kind == TEXT:

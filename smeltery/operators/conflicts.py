@@ -28,11 +28,12 @@ def judge_offers(
     columns = ["id", unique]
     held = existing.select(*columns)
     candidates = summarise(offers, columns, _turn=f"min({order})")
-    holders = union_all([held, *_winners(_not_blocked(candidates, held), columns)])
+    winners = _winners(_not_blocked(candidates, held), columns)
+    # A value held from the start has no turn; it is taken before every offer.
+    holders = union_all([derive(held, _turn="NULL"), *winners])
 
     judged = offers
     for column in columns:
-        # A value held from the start has no turn; it is taken before every offer.
         since = summarise(holders, [column], _since="struct(min(_turn) AS turn)")
         is_taken = f"_since IS NOT NULL AND coalesce(_since.turn < {order}, true)"
         judged = lookup(judged, since, column, column, "left")

@@ -34,8 +34,8 @@ def join_groups(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``other``, which holds each key at most once.
 
-    This is an outer join because Spark moves a later :func:`referring_to` below one, but not
-    below an anti join. A caller that wants few of the rows then never shuffles the rest.
+    Spark moves a later :func:`referring_to` below an outer join and an explode, but not below an
+    anti join or a filter. Written this way, a caller that wants few rows never shuffles the rest.
     """
     marked = join_groups(rows, other.selectExpr(*keys, "true AS _listed"), keys, "left")
-    return marked.where("_listed IS NULL").drop("_listed")
+    return marked.selectExpr("*", "explode(if(_listed, NULL, array(1))) AS _kept").select(rows.columns)

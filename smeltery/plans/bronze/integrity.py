@@ -7,9 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.functions.json_values import field_text
+from smeltery.functions.json_values import field_text, typed_value
 from smeltery.functions.labels import is_one_of, literals
-from smeltery.model.tables import TABLES, Table
+from smeltery.functions.times import SECONDS_PER_HOUR, seconds_between
+from smeltery.model.tables import TABLES, TIME, Table
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_by_key
@@ -132,3 +133,29 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         removed_rows="count_if(is_landed AND NOT is_current)",
         current_rows="count_if(is_current)",
     )
+
+
+def source_freshness(spark: SparkSession, source_dir: str, stale_hours: int = 24) -> DataFrame:
+    """When each feed first and last stored a row in each table, and whether it has gone silent.
+
+    Silence is measured against the table's newest row, so a stalled feed stands out from a pause
+    of the whole source.
+    """
+    source = Source(spark, source_dir)
+    changed = envelopes.usable(source.parsed).selectExpr(
+        "table_name",
+        f"{field_text('image', 'src')} AS src",
+        f"{typed_value(field_text('image', 'ingest_timestamp'), TIME)} AS ingest_timestamp",
+    )
+    landed = [
+        source.landed.with_copies(name).selectExpr(f"'{name}' table_name", "src", "ingest_timestamp")
+        for name in TABLES
+    ]
+    feeds = summarise(
+        union_all([changed, *landed]),
+        ["table_name", "src"],
+        first_stored="min(ingest_timestamp)",
+        last_stored="max(ingest_timestamp)",
+    ).where("last_stored IS NOT NULL")
+    silence = seconds_between("last_stored", "max(last_stored) OVER (PARTITION BY table_name)")
+    return derive(feeds, silent_sec=silence, is_stale=f"{silence} > {stale_hours * SECONDS_PER_HOUR}")

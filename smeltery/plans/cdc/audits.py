@@ -2,35 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.functions.json_values import canonical_text, is_readable
-from smeltery.functions.labels import literals
-from smeltery.model.tables import TABLES
+from smeltery.functions.json_values import canonical_text, field_texts, is_readable
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.running import Total, running_totals
 from smeltery.runtime.scratch import reusable
 from smeltery.sources import envelopes
+from smeltery.sources.envelopes import DECLARED_TYPES
 from smeltery.sources.folder import Source
 
 
-def _declared_types() -> str:
-    """The declared columns of each row's table, as a map from name to type."""
-    cases = (
-        f"WHEN '{name}' THEN map({', '.join(map(literals, table.columns.items()))})"
-        for name, table in TABLES.items()
-    )
-    return f"CASE table_name {' '.join(cases)} END"
-
-
-def _field_texts(variant: str) -> str:
-    """A JSON object as a map from field name to field text; null for any other JSON value."""
-    return f"try_cast({variant} AS map<string,string>)"
-
-
 def cdc_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the fields that changes add to, leave out of, or garble in the declared schemas."""
     changes = envelopes.usable(Source(spark, source_dir).parsed)
     fields = (
-        derive(changes, declared=_declared_types(), texts=_field_texts("image"))
+        derive(changes, declared=DECLARED_TYPES, texts=field_texts("image"))
         .selectExpr("*", "explode(array_union(map_keys(declared), map_keys(texts))) AS field")
         .selectExpr("*", "declared[field] AS type", "texts[field] AS text")
     )
@@ -57,8 +42,8 @@ def cdc_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     updates = envelopes.usable(Source(spark, source_dir).parsed).where(f"op = '{envelopes.UPDATE}'")
     respelled = (
-        derive(updates, old=_field_texts("before"), new=_field_texts("image"))
-        .selectExpr("*", f"explode(if(old IS NULL, NULL, {_declared_types()})) (column_name, type)")
+        derive(updates, old=field_texts("before"), new=field_texts("image"))
+        .selectExpr("*", f"explode(if(old IS NULL, NULL, {DECLARED_TYPES})) (column_name, type)")
         .selectExpr("*", "old[column_name] AS old_text", "new[column_name] AS new_text")
         .where("NOT old_text <=> new_text")
     )

@@ -5,7 +5,8 @@ WITH RECURSIVE points AS (
     WHERE target_id IS NOT NULL AND event_time IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180
 ), links AS (
     SELECT a.target_id, b.target_id AS partner
-    FROM points a JOIN points b ON b.micros BETWEEN a.micros - 60000000 AND a.micros + 60000000
+    FROM (SELECT *, micros // 60000000 + unnest([-1, 0, 1]) AS near_minute FROM points) a
+    JOIN points b ON b.micros // 60000000 = near_minute AND abs(a.micros - b.micros) <= 60000000
     WHERE a.target_id <> b.target_id AND 1 >= 2 * 6371 * asin(sqrt(least(1,
         pow(sin((a.phi - b.phi) / 2), 2) + cos(a.phi) * cos(b.phi) * pow(sin((a.lam - b.lam) / 2), 2)
     )))

@@ -50,12 +50,17 @@ def with_distance_to_observer(detections: DataFrame, tables: Tables) -> DataFram
     )
 
 
-def _score(detections: DataFrame, tables: Tables) -> DataFrame:
-    """Score the detections whose target exists."""
-    interference = tables.with_copies("cyber_ew_events").selectExpr(
+def with_interference(detections: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``interference``: the latest event on each detection's sensor at or before it."""
+    events = tables.with_copies("cyber_ew_events").selectExpr(
         "target_sensor_id AS sensor_id", *EVENT_ORDER, "effect"
     )
-    observed = with_weather(asof_join(detections, ["sensor_id"], interference=interference), tables)
+    return asof_join(detections, ["sensor_id"], interference=events)
+
+
+def _score(detections: DataFrame, tables: Tables) -> DataFrame:
+    """Score the detections whose target exists."""
+    observed = with_weather(with_interference(detections, tables), tables)
     targets = tables["targets"].select("id", "iff_status", "classification")
 
     confidence = Exact.of("confidence") * _TRUST_SHARE

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.gold.tables import GOLD
@@ -59,7 +59,12 @@ def adhoc_gold_sql(
     visible = visible_gold(Source(session, source_dir), reader, gold_dir)
     for name in wanted:
         visible[name].createTempView(name)
-    return session.sql(sql)
+    try:
+        return session.sql(sql)
+    except AnalysisException as error:
+        if error.getCondition() in ("UNRESOLVED_ROUTINE", "ROUTINE_NOT_FOUND"):
+            raise PermissionError(f"unknown or forbidden function: {error}") from error
+        raise
 
 
 def _isolated_session(spark: SparkSession) -> SparkSession:

@@ -1,7 +1,8 @@
-"""Audits that judge each act by the rules and roles in force when it happened."""
+"""Audits that judge each act by the rules, roles and sightings of its own time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.functions.labels import standardise
 from smeltery.model.tables import TABLES
 from smeltery.model.vocabulary import COMMANDER
 from smeltery.operators.frames import derive, summarise
@@ -78,3 +79,18 @@ def roe_compliance_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
         unrated="count_if(roe_compliant IS NULL)",
         violation_rate="try_divide(count_if(NOT roe_compliant), count(roe_compliant))",
     )
+
+
+def non_hostile_engagements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The engagements whose target had last been identified as a friend or as neutral."""
+    landed = Source(spark, source_dir).landed
+    facts = ("attacker_id", "target_id", "event_time", "result", "roe_compliant")
+    sightings = landed.with_copies("detections").select("target_id", *EVENT_ORDER, "iff_status")
+    seen = asof_join(landed["engagement_events"].select("id", *facts), ["target_id"], seen=sightings)
+    return seen.selectExpr(
+        "id AS engagement_id",
+        *facts,
+        "seen.id AS detection_id",
+        f"{standardise('seen.iff_status')} AS identified_as",
+        "seen.event_time AS seen_at",
+    ).where("identified_as IN ('friend', 'neutral')")

@@ -7,9 +7,11 @@ from smeltery.functions.times import SECONDS_PER_HOUR, seconds_between, utc_date
 from smeltery.model.tables import TABLES
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import join_groups, lookup
+from smeltery.operators.latest import EVENT_ORDER
 from smeltery.operators.ranking import exact_percentiles
 from smeltery.plans.gold.alerts import with_detection
 from smeltery.plans.gold.tables import open_gold
+from smeltery.plans.gold.threats import with_interference
 from smeltery.plans.serving.questions import named_regions
 from smeltery.runtime.scratch import materialise, scratch_space
 from smeltery.runtime.session import concurrently
@@ -102,6 +104,25 @@ def alert_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return join_groups(counts, exact_percentiles(responses, group, "seconds", percents), group, "left")
 
 
+def sensor_interference_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sensor, how many of its detections were made under each kind of interference.
+
+    As in the threat assessment, the latest event on a sensor applies until the next one.
+    ``effect`` is null where none is known.
+    """
+    landed = Source(spark, source_dir).landed
+    detections = landed["detections"].select("sensor_id", *EVENT_ORDER, "confidence")
+    exposed = with_interference(detections.dropna(subset=["sensor_id", "event_time"]), landed)
+    return summarise(
+        derive(exposed, effect="interference.effect"),
+        ["sensor_id", "effect"],
+        detections="count(*)",
+        share="count(*) / sum(count(*)) OVER (PARTITION BY sensor_id)",
+        avg_confidence=mean("confidence"),
+        last_detection="max(event_time)",
+    )
+
+
 def approx_distinct_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct targets per region and day, and over the week up to that day.
 

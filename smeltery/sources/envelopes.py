@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from smeltery.functions.json_values import document_value, field_text, parse_document, typed_value
-from smeltery.functions.labels import is_one_of
+from smeltery.functions.labels import is_one_of, literals
 from smeltery.model.tables import TABLES, TOPIC_PREFIX, Table
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.latest import latest_by_key
@@ -27,6 +27,14 @@ IS_DELETE = f"(op <=> '{DELETE}')"
 # Of two changes to one row, the one that is greater in these columns wins.
 CHANGE_ORDER = ("ts_ms", "record_offset")
 
+# The declared columns of a parsed record's table, as a map from name to type.
+DECLARED_TYPES = "CASE table_name {} END".format(
+    " ".join(
+        f"WHEN '{name}' THEN map({', '.join(map(literals, table.columns.items()))})"
+        for name, table in TABLES.items()
+    )
+)
+
 _ENVELOPE = "struct<op:string, ts_ms:variant, before:variant, after:variant>"
 
 _REASON = f"""
