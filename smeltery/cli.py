@@ -1,43 +1,30 @@
 """The command line: one subcommand per job, with the job's parameters as options."""
 
 import argparse
+import importlib
 import inspect
+import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from smeltery.plans import maintenance
-from smeltery.plans.bronze import housekeeping, integrity, loading
-from smeltery.plans.cdc import audits as log_audits
-from smeltery.plans.cdc import history, records
-from smeltery.plans.fusion import areas, estimates, tracks
-from smeltery.plans.gold import marts
-from smeltery.plans.gold import tables as gold_tables
-from smeltery.plans.medallion import incremental, refresh
-from smeltery.plans.models import outcomes, supply
-from smeltery.plans.security import access, adhoc, audits
-from smeltery.plans.serving import dashboards, lookups, questions
-from smeltery.plans.silver import tables as silver_tables
+from smeltery import plans, streaming
 from smeltery.runtime.session import build_session
 from smeltery.sources.streams import StreamOptions
-from smeltery.streaming import bronze, live, mart_import, monitors, realtime
-
-_JOB_MODULES = (
-    *(bronze, loading, housekeeping, integrity, records, log_audits, history),
-    *(silver_tables, gold_tables, refresh, incremental, marts, mart_import),
-    *(live, monitors, realtime),
-    *(questions, lookups, dashboards, access, adhoc, audits),
-    *(areas, tracks, estimates, outcomes, supply, maintenance),
-)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a public function whose first parameter is the session."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in inspect.getmembers(module, inspect.isfunction)
         if member.__module__ == module.__name__
         and not name.startswith("_")

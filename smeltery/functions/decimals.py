@@ -38,7 +38,8 @@ class Exact:
     def rounded(self) -> str:
         """The value rounded half-up to a measure; null if it does not fit."""
         fitting = f"try_cast({self.units} AS decimal({_WHOLE_DIGITS + self.scale},0))"
-        return f"try_cast(round({fitting}, {_PLACES - self.scale}) * 1e-{self.scale}BD AS {MEASURE})"
+        rounded_units = f"round({fitting}, {_PLACES - self.scale})"
+        return f"try_cast({rounded_units} * 1e-{self.scale}BD AS {MEASURE})"
 
 
 def exact_sum(measure: str) -> str:

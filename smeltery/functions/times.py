@@ -16,6 +16,18 @@ def epoch_micros(moment: datetime) -> int:
     return (zoned - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
 
 
+def day_span(day: str) -> tuple[datetime, datetime]:
+    """The start of a day, given as yyyy-mm-dd, and of the next."""
+    start = datetime.fromisoformat(day)
+    return start, start + timedelta(days=1)
+
+
+def month_span(yyyymm: int | str) -> tuple[datetime, datetime]:
+    """The start of a month and of the next."""
+    year, month = divmod(int(yyyymm), 100)
+    return datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+
+
 def instant(moment: datetime) -> str:
     """A constant timestamp."""
     return f"timestamp_micros({epoch_micros(moment)})"
@@ -33,8 +45,7 @@ def utc_month(time: str) -> str:
 
 def in_month(time: str, yyyymm: int) -> str:
     """Whether a timestamp lies in a UTC month, as a range that file scans can skip by."""
-    year, month = divmod(yyyymm, 100)
-    start, end = datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+    start, end = month_span(yyyymm)
     return f"({time} >= {instant(start)} AND {time} < {instant(end)})"
 
 

@@ -23,6 +23,7 @@ class Table:
         parents: Foreign keys, from column to the table whose ``id`` it holds.
         unique_column: A column other than ``id`` that the source keeps unique.
         has_file: False for tables whose whole history is in the change records.
+        is_busy: Whether a day of its rows is about as large as a month of most other tables.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Table:
     parents: Mapping[str, str] = field(default_factory=dict)
     unique_column: str | None = None
     has_file: bool = True
+    is_busy: bool = False
 
     @property
     def columns(self) -> dict[str, str]:
@@ -131,6 +133,7 @@ _EVENTS = (
         },
         domain_column="target_domain",
         parents={"sensor_id": "sensors", "target_id": "targets", "region_id": "regions"},
+        is_busy=True,
     ),
     Table(
         "weather_events",
@@ -157,6 +160,7 @@ _EVENTS = (
             "event_time": TIME,
         },
         parents={"unit_id": "units", "region_id": "regions"},
+        is_busy=True,
     ),
     Table(
         "supply_status",

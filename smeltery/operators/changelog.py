@@ -34,7 +34,10 @@ def diff(
     """
     row = f"struct({', '.join(new.columns)})"
     pairs = join_groups(
-        old.selectExpr(*keys, f"{row} AS _old"), new.selectExpr(*keys, f"{row} AS _new"), keys, "full"
+        old.selectExpr(*keys, f"{row} AS _old"),
+        new.selectExpr(*keys, f"{row} AS _new"),
+        keys,
+        "full",
     )
     values = [name for name in new.columns if name not in stamps]
     same_values = " AND ".join(f"_old.{name} <=> _new.{name}" for name in values)

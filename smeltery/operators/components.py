@@ -2,26 +2,35 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
 never grows, long chains shrink geometrically, and no neighbourhood is gathered in one place.
+Each task first merges what its own edges connect, which saves most of the passes.
 """
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.joins import lookup
 from smeltery.runtime.scratch import materialise
 
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map ``node`` to ``root``, the least node of its component, for a two-column edge list.
 
     Roots themselves are not listed; see :func:`with_root`. Each pass is materialised.
     """
-    links = materialise(
+    oriented = (
         edges.toDF("one", "other")
         .where("one <> other")
         .selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-        .distinct()
     )
+    links = materialise(_merge_within_tasks(oriented.repartitionByRange("root", "node")).distinct())
     while not _only_stars(links):
         links = materialise(_small_star(_large_star(links)))
     return links
@@ -33,6 +42,26 @@ def with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> D
     return derive(joined, **{name: f"coalesce(root, {node})"}).drop("root")
 
 
+def _merge_within_tasks(links: DataFrame) -> DataFrame:
+    """Replace each bounded chunk of links by stars that connect the same nodes."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in itertools.batched(batches, _BATCHES_IN_MEMORY):
+            ends = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
+            one, other = np.split(numbers, 2)
+            root = np.arange(len(nodes))
+            while (root[one] != root[other]).any():
+                lower, upper = np.sort([root[one], root[other]], axis=0)
+                np.minimum.at(root, upper, lower)
+                while (root != root[root]).any():
+                    root = root[root]
+            linked = root != np.arange(len(nodes))
+            yield pa.record_batch([nodes[linked], nodes[root[linked]]], schema=chunk[0].schema)
+
+    return links.mapInArrow(merge, links.schema)
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return summarise(links, ["node"], least="min(root)")
 

@@ -1,10 +1,16 @@
-"""Grids that turn "within a distance of" into an equality join on cell numbers."""
+"""Grids that turn "within a distance of" into an equality join on the column ``cell``.
 
-from collections.abc import Sequence
+A cell's number packs up to four axes into one integer. Cells that lie very far apart may share
+a number, which only adds candidates for the caller's exact test.
+"""
+
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+_BITS_PER_AXIS = 16
+
 
 class Axis(NamedTuple):
     """A numeric column, the size of a cell along it, and how far a partner may lie."""
@@ -13,21 +19,14 @@ class Axis(NamedTuple):
     cell_size: float
     reach: float = 0.0
 
-    @property
-    def cell(self) -> str:
-        return f"{self.column}_cell"
-
-    def number(self, shift: float = 0.0) -> str:
+    def step(self, shift: float = 0.0) -> str:
+        """How many cells along the axis a point lies, after moving it by ``shift``."""
         return f"floor(({self.column} + {shift}D) / {self.cell_size}D)"
 
 
-def cell_columns(axes: Sequence[Axis]) -> list[str]:
-    return [axis.cell for axis in axes]
-
-
 def in_home_cell(points: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     """Add the cell that holds each point."""
-    return points.selectExpr("*", *(f"{axis.number()} AS {axis.cell}" for axis in axes))
+    return points.selectExpr("*", _cell(axis.step() for axis in axes))
 
 
 def in_reachable_cells(points: DataFrame, axes: Sequence[Axis]) -> DataFrame:
@@ -35,7 +34,16 @@ def in_reachable_cells(points: DataFrame, axes: Sequence[Axis]) -> DataFrame:
 
     Joined with points in their home cells, each pair within reach meets exactly once.
     """
-    for axis in axes:
-        span = f"sequence({axis.number(-axis.reach)}, {axis.number(axis.reach)})"
-        points = points.selectExpr("*", f"explode({span}) AS {axis.cell}")
-    return points
+    steps = [f"_{axis.column}_step" for axis in axes]
+    for axis, step in zip(axes, steps):
+        span = f"sequence({axis.step(-axis.reach)}, {axis.step(axis.reach)})"
+        points = points.selectExpr("*", f"explode({span}) AS {step}")
+    return points.selectExpr("*", _cell(steps)).drop(*steps)
+
+
+def _cell(steps: Iterable[str]) -> str:
+    fields = (
+        f"shiftleft({step} & {2**_BITS_PER_AXIS - 1}, {index * _BITS_PER_AXIS})"
+        for index, step in enumerate(steps)
+    )
+    return f"{' | '.join(fields)} AS cell"

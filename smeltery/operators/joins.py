@@ -38,4 +38,5 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     anti join or a filter. Written this way, a caller that wants few rows never shuffles the rest.
     """
     marked = join_groups(rows, other.selectExpr(*keys, "true AS _listed"), keys, "left")
-    return marked.selectExpr("*", "explode(if(_listed, NULL, array(1))) AS _kept").select(rows.columns)
+    unlisted = marked.selectExpr("*", "explode(if(_listed, NULL, array(1))) AS _once")
+    return unlisted.drop("_listed", "_once")

@@ -50,8 +50,8 @@ def running_totals(
     if is_small(rows):
         return _accumulate(valued, keys, order, totals)
 
-    place = ", ".join(f"'by_{index}', {value}" for index, value in enumerate(order))
-    placed = derive(valued, _place=f"named_struct({place})")
+    sort_keys = {f"_by_{index}": value for index, value in enumerate(order)}
+    placed = derive(derive(valued, **sort_keys), _place=f"struct({', '.join(sort_keys)})")
     cuts = _cuts(placed.where(f"pmod(xxhash64({order[-1]}), {_sample_stride(rows)}) = 0"), keys)
 
     contributions = placed.dropna("all", subset=list(totals)).select(*keys, "_place", *totals)
@@ -63,10 +63,10 @@ def running_totals(
     )
     carried = _accumulate(per_slice, keys, ["_slice"], totals)
 
-    # Carried totals have no place, so they sort before the rows of their slice.
-    sliced = union_all([_in_slices(placed, cuts, keys, "left"), carried])
-    running = _accumulate(sliced, [*keys, "_slice"], ["_place"], totals)
-    return running.where("_place IS NOT NULL").drop("_place", "_slice")
+    # Carried totals are null in the flag, so they sort before the rows of their slice.
+    sliced = union_all([derive(_in_slices(placed, cuts, keys, "left"), _is_row="true"), carried])
+    running = _accumulate(sliced, [*keys, "_slice"], ["_is_row", *sort_keys], totals)
+    return running.where("_is_row").drop("_is_row", "_place", "_slice", *sort_keys)
 
 
 def merge_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:

@@ -5,14 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.decimals import exact_sum
-from smeltery.functions.times import epoch_micros
+from smeltery.functions.times import epoch_micros, utc_date
 from smeltery.model.tables import TABLES
 from smeltery.operators.frames import summarise, union_all
 from smeltery.operators.joins import join_groups
 from smeltery.runtime.scratch import materialise
 from smeltery.runtime.session import concurrently
 from smeltery.sinks import upkeep
-from smeltery.sinks.layout import Layout, Partition
+from smeltery.sinks.layout import Layout, by_time
 from smeltery.sinks.warehouse import Snapshot, Warehouse
 from smeltery.sources.folder import Source
 
@@ -21,7 +21,7 @@ DEFAULT_AS_OF = datetime(2025, 3, 16, 6, tzinfo=UTC)
 
 
 def _retained_layout(name: str) -> Layout:
-    return Layout(f"retained/{name}", (Partition("day", "day", TABLES[name].time_column),))
+    return Layout(f"retained/{name}", (by_time(TABLES[name]),))
 
 
 def retention_purge(
@@ -58,11 +58,11 @@ def retention_purge(
 
 
 def _days(snapshot: Snapshot) -> DataFrame:
-    """The table and day of every stored row. Both come from folder names, so no column is read."""
+    """The table and day of every stored row."""
 
     def of_table(name: str) -> DataFrame:
-        rows = snapshot.read(_retained_layout(name).name, folder_columns=True)
-        return rows.selectExpr(f"'{name}' AS table_name", "day")
+        day = f"{utc_date(TABLES[name].time_column)} AS day"
+        return snapshot.read(_retained_layout(name).name).selectExpr(f"'{name}' AS table_name", day)
 
     return union_all(concurrently(snapshot.spark, of_table, TABLES))
 

@@ -1,4 +1,4 @@
-"""Checks of keys and row counts across all source tables, once pending changes are applied.
+"""Checks of keys, row counts and freshness across all source tables, pending changes included.
 
 The tables are stacked and handled together, so the change log is parsed once, not once each.
 """
@@ -36,7 +36,9 @@ def _last_known_keys(source: Source) -> DataFrame:
     """Every id that a table ever held, with its ``parent_ids`` and whether it is ``gone``."""
     in_image = _per_own_foreign_key(lambda column, _: field_text("image", column))
     changes = envelopes.usable(source.parsed)
-    versions = [changes.selectExpr("table_name", "id", f"{in_image} parent_ids", "op", *CHANGE_ORDER)]
+    versions = [
+        changes.selectExpr("table_name", "id", f"{in_image} AS parent_ids", "op", *CHANGE_ORDER)
+    ]
     for name, table in TABLES.items():
         in_row = _per_foreign_key(table, lambda column, _: column)
         landed = source.landed.with_copies(name)
@@ -105,13 +107,10 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "false AS in_file",
         "if(reason IS NULL, struct(ts_ms, record_offset, op), NULL) AS change",
     )
-    files = [
-        source.landed.with_copies(name).selectExpr(f"'{name}' table_name", "id", "true AS in_file")
-        for name in TABLES
-    ]
+    files = source.stacked_files("id", "true AS in_file")
     every_table = spark.sql(f"SELECT explode(array({literals(TABLES)})) AS table_name")
     per_id = summarise(
-        union_all([records, *files, every_table]),
+        union_all([records, files, every_table]),
         ["id", "table_name"],
         deliveries="count_if(in_file)",
         record_count="count_if(NOT in_file)",
@@ -147,15 +146,12 @@ def source_freshness(spark: SparkSession, source_dir: str, stale_hours: int = 24
         f"{field_text('image', 'src')} AS src",
         f"{typed_value(field_text('image', 'ingest_timestamp'), TIME)} AS ingest_timestamp",
     )
-    landed = [
-        source.landed.with_copies(name).selectExpr(f"'{name}' table_name", "src", "ingest_timestamp")
-        for name in TABLES
-    ]
     feeds = summarise(
-        union_all([changed, *landed]),
+        union_all([changed, source.stacked_files("src", "ingest_timestamp")]),
         ["table_name", "src"],
         first_stored="min(ingest_timestamp)",
         last_stored="max(ingest_timestamp)",
     ).where("last_stored IS NOT NULL")
     silence = seconds_between("last_stored", "max(last_stored) OVER (PARTITION BY table_name)")
-    return derive(feeds, silent_sec=silence, is_stale=f"{silence} > {stale_hours * SECONDS_PER_HOUR}")
+    is_stale = f"{silence} > {stale_hours * SECONDS_PER_HOUR}"
+    return derive(feeds, silent_sec=silence, is_stale=is_stale)

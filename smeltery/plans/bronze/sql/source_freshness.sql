@@ -1,5 +1,6 @@
 WITH per_feed AS (
-    SELECT table_name, src, min(ingest_timestamp) AS first_stored, max(ingest_timestamp) AS last_stored
+    SELECT table_name, src,
+        min(ingest_timestamp) AS first_stored, max(ingest_timestamp) AS last_stored
     FROM (
         SELECT table_name, src, ingest_timestamp FROM {{landed.all_rows}}
         UNION ALL

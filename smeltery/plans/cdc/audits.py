@@ -7,7 +7,7 @@ from smeltery.operators.frames import derive, summarise
 from smeltery.operators.running import Total, running_totals
 from smeltery.runtime.scratch import reusable
 from smeltery.sources import envelopes
-from smeltery.sources.envelopes import DECLARED_TYPES
+from smeltery.sources.envelopes import CHANGE_ORDER, DECLARED_TYPES
 from smeltery.sources.folder import Source
 
 
@@ -67,7 +67,7 @@ def cdc_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = envelopes.usable(Source(spark, source_dir).parsed)
     # Values can be many kilobytes, so they are told apart by their SHA-256 digests.
     digest = "unhex(sha2(record_value, 256)) AS digest"
-    arrivals = reusable(changes.selectExpr("table_name", "id", "op", *envelopes.CHANGE_ORDER, digest))
+    arrivals = reusable(changes.selectExpr("table_name", "id", "op", *CHANGE_ORDER, digest))
     for name, keys in {"topic_ms": ["table_name"], "row_ms": ["id", "table_name"]}.items():
         arrivals = running_totals(arrivals, keys, ["record_offset"], {name: Total("max", "ts_ms")})
     return summarise(

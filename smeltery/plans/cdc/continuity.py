@@ -7,7 +7,6 @@ left, a change in between never arrived, and the row's history cannot be trusted
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.json_values import canonical_text, field_texts
-from smeltery.model.tables import TABLES
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.running import Total, running_totals
 from smeltery.runtime.scratch import reusable
@@ -39,16 +38,13 @@ def cdc_continuity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
         f"CASE op WHEN '{UPDATE}' THEN {_digest('before')} WHEN '{DELETE}' THEN digest END expects",
         f"if(op = '{DELETE}', NULL, digest) AS leaves",
     )
-    landed = [
-        source.landed.with_copies(name).selectExpr(f"'{name}' AS table_name", "id") for name in TABLES
-    ]
     distinct = summarise(
-        union_all([changes, *landed]),
+        union_all([changes, source.stacked_files("id")]),
         ["id", "table_name", "ts_ms", "op", "expects", "leaves"],
         record_offset="min(record_offset)",
     )
-    latest = Total("max", "struct(ts_ms, record_offset, op, leaves)")
-    chained = running_totals(reusable(distinct), ["id", "table_name"], CHANGE_ORDER, {"previous": latest})
+    previous = {"previous": Total("max", "struct(ts_ms, record_offset, op, leaves)")}
+    chained = running_totals(reusable(distinct), ["id", "table_name"], CHANGE_ORDER, previous)
     judged = derive(chained.where(f"op IN ('{UPDATE}', '{DELETE}')"), gap=_GAP)
     return judged.where("gap IS NOT NULL").select(
         "table_name", "id", "record_offset", "ts_ms", "op", "gap"

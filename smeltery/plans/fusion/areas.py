@@ -6,7 +6,7 @@ from smeltery.functions.geo import cartesian_km, haversine_km, on_globe
 from smeltery.functions.times import utc_date
 from smeltery.operators.components import connected_components, with_root
 from smeltery.operators.frames import derive, summarise
-from smeltery.operators.grid import Axis, cell_columns, in_home_cell, in_reachable_cells
+from smeltery.operators.grid import Axis, in_home_cell, in_reachable_cells
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import one_per_id
 from smeltery.runtime.scratch import materialise
@@ -25,16 +25,15 @@ def detections_near_regions(
     axes = [Axis(name, 2 * radius_km, radius_km) for name in "xyz"]
     centre = ("lat_center", "lon_center")
     regions = derive(landed["regions"].where(on_globe(*centre)), **cartesian_km(*centre))
-    surroundings = in_reachable_cells(regions, axes).selectExpr(
-        *cell_columns(axes), "id AS region_id", *centre
-    )
-    usable = landed.with_copies("detections").where(on_globe("lat", "lon"))
+    surroundings = in_reachable_cells(regions, axes).selectExpr("cell", "id AS region_id", *centre)
+    is_usable = f"event_time IS NOT NULL AND {on_globe('lat', 'lon')}"
+    usable = landed.with_copies("detections").where(is_usable)
     detections = derive(
-        one_per_id(usable.where("event_time IS NOT NULL")).withColumnRenamed("region_id", "filed_in"),
+        one_per_id(usable).withColumnRenamed("region_id", "filed_in"),
         day=utc_date("event_time"),
         **cartesian_km("lat", "lon"),
     )
-    pairs = in_home_cell(detections, axes).join(surroundings, cell_columns(axes))
+    pairs = in_home_cell(detections, axes).join(surroundings, "cell")
     return summarise(
         derive(pairs, km=haversine_km("lat", "lon", *centre)).where(f"km <= {radius_km}"),
         ["region_id", "day"],

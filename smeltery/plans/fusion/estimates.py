@@ -1,8 +1,9 @@
 """One smoothed position history per tracked object, from the detections of all its sensors.
 
-Each detection is moved along its reported course to the middle of the nearby time steps, and the
-predictions for a step are averaged, weighted by the inverse of their variance. Unlike a filter
-that walks a track from start to end, this is a plain aggregate, so long tracks need no long task.
+The detections of a track within one short time step are averaged into a *fix*. The fixes of the
+nearby steps are then moved along their reported course to its time, and all are averaged again.
+Every average is weighted by the inverse of the variance. Unlike a filter that walks a track from
+start to end, these are plain aggregates, so a long track needs no long task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,79 +17,106 @@ from smeltery.operators.joins import lookup
 from smeltery.plans.fusion.tracks import linked_targets, usable_detections
 from smeltery.sources.folder import Source
 
-# A detection informs this many steps before and after its own.
-NEIGHBOUR_STEPS = 3
+# A fix informs this many steps before and after its own.
+NEIGHBOUR_STEPS = 6
 
-# The error model: the position error of a fully confident detection by an active sensor, how
-# much worse any other sensor is, and the share of a projected distance that is uncertain.
-BASE_ERROR_KM = 0.1
-IMPAIRED_SENSOR_FACTOR = 2.0
+# The position error of a fully confident detection by an active sensor, and how much worse any
+# other sensor is.
+BASE_ERROR_KM = 0.2
+IMPAIRED_SENSOR_FACTOR = 1.5
+
+# A projected position is off by a share of the distance, and by what a turn of this radius adds.
 COURSE_ERROR_SHARE = 0.15
+TURN_RADIUS_KM = 5
 
 # Assumed where a detection's own value is missing or impossible.
 FALLBACK_CONFIDENCE = 0.3
 FALLBACK_SPEED_KMH = 1000
 
-_POSITION_ERROR_KM = f"""
+# A track is smoothed in blocks of this many steps, which overlap by the neighbours.
+_BLOCK_STEPS = 1000
+
+_ERROR_KM = f"""
     {BASE_ERROR_KM} * if({standardise("sensor_status")} = 'active', 1, {IMPAIRED_SENSOR_FACTOR})
     / double(if(confidence > 0 AND confidence <= 1, confidence, {FALLBACK_CONFIDENCE}))
 """
-_KM_PER_SECOND = (
-    f"if(speed_kmh >= 0 AND heading_deg IS NOT NULL, double(speed_kmh) / {SECONDS_PER_HOUR}, NULL)"
-)
+_KNOWN_SPEED_KMH = "if(speed_kmh >= 0 AND heading_deg IS NOT NULL, double(speed_kmh), NULL)"
 
 
 def fused_track_estimates(
-    spark: SparkSession, source_dir: str, step_seconds: int = 60
+    spark: SparkSession, source_dir: str, step_seconds: int = 10
 ) -> DataFrame:
     """Estimate each track's position in every time step in which it was detected.
 
     ``error_km`` is the estimate's standard error under the error model. ``detections`` and
-    ``sensors`` count what went into it. The designator is that of the track's least target.
+    ``sensors`` count those of the step itself. The designator is that of the track's least target.
     """
     source = Source(spark, source_dir)
     detections = usable_detections(source)
     tracked = with_root(detections, linked_targets(detections), "target_id", "track_id")
     sensors = source.landed["sensors"].selectExpr("id", "status AS sensor_status")
-    estimates = fuse(lookup(tracked, sensors, "sensor_id", how="left"), step_seconds)
+    fixes = _fixes(lookup(tracked, sensors, "sensor_id", how="left"), step_seconds)
     targets = source.landed["targets"].selectExpr("id", "target_id AS designator")
-    return lookup(estimates, targets, "track_id", how="left")
+    return lookup(_smoothed(fixes), targets, "track_id", how="left")
 
 
-def fuse(detections: DataFrame, step_seconds: int) -> DataFrame:
-    """Fuse usable detections that have a ``track_id`` and a ``sensor_status``."""
+def _fixes(detections: DataFrame, step_seconds: int) -> DataFrame:
+    """Per track and step, the mean time, place and velocity as ``fix``."""
+    step_micros = step_seconds * MICROS_PER_SECOND
     course = heading_vector("lat", "lon", "heading_deg")
-    unknown_course = f"{FALLBACK_SPEED_KMH} / {SECONDS_PER_HOUR}"
-    observations = derive(
-        detections,
+    readings = {
         **cartesian_km("lat", "lon"),
-        **{f"d{axis}": f"coalesce({_KM_PER_SECOND} * {course[axis]}, 0)" for axis in "xyz"},
-        seconds=f"unix_micros(event_time) / {MICROS_PER_SECOND}",
-        error_km=_POSITION_ERROR_KM,
-        drift=f"coalesce({COURSE_ERROR_SHARE} * {_KM_PER_SECOND}, {unknown_course})",
+        **{f"{axis}_kmh": f"coalesce({_KNOWN_SPEED_KMH} * {course[axis]}, 0)" for axis in "xyz"},
+        "speed_kmh": f"coalesce({_KNOWN_SPEED_KMH}, {FALLBACK_SPEED_KMH})",
+    }
+    weighted = derive(
+        detections,
+        step=f"floor(unix_seconds(event_time) / {step_seconds})",
+        into_step=f"pmod(unix_micros(event_time), {step_micros})",
+        weight=f"pow({_ERROR_KM}, -2)",
+    )
+    means = [f"{_weighted_mean(value)} AS {name}" for name, value in readings.items()]
+    micros = f"step * {step_micros} + bigint(round({_weighted_mean('into_step')}))"
+    return summarise(
+        weighted,
+        ["track_id", "step"],
+        fix=f"struct({micros} AS micros, 1 / sum(weight) AS variance, {', '.join(means)})",
+        detections="count(*)",
+        sensors="count(DISTINCT sensor_id)",
     )
-    middle = f"(step + 0.5D) * {step_seconds}"
+
+
+def _smoothed(fixes: DataFrame) -> DataFrame:
+    first, last = (f"floor((step {sign} {NEIGHBOUR_STEPS}) / {_BLOCK_STEPS})" for sign in "-+")
+    nearby = (
+        "collect_list(fix) OVER (PARTITION BY track_id, block ORDER BY step"
+        f" RANGE BETWEEN {NEIGHBOUR_STEPS} PRECEDING AND {NEIGHBOUR_STEPS} FOLLOWING)"
+    )
+    hours = f"(fix.micros - other.micros) / {SECONDS_PER_HOUR * MICROS_PER_SECOND}"
+    drift_km = f"{COURSE_ERROR_SHARE} * km + km * km / {2 * TURN_RADIUS_KM}"
     predictions = (
-        observations.selectExpr("*", f"explode(sequence(-{NEIGHBOUR_STEPS}, {NEIGHBOUR_STEPS})) shift")
-        .selectExpr("*", f"floor(seconds / {step_seconds}) + shift AS step")
-        .selectExpr("*", f"{middle} - seconds AS ahead")
-        .selectExpr("*", "1 / (pow(error_km, 2) + pow(drift * ahead, 2)) AS weight")
+        fixes.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        .selectExpr("*", f"{nearby} AS nearby")
+        .where(f"block = floor(step / {_BLOCK_STEPS})")
+        .selectExpr("*", "fix.micros", "explode(nearby) AS other")
+        .selectExpr("*", f"abs(other.speed_kmh * {hours}) AS km")
+        .selectExpr("*", f"1 / (other.variance + pow({drift_km}, 2)) AS weight")
     )
     fused = summarise(
         predictions,
-        ["track_id", "step"],
-        **{f"sum_{axis}": f"sum(weight * ({axis} + d{axis} * ahead))" for axis in "xyz"},
-        total_weight="sum(weight)",
-        detections="count(*)",
-        sensors="count(DISTINCT sensor_id)",
-        was_detected="any(shift = 0)",
+        ["track_id", "block", "micros", "detections", "sensors"],
+        **{axis: _weighted_mean(f"other.{axis} + other.{axis}_kmh * {hours}") for axis in "xyz"},
+        variance="1 / sum(weight)",
     )
-    position = geographic("sum_x", "sum_y", "sum_z")
-    return fused.where("was_detected").selectExpr(
+    return fused.selectExpr(
         "track_id",
-        f"timestamp_seconds({middle}) AS estimate_time",
-        *(f"round({degrees}, 8) AS {name}" for name, degrees in position.items()),
-        "round(sqrt(1 / total_weight), 6) AS error_km",
+        "timestamp_micros(micros) AS estimate_time",
+        *(f"round({degrees}, 8) AS {name}" for name, degrees in geographic(*"xyz").items()),
+        "round(sqrt(variance), 6) AS error_km",
         "detections",
         "sensors",
     )
+
+
+def _weighted_mean(value: str) -> str:
+    return f"sum(weight * ({value})) / sum(weight)"

@@ -8,7 +8,8 @@ WITH RECURSIVE points AS (
     FROM (SELECT *, micros // 60000000 + unnest([-1, 0, 1]) AS near_minute FROM points) a
     JOIN points b ON b.micros // 60000000 = near_minute AND abs(a.micros - b.micros) <= 60000000
     WHERE a.target_id <> b.target_id AND 1 >= 2 * 6371 * asin(sqrt(least(1,
-        pow(sin((a.phi - b.phi) / 2), 2) + cos(a.phi) * cos(b.phi) * pow(sin((a.lam - b.lam) / 2), 2)
+        pow(sin((a.phi - b.phi) / 2), 2)
+        + cos(a.phi) * cos(b.phi) * pow(sin((a.lam - b.lam) / 2), 2)
     )))
     GROUP BY ALL
     HAVING count(*) >= 2

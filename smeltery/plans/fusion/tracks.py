@@ -5,8 +5,9 @@ least two pairs of their detections coincide, and a *track* is a set of ids join
 
 Comparing all detections in a crowded spot would be quadratic. Three exact shortcuts avoid that:
 
-- A target seen twice in a *spot*, a cell so tight that everything in it coincides, is linked to
-  all others there. The *groups* that this forms need no comparisons within them.
+- A *spot* is a cell so tight that everything in it coincides. A target seen twice in a spot is
+  linked to all others there, and so are targets that have the same two most crowded spots. The
+  *groups* that this forms need no comparisons within them.
 - Each target holds back one *spare* detection, from its most crowded spot. Only one of a link's
   pairs can be spare against spare, so the search never has to look for those.
 - A detection is compared with a group's only if their bounding box in a cell is within reach.
@@ -20,9 +21,9 @@ from smeltery.functions.geo import cartesian_km, haversine_km, on_globe
 from smeltery.functions.times import MICROS_PER_SECOND
 from smeltery.operators.components import connected_components, with_root
 from smeltery.operators.frames import derive, summarise
-from smeltery.operators.grid import Axis, cell_columns, in_home_cell, in_reachable_cells
+from smeltery.operators.grid import Axis, in_home_cell, in_reachable_cells
 from smeltery.operators.joins import lookup
-from smeltery.operators.latest import one_per_id
+from smeltery.operators.latest import first_rows, one_per_id
 from smeltery.runtime.scratch import materialise, reusable, scratch_space
 from smeltery.sources.folder import Source
 
@@ -77,7 +78,7 @@ def _points(detections: DataFrame) -> DataFrame:
 
 def _tracks(points: DataFrame) -> DataFrame:
     company = materialise(_in_company(points))
-    groups = connected_components(company.select("target_id", "hub"))
+    groups = connected_components(company.select("target_id", "hub").union(_convoys(company)))
     spares = summarise(
         company.where("sightings = 1"), ["target_id"], spare="max_by(fix, struct(crowd, fix))"
     )
@@ -89,7 +90,7 @@ def _tracks(points: DataFrame) -> DataFrame:
 
 def _in_company(points: DataFrame) -> DataFrame:
     """Each target in each spot that it shares, with the ``crowd`` there and a ``hub``, if any."""
-    spot = f"concat_ws(',', {', '.join(axis.number() for axis in _SPOTS)})"
+    spot = f"concat_ws(',', {', '.join(axis.step() for axis in _SPOTS)})"
     presence = summarise(
         derive(points, spot=spot),
         ["spot", "target_id"],
@@ -102,6 +103,15 @@ def _in_company(points: DataFrame) -> DataFrame:
     return lookup(presence, crowds.where("crowd > 1"), "spot", "spot")
 
 
+def _convoys(company: DataFrame) -> DataFrame:
+    """Link each target to the least of those that have the same two most crowded spots."""
+    busiest = first_rows(company, ["target_id"], ["crowd DESC", "spot"], 2, "place")
+    route = "if(count(*) = 2, min(spot) || ';' || max(spot), NULL)"
+    routes = summarise(busiest, ["target_id"], route=route)
+    leaders = summarise(routes, ["route"], leader="min(target_id)")
+    return lookup(routes, leaders, "route", "route").select("target_id", "leader")
+
+
 def _coincide(fix: str, other: str) -> str:
     km = haversine_km(f"{fix}.lat", f"{fix}.lon", f"{other}.lat", f"{other}.lon")
     return f"(abs({fix}.micros - {other}.micros) <= {MAX_MICROS} AND {km} <= {MAX_KM})"
@@ -109,10 +119,9 @@ def _coincide(fix: str, other: str) -> str:
 
 def _measured_links(points: DataFrame) -> DataFrame:
     """The pairs of linked targets that lie in different groups."""
-    cell = cell_columns(_SEARCH_GRID)
-    block = [*cell, "other_grp", "other_is_spare"]
+    block = ["cell", "other_grp", "other_is_spare"]
     residents = in_home_cell(points, _SEARCH_GRID).selectExpr(
-        *cell, *(f"{name} AS other_{name}" for name in points.columns)
+        "cell", *(f"{name} AS other_{name}" for name in points.columns)
     )
     bounds = {
         f"{end}_{axis.column}": f"{end}(other_{axis.column})"
@@ -125,7 +134,7 @@ def _measured_links(points: DataFrame) -> DataFrame:
     )
     pairs = (
         in_reachable_cells(points.where("NOT is_spare"), _SEARCH_GRID)
-        .join(summarise(residents, block, **bounds), cell)
+        .join(summarise(residents, block, **bounds), "cell")
         .where(f"{is_near_box} AND if(other_is_spare, grp <> other_grp, grp < other_grp)")
         .join(residents, block)
         .where(_coincide("fix", "other_fix"))

@@ -36,7 +36,8 @@ _REVIEW_COLUMNS = ("engagement_id", *_PARTIES, "region_id", "result", *_SCORES)
 def _per_unit(interference: DataFrame, tables: Tables) -> DataFrame:
     """Interference reaches a unit through any of its sensors."""
     sensors = tables["sensors"].select("id", "unit_id")
-    return lookup(interference, sensors, "target_sensor_id").select("unit_id", *EVENT_ORDER, "effect")
+    per_unit = lookup(interference, sensors, "target_sensor_id")
+    return per_unit.select("unit_id", *EVENT_ORDER, "effect")
 
 
 def engagements_in_context(tables: Tables) -> DataFrame:

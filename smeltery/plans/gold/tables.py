@@ -19,7 +19,9 @@ from smeltery.sources.tables import Tables
 GOLD = {view.name: view for view in (STRENGTH, THREATS, ALERTS, LOGISTICS, ENGAGEMENTS)}
 
 
-def open_gold(source: Source, gold_dir: str | None = None, region_name: str | None = None) -> Tables:
+def open_gold(
+    source: Source, gold_dir: str | None = None, region_name: str | None = None
+) -> Tables:
     """The Gold tables by name: as stored in ``gold_dir``, or else computed from the source.
 
     Given ``region_name`` they hold only the regions of that name, and other folders stay unread.

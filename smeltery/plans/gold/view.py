@@ -21,7 +21,7 @@ from smeltery.runtime.scratch import materialise
 from smeltery.runtime.session import concurrently
 from smeltery.runtime.sizes import input_bytes
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.warehouse import Draft
+from smeltery.sinks.warehouse import Draft, Snapshot
 from smeltery.sources.tables import Tables
 
 # Changes of more than this share of their tables, in bytes, are applied by a full build.
@@ -42,7 +42,7 @@ def gold_layout(name: str, *key: str) -> Layout:
 
 
 class Impact:
-    """What a batch of changes did to the source tables.
+    """What a batch of changes, written in a draft, did to the source tables.
 
     Attributes:
         after: The tables with the changes applied.
@@ -50,9 +50,11 @@ class Impact:
         touched: Gives the old and the new versions of a table's changed rows.
     """
 
-    def __init__(self, before: Tables, after: Tables, deltas: Mapping[str, DataFrame]):
-        self._before = before
-        self.after = after
+    def __init__(
+        self, draft: Draft, tables_in: Callable[[Snapshot], Tables], deltas: Mapping[str, DataFrame]
+    ):
+        self._before = tables_in(draft.before)
+        self.after = tables_in(draft)
         self.deltas = deltas
         self.touched = functools.cache(self._old_and_new)
 

@@ -93,7 +93,8 @@ def engagement_hit_model(
     engagements = materialise(classifier.with_features(context, _ENGAGEMENT_FEATURES, *kept))
     examples = engagements.where(f"event_time < {instant(split)} AND label IS NOT NULL")
     model = classifier.fit(examples, len(_ENGAGEMENT_FEATURES))
-    return classifier.predict(model, engagements.where(f"event_time >= {instant(split)}")).selectExpr(
+    later = engagements.where(f"event_time >= {instant(split)}")
+    return classifier.predict(model, later).selectExpr(
         "engagement_id",
         "hit",
         "adjusted_hit_probability AS formula_probability",

@@ -44,16 +44,21 @@ def adhoc_gold_sql(
     spark: SparkSession,
     source_dir: str,
     sql: str = THREATS_AGAINST_STRENGTH,
-    role: str = "analyst",
-    clearance: str = "secret",
+    role: str = "operator",
+    clearance: str = "unclassified",
     gold_dir: str | None = None,
+    user_id: str | None = None,
 ) -> DataFrame:
     """Run one read-only query on the five Gold tables as a reader of this role and clearance.
 
-    The query runs in a session of its own, in which the table names stand for the reader's
-    restricted views. Raises ``PermissionError`` if it would write, or read anything else.
+    Both default to the least privilege; given ``user_id``, they are that user's. The query runs in
+    a session of its own, in which the table names stand for the reader's restricted views. Raises
+    ``PermissionError`` if it would write, or read anything else.
     """
-    reader = Reader(role, clearance)
+    if user_id is None:
+        reader = Reader(role, clearance)
+    else:
+        reader = Reader.of_user(Source(spark, source_dir), user_id)
     session = _isolated_session(spark)
     wanted = _tables_read(session, sql)
     visible = visible_gold(Source(session, source_dir), reader, gold_dir)

@@ -86,8 +86,8 @@ def non_hostile_engagements(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = Source(spark, source_dir).landed
     facts = ("attacker_id", "target_id", "event_time", "result", "roe_compliant")
     sightings = landed.with_copies("detections").select("target_id", *EVENT_ORDER, "iff_status")
-    seen = asof_join(landed["engagement_events"].select("id", *facts), ["target_id"], seen=sightings)
-    return seen.selectExpr(
+    engagements = landed["engagement_events"].select("id", *facts)
+    return asof_join(engagements, ["target_id"], seen=sightings).selectExpr(
         "id AS engagement_id",
         *facts,
         "seen.id AS detection_id",

@@ -1,6 +1,6 @@
 WITH sightings AS (
-    SELECT *,
-        lead(event_time, 1, 'infinity') OVER (PARTITION BY target_id ORDER BY event_time, id) AS until
+    SELECT *, lead(event_time, 1, 'infinity')
+        OVER (PARTITION BY target_id ORDER BY event_time, id) AS until
     FROM {{landed.detections}} WHERE event_time IS NOT NULL
 )
 SELECT e.id AS engagement_id, e.attacker_id, e.target_id, e.event_time, e.result, e.roe_compliant,

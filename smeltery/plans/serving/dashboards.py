@@ -101,7 +101,8 @@ def alert_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     counts = summarise(responses, group, alerts="count(*)", answered="count(seconds)")
     percents = {"median_sec": 50, "p95_sec": 95, "max_sec": 100}
-    return join_groups(counts, exact_percentiles(responses, group, "seconds", percents), group, "left")
+    speeds = exact_percentiles(responses, group, "seconds", percents)
+    return join_groups(counts, speeds, group, "left")
 
 
 def sensor_interference_exposure(spark: SparkSession, source_dir: str) -> DataFrame:

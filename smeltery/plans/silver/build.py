@@ -1,6 +1,6 @@
 """Building Silver tables and their quarantines, parents first, so that rejections spread."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -8,25 +8,15 @@ from smeltery.model.tables import TABLES, Table, generations
 from smeltery.plans.silver import validation
 from smeltery.runtime.scratch import reusable
 from smeltery.runtime.session import concurrently
-from smeltery.sinks.layout import Layout, Partition
+from smeltery.sinks.layout import Layout, Partition, by_time
 from smeltery.sinks.warehouse import Draft
 from smeltery.sources.folder import Source
 from smeltery.sources.tables import Tables
 
-# These take most of the rows. A month of any other table is about as large as a day of them.
-_SPLIT_BY_DAY = ("detections", "unit_status_updates")
-
-# Makes some rows the whole content of a stored table.
-Write = Callable[[Draft, Layout, DataFrame], None]
-
 
 def silver_layout(table: Table) -> Layout:
     """Event tables are split by time, and any table that has a domain by that."""
-    partitions = []
-    if table.name in _SPLIT_BY_DAY:
-        partitions.append(Partition("event_date", "day", table.time_column))
-    elif table.time_column in table.fields:
-        partitions.append(Partition("yyyymm", "month", table.time_column))
+    partitions = [by_time(table)] if table.time_column in table.fields else []
     sort = (table.time_column,) if partitions else ("id",)
     if table.domain_column:
         partitions.append(Partition("domain_folder", "domain", table.domain_column))
@@ -48,10 +38,8 @@ def bronze_rows(source: Source) -> Tables:
     return Tables.from_copies(plan)
 
 
-def write_quarantines(
-    draft: Draft, bronze: Tables, names: Collection[str], write: Write = Draft.replace
-) -> None:
-    """Write the quarantines of the named tables. Other ancestors are judged but not stored."""
+def write_quarantines(draft: Draft, bronze: Tables, names: Collection[str]) -> None:
+    """Replace the quarantines of the named tables. Other ancestors are judged but not stored."""
     verdicts = {}
 
     def judge(table: Table) -> None:
@@ -59,7 +47,7 @@ def write_quarantines(
         assessed = validation.assess(table, rows, verdicts)
         if table.name in names:
             layout = quarantine_layout(table)
-            write(draft, layout, validation.rejected(table, assessed))
+            draft.replace(layout, validation.rejected(table, assessed))
             verdicts[table.name] = validation.stored_verdicts(rows, draft.read(layout.name))
         else:
             verdicts[table.name] = reusable(validation.verdicts(assessed))
@@ -68,15 +56,17 @@ def write_quarantines(
         concurrently(draft.spark, judge, generation)
 
 
-def write_silver(
-    draft: Draft, bronze: Tables, names: Collection[str], write: Write = Draft.replace
-) -> None:
-    """Write the named Silver tables and their quarantines."""
-    write_quarantines(draft, bronze, names, write)
+def admitted(draft: Draft, bronze: Tables, table: Table) -> DataFrame:
+    """The Silver rows of a table whose quarantine has been written."""
+    rejects = draft.read(quarantine_layout(table).name)
+    return validation.accepted(table, bronze.with_copies(table.name), rejects)
 
-    def admit(table: Table) -> None:
-        rejects = draft.read(quarantine_layout(table).name)
-        rows = validation.accepted(table, bronze.with_copies(table.name), rejects)
-        write(draft, silver_layout(table), rows)
 
-    concurrently(draft.spark, admit, [TABLES[name] for name in names])
+def write_silver(draft: Draft, bronze: Tables, names: Collection[str]) -> None:
+    """Replace the named Silver tables and their quarantines."""
+    write_quarantines(draft, bronze, names)
+    concurrently(
+        draft.spark,
+        lambda table: draft.replace(silver_layout(table), admitted(draft, bronze, table)),
+        [TABLES[name] for name in names],
+    )

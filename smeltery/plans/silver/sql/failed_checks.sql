@@ -13,6 +13,7 @@ WITH RECURSIVE duplicates AS (
     (FROM {{input.failed_value_checks}} UNION ALL FROM duplicates UNION ALL FROM orphans)
     UNION
     SELECT k.table_name, k.id, k.column_name, 'parent_rejected'
-    FROM {{input.foreign_keys}} k JOIN failures f ON f.table_name = parent_table AND f.id = parent_id
+    FROM {{input.foreign_keys}} k
+    JOIN failures f ON f.table_name = parent_table AND f.id = parent_id
 )
 SELECT * FROM failures

@@ -53,5 +53,7 @@ WHERE json_type(rules) IS DISTINCT FROM 'ARRAY' OR NOT list_has_all(
     ['no_collateral', 'restrict_airspace', 'engage_foe_only', 'minimize_civilian_risk'],
     [coalesce(lower(trim(name, ' ')), '') FOR name IN json_extract_string(rules, '$[*]')]
 )
-UNION ALL SELECT 'commands', id, 'alert_id', 'missing' FROM {{input.commands}} WHERE alert_id IS NULL
-UNION ALL SELECT 'commands', id, 'unit_id', 'missing' FROM {{input.commands}} WHERE unit_id IS NULL
+UNION ALL
+SELECT 'commands', id, 'alert_id', 'missing' FROM {{input.commands}} WHERE alert_id IS NULL
+UNION ALL
+SELECT 'commands', id, 'unit_id', 'missing' FROM {{input.commands}} WHERE unit_id IS NULL

@@ -1,8 +1,8 @@
 """Creating a Spark session, and small helpers that work on one."""
 
-import contextvars
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,9 +55,7 @@ def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit the Spark jobs of independent items side by side, so small ones fill idle cores."""
+    with_job_tags = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in items
-        ]
+        futures = [pool.submit(copy_context().run, with_job_tags(work), item) for item in items]
         return [future.result() for future in futures]

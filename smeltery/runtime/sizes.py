@@ -7,6 +7,7 @@ used twice. Leaving them out for small input keeps micro-batches quick. No resul
 from pyspark.sql import DataFrame
 
 _MAX_SMALL_BYTES = 32 * 2**20
+_MAX_SMALL_JOB_TASKS = 16
 
 # Spark reports at least this for an input that it cannot measure.
 UNKNOWN_BYTES = 2**62
@@ -22,3 +23,13 @@ def is_small(rows: DataFrame) -> bool:
     """Whether every table behind the rows is so small that Spark would broadcast all of it."""
     broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return input_bytes(rows) <= min(broadcast_limit, _MAX_SMALL_BYTES)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal small input, which one task would read, over the cores before a costly step."""
+    return rows.repartition(small_job_tasks(rows)) if is_small(rows) else rows
+
+
+def small_job_tasks(rows: DataFrame) -> int:
+    """Over how many tasks it is worth splitting the work on small input."""
+    return min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SMALL_JOB_TASKS)

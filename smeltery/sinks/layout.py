@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from smeltery.functions.labels import is_one_of, standardise
 from smeltery.functions.times import from_epoch_millis, utc_date, utc_month
+from smeltery.model.tables import Table
 from smeltery.model.vocabulary import DOMAINS
 from smeltery.operators.frames import derive
-from smeltery.runtime.sizes import is_small
+from smeltery.runtime.sizes import is_small, small_job_tasks
 
 REGION_BUCKETS = 16
 
@@ -45,6 +46,13 @@ class Partition(NamedTuple):
     source: str
 
 
+def by_time(table: Table) -> Partition:
+    """Split a source table by its time column: the busy tables by day, the others by month."""
+    if table.is_busy:
+        return Partition("event_date", "day", table.time_column)
+    return Partition("yyyymm", "month", table.time_column)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The name and physical shape of a stored table.
@@ -86,14 +94,18 @@ class Layout:
 
     def write(self, rows: DataFrame, location: str) -> None:
         """Write rows that have their folder columns to a new folder."""
-        folders = self.folder_columns
-        if folders and is_small(rows):
-            # The time goes into creating files, which a rebalance would leave to a single task.
-            arranged = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folders)
-        else:
-            # Gathers small partitions into few files, and splits large ones over many tasks.
-            arranged = rows.hint("rebalance", *folders)
+        arranged = self._distributed(rows)
         if self.sort:
-            arranged = arranged.sortWithinPartitions(*folders, *self.sort)
+            arranged = arranged.sortWithinPartitions(*self.folder_columns, *self.sort)
         writer = arranged.write.option("maxRecordsPerFile", self.max_rows_per_file)
-        writer.partitionBy(*folders).parquet(location)
+        writer.partitionBy(*self.folder_columns).parquet(location)
+
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        """Gather small partitions into few files, and split large ones over many tasks."""
+        if is_small(rows):
+            if self.partitions:
+                # The time goes into creating files, which a rebalance would leave to one task.
+                return rows.repartition(small_job_tasks(rows), *self.folder_columns)
+            if not self.max_rows_per_file:
+                return rows
+        return rows.hint("rebalance", *self.folder_columns)

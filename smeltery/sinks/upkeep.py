@@ -1,13 +1,13 @@
 """Reloading, expiring and compacting the partitions of tables that only take appends."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
+from smeltery.functions.times import day_span, epoch_micros, month_span
 from smeltery.sinks.layout import Layout
 from smeltery.sinks.warehouse import LOAD, Contents, Draft, Snapshot
 
@@ -16,8 +16,8 @@ TARGET_FILE_BYTES = 16_000_000
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Per transform, SQL for a row's time in epoch microseconds.
-_EPOCH_MICROS = {"day": "unix_micros(`{}`)", "day_of_millis": "`{}` * 1000"}
+# Per transform, the start and end of the period that a folder's name stands for.
+_PERIODS = {"day": day_span, "day_of_millis": day_span, "month": month_span}
 
 
 def replace_partitions(
@@ -29,25 +29,27 @@ def replace_partitions(
     draft.withdraw(layout.name, [old for old in earlier if _partition_of(old) in replaced])
 
 
+def drop_expired_partitions(draft: Draft, name: str, cutoff_micros: int) -> None:
+    """Take out, unread, the days or months of a table that end at or before the cutoff."""
+    spans = _time_spans(_append_only(draft, name))
+    draft.withdraw(name, [folder for folder, (_, end) in spans.items() if end <= cutoff_micros])
+
+
 def expire(draft: Draft, name: str, cutoff_micros: int) -> None:
-    """Remove the rows of a table partitioned by day whose time is before the cutoff.
+    """Remove the rows whose time is before the cutoff. Null times stay.
 
-    Earlier days are dropped unread and only the cutoff's own day is rewritten. Null times stay.
+    Only the day or month that holds the cutoff is rewritten.
     """
-    table = _append_only(draft, name)
-    _, transform, time_column = table.layout.partitions[0]
-    cutoff_day = cutoff_micros // (SECONDS_PER_DAY * MICROS_PER_SECOND)
-    days = {
-        folder: _epoch_day(_partition_of(folder), default=cutoff_day)
-        for folder in table.folders
-        if _partition_of(folder) != _NULL_FOLDER
-    }
-    draft.withdraw(name, [folder for folder, day in days.items() if day < cutoff_day])
-
-    mixed = [folder for folder, day in days.items() if day == cutoff_day]
-    is_expired = F.expr(f"{_EPOCH_MICROS[transform].format(time_column)} < {cutoff_micros}")
-    if mixed and not draft.read_folders(name, mixed).where(is_expired).isEmpty():
-        draft.append(table.layout, draft.read_folders(name, mixed).where(~is_expired))
+    drop_expired_partitions(draft, name, cutoff_micros)
+    table = draft.tables[name]
+    _, transform, time = table.layout.partitions[0]
+    micros = f"`{time}` * 1000" if transform == "day_of_millis" else f"unix_micros(`{time}`)"
+    mixed = [folder for folder, (start, _) in _time_spans(table).items() if start < cutoff_micros]
+    if not mixed:
+        return
+    rows = draft.read_folders(name, mixed)
+    if not rows.where(f"{micros} < {cutoff_micros}").isEmpty():
+        draft.append(table.layout, rows.where(f"{micros} >= {cutoff_micros}"))
         draft.withdraw(name, mixed)
 
 
@@ -102,11 +104,20 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _epoch_day(text: str, default: int) -> int:
-    try:
-        return (date.fromisoformat(text) - date(1970, 1, 1)).days
-    except ValueError:
-        return default
+def _time_spans(table: Contents) -> dict[str, tuple[float, float]]:
+    """From and until when, in epoch microseconds, each folder with non-null times reaches."""
+    levels = table.layout.partitions
+    if not levels or levels[0].transform not in _PERIODS:
+        raise ValueError(f"{table.layout.name} is not split by time")
+    spans = {}
+    for folder in table.folders:
+        if (label := _partition_of(folder)) != _NULL_FOLDER:
+            try:
+                spans[folder] = tuple(map(epoch_micros, _PERIODS[levels[0].transform](label)))
+            except (ValueError, OverflowError):
+                # Python has no dates outside the years 1 to 9999, so such rows are read.
+                spans[folder] = (-math.inf, math.inf)
+    return spans
 
 
 def _folder_statistics(draft: Draft, table: Contents) -> DataFrame:

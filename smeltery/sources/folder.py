@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.model.tables import TABLES
 from smeltery.operators.frames import union_all
 from smeltery.runtime.session import empty_frame
+from smeltery.runtime.sizes import spread
 from smeltery.sources import envelopes
 from smeltery.sources.tables import Tables
 
@@ -29,7 +30,7 @@ class Source:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.landed = Tables.from_copies(self._file)
-        self.changes = Tables(lambda name: envelopes.typed_changes(self.parsed, TABLES[name]))
+        self.changes = Tables(self._changes)
         self.current = Tables(self._current)
         self.baseline = Tables(
             lambda name: self._baseline_of(name)[name],
@@ -47,8 +48,19 @@ class Source:
 
     @functools.cached_property
     def parsed(self) -> DataFrame:
-        """The parsed records. Filters on topic and offset apply before any JSON is read."""
-        return envelopes.parse_records(self.records)
+        """The parsed records of all topics."""
+        return envelopes.parse_records(spread(self.records))
+
+    def stacked_files(self, *columns: str) -> DataFrame:
+        """The rows of all Bronze files, copies included: ``table_name`` and some shared columns."""
+        return union_all(
+            self.landed.with_copies(name).selectExpr(f"'{name}' AS table_name", *columns)
+            for name, table in TABLES.items()
+            if table.has_file
+        )
+
+    def _changes(self, name: str) -> DataFrame:
+        return envelopes.typed_changes(envelopes.parse_records(self.records), TABLES[name])
 
     def _file(self, name: str) -> DataFrame:
         table = TABLES[name]

@@ -27,7 +27,8 @@ def bronze_cdc_landing(
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     logs = {name: by_ingest_date("log", table) for name, table in TABLES.items()}
     with warehouse.transaction() as first:
-        concurrently(spark, lambda name: first.declare(logs[name], change_schema(TABLES[name])), logs)
+        for name, table in TABLES.items():
+            first.declare(logs[name], change_schema(table))
 
     def land(draft: Draft, batch: Batch) -> None:
         concurrently(

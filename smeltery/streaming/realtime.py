@@ -1,4 +1,11 @@
-"""Append-only serving tables with times in epoch milliseconds and 30 days of history."""
+"""Append-only serving tables with times in epoch milliseconds and 30 days of history.
+
+While a job runs, rows expire a whole day at a time. The rest goes when the job ends.
+"""
+
+from collections.abc import Iterable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +17,7 @@ from smeltery.plans.gold.tables import GOLD
 from smeltery.runtime.session import concurrently, empty_frame
 from smeltery.sinks import kafka, upkeep
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.warehouse import Draft, Warehouse
+from smeltery.sinks.warehouse import Draft, Snapshot, Warehouse
 from smeltery.sources.envelopes import IS_DELETE, Batch, change_schema
 from smeltery.sources.folder import Source
 from smeltery.sources.streams import DRAIN, StreamOptions, kafka_stream
@@ -28,19 +35,41 @@ def _serving_layout(name: str, time_column: str) -> Layout:
     )
 
 
-def _advance_cutoff(draft: Draft, job: str, newest_ms: int, days: int) -> int:
-    """Move the job's clock, which follows the data, and return the oldest time to keep."""
-    clock = f"clock/{job}"
-    draft.marks[clock] = max(newest_ms, draft.marks.get(clock, newest_ms))
-    return draft.marks[clock] - days * SECONDS_PER_DAY * 1000
+class _Retention(NamedTuple):
+    """Expires a job's rows by a clock that follows the data, and is committed with it."""
+
+    job: str
+    days: int
+
+    def advance(self, draft: Draft, newest_ms: int | None) -> None:
+        if newest_ms is not None:
+            draft.marks[self._clock] = max(newest_ms, draft.marks.get(self._clock, newest_ms))
 
+    def admit(self, draft: Draft, layout: Layout, rows: DataFrame | None) -> None:
+        """Drop the days that have expired, and append those of some rows that have not."""
+        if (cutoff_ms := self._cutoff_ms(draft)) is not None:
+            upkeep.drop_expired_partitions(draft, layout.name, cutoff_ms * 1000)
+            is_expired = f"{layout.partitions[0].source} < {cutoff_ms}"
+            rows = None if rows is None else rows.where(f"({is_expired}) IS NOT TRUE")
+        if rows is not None:
+            append_to_log(draft, layout, rows)
+
+    def trim(self, warehouse: Warehouse, layouts: Iterable[Layout]) -> Snapshot:
+        """Rewrite the day that has expired in part, which would be too costly in every batch."""
+        with warehouse.transaction() as draft:
+            if (cutoff_ms := self._cutoff_ms(draft)) is not None:
+                expire = partial(upkeep.expire, draft, cutoff_micros=cutoff_ms * 1000)
+                concurrently(draft.spark, expire, [layout.name for layout in layouts])
+        warehouse.release_superseded()
+        return draft
 
-def _retain(draft: Draft, layout: Layout, arrivals: DataFrame | None, cutoff_ms: int) -> None:
-    """Expire a table's old rows, and append those arrivals that have not expired already."""
-    upkeep.expire(draft, layout.name, cutoff_ms * 1000)
-    if arrivals is not None:
-        time_column = layout.partitions[0].source
-        append_to_log(draft, layout, arrivals.where(f"({time_column} < {cutoff_ms}) IS NOT TRUE"))
+    @property
+    def _clock(self) -> str:
+        return f"clock/{self.job}"
+
+    def _cutoff_ms(self, draft: Draft) -> int | None:
+        now_ms = draft.marks.get(self._clock)
+        return None if now_ms is None else now_ms - self.days * SECONDS_PER_DAY * 1000
 
 
 def _flatten(changes: DataFrame, table: Table) -> DataFrame:
@@ -63,7 +92,7 @@ def realtime_bronze_ingest(
 
     A row expires ``days`` behind the newest change in any topic. Returns the rows that remain.
     """
-    job = "realtime_bronze_ingest"
+    retention = _Retention("realtime_bronze_ingest", days)
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     layouts = {table: _serving_layout(name, table.time_column) for name, table in TABLES.items()}
 
@@ -72,22 +101,20 @@ def realtime_bronze_ingest(
         draft.declare(layouts[table], no_rows.schema)
 
     def ingest(draft: Draft, batch: Batch) -> None:
-        if not batch.changed:
-            return
-        newest_ms = max(batch.topics[name].newest_ms for name in batch.changed)
-        cutoff_ms = _advance_cutoff(draft, job, newest_ms, days)
+        for topic in batch.topics.values():
+            retention.advance(draft, topic.newest_ms)
 
         def serve(table: Table) -> None:
             has_rows = table.name in batch.changed
-            arrivals = _flatten(batch.changes(table.name), table) if has_rows else None
-            _retain(draft, layouts[table], arrivals, cutoff_ms)
+            rows = _flatten(batch.changes(table.name), table) if has_rows else None
+            retention.admit(draft, layouts[table], rows)
 
         concurrently(spark, serve, layouts)
 
     with warehouse.transaction() as first:
         concurrently(spark, lambda table: declare(first, table), layouts)
-    run_changes(source, warehouse, job, ingest, options)
-    snapshot = warehouse.snapshot()
+    run_changes(source, warehouse, retention.job, ingest, options)
+    snapshot = retention.trim(warehouse, layouts.values())
 
     def shared_columns(table: Table) -> DataFrame:
         return snapshot.read(layouts[table].name).selectExpr(
@@ -116,7 +143,8 @@ def ingest_upserts(
     stays until it is ``days`` older than the newest row. Null values add and remove nothing.
     ``event_time`` is stored as ``event_timestamp``.
     """
-    job, layout = f"realtime_{table}", _serving_layout(table, "event_timestamp")
+    retention = _Retention(f"realtime_{table}", days)
+    layout = _serving_layout(table, "event_timestamp")
     if options.kafka_servers:
         records = kafka_stream(spark, options, [kafka.upsert_topic(table)])
     else:
@@ -126,14 +154,11 @@ def ingest_upserts(
     )
 
     def ingest(draft: Draft, rows: DataFrame) -> None:
-        newest_ms = rows.selectExpr("max(event_timestamp)").first()[0]
-        if newest_ms is None:
-            append_to_log(draft, layout, rows)
-        else:
-            _retain(draft, layout, rows, _advance_cutoff(draft, job, newest_ms, days))
+        retention.advance(draft, rows.selectExpr("max(event_timestamp)").first()[0])
+        retention.admit(draft, layout, rows)
 
     warehouse = Warehouse(spark, output_dir)
     with warehouse.transaction() as first:
         first.declare(layout, values.schema)
-    run_batches(values, warehouse, job, ingest, options)
-    return warehouse.read(layout.name)
+    run_batches(values, warehouse, retention.job, ingest, options)
+    return retention.trim(warehouse, [layout]).read(layout.name)

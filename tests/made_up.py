@@ -135,6 +135,7 @@ _GREATEST = {
 }
 _PLACES = ((10, 20), (-0.002, 179.996), (0.002, -179.996), (89.996, 0), (89.996, 120), (10.06, 20))
 _HOURS = (-30, 0, 1, 2, 17.999, 18, 200, 354, 355, 700)
+_MISFITS = ("n/a", "", " 1", "true", "1.00005", "2025-02-30T00:00:00Z", 12, [1], {"a": 1})
 
 
 class World:
@@ -153,7 +154,8 @@ class World:
         return f"{name}-{self._random.randrange(_SIZES[name][0])}"
 
     def row(self, name: str, row_id: str) -> dict:
-        return {column: self._value(name, column) for column in TABLES[name].columns} | {"id": row_id}
+        values = {column: self._value(name, column) for column in TABLES[name].columns}
+        return values | {"id": row_id}
 
     def _value(self, name: str, column: str):
         table, pick, luck = TABLES[name], self._random.choice, self._random.random()
@@ -162,7 +164,7 @@ class World:
             return None
         if column in table.parents:
             parent = table.parents[column]
-            return pick(["", "nobody"]) if is_odd else pick([f"{parent}-0", *[self._id(parent)] * 2])
+            return pick(["", "nobody"] if is_odd else [f"{parent}-0", *[self._id(parent)] * 2])
         if kind == TIME:
             hours = pick([-500_000, 600_000]) if is_odd else pick(_HOURS)
             return at(hours, microseconds=pick([0, 0, -1, 1, 999, 60_000_000]))
@@ -212,8 +214,7 @@ class World:
         for column, value in row.items():
             luck = self._random.random()
             if luck < 0.015:
-                odd = ["n/a", "", " 1", "true", "1.00005", "2025-02-30T00:00:00Z", 12, [1], {"a": 1}]
-                image[column] = self._random.choice(odd)
+                image[column] = self._random.choice(_MISFITS)
             elif isinstance(value, Decimal) and luck < 0.3:
                 image[column] = float(value)
             elif luck < 0.99:

@@ -27,7 +27,7 @@ REASONS = {
 
 
 def decode(spark, folder, table, column, spellings):
-    values = [f'{{"op":"c","ts_ms":1,"after":{{"id":"a","{column}":{text}}}}}' for text in spellings]
+    values = [GOOD.replace('"a"', f'"a","{column}":{text}') for text in spellings]
     records = [made_up.record(table, *entry) for entry in enumerate(values)]
     changes = Source(spark, made_up.write_source(folder, records=records)).changes[table]
     return dict(zip(spellings, as_table(changes.orderBy("record_offset"))[column].to_pylist()))
@@ -76,7 +76,7 @@ def test_text_columns_take_other_values_as_json(spark, tmp_path):
 
 
 def test_upserts_keep_their_form_through_kafka_messages(spark):
-    records = spark.createDataFrame([("ü", None), ("k", "v")], "record_key string, record_value string")
+    records = spark.createDataFrame([("ü", None), ("k", "v")], ["record_key", "record_value"])
     messages = to_kafka(records, "threat_assessment").selectExpr(
         "5L AS offset", "topic", "binary(key) AS key", "binary(value) AS value"
     )
@@ -85,7 +85,8 @@ def test_upserts_keep_their_form_through_kafka_messages(spark):
 
 
 def test_kafka_is_read_from_the_start_in_limited_batches():
-    assert StreamOptions(kafka_servers="broker:9092", max_records=100).kafka_options(["a", "b"]) == {
+    options = StreamOptions(kafka_servers="broker:9092", max_records=100)
+    assert options.kafka_options(["a", "b"]) == {
         "kafka.bootstrap.servers": "broker:9092",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "100",

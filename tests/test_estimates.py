@@ -41,16 +41,19 @@ def test_learned_hit_probabilities_beat_a_constant(spark, samples):
 
 def test_the_supply_forecast_beats_repeating_the_last_level(spark, samples):
     forecasts = supply_forecast(spark, str(samples / "sf0.01"))
-    level, previous, forecast = numbers(forecasts, "supply_level", "previous_level", "forecast_level")
+    columns = ("supply_level", "previous_level", "forecast_level")
+    level, previous, forecast = numbers(forecasts, *columns)
     assert np.linalg.norm(level - forecast) <= 0.95 * np.linalg.norm(level - previous)
 
 
-def test_predictions_are_in_range_on_dirty_rows_and_ignore_the_outcomes_they_predict(spark, tmp_path):
+def test_predictions_on_dirty_rows_are_in_range_and_ignore_their_own_outcomes(spark, tmp_path):
     landed = made_up.World(seed=6).landed
     last = max(row["event_time"] for row in landed["supply_status"] if row["event_time"])
 
     def altered(name, since, **values):
-        return [row | values if (row["event_time"] or since) >= since else row for row in landed[name]]
+        return [
+            row | values if (row["event_time"] or since) >= since else row for row in landed[name]
+        ]
 
     predictions = []
     for level, hit in ((10, True), (90, False)):

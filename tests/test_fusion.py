@@ -3,6 +3,7 @@
 import math
 import random
 
+import duckdb
 import pytest
 
 from smeltery.plans.fusion.areas import detection_hotspots
@@ -29,8 +30,12 @@ def scene(folder, sightings, **shared) -> str:
 @pytest.mark.parametrize("count", [350, 650])
 def test_tracks_equal_those_found_by_comparing_all_pairs(spark, tmp_path, count):
     pick = random.Random(8)
+
+    def near_the_date_line() -> tuple[float, float]:
+        return pick.gauss(0, 0.005), pick.gauss(180, 0.01)
+
     sightings = [
-        (f"t{pick.randrange(400)}", pick.randrange(45) * 30, pick.gauss(0, 0.005), pick.gauss(180, 0.01))
+        (f"t{pick.randrange(400)}", pick.randrange(45) * 30, *near_the_date_line())
         for _ in range(count)
     ]
     source = scene(tmp_path, sightings + sightings[:3])
@@ -45,9 +50,10 @@ def test_a_crowd_too_large_to_pair_up_is_still_correlated_exactly(spark, tmp_pat
     crowd = [(f"t{number}", 0, number * 1e-8, 0) for number in range(size)]
     elsewhere = [(f"t{number}", 1000 + number * 200, 5, 5) for number in range(size)]
     meeting_again = [("t1", 500, 9, 9), ("t2", 560, 9, 9)]
-    tracks = track_correlation(spark, scene(tmp_path, crowd + elsewhere + meeting_again))
-    assert tracks.count() == size
-    assert as_tuples(tracks.where("track_size > 1")) == [("t1", "t1", 2), ("t2", "t1", 2)]
+    convoy = [(f"c{number}", stop * 100, stop, 30) for number in range(size) for stop in (1, 2)]
+    tracks = track_correlation(spark, scene(tmp_path, crowd + elsewhere + meeting_again + convoy))
+    assert dict(tracks.groupBy("track_size").count().collect()) == {1: size - 2, 2: 2, size: size}
+    assert as_tuples(tracks.where("track_size = 2")) == [("t1", "t1", 2), ("t2", "t1", 2)]
 
 
 def test_a_hotspot_spans_the_date_line_but_not_the_pole(spark, tmp_path):
@@ -67,10 +73,13 @@ def test_fused_positions_are_closer_to_the_truth_than_the_detections(spark, tmp_
     def blurred(degrees: float) -> float:
         return pick.gauss(degrees, noise_km / KM_PER_DEGREE)
 
-    sightings = [(pick.choice("ab"), s, blurred(0), blurred(true_lon(s))) for s in range(0, 3600, 15)]
+    sightings = [
+        (pick.choice("ab"), second, blurred(0), blurred(true_lon(second)))
+        for second in range(0, 3600, 15)
+    ]
     source = scene(tmp_path, sightings, speed_kmh=speed_kmh, heading_deg=90, confidence=1)
     estimates = as_table(fused_track_estimates(spark, source)).to_pylist()
-    assert [row["track_id"] for row in estimates] == ["a"] * 60
+    assert [row["track_id"] for row in estimates] == ["a"] * len(sightings)
 
     def error_km(row: dict) -> float:
         second = (row["estimate_time"] - at().replace(tzinfo=None)).total_seconds()
@@ -79,6 +88,41 @@ def test_fused_positions_are_closer_to_the_truth_than_the_detections(spark, tmp_
     assert sum(map(error_km, estimates)) / len(estimates) < noise_km / 2
 
 
+def test_fused_positions_predict_held_out_detections_better_than_raw_ones(spark, samples, tmp_path):
+    detections = f"""
+        SELECT *, lag(lat) OVER in_time AS raw_lat, lag(lon) OVER in_time AS raw_lon,
+            lag(event_time) OVER in_time AS raw_time,
+            event_time - raw_time < INTERVAL 3 SECOND AS is_held_out
+        FROM (SELECT DISTINCT * FROM '{samples}/sf0.1/detections.parquet')
+        WHERE abs(lat) < 70 AND abs(lon) < 170
+        WINDOW in_time AS (PARTITION BY target_id ORDER BY event_time, id)
+    """
+    source = made_up.write_source(tmp_path / "source")
+    duckdb.sql(f"FROM ({detections}) WHERE is_held_out IS NOT TRUE").write_parquet(
+        f"{source}/detections.parquet/kept.parquet"
+    )
+    fused_track_estimates(spark, source).write.parquet(str(tmp_path / "estimates.parquet"))
+
+    def median_miss_km(lat: str, lon: str, time: str) -> str:
+        """How far a position lies from where the held-out detection puts the object at its time."""
+        travel = f"speed_kmh * (epoch({time}) - epoch(event_time)) / 3600"
+        north = f"({lat} - d.lat) * {KM_PER_DEGREE}::DOUBLE"
+        east = f"({lon} - d.lon) * cos(radians(d.lat)) * {KM_PER_DEGREE}"
+        return f"""median(sqrt(
+            pow({north} - {travel} * cos(radians(heading_deg)), 2)
+            + pow({east} - {travel} * sin(radians(heading_deg)), 2)
+        ))"""
+
+    misses = f"""
+        SELECT count(*), {median_miss_km("e.lat", "e.lon", "estimate_time")},
+            {median_miss_km("raw_lat", "raw_lon", "raw_time")}
+        FROM ({detections}) d JOIN estimates e ON e.track_id = d.target_id
+        WHERE is_held_out AND abs(epoch(estimate_time) - epoch(event_time)) < 3
+    """
+    [(held_out, fused, raw)] = as_tuples(run_sql(tmp_path, misses))
+    assert held_out > 500 and fused < 0.95 * raw
+
+
 def test_dirty_detections_still_give_positions_on_the_globe(spark, messy_dir):
     estimates = fused_track_estimates(spark, messy_dir).collect()
     assert len({(row.track_id, row.estimate_time) for row in estimates}) == len(estimates) > 0

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from smeltery.operators import conflicts
+from smeltery.operators import components, conflicts
 from smeltery.operators.changelog import (
     apply_delta,
     diff,
@@ -14,11 +14,11 @@ from smeltery.operators.changelog import (
     upsert_records,
     without_deletes,
 )
-from smeltery.operators.components import connected_components
 from smeltery.operators.ranking import descending, exact_percentiles, number_rows, top_rows
 from smeltery.operators.running import Total, running_totals
 from smeltery.operators.temporal import asof_join
 from smeltery.runtime.scratch import materialise
+from smeltery.runtime.session import separate_session
 from tests.comparing import assert_same_rows
 from tests.made_up import at
 
@@ -48,7 +48,8 @@ def test_running_totals_cover_exactly_the_earlier_rows(table):
     expected = []
     for number, key, value in rows:
         earlier = [v for n, k, v in rows if k == key and n < number and v is not None]
-        expected.append((number, key, value, *((sum(earlier), min(earlier)) if earlier else [None] * 2)))
+        total = sum(earlier) if earlier else None
+        expected.append((number, key, value, total, min(earlier, default=None)))
     assert sorted(map(tuple, result.collect())) == expected
 
 
@@ -83,27 +84,35 @@ def test_exact_percentiles(table):
 
 def test_asof_join_takes_the_latest_row_at_or_before(table):
     pick = random.Random(7).choice
-    keys, times = ["hot"] * 4 + ["cold", None], [None, at(-600_000), *map(at, range(6)), *[at(3)] * 5]
+    keys = ["hot"] * 4 + ["cold", None]
+    times = [None, at(-600_000), *map(at, range(6)), *[at(3)] * 5]
     facts = [(f"f{number}", pick([*keys, "unseen"]), pick(times)) for number in range(300)]
     history = [(f"h{number}", pick(keys), pick(times), pick([None, 1])) for number in range(40)] * 2
     columns = "id string, key string, event_time timestamp"
     joined = asof_join(table(facts, columns), ["key"], past=table(history, f"{columns}, value int"))
 
     def latest(key, time):
-        matching = [row for row in history if key and time and row[1] == key and row[2]]
-        best = max((row for row in matching if row[2] <= time), key=lambda r: r[2::-2], default=None)
-        return (best[0], best[3]) if best else (None, None)
+        earlier = [
+            (when, name, value)
+            for name, of_key, when, value in history
+            if key and time and when and of_key == key and when <= time
+        ]
+        return max(earlier)[1:] if earlier else (None, None)
 
     result = joined.selectExpr("id", "past.id", "past.value").collect()
     assert sorted(map(tuple, result)) == sorted((name, *latest(*rest)) for name, *rest in facts)
 
 
-def test_connected_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_in_memory", [2, 10_000])
+def test_connected_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, edges_in_memory):
+    monkeypatch.setattr(components, "_BATCHES_IN_MEMORY", 1)
+    batch_size = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_in_memory)}
+    session = separate_session(spark, batch_size)
     chain = random.Random(3).sample(range(100, 164), 64)
     star = [(250, leaf) for leaf in range(200, 240)]
     edges = [*itertools.pairwise(chain), *star, *star, (1, 2), (2, 3), (3, 1), (7, 7), (8, None)]
-    roots = dict(connected_components(spark.createDataFrame(edges, "a int, b int")).collect())
-    assert roots == {
+    roots = components.connected_components(session.createDataFrame(edges, "a int, b int"))
+    assert dict(roots.collect()) == {
         **dict.fromkeys(range(101, 164), 100),
         **dict.fromkeys([*range(201, 240), 250], 200),
         **{2: 1, 3: 1},
@@ -118,7 +127,8 @@ def test_offers_fare_as_if_made_one_at_a_time(spark, monkeypatch, shape):
         offers = [(turn, f"i{(turn + 1) // 2}", f"n{turn // 2}") for turn in range(200)]
     else:
         names = [None, "held", *(f"n{number}" for number in range(25))]
-        offers = [(turn, pick(["old", *[f"i{pick(range(40))}"] * 9]), pick(names)) for turn in range(90)]
+        ids = ["old"] * 4 + [f"i{number}" for number in range(40)]
+        offers = [(turn, pick(ids), pick(names)) for turn in range(90)]
     existing = [("old", "held"), ("older", "held"), ("oldest", None)]
 
     ids, names, expected = {row[0] for row in existing}, {"held"}, {}

@@ -34,8 +34,9 @@ def test_a_hot_key_at_a_hot_instant_is_spread_evenly_by_the_asof_join(cluster):
     columns = ("string(id) AS id", "if(id % 3 = 0, NULL, 'hot') AS key")
     facts = session.range(50_000).selectExpr(*columns, "timestamp_seconds(7) AS event_time")
     history = session.range(100).selectExpr(*columns, "timestamp_seconds(id) AS event_time")
-    joined = asof_join(facts, ["key"], past=history).selectExpr("spark_partition_id() task", "past.id")
-    per_task = joined.groupBy("task").agg({"*": "count", "id": "max"}).collect()
+    joined = asof_join(facts, ["key"], past=history)
+    placed = joined.selectExpr("spark_partition_id() AS task", "past.id")
+    per_task = placed.groupBy("task").agg({"*": "count", "id": "max"}).collect()
     assert {row["max(id)"] for row in per_task} == {"7"}
     assert max(row["count(1)"] for row in per_task) < 2 * 50_000 / 10
 
@@ -48,7 +49,8 @@ def test_spark_can_split_the_hot_key_of_a_lookup_in_a_deduplicated_table(cluster
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     session = separate_session(cluster, settings)
-    events = session.range(60_000).selectExpr("string(if(id % 2 = 0, 0, id)) unit", "md5(string(id))")
+    mostly_one_unit = "string(if(id % 2 = 0, 0, id)) AS unit"
+    events = session.range(60_000).selectExpr(mostly_one_unit, "md5(string(id))")
     joined = lookup(events, one_per_id(session.range(100).selectExpr("string(id) id")), "unit")
     joined.collect()
     assert "skew=true" in plan_of(joined)

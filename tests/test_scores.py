@@ -36,12 +36,16 @@ def source(spark, tmp_path_factory):
             ("first", "u", "bog", 5, 5, 80, at(0)),
             ("second", "u", "peak", 0, 0, 80, at(2)),
         ),
-        "cyber_ew_events": rows("id target_sensor_id effect event_time", ("j", "radar", "jammed", at(3))),
+        "cyber_ew_events": rows(
+            "id target_sensor_id effect event_time", ("j", "radar", "jammed", at(3))
+        ),
         "supply_status": rows(
             "id unit_id supply_level event_time", ("a", "u", 80, at(1)), ("b", "u", 80, at(5))
         ),
         "engagement_events": rows(
-            "id attacker_id weapon_id event_time", ("e", "u", "w", at(3)), ("early", "u", "w", at(-1))
+            "id attacker_id weapon_id event_time",
+            ("e", "u", "w", at(3)),
+            ("early", "u", "w", at(-1)),
         ),
         "detections": rows(
             "id sensor_id target_id region_id lat lon speed_kmh confidence event_time",
@@ -52,7 +56,10 @@ def source(spark, tmp_path_factory):
     }
     levels = ("low", "medium", "high", "critical")
     records = [
-        *(change("alerts", n, "c", 1, id=x, detection_id="d1", threat_level=x) for n, x in enumerate(levels)),
+        *(
+            change("alerts", offset, "c", 1, id=level, detection_id="d1", threat_level=level)
+            for offset, level in enumerate(levels)
+        ),
         change("users", 1, "c", 1, id="chief", role="commander"),
         change("users", 2, "c", 1, id="clerk", role="analyst"),
         change("commands", 1, "c", 1, id="c1", alert_id="high", user_id="chief", action="hold"),
@@ -63,8 +70,10 @@ def source(spark, tmp_path_factory):
 
 
 def values(source, table, *columns):
-    stored = open_gold(source)[table].select(*columns).collect()
-    return {tuple(round(float(v), 4) if isinstance(v, Decimal | float) else v for v in row) for row in stored}
+    def plain(value):
+        return round(float(value), 4) if isinstance(value, Decimal | float) else value
+
+    return {tuple(map(plain, row)) for row in open_gold(source)[table].select(*columns).collect()}
 
 
 def test_strength_in_mountain_fog_and_in_a_swamp_without_weather(source):
@@ -85,7 +94,8 @@ def test_threats_when_clear_when_jammed_in_a_storm_and_at_the_threshold(source):
 
 
 def test_critical_alerts_are_kept_and_only_a_commanders_latest_order_shows(source):
-    assert values(source, "alerts_with_commands", "alert_id", "command_id", "action", "user_id") == {
+    order = ("command_id", "action", "user_id")
+    assert values(source, "alerts_with_commands", "alert_id", *order) == {
         ("high", "c1", "hold", "chief"),
         ("critical", None, None, "clerk"),
     }

@@ -22,7 +22,9 @@ def source_dir(samples):
 def gold_dir(spark, source_dir):
     tables = Source(spark, source_dir).baseline
     with Warehouse(spark).transaction() as draft:
-        concurrently(spark, lambda view: draft.replace(view.layout, view.build(tables)), GOLD.values())
+        concurrently(
+            spark, lambda view: draft.replace(view.layout, view.build(tables)), GOLD.values()
+        )
     return str(draft.root)
 
 
@@ -55,7 +57,8 @@ def test_filters_select_from_the_full_answer(
 ):
     answer = question(spark, source_dir, region["name"], gold_dir=gold_dir, **filters)
     conditions = [f"{column} = '{value}'" for column, value in filters.items()]
-    conditions.append(f"region_id IN (SELECT id FROM regions WHERE region_name = $${region['name']}$$)")
+    same_name = f"SELECT id FROM regions WHERE region_name = $${region['name']}$$"
+    conditions.append(f"region_id IN ({same_name})")
     assert_same_rows(answer, expected(question.__name__, " AND ".join(conditions)))
 
 
@@ -66,7 +69,9 @@ def test_hostile_targets_of_one_type_are_numbered_among_themselves(
     assert_same_rows(
         questions.hostile_targets_by_region(spark, source_dir, None, "drone", gold_dir),
         expected(
-            "hostile_targets_by_region", "target_type = 'drone'", f"* REPLACE ({position} AS position)"
+            "hostile_targets_by_region",
+            "target_type = 'drone'",
+            f"* REPLACE ({position} AS position)",
         ),
     )
 
@@ -104,12 +109,15 @@ def test_one_clearance_sees_only_its_rows(spark, source_dir, gold_dir, expected)
 
 @pytest.mark.parametrize("role", ["commander", "analyst"])
 def test_one_user_sees_what_their_profile_does(spark, source_dir, gold_dir, expected, role):
-    [(user,)] = as_tuples(expected("users", f"role = '{role}' AND classification = 'secret'", "min(id)"))
+    has_profile = f"role = '{role}' AND classification = 'secret'"
+    [(user,)] = as_tuples(expected("users", has_profile, "min(id)"))
     alerts = expected("alerts_per_profile", f"role = '{role}' AND clearance = 'secret'")
     assert_same_rows(secure_alert_view(spark, source_dir, user, gold_dir), alerts)
     shown = alerts.drop_columns(["role", "clearance"])
     view = user_view(spark, source_dir, user, "alerts_with_commands", gold_dir)
     assert_same_rows(view.select(shown.column_names), shown)
+    sql = "SELECT * FROM alerts_with_commands"
+    assert_same_rows(adhoc_gold_sql(spark, source_dir, sql, gold_dir=gold_dir, user_id=user), view)
 
 
 def test_unknown_readers_are_refused(spark, source_dir, gold_dir):
@@ -135,7 +143,8 @@ def test_ad_hoc_sql_runs_on_the_readers_views(spark, source_dir, gold_dir, expec
 def test_an_error_cannot_be_used_to_probe_hidden_rows(spark, source_dir, gold_dir, expected):
     is_hidden = "classification = 'top_secret' AND id IN (SELECT target_id FROM detections)"
     hidden = tuple(expected("targets", is_hidden, "id")["id"].to_pylist())
-    probe = f"FROM threat_assessment SELECT * WHERE if(target_id IN {hidden}, int(target_id), 0) = 0"
+    fails_if_hidden = f"if(target_id IN {hidden}, int(target_id), 0) = 0"
+    probe = f"SELECT * FROM threat_assessment WHERE {fails_if_hidden}"
     assert adhoc_gold_sql(spark, source_dir, probe, "analyst", "secret", gold_dir).count() > 0
 
 

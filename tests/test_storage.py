@@ -52,9 +52,10 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
 
 
 def test_a_run_removes_only_what_it_wrote_itself(spark, warehouse):
-    [earlier] = files_of(Warehouse(spark, str(warehouse.root)).store(PLAIN, spark.range(1)))
-    [own] = files_of(warehouse.store(PLAIN, spark.range(2)))
-    warehouse.store(PLAIN, spark.range(3))
+    rows = spark.range(3, numPartitions=1)
+    [earlier] = files_of(Warehouse(spark, str(warehouse.root)).store(PLAIN, rows))
+    [own] = files_of(warehouse.store(PLAIN, rows))
+    warehouse.store(PLAIN, rows)
     warehouse.release_superseded()
     assert earlier.exists() and not own.exists()
     unused = maintenance.unused_folders(spark, str(warehouse.root))
@@ -76,8 +77,9 @@ def test_upserts_survive_the_merging_of_patches(spark, warehouse, monkeypatch, r
     monkeypatch.setattr(storage, "REWRITE_SHARE", rewrite_share)
     layout = Layout("keyed", key=("id",))
     warehouse.store(layout, spark.sql("VALUES (1, 'a'), (2, 'a'), (NULL, 'a') AS t(id, value)"))
-    for delta in ("1, 'b', 'update'", "2, 'a', 'delete'", "1, 'c', 'update'", "NULL, 'd', 'update'"):
-        rows = spark.sql(f"SELECT int(id), value, _change FROM VALUES ({delta}) t(id, value, _change)")
+    deltas = ((1, "b", "update"), (2, "a", "delete"), (1, "c", "update"), (None, "d", "update"))
+    for delta in deltas:
+        rows = spark.createDataFrame([delta], "id int, value string, _change string")
         with warehouse.transaction() as draft:
             draft.upsert(layout, rows)
     assert dict(warehouse.read("keyed").collect()) == {1: "c", None: "d"}
@@ -107,14 +109,15 @@ def test_expiry_is_exact_within_a_day_and_keeps_null_times(spark, warehouse):
 
 def test_a_second_purge_removes_nothing_and_a_later_one_more(spark, tmp_path):
     reports = [{"id": str(day), "event_time": at(days=day)} for day in (-1, 0, 1)]
-    source, output = made_up.write_source(tmp_path, {"supply_status": reports}), str(tmp_path / "out")
+    source = made_up.write_source(tmp_path, {"supply_status": reports})
+    output = str(tmp_path / "out")
 
     def purge(**when):
         report = retention_purge(spark, source, output, **when)
         return tuple(report.selectExpr("sum(kept_rows)", "sum(expired_rows)").first())
 
     assert purge() == (2, 1)
-    assert not list(Path(output).glob("retained/*/*/day=2025-02-13"))
+    assert sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("*.parquet")) == 2
     assert purge() == (2, 0)
     assert purge(as_of=datetime(2025, 2, 16), days=1) == (1, 1)
 
@@ -141,7 +144,7 @@ def test_offering_the_targets_again_inserts_nothing(spark, messy_dir, warehouse)
     assert warehouse.read("register/targets").count() == landed + first
 
 
-def test_a_silver_rerun_replaces_the_table_and_quarantines_original_values(spark, tmp_path, warehouse):
+def test_a_silver_rerun_replaces_the_table_and_its_quarantine(spark, tmp_path, warehouse):
     units = [{"id": "good", "domain": " AIR "}, {"id": "bad", "domain": " Moon ", "status": ""}]
     source = made_up.write_source(tmp_path, {"units": units * 2})
     for _ in range(2):

@@ -76,7 +76,8 @@ def test_a_late_older_change_neither_overwrites_nor_revives(spark, tmp_path, mon
     bronze.bronze_cdc_upsert(spark, source, output, FILE_BY_FILE)
     units = Warehouse(spark, output).read("bronze/units")
     assert set(TABLES["units"].columns) <= set(units.columns)
-    assert dict(units.select("id", "name").collect()) == {"a": "new", "c": "landed", "d": "same time"}
+    names = dict(units.select("id", "name").collect())
+    assert names == {"a": "new", "c": "landed", "d": "same time"}
 
 
 def test_serving_rows_leave_storage_as_the_newest_change_advances(spark, tmp_path):
@@ -119,7 +120,8 @@ def test_alert_counts_follow_updates_and_drop_empty_groups(spark, tmp_path):
     source, output = made_up.write_source(tmp_path, records=first), str(tmp_path / "out")
 
     def counts():
-        return as_tuples(monitors.stream_alert_counts(spark, source, output).select("status", "alerts"))
+        stored = monitors.stream_alert_counts(spark, source, output)
+        return as_tuples(stored.select("status", "alerts"))
 
     assert counts() == [("active", 2)]
     later = [change("alerts", 5, "u", 2, id="a0"), change("alerts", 6, "d", 2, id="a1")]
@@ -157,14 +159,14 @@ def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(following, tmp_
     warehouse = Warehouse(following, str(tmp_path / "out"))
     options = StreamOptions(continuous=True, interval="1 second")
 
-    def wait_for(status_ids):
+    def wait_for(ids):
         deadline, name = time.monotonic() + 120, monitors.POSITIONS.layout.name
         while not running.done() and time.monotonic() < deadline:
             stored = warehouse.snapshot()
-            if name in stored and [row.status_id for row in stored.read(name).collect()] == status_ids:
+            if name in stored and as_table(stored.read(name))["status_id"].to_pylist() == ids:
                 return
             time.sleep(0.5)
-        pytest.fail(f"positions never became {status_ids}")
+        pytest.fail(f"positions never became {ids}")
 
     with ThreadPoolExecutor(1) as pool:
         job = monitors.stream_unit_positions
@@ -203,7 +205,7 @@ def test_the_import_loads_each_exported_file_once(spark, tmp_path):
     export("notes/readme.txt", id=["skipped"])
     for decoy in ("stray.parquet", "supply/a/one.parquet.bak"):
         shutil.copy(exports / "supply/a/one.parquet", exports / decoy)
-    expected = [("plain", None, 1), ("supply", 202502, 1), ("supply", 202503, 1), ("supply", None, 1)]
+    expected = [("plain", None, 1), *(("supply", month, 1) for month in (202502, 202503, None))]
     assert totals() == expected
 
     export("supply/c/four.parquet", id=["4"], event_time=[at()])

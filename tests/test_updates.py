@@ -16,6 +16,8 @@ from smeltery.streaming.live import live_gold_change_history, replay_live_table
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
 
+CURRENT_GOLD = {name: statement(f"gold_{name}", "current") for name in GOLD}
+
 # Few changes at a time, so that a row which one of them fails to reach is not rebuilt for another.
 BATCHES = (
     (8, ["weather_events", "users"]),
@@ -31,7 +33,7 @@ def test_live_gold_equals_a_full_build_after_every_batch(following, tmp_path):
     for count, tables in ((0, TABLES), *BATCHES):
         if count:
             made_up.add_records(source, world.records(count, tables))
-        states.append({name: run_sql(source, statement(f"gold_{name}", "current")) for name in GOLD})
+        states.append({name: run_sql(source, sql) for name, sql in CURRENT_GOLD.items()})
     history = live_gold_change_history(following, source, output, StreamOptions(max_files=1))
     assert {row.change for row in history.collect()} == {"insert", "update", "delete"}
 
@@ -54,7 +56,8 @@ def test_incremental_refreshes_equal_a_full_build_and_then_change_nothing(follow
 
     def check(table: str) -> None:
         layer, name = table.split("/")
-        expected = statement(f"{layer}_{name}", "current" if layer == "silver" else "current_silver")
+        state = "current" if layer == "silver" else "current_silver"
+        expected = statement(f"{layer}_{name}", state)
         assert_same_rows(warehouse.read(table), run_sql(source, expected))
 
     refresh()
@@ -62,7 +65,8 @@ def test_incremental_refreshes_equal_a_full_build_and_then_change_nothing(follow
     refresh()
     stored = [*(f"silver/{name}" for name in TABLES), *(f"gold/{name}" for name in GOLD)]
     concurrently(following, check, stored)
-    failures = warehouse.read("quarantine/alerts").selectExpr("'alerts' table_name", "id", "inline(failures)")
+    rejects = warehouse.read("quarantine/alerts")
+    failures = rejects.selectExpr("'alerts' AS table_name", "id", "inline(failures)")
     every_failure = statement("failed_checks", "current")
     assert_same_rows(failures, run_sql(source, f"{every_failure} WHERE table_name = 'alerts'"))
 
