@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from smeltery.model.tables import TABLES
 from smeltery.operators.changelog import CHANGE, DELETED, UPDATED, without_deletes
-from smeltery.operators.joins import without_keys
+from smeltery.operators.joins import referring_to, without_keys
+from smeltery.plans.impact import Impact
 from smeltery.runtime.session import concurrently
 from smeltery.sinks.layout import Layout
 from smeltery.sinks.warehouse import Draft, Snapshot
@@ -50,12 +51,26 @@ def apply_changes(draft: Draft, layer: str, batch: envelopes.Batch) -> dict[str,
     return dict(concurrently(draft.spark, apply, batch.changed))
 
 
-def over_landed_files(snapshot: Snapshot, layer: str, source: Source) -> Tables:
-    """The source tables, given a layer that holds only changes.
+def apply_over_landed_files(
+    draft: Draft, layer: str, batch: envelopes.Batch, source: Source
+) -> Impact:
+    """Apply a batch to a layer that holds only changes, and is read on top of the landed files.
 
-    Jobs that keep such a layer as their state never have to copy the landed files.
+    Jobs that keep such a layer as their state never have to copy those files.
     """
+    deltas = apply_changes(draft, layer, batch)
 
+    def rewritten(name: str) -> DataFrame:
+        # A late change loses to a newer one from an earlier batch. Older files need not be read.
+        versions = draft.read_unmerged(keyed_layout(layer, name).name)
+        recent = versions.where(f"ts_ms >= {batch.topics[name].oldest_ms}")
+        return without_deletes(envelopes.latest_changes(referring_to(recent, deltas[name], "id")))
+
+    before, after = (_over_landed_files(at, layer, source) for at in (draft.before, draft))
+    return Impact(before, after, deltas, Tables(rewritten))
+
+
+def _over_landed_files(snapshot: Snapshot, layer: str, source: Source) -> Tables:
     def overlay(name: str) -> DataFrame:
         landed = _as_unchanged(source.landed.with_copies(name))
         stored = keyed_layout(layer, name).name

@@ -8,7 +8,8 @@ from smeltery.model.vocabulary import COMMANDER, THREAT_LEVELS
 from smeltery.operators.frames import derive
 from smeltery.operators.joins import lookup, referring_to
 from smeltery.operators.latest import latest_by_key, one_per_id
-from smeltery.plans.gold.view import Impact, Link, View, gold_layout
+from smeltery.plans.gold.view import Link, View, gold_layout
+from smeltery.plans.impact import Impact
 from smeltery.runtime.scratch import materialise
 from smeltery.runtime.sizes import is_small
 from smeltery.sources.tables import Tables

@@ -7,7 +7,7 @@ from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
 from smeltery.operators.running import Total
 from smeltery.operators.temporal import asof_join, totals_as_of
-from smeltery.plans.gold.view import Impact
+from smeltery.plans.impact import Impact
 from smeltery.sources.tables import Tables
 
 # SQL for what the scores read from the ``weather`` and ``interference`` structs. A missing
@@ -65,9 +65,10 @@ def under_changed_weather(impact: Impact, stored: DataFrame, anchor: str) -> Dat
 
     weather = from_earliest(weather_history(impact.after))
     settled = lookup(weather, changed.select("id"), "id", how="left_anti")
+    rows = from_earliest(stored).selectExpr(f"{anchor} AS id", "region_id", "event_time")
     latest = totals_as_of(
-        from_earliest(stored).selectExpr(f"{anchor} AS id", "region_id", "event_time"),
-        union_all([changed, derive(settled, settled_at="event_time")]),
+        materialise(rows),
+        materialise(union_all([changed, derive(settled, settled_at="event_time")])),
         ["region_id"],
         {name: Total("max", name) for name in ("changed_at", "settled_at")},
     )

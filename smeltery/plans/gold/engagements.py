@@ -19,7 +19,8 @@ from smeltery.plans.gold.conditions import (
     whereabouts,
     with_weather,
 )
-from smeltery.plans.gold.view import Impact, Link, View, gold_layout
+from smeltery.plans.gold.view import Link, View, gold_layout
+from smeltery.plans.impact import Impact
 from smeltery.runtime.scratch import reusable
 from smeltery.sources.tables import Tables
 

@@ -94,5 +94,6 @@ STRENGTH = View(
     anchor="unit_id",
     anchored={"units": "id", "unit_status_updates": "unit_id", "weapons": "unit_id"},
     shared=("regions", "weather_events"),
+    latest={"unit_status_updates": ("unit_id", "region_id")},
     reach=units_under_changed_conditions,
 )

@@ -45,7 +45,7 @@ def open_gold(
 
 def _store(view: View, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
     with Warehouse(spark, output_dir).transaction() as draft:
-        draft.replace(view.layout, view.build(Source(spark, source_dir).baseline))
+        view.rebuild(draft, Source(spark, source_dir).baseline)
     return draft.read(view.layout.name)
 
 

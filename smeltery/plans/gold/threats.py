@@ -13,7 +13,8 @@ from smeltery.operators.joins import lookup, referring_to
 from smeltery.operators.latest import EVENT_ORDER, latest_by_key
 from smeltery.operators.temporal import asof_join
 from smeltery.plans.gold.conditions import INTENSITY, IS_JAMMED, under_changed_weather, with_weather
-from smeltery.plans.gold.view import Impact, Link, View, gold_layout
+from smeltery.plans.gold.view import Link, View, gold_layout
+from smeltery.plans.impact import Impact
 from smeltery.runtime.scratch import reusable
 from smeltery.sources.tables import Tables
 
@@ -148,5 +149,6 @@ THREATS = View(
         ),
     ),
     shared=("weather_events",),
+    latest={"detections": ("target_id", "region_id"), "unit_status_updates": ("unit_id",)},
     reach=_reach,
 )

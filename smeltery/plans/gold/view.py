@@ -6,27 +6,23 @@ inputs, and writes the difference. A batch so large that it would reach most anc
 the search, and is compared with a full build.
 """
 
-import functools
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from smeltery.operators.changelog import diff
+from smeltery.operators.changelog import diff, without_deletes
 from smeltery.operators.frames import union_all
 from smeltery.operators.joins import referring_to
-from smeltery.operators.latest import one_per_id
+from smeltery.operators.latest import latest_by_key
+from smeltery.plans.impact import Impact
 from smeltery.runtime.scratch import materialise
 from smeltery.runtime.session import concurrently
-from smeltery.runtime.sizes import input_bytes
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.warehouse import Draft, Snapshot
+from smeltery.sinks.warehouse import Draft
 from smeltery.sources.tables import Tables
 
-# Changes of more than this share of their tables, in bytes, are applied by a full build.
-REBUILD_SHARE_SETTING, DEFAULT_REBUILD_SHARE = "spark.smeltery.rebuildShare", 0.05
-
 
 def gold_layout(name: str, *key: str) -> Layout:
     """Gold tables are split by month and region, and sorted by region and time."""
@@ -41,43 +37,6 @@ def gold_layout(name: str, *key: str) -> Layout:
     )
 
 
-class Impact:
-    """What a batch of changes, written in a draft, did to the source tables.
-
-    Attributes:
-        after: The tables with the changes applied.
-        deltas: For each table that changed, a stored row for each id that did.
-        touched: Gives the old and the new versions of a table's changed rows.
-    """
-
-    def __init__(
-        self, draft: Draft, tables_in: Callable[[Snapshot], Tables], deltas: Mapping[str, DataFrame]
-    ):
-        self._before = tables_in(draft.before)
-        self.after = tables_in(draft)
-        self.deltas = deltas
-        self.touched = functools.cache(self._old_and_new)
-
-    def _old_and_new(self, name: str) -> DataFrame:
-        if name not in self.deltas:
-            return self.after.with_copies(name).limit(0)
-        replaced = referring_to(self._before.with_copies(name), self.deltas[name], "id")
-        return materialise(union_all([replaced, self.deltas[name]]))
-
-    def children(self, name: str, column: str, parent: str) -> DataFrame:
-        """The rows of a table whose ``column`` names a changed row of ``parent``."""
-        return referring_to(self.after.with_copies(name), self.touched(parent), column)
-
-    def is_sweeping(self, names: Iterable[str]) -> bool:
-        """Whether so much of some tables changed that following each change would not pay."""
-        tables = {name: self.after.with_copies(name) for name in names}
-        deltas = [self.deltas[name] for name in tables if name in self.deltas]
-        if not deltas:
-            return False
-        share = deltas[0].sparkSession.conf.get(REBUILD_SHARE_SETTING, str(DEFAULT_REBUILD_SHARE))
-        return sum(map(input_bytes, deltas)) > float(share) * sum(map(input_bytes, tables.values()))
-
-
 class Link(NamedTuple):
     """A builder reads only the rows of ``table`` whose ``column`` occurs in another input."""
 
@@ -98,6 +57,8 @@ class View:
         anchored: The inputs that hold the anchor, and in which column.
         linked: Further inputs that can be narrowed, in stages that each use the ones before.
         shared: Inputs that are read whole.
+        latest: The inputs of which only the latest row per key matters, and that key. Updates
+            keep those rows in a table, and work on that instead of the whole history.
         reach: The anchors that changes to linked and shared inputs can affect, as one-column
             DataFrames, given the stored rows. Naming too many is harmless.
     """
@@ -109,6 +70,7 @@ class View:
     anchored: Mapping[str, str]
     linked: Sequence[Sequence[Link]] = ()
     shared: Sequence[str] = ()
+    latest: Mapping[str, Sequence[str]] = field(default_factory=dict)
     reach: Callable[[Impact, DataFrame], list[DataFrame]] | None = None
 
     @property
@@ -120,19 +82,56 @@ class View:
         linked = [link.table for stage in self.linked for link in stage]
         return [*self.anchored, *linked, *self.shared]
 
+    def rebuild(self, draft: Draft, tables: Tables) -> None:
+        """Replace the stored table."""
+        draft.replace(self.layout, self.build(tables))
+        draft.marks.pop(self._latest_folder, None)
+
     def update(self, draft: Draft, impact: Impact) -> DataFrame | None:
         """Bring the stored table up to date. Returns the delta, or None if no input changed."""
         changed = [name for name in self.inputs if name in impact.deltas]
         if not changed:
             return None
         outdated, inputs = draft.read(self.layout.name), impact.after
-        if not impact.is_sweeping(self.inputs):
+        if impact.is_sweeping(self.inputs):
+            draft.marks.pop(self._latest_folder, None)
+        else:
+            impact = self._on_latest_rows(draft, impact)
             concurrently(draft.spark, impact.touched, changed)
             scope = materialise(self._affected_anchors(impact, outdated))
             outdated = referring_to(outdated, scope, self.anchor)
-            inputs = self._inputs_for(scope, inputs)
+            inputs = self._inputs_for(scope, impact.after)
         return draft.upsert(self.layout, diff(outdated, self.build(inputs), self.layout.key))
 
+    @property
+    def _latest_folder(self) -> str:
+        """Where the latest rows are kept. A mark of this name says that they are up to date."""
+        return f"state/latest/{self.name}"
+
+    def _on_latest_rows(self, draft: Draft, impact: Impact) -> Impact:
+        """Update the stored latest rows, and have them stand in for their whole tables."""
+        if not self.latest:
+            return impact
+        before, after, deltas = {}, {}, {}
+
+        def update(name: str) -> None:
+            keys, layout = self.latest[name], Layout(f"{self._latest_folder}/{name}", key=("id",))
+            if self._latest_folder not in draft.marks:
+                draft.replace(layout, latest_by_key(impact.before.with_copies(name), keys))
+            before[name] = draft.read(layout.name)
+            if name in impact.deltas:
+                deltas[name] = draft.upsert(layout, impact.on_latest(name, keys, before[name]))
+            after[name] = draft.read(layout.name)
+
+        concurrently(draft.spark, update, self.latest)
+        draft.marks[self._latest_folder] = True
+        return Impact(
+            impact.before.replacing(before),
+            impact.after.replacing(after),
+            {**impact.deltas, **deltas},
+            impact.rewritten.replacing({name: without_deletes(deltas[name]) for name in deltas}),
+        )
+
     def _affected_anchors(self, impact: Impact, stored: DataFrame) -> DataFrame:
         direct = [impact.touched(name).select(column) for name, column in self.anchored.items()]
         indirect = self.reach(impact, stored) if self.reach else []
@@ -144,9 +143,9 @@ class View:
         def narrow(link: Link) -> None:
             rows, wanted = tables.with_copies(link.table), narrowed[link.source]
             needed = referring_to(rows, wanted, link.column, link.source_column)
-            narrowed[link.table] = materialise(one_per_id(needed))
+            narrowed[link.table] = materialise(needed)
 
         first = [Link(name, column, "scope", "id") for name, column in self.anchored.items()]
         for stage in (first, *self.linked):
             concurrently(scope.sparkSession, narrow, stage)
-        return tables.replacing(**narrowed)
+        return tables.replacing(narrowed, have_copies=True)

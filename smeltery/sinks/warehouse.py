@@ -81,6 +81,12 @@ class Snapshot:
             return rows
         return apply_delta(rows, self._merged_patches(name), table.layout.key, table.layout.version)
 
+    def read_unmerged(self, name: str) -> DataFrame:
+        """Every stored row, outranked ones included. Any filter on these reaches the files."""
+        table = self.tables[name]
+        patches = self.scan(name, table.patches, PATCH).drop(PATCH)
+        return self.scan(name, table.folders).drop(LOAD).unionByName(patches)
+
     def _merged_patches(self, name: str) -> DataFrame:
         table = self.tables[name]
         patches = self.scan(name, table.patches, PATCH)

@@ -125,7 +125,7 @@ class Batch(NamedTuple):
 
     Attributes:
         topics: Per source table with records, its number of ``changes``, its ``last_offset``,
-            and the time of its newest change as ``newest_ms``.
+            and the times of its changes, from ``oldest_ms`` to ``newest_ms``.
     """
 
     parsed: DataFrame
@@ -151,6 +151,7 @@ def opened(records: DataFrame) -> Iterator[Batch]:
             ["table_name"],
             changes="count_if(reason IS NULL)",
             last_offset="max(record_offset)",
+            oldest_ms="min(ts_ms) FILTER (WHERE reason IS NULL)",
             newest_ms="max(ts_ms) FILTER (WHERE reason IS NULL)",
         )
         yield Batch(parsed, {topic.table_name: topic for topic in topics.collect()})

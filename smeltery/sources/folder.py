@@ -32,9 +32,8 @@ class Source:
         self.landed = Tables.from_copies(self._file)
         self.changes = Tables(self._changes)
         self.current = Tables(self._current)
-        self.baseline = Tables(
-            lambda name: self._baseline_of(name)[name],
-            lambda name: self._baseline_of(name).with_copies(name),
+        self.baseline = Tables.choosing(
+            lambda name: self.landed if TABLES[name].has_file else self.current
         )
 
     def path(self, name: str) -> str:
@@ -74,6 +73,3 @@ class Source:
             # Landed rows have no change time, so any change outranks them.
             versions.append(self.landed.with_copies(name))
         return envelopes.latest_changes(union_all(versions)).where(f"NOT {envelopes.IS_DELETE}")
-
-    def _baseline_of(self, name: str) -> Tables:
-        return self.landed if TABLES[name].has_file else self.current

@@ -1,7 +1,7 @@
 """A set of tables by name, as builders take their input."""
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -27,16 +27,19 @@ class Tables:
         delivered = functools.cache(plan)
         return cls(lambda name: one_per_id(delivered(name)), delivered)
 
+    @classmethod
+    def choosing(cls, choose: Callable[[str], "Tables"]) -> "Tables":
+        """Tables that each come from the set that ``choose`` picks for their name."""
+        return cls(lambda name: choose(name)[name], lambda name: choose(name).with_copies(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._plan(name)
 
-    def replacing(self, **tables: DataFrame) -> "Tables":
-        """The same tables, with some swapped for others that hold no copies."""
-        return Tables(
-            lambda name: tables[name] if name in tables else self[name],
-            lambda name: tables[name] if name in tables else self.with_copies(name),
-        )
+    def replacing(self, tables: Mapping[str, DataFrame], have_copies: bool = False) -> "Tables":
+        """The same tables, with some of them swapped for others."""
+        others = (Tables.from_copies if have_copies else Tables)(tables.__getitem__)
+        return Tables.choosing(lambda name: others if name in tables else self)
 
     def filtering(self, name: str, keep: Callable[[DataFrame], DataFrame]) -> "Tables":
         """The same tables, with a filter on one of them applied before its copies are removed."""
-        return self.replacing(**{name: one_per_id(keep(self.with_copies(name)))})
+        return self.replacing({name: keep(self.with_copies(name))}, have_copies=True)

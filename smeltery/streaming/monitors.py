@@ -132,6 +132,7 @@ POSITIONS = View(
     _latest_positions,
     anchor="unit_id",
     anchored={"unit_status_updates": "unit_id"},
+    latest={"unit_status_updates": ("unit_id",)},
 )
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from smeltery.operators.running import SLICE_ROWS_SETTING
-from smeltery.plans.gold.view import REBUILD_SHARE_SETTING
+from smeltery.plans.impact import REBUILD_SHARE_SETTING
 from smeltery.runtime.session import build_session, separate_session
 from tests import made_up
 

@@ -1,5 +1,6 @@
 """Following each change gives the same tables as building them again from scratch."""
 
+from itertools import count
 from unittest import mock
 
 import pytest
@@ -13,8 +14,10 @@ from smeltery.sinks.warehouse import Warehouse
 from smeltery.sources.streams import StreamOptions
 from smeltery.specification import statement
 from smeltery.streaming.live import live_gold_change_history, replay_live_table
+from smeltery.streaming.monitors import stream_unit_positions
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
+from tests.made_up import at
 
 CURRENT_GOLD = {name: statement(f"gold_{name}", "current") for name in GOLD}
 
@@ -30,9 +33,9 @@ BATCHES = (
 def test_live_gold_equals_a_full_build_after_every_batch(following, tmp_path):
     world, output = made_up.World(seed=4), str(tmp_path / "out")
     source, states = made_up.write_source(tmp_path, world.landed, world.records(400)), []
-    for count, tables in ((0, TABLES), *BATCHES):
-        if count:
-            made_up.add_records(source, world.records(count, tables))
+    for size, tables in ((0, TABLES), *BATCHES):
+        if size:
+            made_up.add_records(source, world.records(size, tables))
         states.append({name: run_sql(source, sql) for name, sql in CURRENT_GOLD.items()})
     history = live_gold_change_history(following, source, output, StreamOptions(max_files=1))
     assert {row.change for row in history.collect()} == {"insert", "update", "delete"}
@@ -46,6 +49,28 @@ def test_live_gold_equals_a_full_build_after_every_batch(following, tmp_path):
     concurrently(following, check, GOLD)
 
 
+def test_new_reports_move_a_position_without_reading_the_history(spark, following, tmp_path):
+    landed = [{"id": f"r{hour}", "unit_id": "u", "event_time": at(hour)} for hour in (1, 2)]
+    source, offsets = made_up.write_source(tmp_path, {"unit_status_updates": landed}), count()
+
+    def latest_after(session, op, ts_ms, report, hour):
+        row = {"id": report, "unit_id": "u", "event_time": at(hour)}
+        record = made_up.change("unit_status_updates", next(offsets), op, ts_ms, **row)
+        made_up.add_records(source, [record])
+        return stream_unit_positions(session, source, str(tmp_path / "out")).first().status_id
+
+    assert latest_after(following, "u", 1, "r2", 0) == "r1"
+    # This session compares with a full build, which leaves the stored latest rows behind.
+    assert latest_after(spark, "c", 2, "r5", 5) == "r5"
+    assert latest_after(following, "c", 3, "r4", 4) == "r5"
+
+    for file in (tmp_path / "unit_status_updates.parquet").iterdir():
+        file.write_bytes(b"made unreadable for this test")
+    assert latest_after(following, "d", 9, "r7", 7) == "r5"
+    assert latest_after(following, "c", 8, "r7", 7) == "r5"
+    assert latest_after(following, "c", 9, "r6", 6) == "r6"
+
+
 def test_incremental_refreshes_equal_a_full_build_and_then_change_nothing(following, tmp_path):
     world = made_up.World(seed=5)
     source = made_up.write_source(tmp_path, world.landed, world.records(120, ["users", "alerts"]))
