@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .where("one <> other")
         .selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     )
-    links = materialise(_merge_within_tasks(oriented.repartitionByRange("root", "node")).distinct())
+    # Sorted ranges keep neighbours together, and make a retried task produce the same links.
+    in_order = oriented.repartitionByRange("root", "node").sortWithinPartitions("root", "node")
+    links = materialise(_merge_within_tasks(in_order).distinct())
     while not _only_stars(links):
         links = materialise(_small_star(_large_star(links)))
     return links

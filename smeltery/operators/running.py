@@ -20,8 +20,8 @@ from smeltery.runtime.sizes import UNKNOWN_BYTES, input_bytes, is_small
 
 SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS = "spark.smeltery.rowsPerSlice", 20_000
 
-# Fewer than 2**_CUT_BITS cuts are broadcast, whatever the size of the input.
-_CUT_BITS = 17
+# At most this many cuts are broadcast, whatever the size of the input.
+_MAX_CUTS = 100_000
 _SAMPLES_PER_SLICE = 8
 
 # Parquet bytes per row, for thinning the sample of a very large input.
@@ -47,26 +47,14 @@ def running_totals(
     apart. Large input is read up to three times, so it must be deterministic.
     """
     valued = derive(rows, **{name: total.value for name, total in totals.items()})
-    if is_small(rows):
-        return _accumulate(valued, keys, order, totals)
-
-    sort_keys = {f"_by_{index}": value for index, value in enumerate(order)}
-    placed = derive(derive(valued, **sort_keys), _place=f"struct({', '.join(sort_keys)})")
-    cuts = _cuts(placed.where(f"pmod(xxhash64({order[-1]}), {_sample_stride(rows)}) = 0"), keys)
-
-    contributions = placed.dropna("all", subset=list(totals)).select(*keys, "_place", *totals)
-    every_slice = cuts.selectExpr(*keys, "explode(sequence(0, size(_cuts))) AS _slice")
-    per_slice = merge_totals(
-        union_all([_in_slices(contributions, cuts, keys, "inner"), every_slice]),
-        [*keys, "_slice"],
-        totals,
-    )
-    carried = _accumulate(per_slice, keys, ["_slice"], totals)
-
-    # Carried totals are null in the flag, so they sort before the rows of their slice.
-    sliced = union_all([derive(_in_slices(placed, cuts, keys, "left"), _is_row="true"), carried])
-    running = _accumulate(sliced, [*keys, "_slice"], ["_is_row", *sort_keys], totals)
-    return running.where("_is_row").drop("_is_row", "_place", "_slice", *sort_keys)
+    if not is_small(rows):
+        sort_keys = {f"_by_{index}": value for index, value in enumerate(order)}
+        placed = derive(derive(valued, **sort_keys), _place=f"struct({', '.join(sort_keys)})")
+        sample = placed.where(f"pmod(xxhash64({order[-1]}), {_sample_stride(rows)}) = 0")
+        if cuts := _Cuts.among(sample, keys):
+            running = _accumulate_in_slices(placed, cuts, list(sort_keys), totals)
+            return running.drop("_place", *sort_keys)
+    return _accumulate(valued, keys, order, totals)
 
 
 def merge_totals(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
@@ -92,26 +80,52 @@ def _sample_stride(rows: DataFrame) -> int:
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     size = input_bytes(rows)
     if size < UNKNOWN_BYTES:
-        slice_rows = max(slice_rows, size // _TYPICAL_ROW_BYTES // 2**_CUT_BITS)
+        slice_rows = max(slice_rows, size // _TYPICAL_ROW_BYTES // _MAX_CUTS)
     return max(1, slice_rows // _SAMPLES_PER_SLICE)
 
 
-def _cuts(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+class _Cuts(NamedTuple):
     """Per large group, the sorted places ``_cuts`` at which a new slice starts."""
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _place)"
-    spaced = (
-        sample.selectExpr(*keys, "_place", f"{number} AS _number")
-        .where(f"_number % {_SAMPLES_PER_SLICE} = 0")
-        .orderBy(F.xxhash64("_place"))
-        .limit(2**_CUT_BITS - 1)
-    )
-    return materialise(summarise(spaced, keys, _cuts="sort_array(collect_list(_place))"))
 
+    table: DataFrame
+    keys: Sequence[str]
+    most_per_group: int
+
+    @classmethod
+    def among(cls, sample: DataFrame, keys: Sequence[str]) -> "_Cuts | None":
+        """Evenly spaced cuts, or None if no group is large enough to need any."""
+        number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _place)"
+        spaced = (
+            sample.selectExpr(*keys, "_place", f"{number} AS _number")
+            .where(f"_number % {_SAMPLES_PER_SLICE} = 0")
+            .orderBy(F.xxhash64("_place"))
+            .limit(_MAX_CUTS)
+        )
+        table = materialise(summarise(spaced, keys, _cuts="sort_array(collect_list(_place))"))
+        most_per_group = table.selectExpr("max(size(_cuts))").first()[0]
+        return cls(table, keys, most_per_group) if most_per_group else None
+
+    def slice(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add ``_slice``: how many of its group's cuts a row has passed, found by bisection."""
+        sliced = derive(join_groups(rows, F.broadcast(self.table), self.keys, how), _slice="0")
+        for bit in reversed(range(self.most_per_group.bit_length())):
+            has_passed = f"get(_cuts, _slice + {2**bit - 1}) <= _place"
+            sliced = derive(sliced, _slice=f"_slice + if({has_passed}, {2**bit}, 0)")
+        return sliced.drop("_cuts")
+
+    def every_slice(self) -> DataFrame:
+        return self.table.selectExpr(*self.keys, "explode(sequence(0, size(_cuts))) AS _slice")
+
+
+def _accumulate_in_slices(
+    rows: DataFrame, cuts: _Cuts, order: Sequence[str], totals: Totals
+) -> DataFrame:
+    slice_keys = [*cuts.keys, "_slice"]
+    contributions = rows.dropna("all", subset=list(totals)).select(*cuts.keys, "_place", *totals)
+    parts = union_all([cuts.slice(contributions, "inner"), cuts.every_slice()])
+    carried = _accumulate(merge_totals(parts, slice_keys, totals), cuts.keys, ["_slice"], totals)
 
-def _in_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Add ``_slice``: how many of its group's cuts a row has passed, found by bisection."""
-    sliced = derive(join_groups(rows, F.broadcast(cuts), keys, how), _slice="0")
-    for step in (2**bit for bit in reversed(range(_CUT_BITS))):
-        has_passed = f"get(_cuts, _slice + {step - 1}) <= _place"
-        sliced = derive(sliced, _slice=f"_slice + if({has_passed}, {step}, 0)")
-    return sliced.drop("_cuts")
+    # Carried totals are null in the flag, so they sort before the rows of their slice.
+    sliced = union_all([derive(cuts.slice(rows, "left"), _is_row="true"), carried])
+    running = _accumulate(sliced, slice_keys, ["_is_row", *order], totals)
+    return running.where("_is_row").drop("_is_row", "_slice")

@@ -94,18 +94,15 @@ class Layout:
 
     def write(self, rows: DataFrame, location: str) -> None:
         """Write rows that have their folder columns to a new folder."""
-        arranged = self._distributed(rows)
+        arranged = self._by_folder(rows) if self.partitions else rows
         if self.sort:
             arranged = arranged.sortWithinPartitions(*self.folder_columns, *self.sort)
         writer = arranged.write.option("maxRecordsPerFile", self.max_rows_per_file)
         writer.partitionBy(*self.folder_columns).parquet(location)
 
-    def _distributed(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into few files, and split large ones over many tasks."""
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of a small folder into one file, and split a large one over tasks."""
         if is_small(rows):
-            if self.partitions:
-                # The time goes into creating files, which a rebalance would leave to one task.
-                return rows.repartition(small_job_tasks(rows), *self.folder_columns)
-            if not self.max_rows_per_file:
-                return rows
+            # The time goes into creating files, which a rebalance would leave to a single task.
+            return rows.repartition(small_job_tasks(rows), *self.folder_columns)
         return rows.hint("rebalance", *self.folder_columns)

@@ -72,7 +72,8 @@ def compact(draft: Draft, name: str, target_bytes: int = TARGET_FILE_BYTES) -> N
     bytes_per_row = sum(folder.bytes for folder in chosen) / sum(folder.rows for folder in chosen)
     folders = [folder.path for folder in chosen]
     rows_per_file = max(1, round(target_bytes / bytes_per_row))
-    draft.append(table.layout.with_row_limit(rows_per_file), draft.read_folders(name, folders))
+    rows = draft.read_folders(name, folders).hint("rebalance")
+    draft.append(table.layout.with_row_limit(rows_per_file), rows)
     draft.withdraw(name, folders)
 
 

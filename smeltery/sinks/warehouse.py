@@ -73,6 +73,8 @@ class Snapshot:
 
     def read_with_deletes(self, name: str) -> DataFrame:
         """The winning row of each key, also where that row marks the key as deleted."""
+        if name not in self:
+            raise LookupError(f"{self.root} has no table {name}")
         table = self.tables[name]
         if table.patches and not table.folders:
             return self._merged_patches(name)
@@ -190,8 +192,8 @@ class Draft(Snapshot):
         self._register(layout, rows)
         load = self._new_folder(layout.name, LOAD)
         layout.write(rows, str(load))
+        self.created.append(load)
         if not layout.partitions:
-            self.created.append(load)
             return [load.name]
         parts = load.own_folders()
         self.created.extend(parts)
@@ -269,10 +271,12 @@ class Warehouse:
         tables = {name: dataclasses.asdict(table) for name, table in draft.tables.items()}
         text = json.dumps({"version": draft.version, "marks": draft.marks, "tables": tables})
         commit = self._commits.publish_text(f"{draft.version:010d}.json", text)
-        self._last_needed.update(dict.fromkeys([commit, *draft.created], draft.version))
+        self._last_needed.update(dict.fromkeys(draft.created, draft.before.version))
+        self._last_needed[commit] = draft.version
 
     def _remove_unused(self, newest: Snapshot, commits_kept: int) -> None:
-        in_use = newest.locations()
+        folders = newest.locations()
+        in_use = folders | {folder.rpartition("/")[0] for folder in folders}
         for path, last_needed in list(self._last_needed.items()):
             if str(path) in in_use:
                 self._last_needed[path] = newest.version

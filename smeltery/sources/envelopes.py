@@ -90,8 +90,11 @@ def usable(parsed: DataFrame) -> DataFrame:
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
     """The parsed records that are not changes, as they arrived, with the reason."""
-    return parsed.where("reason IS NOT NULL").select(
-        "topic", "record_offset", "reason", "record_key", "record_value"
+    return (
+        parsed.where("reason IS NOT NULL")
+        .select("topic", "record_offset", "reason", "record_key", "record_value")
+        # They are few, and would otherwise be written as a tiny file per input task.
+        .hint("rebalance")
     )
 
 

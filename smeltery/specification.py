@@ -4,9 +4,10 @@ Each statement is a file in the ``sql`` folder beside the code it describes. It
 relations through placeholders, which :func:`statement` turns into a WITH clause:
 
 ``{{parsed_records}}``
-    Another file.
+    Another file, or ``declared_columns``: the name and type of every source column.
 ``{{landed.units}}``, ``{{changes.units}}``, ``{{current.units}}``, ``{{baseline.units}}``
-    A source table in one of the states of :class:`smeltery.sources.folder.Source`.
+    A source table in one of the states of :class:`smeltery.sources.folder.Source`. The state
+    ``files`` keeps repeated deliveries, and the name ``all_rows`` stacks all tables.
 ``{{input.units}}``
     A table or file in the state that this file is read in, which is ``baseline`` by default.
 ``{{current.silver_units}}``, ``{{current_silver.gold_threat_assessment}}``
@@ -17,7 +18,7 @@ import functools
 import re
 from pathlib import Path
 
-from smeltery.model.tables import TABLES, TEXT, TIME, Table
+from smeltery.model.tables import TABLES, TIME, Table
 
 _PLACEHOLDER = re.compile(r"\{\{(?:(\w+)\.)?(\w+)\}\}")
 
@@ -29,7 +30,7 @@ def _files() -> dict[str, Path]:
 
 def statement(name: str, state: str = "baseline") -> str:
     """The self-contained SQL of one file. It reads views named after the source tables."""
-    return with_definitions(f"SELECT * FROM {{{{{state}.{name}}}}}")
+    return with_definitions(f"SELECT * FROM {_relation(state, name)}")
 
 
 def with_definitions(query: str) -> str:
@@ -52,6 +53,10 @@ def with_definitions(query: str) -> str:
     return f"WITH {clauses}\nSELECT * FROM (\n{body}\n)"
 
 
+def _relation(state: str, name: str) -> str:
+    return "{{" + f"{state}.{name}" + "}}"
+
+
 def _definition(state: str, name: str) -> str:
     if name in TABLES:
         return _source_table(state, TABLES[name])
@@ -60,32 +65,37 @@ def _definition(state: str, name: str) -> str:
         return f"FROM (VALUES {', '.join(map(str, rows))}) t(table_name, column_name, type)"
     if name == "all_rows":
         return "\nUNION ALL BY NAME ".join(
-            f"SELECT '{name}' AS table_name, {table.time_column} AS row_time, *"
-            f" FROM {{{{{state}.{name}}}}}"
-            for name, table in TABLES.items()
+            f"SELECT '{table.name}' AS table_name, {table.time_column} AS row_time, *"
+            f" FROM {_relation(state, table.name)}"
+            for table in TABLES.values()
         )
     return _files()[name].read_text().strip()
 
 
 def _source_table(state: str, table: Table) -> str:
-    name = table.name
-    if state.endswith("_silver"):
-        return f"FROM {{{{{state.removesuffix('_silver')}.silver_{name}}}}}"
-    if state == "files":
-        return _bronze_file(table)
-    if state == "changes":
-        return _typed_changes(table)
-    return {
-        "landed": f"SELECT DISTINCT * FROM {{{{files.{name}}}}}",
-        "baseline": f"FROM {{{{{'landed' if table.has_file else 'current'}.{name}}}}}",
-        "current": f"""
-            SELECT * FROM {{{{changes.{name}}}}}
-            QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, record_offset DESC) = 1
-                AND op <> 'd'
-            UNION ALL BY NAME
-            SELECT * FROM {{{{landed.{name}}}}} ANTI JOIN {{{{changes.{name}}}}} USING (id)
-        """,
-    }[state]
+    files, landed, changes, current = (
+        _relation(other, table.name) for other in ("files", "landed", "changes", "current")
+    )
+    match state:
+        case "files":
+            return _bronze_file(table)
+        case "changes":
+            return _typed_changes(table)
+        case "landed":
+            return f"SELECT DISTINCT * FROM {files}"
+        case "baseline":
+            return f"FROM {landed if table.has_file else current}"
+        case "current":
+            return f"""
+                SELECT * FROM {changes}
+                WINDOW newest_first AS (PARTITION BY id ORDER BY ts_ms DESC, record_offset DESC)
+                QUALIFY row_number() OVER newest_first = 1 AND op <> 'd'
+                UNION ALL BY NAME
+                SELECT * FROM {landed} ANTI JOIN {changes} USING (id)
+            """
+        case "baseline_silver" | "current_silver":
+            return f"FROM {_relation(state.removesuffix('_silver'), 'silver_' + table.name)}"
+    raise ValueError(f"unknown state {state}")
 
 
 def _bronze_file(table: Table) -> str:
@@ -99,10 +109,10 @@ def _bronze_file(table: Table) -> str:
 
 def _typed_changes(table: Table) -> str:
     columns = ", ".join(
-        f"max(typed) FILTER (column_name = '{name}'){'' if kind == TEXT else f'::{kind}'} AS {name}"
+        f"max(typed) FILTER (column_name = '{name}')::{kind} AS {name}"
         for name, kind in table.columns.items()
     )
     return f"""
-        SELECT {columns}, op, ts_ms, record_offset FROM {{{{typed_fields}}}}
+        SELECT {columns}, op, ts_ms, record_offset FROM {_relation("baseline", "typed_fields")}
         WHERE table_name = '{table.name}' AND side = 'image' GROUP BY op, ts_ms, record_offset
     """

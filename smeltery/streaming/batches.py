@@ -1,8 +1,9 @@
 """Running a stream into a warehouse so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.runtime.session import concurrently
 from smeltery.sinks import upkeep
@@ -15,6 +16,9 @@ from smeltery.sources.streams import StreamOptions, record_stream
 # A table that a stream appends to has its small files merged after this many appends.
 APPENDS_BETWEEN_COMPACTIONS = 120
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_batches(
     stream: DataFrame,
@@ -41,13 +45,14 @@ def run_batches(
                 apply(draft, batch)
                 draft.marks[job] = position
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(commit_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", str(warehouse.root / "_checkpoints" / job))
         .trigger(**options.trigger)
-        .start()
     )
+    with _state_on_disk(warehouse.spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -85,3 +90,16 @@ def append_to_log(draft: Draft, layout: Layout, rows: DataFrame) -> None:
     draft.marks[counter] = draft.marks.get(counter, 0) + 1
     if draft.marks[counter] % APPENDS_BETWEEN_COMPACTIONS == 0:
         upkeep.compact(draft, layout.name)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams started here keep state in RocksDB, unless the session names a store itself."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

@@ -12,7 +12,6 @@ from smeltery.plans.bronze import replica
 from smeltery.plans.gold.alerts import IS_SERIOUS
 from smeltery.plans.gold.view import View
 from smeltery.runtime.scratch import materialise, scratch_space
-from smeltery.runtime.session import separate_session
 from smeltery.sinks.layout import Layout, Partition
 from smeltery.sinks.warehouse import Draft, Warehouse
 from smeltery.sources.envelopes import Batch
@@ -22,9 +21,6 @@ from smeltery.sources.tables import Tables
 from smeltery.streaming.batches import append_to_log, run_batches, run_changes
 from smeltery.streaming.live import live_table
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def stream_threat_alerting(
     spark: SparkSession,
@@ -77,10 +73,9 @@ def stream_region_activity(
     """Keep hourly detection totals per region.
 
     There is no watermark: each id counts exactly once, however late its deliveries come. The ids
-    seen are therefore kept on disk in RocksDB, unless the session names another state store.
+    seen are therefore kept for good, in Spark's state store.
     """
-    store = spark.conf.get(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    source = Source(separate_session(spark, {_STATE_STORE_SETTING: store}), source_dir)
+    source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     detections = table_stream(source, "detections", options).where("event_time IS NOT NULL")
     totals = summarise(
         detections.selectExpr(
@@ -97,7 +92,6 @@ def stream_region_activity(
         foes="count_if(is_foe)",
         max_confidence="max(confidence)",
     )
-    warehouse = Warehouse(spark, output_dir)
     layout = Layout("monitors/region_activity", key=("region_id", "hour_start"))
     with warehouse.transaction() as first:
         first.declare(layout, totals.schema)
