@@ -23,12 +23,15 @@ NEIGHBOUR_STEPS = 6
 # The position error of a fully confident detection by an active sensor, and how much worse any
 # other sensor is.
 BASE_ERROR_KM = 0.2
-IMPAIRED_SENSOR_FACTOR = 1.5
+IMPAIRED_SENSOR_FACTOR = 1.2
 
 # A projected position is off by a share of the distance, and by what a turn of this radius adds.
 COURSE_ERROR_SHARE = 0.15
 TURN_RADIUS_KM = 5
 
+# A projection more than this many standard errors from a fix contradicts it, and is left out.
+GATE_ERRORS = 3.5
+
 # Assumed where a detection's own value is missing or impossible.
 FALLBACK_CONFIDENCE = 0.3
 FALLBACK_SPEED_KMH = 1000
@@ -38,7 +41,7 @@ _BLOCK_STEPS = 1000
 
 _ERROR_KM = f"""
     {BASE_ERROR_KM} * if({standardise("sensor_status")} = 'active', 1, {IMPAIRED_SENSOR_FACTOR})
-    / double(if(confidence > 0 AND confidence <= 1, confidence, {FALLBACK_CONFIDENCE}))
+    / sqrt(if(confidence > 0 AND confidence <= 1, confidence, {FALLBACK_CONFIDENCE}))
 """
 _KNOWN_SPEED_KMH = "if(speed_kmh >= 0 AND heading_deg IS NOT NULL, double(speed_kmh), NULL)"
 
@@ -86,26 +89,35 @@ def _fixes(detections: DataFrame, step_seconds: int) -> DataFrame:
     )
 
 
-def _smoothed(fixes: DataFrame) -> DataFrame:
+def _with_neighbours(fixes: DataFrame) -> DataFrame:
+    """Repeat each fix for every fix ``other`` of the nearby steps, itself included."""
     first, last = (f"floor((step {sign} {NEIGHBOUR_STEPS}) / {_BLOCK_STEPS})" for sign in "-+")
     nearby = (
         "collect_list(fix) OVER (PARTITION BY track_id, block ORDER BY step"
         f" RANGE BETWEEN {NEIGHBOUR_STEPS} PRECEDING AND {NEIGHBOUR_STEPS} FOLLOWING)"
     )
-    hours = f"(fix.micros - other.micros) / {SECONDS_PER_HOUR * MICROS_PER_SECOND}"
-    drift_km = f"{COURSE_ERROR_SHARE} * km + km * km / {2 * TURN_RADIUS_KM}"
-    predictions = (
+    return (
         fixes.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
         .selectExpr("*", f"{nearby} AS nearby")
         .where(f"block = floor(step / {_BLOCK_STEPS})")
         .selectExpr("*", "fix.micros", "explode(nearby) AS other")
-        .selectExpr("*", f"abs(other.speed_kmh * {hours}) AS km")
-        .selectExpr("*", f"1 / (other.variance + pow({drift_km}, 2)) AS weight")
     )
+
+
+def _smoothed(fixes: DataFrame) -> DataFrame:
+    hours = f"(fix.micros - other.micros) / {SECONDS_PER_HOUR * MICROS_PER_SECOND}"
+    km = f"abs(other.speed_kmh * {hours})"
+    drift_km = f"{COURSE_ERROR_SHARE} * {km} + pow({km}, 2) / {2 * TURN_RADIUS_KM}"
+    predictions = derive(
+        _with_neighbours(fixes),
+        **{axis: f"other.{axis} + other.{axis}_kmh * {hours}" for axis in "xyz"},
+        weight=f"1 / (other.variance + pow({drift_km}, 2))",
+    )
+    squared_gap = " + ".join(f"pow({axis} - fix.{axis}, 2)" for axis in "xyz")
     fused = summarise(
-        predictions,
+        predictions.where(f"{squared_gap} <= {GATE_ERRORS**2} * (1 / weight + fix.variance)"),
         ["track_id", "block", "micros", "detections", "sensors"],
-        **{axis: _weighted_mean(f"other.{axis} + other.{axis}_kmh * {hours}") for axis in "xyz"},
+        **{axis: _weighted_mean(axis) for axis in "xyz"},
         variance="1 / sum(weight)",
     )
     return fused.selectExpr(

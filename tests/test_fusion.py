@@ -103,24 +103,24 @@ def test_fused_positions_predict_held_out_detections_better_than_raw_ones(spark,
     )
     fused_track_estimates(spark, source).write.parquet(str(tmp_path / "estimates.parquet"))
 
-    def median_miss_km(lat: str, lon: str, time: str) -> str:
+    def miss_km(lat: str, lon: str, time: str) -> str:
         """How far a position lies from where the held-out detection puts the object at its time."""
         travel = f"speed_kmh * (epoch({time}) - epoch(event_time)) / 3600"
         north = f"({lat} - d.lat) * {KM_PER_DEGREE}::DOUBLE"
         east = f"({lon} - d.lon) * cos(radians(d.lat)) * {KM_PER_DEGREE}"
-        return f"""median(sqrt(
+        return f"""sqrt(
             pow({north} - {travel} * cos(radians(heading_deg)), 2)
             + pow({east} - {travel} * sin(radians(heading_deg)), 2)
-        ))"""
+        )"""
 
     misses = f"""
-        SELECT count(*), {median_miss_km("e.lat", "e.lon", "estimate_time")},
-            {median_miss_km("raw_lat", "raw_lon", "raw_time")}
+        SELECT count(*), quantile_cont({miss_km("e.lat", "e.lon", "estimate_time")}, [0.5, 0.9]),
+            quantile_cont({miss_km("raw_lat", "raw_lon", "raw_time")}, [0.5, 0.9])
         FROM ({detections}) d JOIN estimates e ON e.track_id = d.target_id
         WHERE is_held_out AND abs(epoch(estimate_time) - epoch(event_time)) < 3
     """
     [(held_out, fused, raw)] = as_tuples(run_sql(tmp_path, misses))
-    assert held_out > 500 and fused < 0.95 * raw
+    assert held_out > 500 and fused[0] < 0.95 * raw[0] and fused[1] < raw[1]
 
 
 def test_dirty_detections_still_give_positions_on_the_globe(spark, messy_dir):
