@@ -47,7 +47,7 @@ def expire_table(
     as_of: datetime,
     days: int = upkeep.RETENTION_DAYS,
 ) -> DataFrame:
-    """Drop the rows more than ``days`` older than ``as_of`` from a log that is split by day."""
+    """Drop the rows more than ``days`` older than ``as_of`` from a table that takes appends."""
     with Warehouse(spark, warehouse_dir).transaction() as draft:
         upkeep.expire(draft, table, epoch_micros(as_of - timedelta(days=days)))
     return draft.read(table)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,7 +90,7 @@ def _tables_read(session: SparkSession, sql: str) -> set[str]:
     except ParseException as error:
         raise PermissionError(f"not a single read-only query: {error}") from error
     tables = set()
-    for step in _steps(query):
+    for step in _steps(session, query):
         kind = step.getClass().getSimpleName()
         if kind not in _ALLOWED_STEPS:
             raise PermissionError(f"{kind} is not allowed in a read-only query")
@@ -104,9 +105,30 @@ def _tables_read(session: SparkSession, sql: str) -> set[str]:
     return tables
 
 
-def _steps(plan) -> Iterator:
-    """A parsed plan and everything below it, including subqueries and WITH clauses."""
-    yield plan
-    for nested in (plan.children(), plan.innerChildren(), plan.subqueries()):
-        for index in range(nested.size()):
-            yield from _steps(nested.apply(index))
+def _steps(session: SparkSession, query: JavaObject) -> Iterator[JavaObject]:
+    """Every plan within a parsed query.
+
+    All fields are searched, because Spark's own lists of children and subqueries leave out those
+    in named windows and in some pipe operators.
+    """
+    plan, collection, record, late_name = map(
+        session._jvm.java.lang.Class.forName,
+        (
+            "org.apache.spark.sql.catalyst.plans.logical.LogicalPlan",
+            "scala.collection.Iterable",
+            "scala.Product",
+            "org.apache.spark.sql.catalyst.analysis.ExpressionWithUnresolvedIdentifier",
+        ),
+    )
+    unseen = [query]
+    while unseen:
+        part = unseen.pop()
+        if late_name.isInstance(part):
+            raise PermissionError("computed names are not allowed in a read-only query")
+        if plan.isInstance(part):
+            yield part
+        if collection.isInstance(part) or record.isInstance(part):
+            fields = part.iterator() if collection.isInstance(part) else part.productIterator()
+            while fields.hasNext():
+                if isinstance(field := fields.next(), JavaObject):
+                    unseen.append(field)

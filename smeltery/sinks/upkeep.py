@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_span, epoch_micros, month_span
@@ -59,22 +59,29 @@ def compact(draft: Draft, name: str, target_bytes: int = TARGET_FILE_BYTES) -> N
     Folders whose files are already at least half that size are left alone, as are partitions
     that would not end up with fewer files.
     """
+    # Footers make the rows of tiny files look large, so the first pass can still fall short.
+    if _merge_small_files(draft, name, target_bytes):
+        _merge_small_files(draft, name, target_bytes)
+
+
+def _merge_small_files(draft: Draft, name: str, target_bytes: int) -> bool:
+    """Returns whether some partition had more rows than were estimated to fit one file."""
     table = _append_only(draft, name)
-    if not table.folders:
-        return
     small = defaultdict(list)
-    for folder in _folder_statistics(draft, table).collect():
+    for folder in _folder_statistics(draft, table).collect() if table.folders else []:
         if folder.bytes < folder.files * target_bytes / 2:
             small[folder.partition].append(folder)
-    chosen = [folder for group in small.values() if _can_shrink(group) for folder in group]
-    if not chosen:
-        return
+    partitions = [folders for folders in small.values() if _can_shrink(folders, target_bytes)]
+    if not partitions:
+        return False
+    chosen = [folder for folders in partitions for folder in folders]
     bytes_per_row = sum(folder.bytes for folder in chosen) / sum(folder.rows for folder in chosen)
-    folders = [folder.path for folder in chosen]
     rows_per_file = max(1, round(target_bytes / bytes_per_row))
-    rows = draft.read_folders(name, folders).hint("rebalance")
+    paths = [folder.path for folder in chosen]
+    rows = draft.read_folders(name, paths).hint("rebalance")
     draft.append(table.layout.with_row_limit(rows_per_file), rows)
-    draft.withdraw(name, folders)
+    draft.withdraw(name, paths)
+    return any(sum(folder.rows for folder in folders) > rows_per_file for folders in partitions)
 
 
 def unused_folders(snapshot: Snapshot) -> list[str]:
@@ -148,6 +155,8 @@ def _folder_statistics(draft: Draft, table: Contents) -> DataFrame:
     )
 
 
-def _can_shrink(folders: list) -> bool:
+def _can_shrink(folders: list[Row], target_bytes: int) -> bool:
+    """Whether there are more files than the full ones plus one remainder per subfolder."""
     leaves = {leaf for folder in folders for leaf in folder.leaves}
-    return sum(folder.files for folder in folders) > len(leaves)
+    full_files = sum(folder.bytes for folder in folders) // target_bytes
+    return sum(folder.files for folder in folders) > full_files + len(leaves)

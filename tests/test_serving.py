@@ -161,6 +161,9 @@ def test_an_error_cannot_be_used_to_probe_hidden_rows(spark, source_dir, gold_di
         "WITH t AS (SELECT * FROM parquet.`/somewhere`) SELECT * FROM t",
         "SELECT * FROM IDENTIFIER('default' || '.other')",
         "SELECT * FROM range(10)",
+        "SELECT rank() OVER w FROM VALUES (1) WINDOW w AS (ORDER BY (FROM default.other))",
+        "FROM VALUES (1) t(a) |> SET a = (FROM default.other)",
+        "SELECT TRANSFORM(1) USING 'cat'",
         "SELECT java_method('java.lang.System', 'getProperty', 'user.name')",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'getProperty', 'user.name')",
     ],

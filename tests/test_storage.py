@@ -99,6 +99,16 @@ def test_compaction_keeps_every_row_and_aims_at_the_target_size(spark, warehouse
     assert len(sizes) <= 6 and 110_000 < max(sizes) < 190_000
 
 
+def test_compaction_is_not_misled_by_the_footers_of_tiny_files(spark, warehouse):
+    rows = spark.range(1500).selectExpr("md5(string(id)) AS text")
+    warehouse.store(PLAIN, rows.limit(0))
+    with warehouse.transaction() as draft:
+        draft.append(PLAIN.with_row_limit(10), rows)
+    compacted = maintenance.compact_table(spark, str(warehouse.root), "plain", 20_000)
+    assert_same_rows(compacted, rows)
+    assert 15_000 < max(file.stat().st_size for file in files_of(compacted)) < 25_000
+
+
 def test_expiry_is_exact_within_a_day_and_keeps_null_times(spark, warehouse):
     kept = [at(), at(days=900), None]
     times = [(time,) for time in (at(days=-30_000), at(-7), at(microseconds=-1), *kept)]
