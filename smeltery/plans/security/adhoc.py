@@ -23,7 +23,7 @@ THREATS_AGAINST_STRENGTH = """
         SELECT region_id, count(*) AS alerts, count(command_id) AS visible_commands
         FROM alerts_with_commands GROUP BY region_id
     )
-    SELECT * FROM threats LEFT JOIN strength USING (region_id) LEFT JOIN alerts USING (region_id)
+    SELECT * FROM threats FULL JOIN strength USING (region_id) FULL JOIN alerts USING (region_id)
 """
 
 # The parts of a parsed query that only read and reshape rows. Anything else is refused, which

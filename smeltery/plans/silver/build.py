@@ -1,6 +1,8 @@
 """Building Silver tables and their quarantines, parents first, so that rejections spread."""
 
-from collections.abc import Collection
+import operator
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +31,7 @@ def quarantine_layout(table: Table) -> Layout:
 
 
 def bronze_rows(source: Source) -> Tables:
-    """The rows that Silver starts from. Those decoded from change records are decoded once."""
+    """The rows that Silver starts from. Large topics are decoded only once."""
 
     def plan(name: str) -> DataFrame:
         rows = source.baseline.with_copies(name)
@@ -38,11 +40,19 @@ def bronze_rows(source: Source) -> Tables:
     return Tables.from_copies(plan)
 
 
-def write_quarantines(draft: Draft, bronze: Tables, names: Collection[str]) -> None:
-    """Replace the quarantines of the named tables. Other ancestors are judged but not stored."""
+def validate_tables(
+    draft: Draft,
+    bronze: Tables,
+    names: Collection[str],
+    store_valid: Callable[[Layout, DataFrame], None] | None = None,
+) -> None:
+    """Replace the quarantines of the named tables, and hand their Silver rows to ``store_valid``.
+
+    Other ancestors are checked but not stored. Children wait only for their parents' quarantines.
+    """
     verdicts = {}
 
-    def judge(table: Table) -> None:
+    def check(table: Table) -> None:
         rows = bronze.with_copies(table.name)
         assessed = validation.assess(table, rows, verdicts)
         if table.name in names:
@@ -52,21 +62,20 @@ def write_quarantines(draft: Draft, bronze: Tables, names: Collection[str]) -> N
         else:
             verdicts[table.name] = reusable(validation.verdicts(assessed))
 
-    for generation in generations(names):
-        concurrently(draft.spark, judge, generation)
+    def admit(table: Table) -> None:
+        rows, rejects = bronze.with_copies(table.name), draft.read(quarantine_layout(table).name)
+        store_valid(silver_layout(table), validation.accepted(table, rows, rejects))
 
+    def descend(generation: list[Table], *younger: list[Table]) -> None:
+        concurrently(draft.spark, check, generation)
+        steps = [partial(descend, *younger)] if younger else []
+        if store_valid:
+            steps += [partial(admit, table) for table in generation if table.name in names]
+        concurrently(draft.spark, operator.call, steps)
 
-def admitted(draft: Draft, bronze: Tables, table: Table) -> DataFrame:
-    """The Silver rows of a table whose quarantine has been written."""
-    rejects = draft.read(quarantine_layout(table).name)
-    return validation.accepted(table, bronze.with_copies(table.name), rejects)
+    descend(*generations(names))
 
 
-def write_silver(draft: Draft, bronze: Tables, names: Collection[str]) -> None:
+def write_silver(draft: Draft, source: Source, names: Collection[str]) -> None:
     """Replace the named Silver tables and their quarantines."""
-    write_quarantines(draft, bronze, names)
-    concurrently(
-        draft.spark,
-        lambda table: draft.replace(silver_layout(table), admitted(draft, bronze, table)),
-        [TABLES[name] for name in names],
-    )
+    validate_tables(draft, bronze_rows(source), names, draft.replace)

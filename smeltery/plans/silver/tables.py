@@ -18,7 +18,7 @@ def quarantine_report(
 ) -> DataFrame:
     """Store the rows that Silver rejects in any table, and list each check they fail."""
     with Warehouse(spark, output_dir).transaction() as draft:
-        build.write_quarantines(draft, build.bronze_rows(Source(spark, source_dir)), TABLES)
+        build.validate_tables(draft, build.bronze_rows(Source(spark, source_dir)), TABLES)
     return union_all(
         draft.read(build.quarantine_layout(table).name).selectExpr(
             f"'{name}' AS table_name", "id", f"inline({FAILURES})"
@@ -29,7 +29,7 @@ def quarantine_report(
 
 def _store(name: str, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
     with Warehouse(spark, output_dir).transaction() as draft:
-        build.write_silver(draft, build.bronze_rows(Source(spark, source_dir)), [name])
+        build.write_silver(draft, Source(spark, source_dir), [name])
     return draft.read(build.silver_layout(TABLES[name]).name)
 
 
