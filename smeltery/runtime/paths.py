@@ -59,12 +59,12 @@ class Path:
         """Reserve a name in this folder that nothing else uses."""
         return OwnPath(self.spark, f"{self.location}/{prefix}{uuid.uuid4().hex}")
 
-    def publish_text(self, name: str, text: str) -> "OwnPath":
+    def publish(self, name: str, content: bytes) -> "OwnPath":
         """Create a file in this folder that appears whole or not at all, and replaces nothing."""
         files, staged = self.new_child(".staged-")._hadoop()
         stream = files.create(staged, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self / name

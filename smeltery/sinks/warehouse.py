@@ -270,7 +270,7 @@ class Warehouse:
             raise RuntimeError(f"another job committed to {self.root} in the meantime")
         tables = {name: dataclasses.asdict(table) for name, table in draft.tables.items()}
         text = json.dumps({"version": draft.version, "marks": draft.marks, "tables": tables})
-        commit = self._commits.publish_text(f"{draft.version:010d}.json", text)
+        commit = self._commits.publish(f"{draft.version:010d}.json", text.encode())
         self._last_needed.update(dict.fromkeys(draft.created, draft.before.version))
         self._last_needed[commit] = draft.version
 
