@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def lookup(
@@ -15,7 +16,8 @@ def lookup(
     join alone. Reusing the partitioning of a neighbouring aggregate or window silently turns
     that off, so the join compares copies of the keys, which share no partitioning.
     """
-    same_key = F.expr(f"concat({on}, '') = concat(_key, '')")
+    copy = "~{}" if isinstance(other.schema[key].dataType, IntegralType) else "concat({}, '')"
+    same_key = F.expr(f"{copy.format(on)} = {copy.format('_key')}")
     return rows.join(other.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
 

@@ -26,6 +26,11 @@ class Path:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The location with its scheme and from the root, so that it means the same anywhere."""
+        files, path = self._hadoop()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, path = self._hadoop()
         return files.exists(path)
