@@ -48,5 +48,10 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def byte_strings(values: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, which is several times slower on short values."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -14,6 +14,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def bounded_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
+    """At most ``size`` rows, and all if there are no more. Only for fitting models."""
+    lot = F.pmod(F.xxhash64(key), 2**32)
+    return rows.where(lot < 2**32 * size / max(rows.count(), 1)).orderBy(lot).limit(size)
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -4,7 +4,6 @@ A document is cut only where it exceeds a sequence. The pieces are dealt into ra
 bounded size, and each group is packed on its own by first-fit decreasing.
 """
 
-import functools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from smeltery.llm import documents
-from smeltery.llm.arrays import binary_array, offsets_of, unroll
+from smeltery.llm.arrays import binary_array, byte_strings, offsets_of, unroll
 from smeltery.llm.tasks import Columns, map_blocks, map_partitions, shuffle_partitions
-from smeltery.llm.vocabularies import broadcast_vocabulary
+from smeltery.llm.vocabularies import read_vocabulary
 from smeltery.llm.word_cache import TOKEN, WordCache
 
 _PLACEMENT = ("sequence_id", "offset", "sequence_tokens", "padding")
@@ -38,11 +37,11 @@ def cut_documents(
     A null or empty text is the one id ``end_id``. Every row is cut, also a repeated one or one
     without an id. Other columns are ignored.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
-    _load_tokenizer(vocabulary.value)
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(tokenizer_path))
+    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer))
 
     def cut(block: pa.RecordBatch) -> Columns:
-        ids, offsets = _word_cache(vocabulary.value).encode(block["text"])
+        ids, offsets = encoder.value.encode(block["text"])
         doc_tokens = np.diff(offsets) + 1
         doc, number = unroll(-(-doc_tokens // sequence_length))
         length = np.minimum(doc_tokens[doc] - number * sequence_length, sequence_length)
@@ -151,28 +150,25 @@ def _groups_of(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield held
 
 
-def _load_tokenizer(content: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_buffer(content)
-    splitter = tokenizer.pre_tokenizer
-    splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    if tokenizer.normalizer or not splits_words or splitter.add_prefix_space:
-        raise ValueError("the tokenizer must be byte-level, without a normaliser or prefix space")
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
+class _Encoder:
+    """Runs the tokenizer on the words that a worker has not met yet."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        splitter = tokenizer.pre_tokenizer
+        splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
+        if tokenizer.normalizer or not splits_words or splitter.add_prefix_space:
+            raise ValueError("the tokenizer must be byte-level, with no normaliser or added space")
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self._tokenizer = tokenizer
+        self._cache = WordCache()
 
-@functools.lru_cache(maxsize=1)
-def _word_cache(content: bytes) -> WordCache:
-    tokenizer = _load_tokenizer(content)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._cache.encode(texts, self._encode_words)
 
-    def encode_words(words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            encoded += binary_array(np.array(encoding.ids, TOKEN), offsets).to_pylist()
-        return encoded
-
-    return WordCache(encode_words)
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        encoding = self._tokenizer.encode(
+            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
+        )
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return byte_strings(binary_array(np.array(encoding.ids, TOKEN), offsets))

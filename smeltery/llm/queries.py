@@ -1,13 +1,64 @@
-"""Each operator applied, with production parameters, to a whole table of a source folder."""
+"""Each operator applied, with production parameters, to a whole table of a source folder.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parquet.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.llm.documents import read_table
+from smeltery.llm import toxicity
+from smeltery.llm.documents import read_table, valid_text
+from smeltery.llm.licenses import scan_licenses, train_license_model
 from smeltery.llm.line_dedup import remove_repeated_lines
+from smeltery.llm.near_dedup import near_duplicate_classes
+from smeltery.llm.neighbours import build_index, nearest_neighbours
 from smeltery.llm.packing import cut_documents, pack_pieces
+from smeltery.llm.sentence_pieces import encode_and_decode
 from smeltery.llm.suffix_dedup import remove_repeated_passages
 from smeltery.llm.vocabularies import vocabulary_path
+from smeltery.llm.warc import find_captures, read_captures, write_archive
+from smeltery.runtime.scratch import new_shared_folder
+
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def neighbour_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, its five nearest among all the others."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def archive_round_trip(
+    spark: SparkSession, source_dir: str, archive_dir: str | None = None
+) -> DataFrame:
+    """Archive all pages, look every URL up in the index, and describe the records read back."""
+    archive_dir = archive_dir or str(new_shared_folder(spark, "archive"))
+    pages = read_table(spark, source_dir, "pages")
+    write_archive(pages, archive_dir)
+    return read_captures(find_captures(pages, archive_dir), archive_dir).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+        "url",
+    )
+
+
+def piece_round_trip(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, its SentencePiece ids, and whether they decode to its text."""
+    model_path = vocabulary_path(PIECE_MODEL, tokenizer_dir)
+    docs = _texts(spark, source_dir).withColumn("text_sha256", F.sha2(valid_text(), 256))
+    return encode_and_decode(docs, model_path).selectExpr(
+        "doc_id",
+        "ids",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(text, 256) AS decoded_sha256",
+        "sha2(text, 256) = text_sha256 AS round_trip",
+    )
 
 
 def line_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,6 +68,34 @@ def line_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the class of its exact and near copies."""
+    return near_duplicate_classes(_texts(spark, source_dir))
+
+
+def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The lexicon learnt from a folder's labels, less the third that is held out."""
+    labels = read_table(spark, source_dir, "labels").where(~_is_held_out())
+    return toxicity.learn_toxicity(_texts(spark, source_dir), labels)
+
+
+def toxicity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its toxicity score and verdict, and whether its label was held out."""
+    scored = toxicity.score_toxicity(_texts(spark, source_dir), toxicity_model(spark, source_dir))
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def license_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the licences that it announces, and in which paragraphs."""
+    docs = _texts(spark, source_dir)
+    return scan_licenses(docs, train_license_model(docs))
+
+
 def passage_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how many bytes repeat an earlier document, and a digest of the others."""
     removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
@@ -34,7 +113,7 @@ def packing_report(
 ) -> DataFrame:
     """Per piece of a document, its place in a sequence of 1024 tokens and a checksum of its ids."""
     docs = _texts(spark, source_dir)
-    pieces = cut_documents(docs, vocabulary_path("byte_bpe_50k.json", tokenizer_dir))
+    pieces = cut_documents(docs, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     summaries = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return pack_pieces(summaries, docs.count())
@@ -42,3 +121,7 @@ def packing_report(
 
 def _texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "documents").select("doc_id", "text")
+
+
+def _is_held_out() -> Column:
+    return F.expr("crc32(string(doc_id)) % 3 <=> 1")

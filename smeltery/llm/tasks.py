@@ -22,10 +22,10 @@ from smeltery.runtime.scratch import new_shared_folder
 # Some rows of a result: equally long arrays or lists, by column name.
 Columns = Mapping[str, object]
 
-BLOCK_BYTES = 2**21
+_BLOCK_SIZE = 2**21
 
 # What a row counts towards its block besides its text, so that blocks of empty texts end too.
-_ROW_BYTES = 512
+_ROW_SIZE = 512
 
 
 def map_partitions(
@@ -49,10 +49,13 @@ def map_partitions(
 
 
 def map_blocks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: StructType | str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: StructType | str,
+    text: str = "text",
 ) -> DataFrame:
     """Apply a function to each of the :func:`text_blocks` of a table."""
-    return map_partitions(rows, lambda batches: map(work, text_blocks(batches)), schema)
+    return map_partitions(rows, lambda batches: map(work, text_blocks(batches, text)), schema)
 
 
 def map_groups(
@@ -71,16 +74,14 @@ def map_groups(
     return map_partitions(grouped, lambda batches: map(work, _groups(batches, keys)), schema)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of whole rows whose ``text`` holds about ``BLOCK_BYTES``."""
+def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of whole rows whose ``text`` holds some two million bytes or ids."""
     for batch in batches:
-        yield from blocks(batch, pc.binary_length(batch["text"]).to_numpy())
-
-
-def blocks(batch: pa.RecordBatch, row_bytes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    block_of_row = np.cumsum(row_bytes.astype(np.int64) + _ROW_BYTES) // BLOCK_BYTES
-    for start, end in pairwise([*np.flatnonzero(changes(block_of_row)), len(batch)]):
-        yield batch.slice(start, end - start)
+        measure = pc.list_value_length if pa.types.is_list(batch[text].type) else pc.binary_length
+        lengths = measure(batch[text]).fill_null(0).to_numpy().astype(np.int64)
+        block_of_row = np.cumsum(lengths + _ROW_SIZE) // _BLOCK_SIZE
+        for start, end in pairwise([*np.flatnonzero(changes(block_of_row)), len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,11 +1,8 @@
-"""Finding tokenizer files, and getting them to the executors."""
+"""Finding and reading tokenizer files. They need exist only where the job starts."""
 
 import os
 import pathlib
 
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
-
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MAX_FILE_BYTES = 2**26
@@ -19,9 +16,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """The content of a tokenizer file, which need exist only where the job starts."""
+def read_vocabulary(path: str) -> bytes:
+    """The content of a tokenizer file, if it is small enough to broadcast."""
     file = pathlib.Path(path)
     if file.stat().st_size > _MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
-    return spark.sparkContext.broadcast(file.read_bytes())
+    return file.read_bytes()

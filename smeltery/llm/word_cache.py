@@ -1,47 +1,51 @@
 """Tokenise each distinct word once, however often a worker meets it."""
 
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-from smeltery.llm.arrays import binary_array, flat_bytes
+from smeltery.llm.arrays import binary_array, byte_strings, flat_bytes
 
 TOKEN = np.dtype("<u4")
 
 # What Python needs for an entry, besides the bytes of the word and of its ids.
 _ENTRY_BYTES = 120
+_WORDS_PER_CALL = 2**13
+
+# Maps words to their ids, as bytes of ``TOKEN``.
+EncodeWords = Callable[[list[bytes]], list[bytes]]
 
 
 class WordCache:
     """Encodes texts word by word, for tokenizers whose tokens never run from a word into a space.
 
-    A word includes the white space before it. ``encode_words`` maps words to their ids, as bytes
-    of ``TOKEN``. Once the cache is full it keeps the half that it met first, which is where the
-    frequent words are.
+    A word includes the white space before it. Once the cache is full it keeps the half that it met
+    first, which is where the frequent words are.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], max_bytes: int = 2**26):
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int = 2**26):
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, encode_words: EncodeWords) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
         data, offsets = flat_bytes(texts)
         cuts = _word_starts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
+        encoded = self._look_up(byte_strings(words.dictionary), encode_words)
+        ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
         return ids.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: list[bytes], encode_words: EncodeWords) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(missing, self._encode_words([words[at] for at in missing])):
-            self._known[words[at]] = encoded[at] = ids
-            self._bytes += _ENTRY_BYTES + len(words[at]) + len(ids)
+        for some in batched(missing, _WORDS_PER_CALL):
+            for at, ids in zip(some, encode_words([words[at] for at in some])):
+                self._known[words[at]] = encoded[at] = ids
+                self._bytes += _ENTRY_BYTES + len(words[at]) + len(ids)
         if self._bytes > self._max_bytes:
             while self._bytes > self._max_bytes / 2:
                 word, ids = self._known.popitem()
