@@ -83,10 +83,10 @@ class Lexicon:
         self._automaton.make_automaton()
 
     def density(self, text: str) -> float:
-        """The weight of the terms in a text, over the square root of its length in words.
+        """The weight of the terms in a text, over its length in words to the power 3/4.
 
         Of the terms that start at one word only the heaviest counts, and none that lies within an
-        exception phrase. The root lets a long text dilute stray hits, but not hide a tirade.
+        exception phrase. That power lets a long text dilute stray hits, but not hide a tirade.
         """
         if not len(self._automaton):
             return 0.0
@@ -101,4 +101,4 @@ class Lexicon:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
                 heaviest[start] = max(weight, heaviest.get(start, 0.0))
-        return sum(heaviest.values()) / (len(words) + _PRIOR_WORDS) ** 0.5
+        return sum(heaviest.values()) / (len(words) + _PRIOR_WORDS) ** 0.75

@@ -8,7 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import documents
@@ -60,8 +60,11 @@ EXCEPTION_PHRASES = (
 
 _STEM_LENGTHS = range(4, 9)
 _MAX_TERM_LENGTH = 40
-_DENSITY_FLOOR = 0.005
+_DENSITY_FLOOR = 0.001
 _FAMILY_BANDS = 6
+_MARKER_ODDS = 0.003
+_MARKER_PURITY = 16
+_LEAST_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class ToxicityModel:
 
     weights: Mapping[str, float] = field(default_factory=STARTER_TERMS.copy)
     exceptions: tuple[str, ...] = EXCEPTION_PHRASES
-    intercept: float = 8.0
+    intercept: float = 12.0
     slope: float = 3.0
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -117,24 +120,19 @@ def learn_toxicity(
         if base_rate in (None, 0, 1):
             return start
         toxic, clean = F.col("toxic"), F.col("clean")
-        terms = (
-            _count_terms(examples)
-            .select(
-                "term",
-                _weight(toxic, clean, base_rate).alias("weight"),
-                _weight(toxic, F.greatest(clean - 1, F.lit(0)), base_rate).alias("for_clean"),
-                _weight(toxic - 1, clean, base_rate).alias("for_toxic"),
-            )
-            .where("for_clean > 0")
-            .orderBy(F.desc("for_clean"), "term")
-            .limit(max_terms)
-            .collect()
-        )
-        learned, *left_out = (
-            replace(start, weights={**start.weights, **{row.term: row[kind] for row in terms}})
-            for kind in ("weight", "for_clean", "for_toxic")
-        )
-        return _calibrated(learned, *_held_out_evidence(examples, left_out))
+        surprise = (toxic - base_rate * (toxic + clean)) / F.sqrt(toxic + clean)
+        terms = _count_terms(examples).orderBy(surprise.desc(), "term").take(max_terms)
+
+        def weighted(less_toxic: int, less_clean: int) -> ToxicityModel:
+            weights = {
+                term: _weight(toxic - less_toxic, max(clean - less_clean, 0), base_rate)
+                for term, toxic, clean in terms
+            }
+            learned = {term: weight for term, weight in weights.items() if weight >= _LEAST_WEIGHT}
+            return replace(start, weights={**start.weights, **learned})
+
+        evidence = _held_out_evidence(examples, [weighted(0, 1), weighted(1, 0)])
+        return _calibrated(weighted(0, 0), *evidence)
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -179,7 +177,7 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
-    """In how many toxic and clean examples each word and stem occurs, if in two toxic ones."""
+    """In how many toxic and clean examples each word and stem occurs, if it may be a marker."""
 
     def count(block: pa.RecordBatch) -> Columns:
         everywhere, in_toxic = Counter(), Counter()
@@ -197,18 +195,20 @@ def _count_terms(examples: DataFrame) -> DataFrame:
 
     counts = map_blocks(examples, count, "term string, examples int, toxic int")
     totals = summarise(counts, ["term"], toxic="sum(toxic)", clean="sum(examples - toxic)")
-    return totals.where("toxic >= 2")
+    return totals.where("toxic >= 2 AND toxic >= clean / 2")
 
 
-def _weight(toxic: Column, clean: Column, base_rate: float) -> Column:
-    """From 0 to 1: how surely, and how far, a term's share of toxic examples beats the base rate.
+def _weight(toxic: int, clean: int, base_rate: float) -> float:
+    """From 0 to 1: the chance that a term marks toxicity, lowered if it does so unreliably.
 
-    The share is Wilson's lower bound at two standard deviations, so rare terms weigh little.
+    A neutral term is in toxic examples at the base rate. A marker's share of toxic examples is
+    drawn from a beta distribution near 1. Few terms are markers, so it takes about four examples.
     """
-    seen = toxic + clean
-    share = (toxic + 2 - 2 * F.sqrt(toxic * clean / seen + 1)) / (seen + 4)
-    excess = (share - base_rate) / (1 - base_rate)
-    return F.when(excess > 0.15, excess**2).otherwise(0.0)
+    alpha, beta = toxic + _MARKER_PURITY, clean + 1
+    as_marker = math.lgamma(alpha) + math.lgamma(beta) - math.lgamma(alpha + beta)
+    as_neutral = toxic * math.log(base_rate) + clean * math.log(1 - base_rate)
+    is_marker = _sigmoid(math.log(_MARKER_ODDS * _MARKER_PURITY) + as_marker - as_neutral)
+    return float(is_marker * ((alpha / (alpha + beta) - base_rate) / (1 - base_rate)) ** 3)
 
 
 def _held_out_evidence(
