@@ -87,7 +87,7 @@ def _repeated_spans(texts: DataFrame, window: int, waves: int) -> DataFrame:
 
     found = []
     for number in range(waves):
-        wave = _Wave(window, number, waves, buckets, crowded)
+        wave = _Wave(window, number, waves, buckets, _BUCKET_BYTES, crowded)
         parcels = map_partitions(texts, wave.deal, "bucket long, runs binary, settled binary")
         by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
         spans = map_partitions(by_bucket, wave.sort, "doc_id long, text_key int, span long")
@@ -130,6 +130,7 @@ class _Wave:
     number: int
     waves: int
     buckets: int
+    bucket_bytes: int
     crowded: Broadcast
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -141,7 +142,7 @@ class _Wave:
             for block in text_blocks(batches)
             for runs in suffix_runs.cut_runs(block, self.window, self.number, self.waves)
         )
-        for runs in _gathered(slabs):
+        for runs in _gathered(slabs, self.bucket_bytes):
             anchor = suffix_runs.anchor_hashes(runs).view(np.int64)
             word = crowd_filter[(anchor >> 6) % _CROWD_FILTER_WORDS]
             is_crowded = (word >> (anchor & 63) & 1).astype(bool)
@@ -157,7 +158,7 @@ class _Wave:
         yield {"bucket": runs["doc_id"][:1].copy(), "runs": [b""], "settled": [settled]}
         repeated = offsets_of(runs["suffixes"])[run] + place
         open_suffixes = np.delete(unroll(runs["suffixes"]), repeated, axis=1)
-        portions = 1 + open_suffixes.shape[1] * runs.itemsize // _BUCKET_BYTES
+        portions = 1 + open_suffixes.shape[1] * runs.itemsize // self.bucket_bytes
         for run, place in np.array_split(open_suffixes, portions, axis=1):
             singles = suffix_runs.single_suffixes(runs, run, place, self.window)
             hashes = suffix_runs.window_hashes(singles, self.window)
@@ -172,7 +173,7 @@ class _Wave:
     def sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Sort the buckets of a partition in turn, and yield the spans of repeated windows."""
         layout = suffix_runs.run_type(self.window)
-        held, limit, open_bucket = bytearray(), 2 * _BUCKET_BYTES, None
+        held, limit, open_bucket = bytearray(), 2 * self.bucket_bytes, None
         for batch in batches:
             yield _span_columns(flat_bytes(batch["settled"])[0].view(_SPAN))
             data, offsets = flat_bytes(batch["runs"])
@@ -182,7 +183,8 @@ class _Wave:
                     yield spans
                     # Later parcels of a large bucket need to meet only the first holders so far.
                     runs = np.frombuffer(held, layout)[unsettled & (bucket == open_bucket)]
-                    held, limit = bytearray(runs.tobytes()), 2 * max(_BUCKET_BYTES, runs.nbytes)
+                    held = bytearray(runs.tobytes())
+                    limit = 2 * max(self.bucket_bytes, len(held))
                 held += data[start:end].data
                 open_bucket = bucket
         if held:
@@ -195,12 +197,12 @@ class _Wave:
         return _span_columns(_spans(runs, run, place, self.window)), unsettled
 
 
-def _gathered(slabs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join small arrays of runs into ones of about a bucket's size."""
+def _gathered(slabs: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Join small arrays of runs into ones of at least this many bytes."""
     held = bytearray()
     for runs in slabs:
         held += runs.view(np.uint8).data
-        if len(held) >= _BUCKET_BYTES:
+        if len(held) >= size:
             yield np.frombuffer(held, runs.dtype)
             held = bytearray()
     if held:
