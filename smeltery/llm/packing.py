@@ -5,7 +5,9 @@ bounded size, and each group is packed on its own by first-fit decreasing.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from smeltery.llm import documents
-from smeltery.llm.arrays import binary_array, byte_strings, offsets_of, unroll
+from smeltery.llm.arrays import binary_array, byte_strings, flat_bytes, offsets_of, unroll
 from smeltery.llm.tasks import Columns, map_blocks, map_partitions, shuffle_partitions
 from smeltery.llm.vocabularies import read_vocabulary
 from smeltery.llm.word_cache import TOKEN, WordCache
 
 _PLACEMENT = ("sequence_id", "offset", "sequence_tokens", "padding")
 _SEQUENCES_PER_TASK = 2**36
-_WORDS_PER_CALL = 2**12
 
 
 def cut_documents(
@@ -158,17 +159,30 @@ class _Encoder:
         splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
         if tokenizer.normalizer or not splits_words or splitter.add_prefix_space:
             raise ValueError("the tokenizer must be byte-level, with no normaliser or added space")
+        added = tokenizer.get_added_tokens_decoder()
+        if any(it.lstrip or it.rstrip or set(it.content) & set(" .,") for it in added.values()):
+            raise ValueError("the tokenizer's added tokens must not reach across words")
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self._tokenizer = tokenizer
-        self._cache = WordCache()
+        self._cache = WordCache(b".,")
+        # A byte-level vocabulary spells each byte as one character.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills the cores.
         return self._cache.encode(texts, self._encode_words)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return byte_strings(binary_array(np.array(encoding.ids, TOKEN), offsets))
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Pass the words as running text, where they stay apart: each input has a fixed cost."""
+        data, limits = flat_bytes(pa.array(words, pa.binary()))
+        stretches = binary_array(data, limits[~self._cache.cuts(data)[limits]]).cast(pa.string())
+        inputs = stretches.to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), limits)
+        if offsets[-1] != len(ids):
+            raise ValueError("the tokenizer lacks a token for some byte")
+        return byte_strings(binary_array(ids, offsets))

@@ -5,6 +5,7 @@ Neither direction shuffles. The ids are those that the SentencePiece library giv
 """
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,14 +80,15 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self._transducer = Transducer(model)
-        self._cache = WordCache()
+        joined = re.findall("[A-Za-z]([.,])", " ".join(model.ids_of(Kind.NORMAL)))
+        self._cache = WordCache("".join(set(".,").difference(joined)).encode())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         marked = pc.binary_join_element_wise(_TEXT_START, texts.cast(pa.binary()), b"")
         ids, offsets = self._cache.encode(marked, self._encode_words)
         return list_array(ids.view(np.int32), offsets)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         opens_text = np.array([word.startswith(_TEXT_START) for word in words])
         inputs = [word.removeprefix(_TEXT_START).decode() for word in words]
         ids, offsets = self._transducer.encode(inputs, opens_text)

@@ -1,7 +1,7 @@
 """Tokenise each distinct word once, however often a worker meets it."""
 
-from collections.abc import Callable
-from itertools import batched
+from collections.abc import Callable, Sequence
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,54 +15,65 @@ _ENTRY_BYTES = 120
 _WORDS_PER_CALL = 2**13
 
 # Maps words to their ids, as bytes of ``TOKEN``.
-EncodeWords = Callable[[list[bytes]], list[bytes]]
+EncodeWords = Callable[[Sequence[bytes]], list[bytes]]
 
 
 class WordCache:
     """Encodes texts word by word, for tokenizers whose tokens never run from a word into a space.
 
-    A word includes the white space before it. Once the cache is full it keeps the half that it met
-    first, which is where the frequent words are.
+    A word includes the white space before it. ``marks`` are the punctuation marks that no token
+    joins to an ASCII letter before them; cutting those off leaves fewer distinct words. Once the
+    cache is full it keeps the three quarters that it met first, where the frequent words are.
     """
 
-    def __init__(self, max_bytes: int = 2**26):
+    def __init__(self, marks: bytes = b"", max_bytes: int = 2**27):
+        self._marks = marks
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
+        self._lasting = 0, 0  # How many entries, and bytes, are never dropped.
 
     def encode(self, texts: pa.Array, encode_words: EncodeWords) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_starts(data, offsets)
+        is_cut = self.cuts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         encoded = self._look_up(byte_strings(words.dictionary), encode_words)
         ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
         return ids.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _look_up(self, words: list[bytes], encode_words: EncodeWords) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for some in batched(missing, _WORDS_PER_CALL):
-            for at, ids in zip(some, encode_words([words[at] for at in some])):
-                self._known[words[at]] = encoded[at] = ids
-                self._bytes += _ENTRY_BYTES + len(words[at]) + len(ids)
-        if self._bytes > self._max_bytes:
-            while self._bytes > self._max_bytes / 2:
-                word, ids = self._known.popitem()
-                self._bytes -= _ENTRY_BYTES + len(word) + len(ids)
-        return encoded
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Before which bytes a new word starts. A cut too few never changes the ids.
 
+        A space starts one if it surely follows something other than a blank. Blanks outside ASCII,
+        and SentencePiece's mark for a space, all start with the byte C2, E1, E2 or E3.
+        """
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data == ord(" "))
+        last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+        ends_character = (last > ord(" ")) & (last < 0xC0)
+        is_cut[spaces] = ends_character & (second != 0xC2) & (third - np.uint8(0xE1) > 2)
+        for mark in self._marks:
+            marks = np.flatnonzero(data == mark)
+            is_cut[marks] = (data.take(marks - 1, mode="clip") | 0x20) - np.uint8(ord("a")) < 26
+        return is_cut
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The limits of all texts, and each space that surely follows something other than a blank.
+    def _look_up(self, words: list[bytes], encode_words: EncodeWords) -> list[bytes]:
+        encoded = list(map(self._known.get, words))
+        missing = [word for word, ids in zip(words, encoded) if ids is None]
+        fresh = list(chain.from_iterable(map(encode_words, batched(missing, _WORDS_PER_CALL))))
+        self._remember(missing, fresh)
+        in_order = iter(fresh)
+        return [next(in_order) if ids is None else ids for ids in encoded]
 
-    Blanks outside ASCII, and SentencePiece's mark for a space, all start with the byte C2, E1, E2
-    or E3. No cut is made after such a character; a cut too few never changes the ids.
-    """
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    maybe_blank = (last <= ord(" ")) | (second_last == 0xC2) | (third_last - np.uint8(0xE1) < 3)
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[spaces[~maybe_blank & (last < 0xC0)]] = True
-    is_start[offsets] = True
-    return np.flatnonzero(is_start)
+    def _remember(self, words: list[bytes], encoded: list[bytes]) -> None:
+        self._known.update(zip(words, encoded))
+        self._bytes += _ENTRY_BYTES * len(words) + sum(map(len, words + encoded))
+        if self._bytes <= 0.75 * self._max_bytes:
+            self._lasting = len(self._known), self._bytes
+        elif self._bytes > self._max_bytes:
+            entries, self._bytes = self._lasting
+            for _ in range(len(self._known) - entries):
+                self._known.popitem()
