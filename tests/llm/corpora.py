@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = """carried row_key text_key lot node component bucket tile slice place position words
-    is_null dropped shard hash count features label copies sample odd.name""".split()
+WORKING_NAMES = """carried row_key text_key lot node component bucket tile slice place position
+    words is_null dropped shard hash count features label copies sample odd.name""".split()
 
 
 def prose(words: int, seed: int, line_every: int = 0) -> str:

@@ -24,7 +24,8 @@ def by_counting(documents, min_length, min_documents):
 
     def stays(doc_id, key):
         largest = max((one for one in holders[key] if one is not None), default=None)
-        return len(key.decode()) < min_length or len(holders[key]) < min_documents or doc_id == largest
+        is_frequent = len(key.decode()) >= min_length and len(holders[key]) >= min_documents
+        return doc_id == largest or not is_frequent
 
     for doc_id, lines in split:
         kept = [line for line in lines if stays(doc_id, line.strip().lower())]

@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_DOCUMENTS, in_any_order, prose, rows_of, table
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOTS!", "1d10t5", "id!ot$", "іdіоtѕ", "ｉｄｉｏｔｓ", "ídïóts", "id\u200biots", "@idiots"]
+    "disguise",
+    ["IDIOTS!", "1d10t5", "id!ot$", "іdіоtѕ", "ｉｄｉｏｔｓ", "ídïóts", "id\u200biots", "@idiots"],
 )
 def test_disguises_fold_to_the_word(disguise):
     assert folded_words(disguise) == ["idiots"]
