@@ -1,7 +1,12 @@
 """Strict JSON parsing, and typed values from the text of JSON fields."""
 
+import threading
+
+from pyspark.sql import DataFrame
+
 from smeltery.functions.times import iso_text
 from smeltery.model.tables import COORDINATE, FLAG, MEASURE, TEXT, TIME
+from smeltery.runtime.session import overridden
 
 # What the text of a field must look like to be read as each type. Spark's casts alone would
 # also accept padding, "yes" and "no", and times without a zone.
@@ -13,14 +18,33 @@ _PATTERNS = {
     TIME: r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?Z",
 }
 
+# A longer exponent would keep the cast busy for minutes, and can only give zero or an overflow.
+_VANISHING = r"-?(?:(?:0|[1-9]\d*)(?:\.\d+)?[eE]-|0(?:\.0+)?[eE]\+?)0*[1-9]\d{4,}"
+
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_setting_in_use = threading.Lock()
+
 
 def parse_document(text: str) -> str:
-    """Parse text into a variant that :func:`document_value` can read.
+    """Parse text into a variant that :func:`document_value` can read."""
+    return f"try_parse_json({_enclosed(text)})"
 
-    Spark's parser stops after the first value and ignores the rest. Parsing the text as the
-    first of two array elements makes trailing garbage an error.
+
+def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add :func:`parse_document` of a column, but let the last of an object's repeated keys win.
+
+    Only a setting allows that. ``from_json`` reads it once, as the expression is made, so the
+    session is left as it was.
     """
-    return f"try_parse_json(concat('[', {text}, ',true]'))"
+    lenient = f"from_json({_enclosed(text)}, 'variant', {_STRICT_JSON})"
+    with _setting_in_use, overridden(rows.sparkSession, _REPEATED_KEYS_SETTING, "true"):
+        return rows.selectExpr("*", f"coalesce({parse_document(text)}, {lenient}) AS {name}")
+
+
+def _enclosed(text: str) -> str:
+    """Spark's parser ignores what follows the first value. Within an array, that is an error."""
+    return f"concat('[', {text}, ',true]')"
 
 
 def document_value(document: str, schema: str, *paths: str) -> str:
@@ -50,7 +74,10 @@ def typed_value(text: str, kind: str) -> str:
     """Field text as a value of a declared type; null if it does not fit."""
     if kind == TEXT:
         return text
-    return rf"try_cast(regexp_extract({text}, r'\A(?:{_PATTERNS[kind]})\z', 0) AS {kind})"
+    value = rf"try_cast(regexp_extract({text}, r'\A(?:{_PATTERNS[kind]})\z', 0) AS {kind})"
+    if _PATTERNS[kind] != _NUMBER:
+        return value
+    return rf"coalesce({value}, if({text} RLIKE r'\A{_VANISHING}\z', cast(0 AS {kind}), NULL))"
 
 
 def is_readable(text: str, kind: str) -> str:

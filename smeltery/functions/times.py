@@ -6,8 +6,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-# The first and last millisecond of the years 1 to 9999.
-_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+# A timestamp is a 64-bit count of microseconds.
+_LAST_MILLIS = (2**63 - 1) // 1000
 
 
 def epoch_micros(moment: datetime) -> int:
@@ -61,9 +61,9 @@ def cut_to_millis(time: str) -> str:
 
 
 def from_epoch_millis(millis: str) -> str:
-    """Epoch milliseconds as a timestamp; null if they lie outside the calendar."""
-    in_calendar = f"{millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS}"
-    return f"if({in_calendar}, timestamp_millis({millis}), NULL)"
+    """Epoch milliseconds as a timestamp; null beyond the 290,000 years that one can hold."""
+    fits = f"{millis} >= {-_LAST_MILLIS} AND {millis} <= {_LAST_MILLIS}"
+    return f"if({fits}, timestamp_millis({millis}), NULL)"
 
 
 def seconds_between(start: str, end: str) -> str:

@@ -9,8 +9,6 @@ COORDINATE = "decimal(19,8)"
 TIME = "timestamp"
 FLAG = "boolean"
 
-TOPIC_PREFIX = "ops.raw."
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -43,10 +41,6 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    @property
-    def topic(self) -> str:
-        return TOPIC_PREFIX + self.name
-
 
 _ENTITIES = (
     Table(

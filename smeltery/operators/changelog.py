@@ -89,10 +89,10 @@ def upsert_records(delta: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def record_values(records: DataFrame, schema: str) -> DataFrame:
-    """The rows that upsert records hold. Null values hold none."""
+def record_values(records: DataFrame, schema: str, *kept: str) -> DataFrame:
+    """The rows that upsert records hold, after some of their own columns. Null values hold none."""
     row = F.from_json("record_value", schema, RECORD_FORMAT)
-    return records.where("record_value IS NOT NULL").select(F.inline(F.array(row)))
+    return records.where("record_value IS NOT NULL").select(*kept, F.inline(F.array(row)))
 
 
 def compact_log(

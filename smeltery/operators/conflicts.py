@@ -5,14 +5,16 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from smeltery.operators.components import connected_components, with_root
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
+from smeltery.operators.latest import first_rows
 from smeltery.runtime.scratch import materialise
 
 INSERTED = "inserted"
 
-# Offers still undecided after this many passes form chains, which are then settled in order,
-# this many offers at a time.
+# Offers still undecided after this many passes form chains. These are settled side by side,
+# each in order and this many offers at a time.
 _PASSES_BEFORE_CHAINS = 2
 _CHAIN_STEP = 500_000
 
@@ -59,13 +61,25 @@ def _winners(candidates: DataFrame, columns: list[str]) -> list[DataFrame]:
     """The candidates that get inserted. Each pass finds some, and removes those they block."""
     winners, undecided = [], materialise(candidates)
     while not undecided.isEmpty():
+        if len(winners) == _PASSES_BEFORE_CHAINS:
+            undecided = materialise(_with_chain(undecided, columns))
         is_chained = len(winners) >= _PASSES_BEFORE_CHAINS and len(winners) % 2 == 0
         settle = _earliest_in_order if is_chained else _first_for_both_values
-        winners.append(materialise(settle(undecided, columns)))
+        winners.append(materialise(settle(undecided, columns).select(*columns, "_turn")))
         undecided = materialise(_not_blocked(undecided, winners[-1].select(*columns)))
     return winners
 
 
+def _with_chain(undecided: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``_chain``, which candidates share if shared values connect them. Others never clash."""
+    links = (
+        lookup(undecided, summarise(undecided, [column], _first="min(_turn)"), column, column)
+        for column in columns
+    )
+    chains = connected_components(union_all(links).select("_turn", "_first"))
+    return with_root(undecided, chains, "_turn", "_chain")
+
+
 def _first_for_both_values(undecided: DataFrame, columns: list[str]) -> DataFrame:
     """A candidate that comes first for each of its values wins, whatever happens to the others."""
     leading = undecided
@@ -77,17 +91,20 @@ def _first_for_both_values(undecided: DataFrame, columns: list[str]) -> DataFram
 
 
 def _earliest_in_order(undecided: DataFrame, columns: list[str]) -> DataFrame:
-    """The winners among a bounded number of earliest candidates, whom no later one can affect."""
+    """The winners among each chain's earliest candidates, whom no later one can affect."""
 
     def offer_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
+        chain, taken = None, set()
         for batch in batches:
             wins = []
-            for offer in batch.select(columns).to_pylist():
-                claims = {claim for claim in offer.items() if claim[1] is not None}
+            for offer in batch.to_pylist():
+                if offer["_chain"] != chain:
+                    chain, taken = offer["_chain"], set()
+                claims = {(name, offer[name]) for name in columns if offer[name] is not None}
                 wins.append(taken.isdisjoint(claims))
                 if wins[-1]:
                     taken |= claims
             yield batch.filter(pa.array(wins, pa.bool_()))
 
-    return undecided.orderBy("_turn").limit(_CHAIN_STEP).mapInArrow(offer_each, undecided.schema)
+    earliest = first_rows(undecided, ["_chain"], ["_turn"], _CHAIN_STEP, "_place").drop("_place")
+    return earliest.sortWithinPartitions("_chain", "_turn").mapInArrow(offer_each, earliest.schema)

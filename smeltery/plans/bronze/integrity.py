@@ -4,17 +4,18 @@ The tables are stacked and handled together, so the change log is parsed once, n
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.json_values import field_text, typed_value
 from smeltery.functions.labels import is_one_of, literals
-from smeltery.functions.times import SECONDS_PER_HOUR, seconds_between
+from smeltery.functions.times import SECONDS_PER_HOUR, epoch_micros, seconds_between
 from smeltery.model.tables import TABLES, TIME, Table
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_by_key
-from smeltery.runtime.scratch import materialise
+from smeltery.runtime.scratch import materialise, scratch_space
 from smeltery.sources import envelopes
 from smeltery.sources.envelopes import CHANGE_ORDER, IS_DELETE
 from smeltery.sources.folder import Source
@@ -49,7 +50,11 @@ def _last_known_keys(source: Source) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every foreign key of a current row that names no current row, and if that was deleted."""
-    rows = materialise(_last_known_keys(Source(spark, source_dir)))
+    with scratch_space(spark) as keep:
+        return keep(_dangling_keys(materialise(_last_known_keys(Source(spark, source_dir)))))
+
+
+def _dangling_keys(rows: DataFrame) -> DataFrame:
     keys = rows.where("NOT gone").selectExpr(
         "table_name", "id", "posexplode(parent_ids) AS (place, missing_id)"
     )
@@ -134,11 +139,13 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def source_freshness(spark: SparkSession, source_dir: str, stale_hours: int = 24) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, source_dir: str, stale_hours: int = 24, as_of: datetime | None = None
+) -> DataFrame:
     """When each feed first and last stored a row in each table, and whether it has gone silent.
 
-    Silence is measured against the table's newest row, so a stalled feed stands out from a pause
-    of the whole source.
+    Silence lasts until ``as_of``. By default that is the newest row of any table; give the present
+    time to notice that the whole source has stopped.
     """
     source = Source(spark, source_dir)
     changed = envelopes.usable(source.parsed).selectExpr(
@@ -152,6 +159,9 @@ def source_freshness(spark: SparkSession, source_dir: str, stale_hours: int = 24
         first_stored="min(ingest_timestamp)",
         last_stored="max(ingest_timestamp)",
     ).where("last_stored IS NOT NULL")
-    silence = seconds_between("last_stored", "max(last_stored) OVER (PARTITION BY table_name)")
+    feeds = materialise(feeds)
+    (newest,) = feeds.selectExpr("coalesce(unix_micros(max(last_stored)), 0)").first()
+    now = epoch_micros(as_of) if as_of else newest
+    silence = seconds_between("last_stored", f"timestamp_micros({now})")
     is_stale = f"{silence} > {stale_hours * SECONDS_PER_HOUR}"
     return derive(feeds, silent_sec=silence, is_stale=is_stale)

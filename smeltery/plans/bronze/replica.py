@@ -1,85 +1,147 @@
 """Keyed copies of source tables that change records are applied to.
 
-Each stored row remembers the change that wrote it, and deletes are remembered too. So changes
-can be applied in any order and any number of times without reading the table first.
+Each stored row remembers the change that wrote it, and deletes are remembered too. So changes can
+be applied in any order and any number of times. A landed row counts as older than every change,
+whenever its file arrives.
 """
 
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from smeltery.model.tables import TABLES
-from smeltery.operators.changelog import CHANGE, DELETED, UPDATED, without_deletes
-from smeltery.operators.joins import referring_to, without_keys
+from smeltery.operators.changelog import CHANGE, DELETED, UPDATED
+from smeltery.operators.frames import derive, union_all
+from smeltery.operators.joins import referring_to
+from smeltery.operators.latest import one_per_id
 from smeltery.plans.impact import Impact
 from smeltery.runtime.session import concurrently
+from smeltery.sinks import indexes
 from smeltery.sinks.layout import Layout
+from smeltery.sinks.ledger import Ledger
 from smeltery.sinks.warehouse import Draft, Snapshot
 from smeltery.sources import envelopes
+from smeltery.sources.envelopes import CHANGE_ORDER, Batch
 from smeltery.sources.folder import Source
-from smeltery.sources.tables import Tables
 
-# Whole tables: the landed rows are copied in before any change is applied.
 BRONZE = "bronze"
 
 
 def keyed_layout(layer: str, name: str) -> Layout:
     """A table with one row per id, where the later change wins however late it is written."""
-    return Layout(f"{layer}/{name}", sort=("id",), key=("id",), version=envelopes.CHANGE_ORDER)
-
-
-def copy_landed_rows(draft: Draft, source: Source) -> None:
-    """Start each missing Bronze table from its landed rows."""
-
-    def copy(name: str) -> None:
-        layout = keyed_layout(BRONZE, name)
-        if TABLES[name].has_file:
-            draft.replace(layout, _as_unchanged(source.landed[name]))
-        else:
-            draft.declare(layout, envelopes.change_schema(TABLES[name]))
-
-    missing = [name for name in TABLES if keyed_layout(BRONZE, name).name not in draft]
-    concurrently(draft.spark, copy, missing)
-
-
-def apply_changes(draft: Draft, layer: str, batch: envelopes.Batch) -> dict[str, DataFrame]:
-    """Upsert a batch's changes. Returns, per changed table, each id's latest change in it."""
-
-    def apply(name: str) -> tuple[str, DataFrame]:
-        change = f"if({envelopes.IS_DELETE}, '{DELETED}', '{UPDATED}') AS {CHANGE}"
-        delta = envelopes.latest_changes(batch.changes(name)).selectExpr("*", change)
-        return name, draft.upsert(keyed_layout(layer, name), delta).drop(CHANGE)
-
-    return dict(concurrently(draft.spark, apply, batch.changed))
-
+    return Layout(
+        f"{layer}/{name}",
+        sort=("id",),
+        key=("id",),
+        version=CHANGE_ORDER,
+        keeps_deletes=True,
+        bucketed_by="id",
+    )
 
-def apply_over_landed_files(
-    draft: Draft, layer: str, batch: envelopes.Batch, source: Source
-) -> Impact:
-    """Apply a batch to a layer that holds only changes, and is read on top of the landed files.
 
-    Jobs that keep such a layer as their state never have to copy those files.
+def as_delta(changes: DataFrame) -> DataFrame:
+    """Each id's latest change, marked as an update or a delete."""
+    change = f"if({envelopes.IS_DELETE}, '{DELETED}', '{UPDATED}') AS {CHANGE}"
+    return envelopes.latest_changes(changes).selectExpr("*", change)
+
+
+class Replica:
+    """Copies of some source tables under one layer. Applying changes reads none of them."""
+
+    def __init__(self, source: Source, layer: str, names: Iterable[str] = TABLES):
+        self.source = source
+        self.layer = layer
+        self.names = sorted(names)
+        self._ledger = Ledger(f"ledgers/{layer}/landed_files")
+
+    def layout(self, name: str) -> Layout:
+        return keyed_layout(self.layer, name)
+
+    def start_over(self, draft: Draft) -> set[str]:
+        """Forget all rows. The copies will start from the files that have landed by now."""
+        for prefix in (f"{self.layer}/", self._ledger.table):
+            draft.drop(prefix)
+        files = [file for name in self.names for file in self.source.landed_files(name)]
+        self._ledger.add(draft, files)
+        draft.marks[self._ledger.table] = True
+        return set(files)
+
+    def open(self, draft: Draft) -> dict[str, DataFrame]:
+        """Make any missing copies. Returns the rows of newer files, which must be applied."""
+        has_started = self._ledger.table in draft.marks
+        known = self._ledger.paths(draft) if has_started else self.start_over(draft)
+        files = {name: set(self.source.landed_files(name)) for name in self.names}
+
+        def landed(name: str, some_files: set[str]) -> DataFrame:
+            return _as_unchanged(self.source.rows_in_files(name, some_files))
+
+        def copy(name: str) -> None:
+            if files[name] & known:
+                draft.replace(self.layout(name), one_per_id(landed(name, files[name] & known)))
+            else:
+                draft.declare(self.layout(name), envelopes.change_schema(TABLES[name]))
+
+        missing = [name for name in self.names if self.layout(name).name not in draft]
+        concurrently(draft.spark, copy, missing)
+        late = {name: files[name] - known for name in self.names if files[name] - known}
+        self._ledger.add(draft, sorted(set().union(*late.values())))
+        return {name: landed(name, late[name]) for name in late}
+
+    def apply(
+        self, draft: Draft, batch: Batch | None, landed: Mapping[str, DataFrame] | None = None
+    ) -> dict[str, DataFrame]:
+        """Upsert changes and newly landed rows. Returns the stored delta of each changed table."""
+        offers = {name: [rows] for name, rows in (landed or {}).items()}
+        changed = set(batch.changed if batch else ()).intersection(self.names)
+
+        def apply(name: str) -> tuple[str, DataFrame]:
+            added = self.added_columns(draft, name)
+            parts = offers.get(name, []) + ([batch.changes(name, added)] if name in changed else [])
+            rows = union_all(parts)
+            absent = {column: "string(NULL)" for column in added if column not in rows.columns}
+            return name, self._upsert(draft, name, as_delta(derive(rows, **absent)))
+
+        return dict(concurrently(draft.spark, apply, sorted(changed.union(offers))))
+
+    def added_columns(self, snapshot: Snapshot, name: str) -> dict[str, str]:
+        """The columns that a copy has beyond the declared ones, and the field that each holds."""
+        return snapshot.marks.get(f"added_columns/{self.layer}/{name}", {})
+
+    def widen(self, draft: Draft, name: str, rows: DataFrame, added: Mapping[str, str]) -> None:
+        """Replace a copy by one with more columns, which later changes then fill too."""
+        draft.replace(self.layout(name), rows)
+        draft.marks[f"added_columns/{self.layer}/{name}"] = dict(added)
+
+    def _upsert(self, draft: Draft, name: str, delta: DataFrame) -> DataFrame:
+        return draft.upsert(self.layout(name), delta)
+
+
+class JobState(Replica):
+    """A job's own copies, from which it derives other tables.
+
+    A change is first compared with the stored row of its id, and written only if it wins. So late
+    and repeated changes cause no further work, and the copies can have indexes.
     """
-    deltas = apply_changes(draft, layer, batch)
-
-    def rewritten(name: str) -> DataFrame:
-        # A late change loses to a newer one from an earlier batch. Older files need not be read.
-        versions = draft.read_unmerged(keyed_layout(layer, name).name)
-        recent = versions.where(f"ts_ms >= {batch.topics[name].oldest_ms}")
-        return without_deletes(envelopes.latest_changes(referring_to(recent, deltas[name], "id")))
-
-    before, after = (_over_landed_files(at, layer, source) for at in (draft.before, draft))
-    return Impact(before, after, deltas, Tables(rewritten))
-
-
-def _over_landed_files(snapshot: Snapshot, layer: str, source: Source) -> Tables:
-    def overlay(name: str) -> DataFrame:
-        landed = _as_unchanged(source.landed.with_copies(name))
-        stored = keyed_layout(layer, name).name
-        if stored not in snapshot:
-            return landed
-        applied = snapshot.read_with_deletes(stored)
-        return without_keys(landed, applied, ["id"]).unionByName(without_deletes(applied))
 
-    return Tables.from_copies(overlay)
+    def layout(self, name: str) -> Layout:
+        return replace(super().layout(name), version=())
+
+    def follow(
+        self, draft: Draft, batch: Batch | None, landed: Mapping[str, DataFrame] | None = None
+    ) -> Impact:
+        """Like :meth:`apply`, but describes what that did to the tables."""
+        before = indexes.stored_tables(draft.frozen(), self.layer)
+        deltas = self.apply(draft, batch, landed)
+        return Impact(before, indexes.stored_tables(draft, self.layer), deltas)
+
+    def _upsert(self, draft: Draft, name: str, delta: DataFrame) -> DataFrame:
+        stored, version = self.layout(name).name, f"struct({', '.join(CHANGE_ORDER)})"
+        near = draft.in_buckets(stored, draft.buckets_of(stored, delta.select("id")))
+        versions = near.read_with_deletes(stored).selectExpr("id", f"{version} AS _held")
+        held = referring_to(versions, delta, "id")
+        winners = delta.join(held, "id", "left").where(f"_held IS NULL OR {version} > _held")
+        return indexes.upsert(draft, self.layout(name), winners.drop("_held"))
 
 
 def _as_unchanged(landed: DataFrame) -> DataFrame:

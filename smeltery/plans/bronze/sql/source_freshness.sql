@@ -10,7 +10,6 @@ WITH per_feed AS (
     GROUP BY ALL
 )
 SELECT *,
-    (epoch_us(max(last_stored) OVER (PARTITION BY table_name)) - epoch_us(last_stored)) / 1e6
-        AS silent_sec,
+    (epoch_us(max(last_stored) OVER ()) - epoch_us(last_stored)) / 1e6 AS silent_sec,
     silent_sec > 24 * 3600 AS is_stale
 FROM per_feed

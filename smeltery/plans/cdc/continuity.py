@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.functions.json_values import canonical_text, field_texts
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.running import Total, running_totals
-from smeltery.runtime.scratch import reusable
+from smeltery.runtime.scratch import materialise, reusable
 from smeltery.sources import envelopes
 from smeltery.sources.envelopes import CHANGE_ORDER, DELETE, UPDATE
 from smeltery.sources.folder import Source
 
+_ROW = ["id", "table_name"]
+
 _GAP = f"""
     CASE
         WHEN previous IS NULL THEN 'never_created'
@@ -27,7 +29,9 @@ def cdc_continuity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the updates and deletes that do not continue from the row's previous change.
 
     Changes are taken in the order they were made, redeliveries once. A landed row shows that its
-    id existed, but is not compared, since it may already reflect later changes.
+    id existed, but is not compared, since it may already reflect later changes. The order within
+    a millisecond is unknown, so a change may continue from any other of its own millisecond, or
+    from any of the row's previous one.
     """
     source = Source(spark, source_dir)
     changes = derive(envelopes.usable(source.parsed), digest=_digest("image")).selectExpr(
@@ -44,13 +48,30 @@ def cdc_continuity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
         record_offset="min(record_offset)",
     )
     previous = {"previous": Total("max", "struct(ts_ms, record_offset, op, leaves)")}
-    chained = running_totals(reusable(distinct), ["id", "table_name"], CHANGE_ORDER, previous)
+    chained = materialise(running_totals(reusable(distinct), _ROW, CHANGE_ORDER, previous))
     judged = derive(chained.where(f"op IN ('{UPDATE}', '{DELETE}')"), gap=_GAP)
-    return judged.where("gap IS NOT NULL").select(
+    return _in_any_order(judged.where("gap IS NOT NULL"), chained).select(
         "table_name", "id", "record_offset", "ts_ms", "op", "gap"
     )
 
 
+def _in_any_order(gaps: DataFrame, chained: DataFrame) -> DataFrame:
+    """The gaps that no other order within a millisecond would close."""
+    moment = [*_ROW, "ts_ms"]
+    moments = summarise(chained, moment, earlier="min_by(previous, record_offset)")
+    follows_landed_row = "earlier IS NOT NULL AND earlier.ts_ms IS NULL"
+    gaps = gaps.join(moments, moment).where(f"NOT ({follows_landed_row})")
+    states = summarise(
+        derive(chained, expects="leaves", left_at="ts_ms"),
+        state := [*_ROW, "expects", "left_at"],
+        only_by="if(count(*) = 1, min(record_offset), NULL)",
+    )
+    for left_at in ("ts_ms", "earlier.ts_ms"):
+        matched = derive(gaps, left_at=left_at).join(derive(states, found="true"), state, "left")
+        gaps = matched.where("found IS NULL OR only_by = record_offset").drop("found", "only_by")
+    return gaps
+
+
 def _digest(row: str) -> str:
     """A digest of the typed values of a JSON row, however they are spelled; null without a row."""
     value = canonical_text("texts[declared.key]", "declared.value")

@@ -8,7 +8,11 @@ WITH images AS (
         if(op = 'd', image, old_row) AS expects, if(op = 'd', NULL, image) AS leaves
     FROM images GROUP BY ALL
 ), judged AS (
-    SELECT table_name, id, record_offset, ts_ms, op,
+    SELECT table_name, id, record_offset, ts_ms, op, expects, was_landed,
+        max(ts_ms) OVER (
+            PARTITION BY table_name, id ORDER BY ts_ms
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS earlier_ms,
         CASE
             WHEN lag(op) OVER in_order IS NULL THEN if(was_landed, NULL, 'never_created')
             WHEN lag(op) OVER in_order = 'd' THEN 'already_deleted'
@@ -20,4 +24,12 @@ WITH images AS (
         USING (table_name, id)
     WINDOW in_order AS (PARTITION BY table_name, id ORDER BY ts_ms, record_offset)
 )
-SELECT * FROM judged WHERE op IN ('u', 'd') AND gap IS NOT NULL
+SELECT table_name, id, record_offset, ts_ms, op, gap
+FROM judged j
+WHERE op IN ('u', 'd') AND gap IS NOT NULL AND (earlier_ms IS NOT NULL OR was_landed IS NULL)
+    AND NOT EXISTS (
+        FROM steps s
+        WHERE s.table_name = j.table_name AND s.id = j.id AND s.record_offset <> j.record_offset
+            AND s.ts_ms IN (j.ts_ms, j.earlier_ms)
+            AND j.expects IS NOT NULL AND s.leaves IS NOT DISTINCT FROM j.expects
+    )

@@ -11,9 +11,14 @@ Comparing all detections in a crowded spot would be quadratic. Three exact short
 - Each target holds back one *spare* detection, from its most crowded spot. Only one of a link's
   pairs can be spare against spare, so the search never has to look for those.
 - A detection is compared with a group's only if their bounding box in a cell is within reach.
+
+Crowded cells are searched on a finer grid, and salted. Before that, rounds compare their targets
+only within ever larger random classes and merge those that link, so that the full search finds most
+of a crowd in one group already.
 """
 
 import math
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +46,10 @@ _SEARCH_GRID = [
     *(Axis(name, 8 * MAX_KM, MAX_KM * _MARGIN) for name in "xyz"),
     Axis("micros", 4 * MAX_MICROS, MAX_MICROS * _MARGIN),
 ]
+_FINE_GRID = [Axis(name, 2 * reach, reach) for name, _, reach in _SEARCH_GRID]
+
+# A cell with more points than this is crowded, and is dealt out in shares of about this many.
+_CROWD = 512
 
 _FIX = "struct(micros, lat, lon)"
 
@@ -83,9 +92,40 @@ def _tracks(points: DataFrame) -> DataFrame:
         company.where("sightings = 1"), ["target_id"], spare="max_by(fix, struct(crowd, fix))"
     )
     labelled = lookup(points, spares, "target_id", "target_id", "left")
-    labelled = derive(labelled, fix=_FIX, is_spare=f"spare <=> {_FIX}")
-    links = _measured_links(reusable(with_root(labelled, groups, "target_id", "grp")))
-    return connected_components(groups.union(links))
+    labelled = reusable(derive(labelled, fix=_FIX, is_spare=f"spare <=> {_FIX}"))
+    counts = summarise(in_home_cell(points, _SEARCH_GRID), ["cell"], crowd="count(*)")
+    crowded = materialise(counts.where(f"crowd > {_CROWD}"))
+    (shares,) = crowded.selectExpr(f"ceil(max(crowd) / {_CROWD})").first()
+
+    if shares:
+        in_crowds = materialise(_in_cells(labelled, crowded, "left_semi"))
+        for classes in takewhile(lambda n: n > 1, (shares >> shift for shift in count(0, 2))):
+            sample = materialise(with_root(in_crowds, groups, "target_id", "grp"))
+            salted = derive(sample, salt=f"pmod(xxhash64(target_id, {classes}), {classes})")
+            pairs = _pairs(in_reachable_cells(salted, _FINE_GRID), in_home_cell(salted, _FINE_GRID))
+            groups = connected_components(groups.union(materialise(_links(pairs))))
+
+    grouped = reusable(derive(with_root(labelled, groups, "target_id", "grp"), salt="0L"))
+    sparse = _in_cells(grouped, crowded, "left_anti") if shares else grouped
+    pairs = _pairs(in_reachable_cells(grouped, _SEARCH_GRID), in_home_cell(sparse, _SEARCH_GRID))
+    if shares:
+        pairs = pairs.unionByName(_pairs_in_crowds(grouped, crowded, shares))
+    return connected_components(groups.union(materialise(_links(pairs))))
+
+
+def _in_cells(points: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+    return in_home_cell(points, _SEARCH_GRID).join(cells, "cell", how).drop("cell")
+
+
+def _pairs_in_crowds(points: DataFrame, crowded: DataFrame, shares: int) -> DataFrame:
+    """Deal each crowd out in shares, and send every point nearby to each share."""
+    crowds = _in_cells(points, crowded, "left_semi")
+    salted = derive(crowds, salt=f"pmod(xxhash64(target_id), {shares})")
+    residents = in_home_cell(salted, _FINE_GRID)
+    nearby = in_reachable_cells(points, _SEARCH_GRID).join(crowded, "cell", "left_semi")
+    visitors = in_reachable_cells(nearby.drop("cell", "salt").distinct(), _FINE_GRID)
+    dealt = lookup(visitors, residents.select("cell", "salt").distinct(), "cell", "cell")
+    return _pairs(dealt, residents)
 
 
 def _in_company(points: DataFrame) -> DataFrame:
@@ -117,11 +157,11 @@ def _coincide(fix: str, other: str) -> str:
     return f"(abs({fix}.micros - {other}.micros) <= {MAX_MICROS} AND {km} <= {MAX_KM})"
 
 
-def _measured_links(points: DataFrame) -> DataFrame:
-    """The pairs of linked targets that lie in different groups."""
-    block = ["cell", "other_grp", "other_is_spare"]
-    residents = in_home_cell(points, _SEARCH_GRID).selectExpr(
-        "cell", *(f"{name} AS other_{name}" for name in points.columns)
+def _pairs(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """The coinciding points of different groups, among those that share ``cell`` and ``salt``."""
+    place, block = ["cell", "salt"], ["cell", "salt", "other_grp", "other_is_spare"]
+    others = residents.selectExpr(
+        *place, *(f"{name} AS other_{name}" for name in residents.drop(*place).columns)
     )
     bounds = {
         f"{end}_{axis.column}": f"{end}(other_{axis.column})"
@@ -132,13 +172,17 @@ def _measured_links(points: DataFrame) -> DataFrame:
         f"{name} >= min_{name} - {reach}D AND {name} <= max_{name} + {reach}D"
         for name, _, reach in _SEARCH_GRID
     )
-    pairs = (
-        in_reachable_cells(points.where("NOT is_spare"), _SEARCH_GRID)
-        .join(summarise(residents, block, **bounds), "cell")
+    return (
+        visitors.where("NOT is_spare")
+        .join(summarise(others, block, **bounds), place)
         .where(f"{is_near_box} AND if(other_is_spare, grp <> other_grp, grp < other_grp)")
-        .join(residents, block)
+        .join(others, block)
         .where(_coincide("fix", "other_fix"))
     )
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    """The pairs of targets that these pairs of points link."""
     both = "target_id, other_target_id"
     links = summarise(
         derive(pairs, one=f"least({both})", other=f"greatest({both})"),

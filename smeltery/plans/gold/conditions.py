@@ -7,8 +7,9 @@ from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
 from smeltery.operators.running import Total
 from smeltery.operators.temporal import asof_join, totals_as_of
+from smeltery.plans.gold.view import Link
 from smeltery.plans.impact import Impact
-from smeltery.runtime.scratch import materialise
+from smeltery.runtime.scratch import reusable
 from smeltery.sources.tables import Tables
 
 # SQL for what the scores read from the ``weather`` and ``interference`` structs. A missing
@@ -34,6 +35,11 @@ def with_weather(events: DataFrame, tables: Tables) -> DataFrame:
     return asof_join(events, ["region_id"], weather=weather_history(tables))
 
 
+def weather_where(table: str) -> Link:
+    """Only the weather of the regions that occur in another input is needed."""
+    return Link("weather_events", "region_id", table, "region_id")
+
+
 def in_known_region(events: DataFrame, tables: Tables) -> DataFrame:
     """Keep events whose region exists, and add its ``terrain_type`` and ``region_label``."""
     regions = tables["regions"].selectExpr("id", "terrain_type", "classification AS region_label")
@@ -55,21 +61,27 @@ def under_changed_weather(impact: Impact, stored: DataFrame, anchor: str) -> Dat
         return stored.select(anchor).limit(0)
     # Gold times are cut to milliseconds, so a change counts from the start of its millisecond.
     changed = derive(
-        impact.touched("weather_events"),
+        impact.touched("weather_events").select("region_id", "event_time", "id"),
         changed_at="event_time",
         event_time=cut_to_millis("event_time"),
     )
     earliest = summarise(changed, ["region_id"], since="min(event_time)")
+    (first_micros,) = changed.selectExpr("unix_micros(min(event_time))").first()
+    if first_micros is None:
+        return stored.select(anchor).limit(0)
 
     def from_earliest(rows: DataFrame) -> DataFrame:
-        return lookup(rows, earliest, "region_id", "region_id").where("event_time >= since")
+        # As a constant, the time lets the scans skip older files.
+        recent = rows.where(f"event_time >= timestamp_micros({first_micros})")
+        return lookup(recent, earliest, "region_id", "region_id").where("event_time >= since")
 
-    weather = from_earliest(weather_history(impact.after))
+    reports = impact.after.matching("weather_events", "region_id", changed.select("region_id"))
+    weather = from_earliest(reports.select("region_id", "event_time", "id"))
     settled = lookup(weather, changed.select("id"), "id", how="left_anti")
     rows = from_earliest(stored).selectExpr(f"{anchor} AS id", "region_id", "event_time")
     latest = totals_as_of(
-        materialise(rows),
-        materialise(union_all([changed, derive(settled, settled_at="event_time")])),
+        reusable(rows),
+        reusable(union_all([changed, derive(settled, settled_at="event_time")])),
         ["region_id"],
         {name: Total("max", name) for name in ("changed_at", "settled_at")},
     )

@@ -1,12 +1,14 @@
 """Engagement analysis: the after-action review of each engagement under its conditions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from smeltery.functions.decimals import Exact
 from smeltery.functions.times import cut_to_millis
 from smeltery.model.tables import MEASURE
 from smeltery.operators.frames import derive, summarise, union_all
-from smeltery.operators.joins import lookup, referring_to
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import EVENT_ORDER
 from smeltery.operators.temporal import asof_join
 from smeltery.plans.gold.conditions import (
@@ -16,6 +18,7 @@ from smeltery.plans.gold.conditions import (
     IS_MOUNTAIN,
     in_known_region,
     under_changed_weather,
+    weather_where,
     whereabouts,
     with_weather,
 )
@@ -34,10 +37,9 @@ _SCORES = ("adjusted_hit_probability", "impact_factor")
 _REVIEW_COLUMNS = ("engagement_id", *_PARTIES, "region_id", "result", *_SCORES)
 
 
-def _per_unit(interference: DataFrame, tables: Tables) -> DataFrame:
+def _per_unit(interference: DataFrame, sensors: DataFrame) -> DataFrame:
     """Interference reaches a unit through any of its sensors."""
-    sensors = tables["sensors"].select("id", "unit_id")
-    per_unit = lookup(interference, sensors, "target_sensor_id")
+    per_unit = lookup(interference, sensors.select("id", "unit_id"), "target_sensor_id")
     return per_unit.select("unit_id", *EVENT_ORDER, "effect")
 
 
@@ -51,7 +53,7 @@ def engagements_in_context(tables: Tables) -> DataFrame:
         derive(engagements, unit_id="attacker_id"),
         ["unit_id"],
         position=whereabouts(tables),
-        interference=reusable(_per_unit(tables.with_copies("cyber_ew_events"), tables)),
+        interference=reusable(_per_unit(tables.with_copies("cyber_ew_events"), tables["sensors"])),
     ).select(*engagements.columns, "position.region_id", "interference")
     placed = in_known_region(with_weather(reusable(located), tables), tables)
     return derive(
@@ -76,19 +78,21 @@ def engagement_history(tables: Tables) -> DataFrame:
 
 
 def _reach(impact: Impact, stored: DataFrame) -> list[DataFrame]:
+    interference = impact.touched("cyber_ew_events")
+    hit_sensors = impact.after.matching("sensors", "id", interference.select("target_sensor_id"))
     causes = [
         impact.touched("unit_status_updates"),
         impact.children("unit_status_updates", "region_id", "regions"),
-        _per_unit(impact.touched("cyber_ew_events"), impact.after),
+        _per_unit(interference, hit_sensors),
     ]
     # These can only affect what their unit did afterwards.
     moments = union_all(rows.select("unit_id", "event_time") for rows in causes)
     earliest = summarise(moments, ["unit_id"], since="min(event_time)")
-    engagements = impact.after.with_copies("engagement_events")
-    later = lookup(engagements, earliest, "attacker_id", "unit_id").where("event_time >= since")
+    by_attacker = partial(impact.after.matching, "engagement_events", "attacker_id")
+    engagements = lookup(by_attacker(moments.select("unit_id")), earliest, "attacker_id", "unit_id")
     return [
-        later.select("id"),
-        referring_to(engagements, impact.touched("sensors"), "attacker_id", "unit_id").select("id"),
+        engagements.where("event_time >= since").select("id"),
+        by_attacker(impact.changed_values("sensors", "unit_id")).select("id"),
         impact.children("engagement_events", "weapon_id", "weapons").select("id"),
         under_changed_weather(impact, stored, "engagement_id"),
     ]
@@ -110,8 +114,11 @@ ENGAGEMENTS = View(
             Link("unit_status_updates", "unit_id", "engagement_events", "attacker_id"),
             Link("sensors", "unit_id", "engagement_events", "attacker_id"),
         ),
-        (Link("cyber_ew_events", "target_sensor_id", "sensors", "id"),),
+        (
+            Link("cyber_ew_events", "target_sensor_id", "sensors", "id"),
+            weather_where("unit_status_updates"),
+        ),
     ),
-    shared=("regions", "weather_events"),
+    shared=("regions",),
     reach=_reach,
 )

@@ -15,6 +15,7 @@ from smeltery.plans.gold.conditions import (
     WIND_KMH,
     in_known_region,
     units_under_changed_conditions,
+    weather_where,
     whereabouts,
     with_weather,
 )
@@ -78,6 +79,7 @@ LOGISTICS = View(
     logistics_readiness,
     anchor="unit_id",
     anchored={"supply_status": "unit_id", "unit_status_updates": "unit_id"},
-    shared=("regions", "weather_events"),
+    linked=((weather_where("unit_status_updates"),),),
+    shared=("regions",),
     reach=units_under_changed_conditions,
 )

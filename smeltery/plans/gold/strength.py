@@ -15,6 +15,7 @@ from smeltery.plans.gold.conditions import (
     WIND_KMH,
     in_known_region,
     units_under_changed_conditions,
+    weather_where,
     with_weather,
 )
 from smeltery.plans.gold.view import View, gold_layout
@@ -93,7 +94,8 @@ STRENGTH = View(
     effective_unit_strength,
     anchor="unit_id",
     anchored={"units": "id", "unit_status_updates": "unit_id", "weapons": "unit_id"},
-    shared=("regions", "weather_events"),
+    linked=((weather_where("unit_status_updates"),),),
+    shared=("regions",),
     latest={"unit_status_updates": ("unit_id", "region_id")},
     reach=units_under_changed_conditions,
 )

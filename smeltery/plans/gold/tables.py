@@ -11,6 +11,7 @@ from smeltery.plans.gold.logistics import LOGISTICS
 from smeltery.plans.gold.strength import STRENGTH
 from smeltery.plans.gold.threats import THREATS
 from smeltery.plans.gold.view import View
+from smeltery.sinks.indexes import stored_tables
 from smeltery.sinks.layout import Layout, region_bucket
 from smeltery.sinks.warehouse import Warehouse
 from smeltery.sources.folder import Source
@@ -18,29 +19,46 @@ from smeltery.sources.tables import Tables
 
 GOLD = {view.name: view for view in (STRENGTH, THREATS, ALERTS, LOGISTICS, ENGAGEMENTS)}
 
+# The columns that are part of some Gold table's key.
+KEY_COLUMNS = tuple(dict.fromkeys(name for view in GOLD.values() for name in view.layout.key))
 
-def open_gold(
-    source: Source, gold_dir: str | None = None, region_name: str | None = None
-) -> Tables:
-    """The Gold tables by name: as stored in ``gold_dir``, or else computed from the source.
+
+class Gold:
+    """The Gold tables by name: as of one commit in ``gold_dir``, or else computed from the source.
 
     Given ``region_name`` they hold only the regions of that name, and other folders stay unread.
     """
-    stored = Warehouse(source.spark, gold_dir).snapshot() if gold_dir else None
 
-    def plan(name: str) -> DataFrame:
-        view = GOLD[name]
-        if region_name is None:
-            return stored.read(view.layout.name) if stored else view.build(source.baseline)
-        regions = only(source.landed.with_copies("regions"), region_name=region_name)
+    def __init__(self, source: Source, gold_dir: str | None = None, region_name: str | None = None):
+        self._source = source
+        self._stored = Warehouse(source.spark, gold_dir).snapshot() if gold_dir else None
+        self._region_name = region_name
+
+    def __getitem__(self, name: str) -> DataFrame:
+        view, stored = GOLD[name], self._stored
+        if self._region_name is None:
+            return stored.read(view.layout.name) if stored else view.build(self._source.baseline)
+        regions = self.regions(name)
         if not stored:
-            return referring_to(view.build(source.baseline), regions, "region_id")
-        wanted = regions.selectExpr("id AS region_id", f"{region_bucket('id')} AS region_bucket")
+            rows = view.build(self._source.baseline)
+            return referring_to(rows, regions, "region_id", "region_id")
+        wanted = regions.selectExpr("region_id", f"{region_bucket('region_id')} AS region_bucket")
         rows = stored.read(view.layout.name, folder_columns=True)
         chosen = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
         return chosen.drop(*view.layout.folder_columns)
 
-    return Tables(plan)
+    def inputs(self, name: str) -> Tables:
+        """The source tables in the state that a Gold table shows: the place for names and labels.
+
+        For a live or refreshed table they come from the same commit as its rows.
+        """
+        layer = self._stored and GOLD[name].input_layer(self._stored)
+        return stored_tables(self._stored, layer) if layer else self._source.baseline
+
+    def regions(self, name: str) -> DataFrame:
+        """``region_id`` and ``region_name`` of the wanted regions, as a Gold table knows them."""
+        regions = self.inputs(name)["regions"].selectExpr("id AS region_id", "region_name")
+        return only(regions, region_name=self._region_name)
 
 
 def _store(view: View, spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:

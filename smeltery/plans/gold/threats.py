@@ -8,11 +8,17 @@ from smeltery.functions.decimals import Exact
 from smeltery.functions.geo import haversine_km
 from smeltery.functions.times import SECONDS_PER_HOUR, cut_to_millis
 from smeltery.model.tables import MEASURE
-from smeltery.operators.frames import derive, union_all
-from smeltery.operators.joins import lookup, referring_to
+from smeltery.operators.frames import derive
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import EVENT_ORDER, latest_by_key
 from smeltery.operators.temporal import asof_join
-from smeltery.plans.gold.conditions import INTENSITY, IS_JAMMED, under_changed_weather, with_weather
+from smeltery.plans.gold.conditions import (
+    INTENSITY,
+    IS_JAMMED,
+    under_changed_weather,
+    weather_where,
+    with_weather,
+)
 from smeltery.plans.gold.view import Link, View, gold_layout
 from smeltery.plans.impact import Impact
 from smeltery.runtime.scratch import reusable
@@ -61,7 +67,7 @@ def with_interference(detections: DataFrame, tables: Tables) -> DataFrame:
 
 def _score(detections: DataFrame, tables: Tables) -> DataFrame:
     """Score the detections whose target exists."""
-    observed = with_weather(with_interference(detections, tables), tables)
+    observed = with_weather(reusable(with_interference(detections, tables)), tables)
     targets = tables["targets"].select("id", "iff_status", "classification")
 
     confidence = Exact.of("confidence") * _TRUST_SHARE
@@ -112,20 +118,15 @@ def threat_history(tables: Tables) -> DataFrame:
 
 
 def _reach(impact: Impact, stored: DataFrame) -> list[DataFrame]:
-    moved_units = union_all(
-        [
-            impact.touched("units").select("id"),
-            impact.touched("unit_status_updates").selectExpr("unit_id AS id"),
-        ]
+    moved_units = impact.changed_ids("units").union(
+        impact.changed_values("unit_status_updates", "unit_id")
     )
-    sensors = union_all(
-        [
-            impact.touched("sensors").select("id"),
-            impact.touched("cyber_ew_events").selectExpr("target_sensor_id AS id"),
-            referring_to(impact.after.with_copies("sensors"), moved_units, "unit_id").select("id"),
-        ]
+    sensors = (
+        impact.changed_ids("sensors")
+        .union(impact.changed_values("cyber_ew_events", "target_sensor_id"))
+        .union(impact.after.matching("sensors", "unit_id", moved_units).select("id"))
     )
-    detections = referring_to(impact.after.with_copies("detections"), sensors, "sensor_id")
+    detections = impact.after.matching("detections", "sensor_id", sensors)
     return [detections.select("target_id"), under_changed_weather(impact, stored, "target_id")]
 
 
@@ -142,13 +143,13 @@ THREATS = View(
         (
             Link("sensors", "id", "detections", "sensor_id"),
             Link("cyber_ew_events", "target_sensor_id", "detections", "sensor_id"),
+            weather_where("detections"),
         ),
         (
             Link("units", "id", "sensors", "unit_id"),
             Link("unit_status_updates", "unit_id", "sensors", "unit_id"),
         ),
     ),
-    shared=("weather_events",),
     latest={"detections": ("target_id", "region_id"), "unit_status_updates": ("unit_id",)},
     reach=_reach,
 )

@@ -2,25 +2,26 @@
 
 A view has one builder. A full build runs it on whole tables. An update finds the *anchors*
 (units, targets, ...) that some changed rows can affect, runs the same builder on only their
-inputs, and writes the difference. A batch so large that it would reach most anchors anyway skips
-the search, and is compared with a full build.
+inputs, and writes the difference. It does so at every size, and looks rows up by bucket.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from smeltery.operators.changelog import diff, without_deletes
+from smeltery.operators.changelog import diff
 from smeltery.operators.frames import union_all
-from smeltery.operators.joins import referring_to
 from smeltery.operators.latest import latest_by_key
 from smeltery.plans.impact import Impact
 from smeltery.runtime.scratch import materialise
 from smeltery.runtime.session import concurrently
+from smeltery.sinks import indexes
+from smeltery.sinks.indexes import stored_tables
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.warehouse import Draft
+from smeltery.sinks.warehouse import Draft, Snapshot
 from smeltery.sources.tables import Tables
 
 
@@ -82,70 +83,73 @@ class View:
         linked = [link.table for stage in self.linked for link in stage]
         return [*self.anchored, *linked, *self.shared]
 
-    def rebuild(self, draft: Draft, tables: Tables) -> None:
-        """Replace the stored table."""
-        draft.replace(self.layout, self.build(tables))
-        draft.marks.pop(self._latest_folder, None)
+    def rebuild(self, draft: Draft, inputs: Tables | str) -> None:
+        """Replace the stored table, from some tables or from a layer of the same warehouse."""
+        layer = inputs if isinstance(inputs, str) else None
+        draft.replace(self.layout, self.build(stored_tables(draft, layer) if layer else inputs))
+        draft.drop(f"{self._latest_layer}/")
+        draft.marks[f"inputs/{self.layout.name}"] = layer
+
+    def input_layer(self, snapshot: Snapshot) -> str | None:
+        """The layer from which the stored table is derived, if that is stored with it."""
+        return snapshot.marks.get(f"inputs/{self.layout.name}")
 
     def update(self, draft: Draft, impact: Impact) -> DataFrame | None:
         """Bring the stored table up to date. Returns the delta, or None if no input changed."""
-        changed = [name for name in self.inputs if name in impact.deltas]
-        if not changed:
+        if impact.deltas.keys().isdisjoint(self.inputs):
             return None
-        outdated, inputs = draft.read(self.layout.name), impact.after
-        if impact.is_sweeping(self.inputs):
-            draft.marks.pop(self._latest_folder, None)
-        else:
-            impact = self._on_latest_rows(draft, impact)
-            concurrently(draft.spark, impact.touched, changed)
-            scope = materialise(self._affected_anchors(impact, outdated))
-            outdated = referring_to(outdated, scope, self.anchor)
-            inputs = self._inputs_for(scope, impact.after)
-        return draft.upsert(self.layout, diff(outdated, self.build(inputs), self.layout.key))
+        impact = self._on_latest_rows(draft, impact)
+        scope = materialise(self._affected_anchors(impact, draft.read(self.layout.name)))
+        outdated = indexes.rows_with(draft, self.layout.name, self.anchor, scope)
+        rebuilt = self.build(self._inputs_for(scope, impact.after))
+        return indexes.upsert(draft, self.layout, diff(outdated, rebuilt, self.layout.key))
 
     @property
-    def _latest_folder(self) -> str:
-        """Where the latest rows are kept. A mark of this name says that they are up to date."""
+    def _latest_layer(self) -> str:
         return f"state/latest/{self.name}"
 
     def _on_latest_rows(self, draft: Draft, impact: Impact) -> Impact:
         """Update the stored latest rows, and have them stand in for their whole tables."""
         if not self.latest:
             return impact
-        before, after, deltas = {}, {}, {}
+        before, deltas = {}, dict(impact.deltas)
 
         def update(name: str) -> None:
-            keys, layout = self.latest[name], Layout(f"{self._latest_folder}/{name}", key=("id",))
-            if self._latest_folder not in draft.marks:
-                draft.replace(layout, latest_by_key(impact.before.with_copies(name), keys))
-            before[name] = draft.read(layout.name)
-            if name in impact.deltas:
-                deltas[name] = draft.upsert(layout, impact.on_latest(name, keys, before[name]))
-            after[name] = draft.read(layout.name)
+            keys = self.latest[name]
+            layout = Layout(f"{self._latest_layer}/{name}", key=("id",), bucketed_by="id")
+            if layout.name not in draft:
+                events = impact.before.with_copies(name).dropna(subset=keys[0])
+                draft.replace(layout, latest_by_key(events, keys))
+            before[name] = stored_tables(draft.frozen(), self._latest_layer)
+            if name in deltas:
+                delta = impact.on_latest(name, keys, stored_tables(draft, self._latest_layer))
+                deltas[name] = indexes.upsert(draft, layout, delta)
 
         concurrently(draft.spark, update, self.latest)
-        draft.marks[self._latest_folder] = True
+        latest = stored_tables(draft, self._latest_layer)
         return Impact(
-            impact.before.replacing(before),
-            impact.after.replacing(after),
-            {**impact.deltas, **deltas},
-            impact.rewritten.replacing({name: without_deletes(deltas[name]) for name in deltas}),
+            Tables.choosing(lambda name: before.get(name, impact.before)),
+            Tables.choosing(lambda name: latest if name in self.latest else impact.after),
+            deltas,
         )
 
     def _affected_anchors(self, impact: Impact, stored: DataFrame) -> DataFrame:
-        direct = [impact.touched(name).select(column) for name, column in self.anchored.items()]
-        indirect = self.reach(impact, stored) if self.reach else []
-        return union_all(anchors.toDF("id") for anchors in direct + indirect).distinct()
+        def search(name: str | None) -> list[DataFrame]:
+            if name:
+                return [impact.changed_values(name, self.anchored[name])]
+            return self.reach(impact, stored) if self.reach else []
+
+        found = concurrently(stored.sparkSession, search, [*self.anchored, None])
+        return union_all(anchors.toDF("id") for anchors in chain(*found)).distinct()
 
     def _inputs_for(self, scope: DataFrame, tables: Tables) -> Tables:
         narrowed = {"scope": scope}
 
         def narrow(link: Link) -> None:
-            rows, wanted = tables.with_copies(link.table), narrowed[link.source]
-            needed = referring_to(rows, wanted, link.column, link.source_column)
-            narrowed[link.table] = materialise(needed)
+            wanted = narrowed[link.source].select(link.source_column)
+            narrowed[link.table] = materialise(tables.matching(link.table, link.column, wanted))
 
         first = [Link(name, column, "scope", "id") for name, column in self.anchored.items()]
         for stage in (first, *self.linked):
             concurrently(scope.sparkSession, narrow, stage)
-        return tables.replacing(narrowed, have_copies=True)
+        return tables.replacing(narrowed)

@@ -1,79 +1,71 @@
 """What a batch of changes did to some tables, for those who derive other tables from them."""
 
-import functools
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from smeltery.operators.changelog import diff
-from smeltery.operators.frames import union_all
-from smeltery.operators.joins import join_groups, lookup, referring_to
+from smeltery.operators.changelog import diff, without_deletes
+from smeltery.operators.joins import join_groups, lookup
 from smeltery.operators.latest import EVENT_ORDER, latest_by_key
 from smeltery.runtime.scratch import materialise
-from smeltery.runtime.sizes import input_bytes
+from smeltery.runtime.session import empty_frame
 from smeltery.sources.tables import Tables
 
-# Changes of more than this share of their tables, in bytes, are applied by a full build.
-REBUILD_SHARE_SETTING, DEFAULT_REBUILD_SHARE = "spark.smeltery.rebuildShare", 0.05
-
-# Following even one change takes many small jobs, which cost about as much as this many bytes of
-# changes. Tables of up to a gigabyte are therefore always rebuilt by default.
-_FOLLOWING_OVERHEAD_BYTES = 50 * 2**20
-
 
 class Impact:
     """Tables with an ``id``, before and after a batch of changes.
 
     Attributes:
-        deltas: For each table that changed, one stored row for each id that did.
-        rewritten: The rows that those ids have now, if they were not deleted.
-        touched: Gives the old and the new versions of a table's changed rows.
+        deltas: The stored delta of each table that changed.
     """
 
-    def __init__(
-        self, before: Tables, after: Tables, deltas: Mapping[str, DataFrame], rewritten: Tables
-    ):
+    def __init__(self, before: Tables, after: Tables, deltas: Mapping[str, DataFrame]):
         self.before = before
         self.after = after
         self.deltas = deltas
-        self.rewritten = rewritten
-        self.touched = functools.cache(self._old_and_new)
+        self._touched: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in deltas}
 
-    def _old_and_new(self, name: str) -> DataFrame:
+    def touched(self, name: str) -> DataFrame:
+        """The old and the new versions of a table's changed rows. Threads share one copy."""
         if name not in self.deltas:
-            return self.after.with_copies(name).limit(0)
-        replaced = referring_to(self.before.with_copies(name), self.deltas[name], "id")
-        return materialise(union_all([replaced, self.rewritten[name]]))
+            return empty_frame(self.after[name].sparkSession, self.after[name].schema)
+        with self._locks[name]:
+            if name not in self._touched:
+                old = self.before.matching(name, "id", self.deltas[name].select("id"))
+                new = without_deletes(self.deltas[name])
+                self._touched[name] = materialise(old.unionByName(new))
+            return self._touched[name]
+
+    def changed_ids(self, name: str) -> DataFrame:
+        return (self.deltas[name] if name in self.deltas else self.touched(name)).select("id")
+
+    def changed_values(self, name: str, column: str) -> DataFrame:
+        """The old and the new values of one column in a table's changed rows."""
+        return self.changed_ids(name) if column == "id" else self.touched(name).select(column)
 
     def children(self, name: str, column: str, parent: str) -> DataFrame:
         """The rows of a table whose ``column`` names a changed row of ``parent``."""
-        return referring_to(self.after.with_copies(name), self.touched(parent), column)
-
-    def is_sweeping(self, names: Iterable[str]) -> bool:
-        """Whether so much of some tables changed that following each change would not pay."""
-        tables = {name: self.after.with_copies(name) for name in names}
-        deltas = [self.deltas[name] for name in tables if name in self.deltas]
-        if not deltas:
-            return False
-        share = deltas[0].sparkSession.conf.get(REBUILD_SHARE_SETTING, str(DEFAULT_REBUILD_SHARE))
-        effort = _FOLLOWING_OVERHEAD_BYTES + sum(map(input_bytes, deltas))
-        return effort > float(share) * sum(map(input_bytes, tables.values()))
+        return self.after.matching(name, column, self.changed_ids(parent))
 
-    def on_latest(self, name: str, keys: Sequence[str], latest: DataFrame) -> DataFrame:
-        """The delta, by id, for ``latest``: a changed event table's latest row per key so far.
+    def on_latest(self, name: str, keys: Sequence[str], latest: Tables) -> DataFrame:
+        """The delta, by id, for ``latest[name]``: an event table's latest row per key so far.
 
-        New events only compete with the latest so far. The table's history is read only if a
-        latest row was deleted or moved, because an older one may then take its place.
+        New events only compete with the latest so far. A key's history is read only if its latest
+        row was deleted or moved, because an older one may then take its place.
         """
-        changed, fresh = self.deltas[name], materialise(self.rewritten[name])
-        altered = referring_to(latest, changed, "id")
+        changed = self.changed_ids(name)
+        fresh = without_deletes(self.deltas[name]).dropna(subset=keys[0])
+        altered = latest.matching(name, "id", changed)
         moved = join_groups(altered, fresh, [*keys, *EVENT_ORDER], "left_anti")
         vacated = materialise(moved.select(*keys))
-        if not vacated.isEmpty():
-            older = join_groups(self.after.with_copies(name), vacated, keys, "left_semi")
-            fresh = materialise(latest_by_key(fresh.unionByName(older), keys))
+        histories = self.after.matching(name, keys[0], vacated.select(keys[0]))
+        older = join_groups(histories, vacated, keys, "left_semi")
 
         contested = vacated.union(fresh.select(*keys)).distinct()
-        holders = join_groups(latest, contested, keys, "left_semi")
-        unchanged = lookup(holders, changed.select("id"), "id", how="left_anti")
-        return diff(holders, latest_by_key(unchanged.unionByName(fresh), keys), ["id"])
+        nearby = latest.matching(name, keys[0], contested.select(keys[0]))
+        holders = materialise(join_groups(nearby, contested, keys, "left_semi"))
+        unchanged = lookup(holders, changed, "id", how="left_anti")
+        rivals = unchanged.unionByName(fresh).unionByName(older)
+        return diff(holders, latest_by_key(rivals, keys), ["id"])

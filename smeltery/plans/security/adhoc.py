@@ -6,8 +6,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.gold.tables import GOLD
-from smeltery.plans.security.access import Reader, visible_gold
+from smeltery.plans.gold.tables import GOLD, Gold
+from smeltery.plans.security.access import Reader, view_of_user
 from smeltery.runtime.session import separate_session
 from smeltery.sources.folder import Source
 
@@ -56,15 +56,12 @@ def adhoc_gold_sql(
     a session of its own, in which the table names stand for the reader's restricted views. Raises
     ``PermissionError`` if it would write, or read anything else.
     """
-    if user_id is None:
-        reader = Reader(role, clearance)
-    else:
-        reader = Reader.of_user(Source(spark, source_dir), user_id)
-    session = _isolated_session(spark)
+    reader, session = Reader(role, clearance), _isolated_session(spark)
     wanted = _tables_read(session, sql)
-    visible = visible_gold(Source(session, source_dir), reader, gold_dir)
+    gold = Gold(Source(session, source_dir), gold_dir)
     for name in wanted:
-        visible[name].createTempView(name)
+        view = reader.view(gold, name) if user_id is None else view_of_user(gold, name, user_id)
+        view.createTempView(name)
     try:
         return session.sql(sql)
     except AnalysisException as error:

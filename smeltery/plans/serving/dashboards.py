@@ -10,9 +10,8 @@ from smeltery.operators.joins import join_groups, lookup
 from smeltery.operators.latest import EVENT_ORDER
 from smeltery.operators.ranking import exact_percentiles
 from smeltery.plans.gold.alerts import with_detection
-from smeltery.plans.gold.tables import open_gold
+from smeltery.plans.gold.tables import Gold
 from smeltery.plans.gold.threats import with_interference
-from smeltery.plans.serving.questions import named_regions
 from smeltery.runtime.scratch import materialise, scratch_space
 from smeltery.runtime.session import concurrently
 from smeltery.sources.folder import Source
@@ -49,8 +48,7 @@ def region_situation_summary(
     spark: SparkSession, source_dir: str, gold_dir: str | None = None
 ) -> DataFrame:
     """One row per region that sums up all five Gold tables."""
-    source = Source(spark, source_dir)
-    gold = open_gold(source, gold_dir)
+    gold = Gold(Source(spark, source_dir), gold_dir)
     with scratch_space(spark) as keep:
         per_table = concurrently(
             spark,
@@ -62,7 +60,7 @@ def region_situation_summary(
         for of_table in _SITUATION_FIGURES.values()
         for name, value in of_table.items()
     }
-    stacked = named_regions(source).join(union_all(per_table), "region_id", "left")
+    stacked = gold.regions("threat_assessment").join(union_all(per_table), "region_id", "left")
     return summarise(stacked, ["region_id", "region_name"], **figures)
 
 
@@ -71,7 +69,7 @@ def engagement_outcome_breakdown(
 ) -> DataFrame:
     """Engagements per region and result, with each result's share and mean scores."""
     return summarise(
-        open_gold(Source(spark, source_dir), gold_dir)["engagement_analysis"],
+        Gold(Source(spark, source_dir), gold_dir)["engagement_analysis"],
         ["region_id", "result"],
         engagements="count(*)",
         share="count(*) / sum(count(*)) OVER (PARTITION BY region_id)",

@@ -1,6 +1,7 @@
 """The standing questions on the Gold tables, answered for every region or for one by name.
 
-Given ``gold_dir``, each reads the Gold tables stored there. Otherwise it computes them.
+Given ``gold_dir``, each reads the Gold tables stored there, with the names, statuses and positions
+of the same commit. Otherwise it computes them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +16,18 @@ from smeltery.operators.ranking import descending, number_rows, top_rows
 from smeltery.plans.gold.alerts import with_detection
 from smeltery.plans.gold.conditions import IS_FOG, IS_JAMMED, IS_MOUNTAIN
 from smeltery.plans.gold.engagements import engagements_in_context
-from smeltery.plans.gold.tables import open_gold
+from smeltery.plans.gold.tables import Gold
 from smeltery.sources.folder import Source
 
 AVAILABLE_STATUSES = ("ready", "engaged")
 OPEN_ALERT_STATUSES = ("active", "acknowledged")
+IS_HOSTILE = "iff_status = 'foe' OR predicted_threat = 'high'"
 
 _NEWEST_FIRST = descending("unix_micros(event_time)")
 
 
-def named_regions(source: Source, region_name: str | None = None) -> DataFrame:
-    """``region_id`` and ``region_name`` of all regions, or of those with one name."""
-    regions = source.landed["regions"].selectExpr("id AS region_id", "region_name")
-    return only(regions, region_name=region_name)
-
-
-def _in_regions(rows: DataFrame, source: Source, region_name: str | None = None) -> DataFrame:
-    return lookup(rows, named_regions(source, region_name), "region_id", "region_id")
+def _with_region_name(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    return lookup(rows, regions, "region_id", "region_id")
 
 
 def hostile_targets_by_region(
@@ -42,15 +38,11 @@ def hostile_targets_by_region(
     gold_dir: str | None = None,
 ) -> DataFrame:
     """Which foes and high threats are in a region? Numbered from the most recently seen."""
-    source = Source(spark, source_dir)
-    threats = open_gold(source, gold_dir, region_name)["threat_assessment"]
-    targets = source.landed["targets"].selectExpr("id", "target_id AS designator", "target_type")
-    hostile = lookup(
-        threats.where("iff_status = 'foe' OR predicted_threat = 'high'"),
-        only(targets, target_type=target_type),
-        "target_id",
-    )
-    listed = _in_regions(hostile, source).select(
+    gold, table = Gold(Source(spark, source_dir), gold_dir, region_name), "threat_assessment"
+    targets = only(gold.inputs(table)["targets"], target_type=target_type)
+    described = targets.selectExpr("id", "target_id AS designator", "target_type")
+    hostile = lookup(gold[table].where(IS_HOSTILE), described, "target_id")
+    listed = _with_region_name(hostile, gold.regions(table)).select(
         "region_id",
         "target_id",
         "region_name",
@@ -68,7 +60,7 @@ def top_threats_per_region(
     spark: SparkSession, source_dir: str, limit: int = 10, gold_dir: str | None = None
 ) -> DataFrame:
     """Which targets are the most pressing? By threat, then confidence, then recency."""
-    threats = open_gold(Source(spark, source_dir), gold_dir)["threat_assessment"]
+    threats = Gold(Source(spark, source_dir), gold_dir)["threat_assessment"]
     most_pressing = [
         *descending(rank_on("predicted_threat", THREAT_LEVELS)),
         *descending("adjusted_confidence"),
@@ -94,11 +86,10 @@ def region_strength_by_domain(
     gold_dir: str | None = None,
 ) -> DataFrame:
     """How strong are the units of each domain in a region?"""
-    source = Source(spark, source_dir)
-    strength = open_gold(source, gold_dir, region_name)["effective_unit_strength"]
-    units = only(source.landed["units"].select("id", "domain"), domain=domain)
+    gold, table = Gold(Source(spark, source_dir), gold_dir, region_name), "effective_unit_strength"
+    units = only(gold.inputs(table)["units"].select("id", "domain"), domain=domain)
     return summarise(
-        _in_regions(lookup(strength, units, "unit_id"), source),
+        _with_region_name(lookup(gold[table], units, "unit_id"), gold.regions(table)),
         ["region_id", "domain", "region_name"],
         units="count(DISTINCT unit_id)",
         weapons="count(*)",
@@ -116,10 +107,10 @@ def top_units_per_region(
     gold_dir: str | None = None,
 ) -> DataFrame:
     """Which units can engage in a region? The strongest now available there, by best weapon."""
-    source = Source(spark, source_dir)
-    strength = open_gold(source, gold_dir, region_name)["effective_unit_strength"]
+    gold, table = Gold(Source(spark, source_dir), gold_dir, region_name), "effective_unit_strength"
+    strength, tables = gold[table], gold.inputs(table)
     available = (
-        latest_by_key(source.landed.with_copies("unit_status_updates"), ["unit_id"])
+        latest_by_key(tables.with_copies("unit_status_updates"), ["unit_id"])
         .where(is_one_of("status", AVAILABLE_STATUSES))
         .selectExpr("unit_id AS id", "region_id AS current_region")
     )
@@ -128,7 +119,7 @@ def top_units_per_region(
     )
     best = first_by_key(present, ["unit_id"], ["attacking_strength DESC", "weapon_id"])
     ranked = top_rows(best, ["region_id"], [*descending("attacking_strength"), "unit_id"], limit)
-    return lookup(ranked, source.landed["units"].select("id", "name"), "unit_id").selectExpr(
+    return lookup(ranked, tables["units"].select("id", "name"), "unit_id").selectExpr(
         "region_id",
         "position",
         "unit_id",
@@ -146,12 +137,12 @@ def priority_alerts_by_region(
     gold_dir: str | None = None,
 ) -> DataFrame:
     """Which serious alerts are open in a region, and what was ordered? The most urgent first."""
-    source = Source(spark, source_dir)
-    alerts = open_gold(source, gold_dir, region_name)["alerts_with_commands"]
-    still_open = source.current["alerts"].where(is_one_of("status", OPEN_ALERT_STATUSES))
+    gold, table = Gold(Source(spark, source_dir), gold_dir, region_name), "alerts_with_commands"
+    alerts = _with_region_name(gold[table], gold.regions(table))
+    still_open = gold.inputs(table)["alerts"].where(is_one_of("status", OPEN_ALERT_STATUSES))
     described = lookup(alerts, still_open.select("id", "status", "msg"), "alert_id")
     most_urgent = [*descending(rank_on("threat_level", THREAT_LEVELS)), *_NEWEST_FIRST, "alert_id"]
-    return number_rows(_in_regions(described, source), ["region_id"], most_urgent).selectExpr(
+    return number_rows(described, ["region_id"], most_urgent).selectExpr(
         "alert_id",
         "region_id",
         "region_name",
@@ -172,11 +163,10 @@ def resupply_outlook_by_region(
     gold_dir: str | None = None,
 ) -> DataFrame:
     """Can resupply proceed in a region? Only if it can for every unit last supplied there."""
-    source = Source(spark, source_dir)
     # A unit's newest row may lie in any region, so all of them are read.
-    readiness = open_gold(source, gold_dir)["logistics_readiness"]
+    gold, table = Gold(Source(spark, source_dir), gold_dir), "logistics_readiness"
     outlook = summarise(
-        latest_by_key(readiness, ["unit_id"], ["event_time", "region_id"]),
+        latest_by_key(gold[table], ["unit_id"], ["event_time", "region_id"]),
         ["region_id"],
         units="count(*)",
         feasible_units="count_if(resupply_feasibility = 1)",
@@ -186,7 +176,7 @@ def resupply_outlook_by_region(
         as_of="max(event_time)",
     )
     return derive(
-        named_regions(source, region_name).join(outlook, "region_id", "left"),
+        only(gold.regions(table), region_name=region_name).join(outlook, "region_id", "left"),
         units="coalesce(units, 0)",
         feasible_units="coalesce(feasible_units, 0)",
     )
@@ -206,7 +196,8 @@ def engagement_miss_reasons(
         )
     )
     if region_name is not None:
-        explained = _in_regions(explained, source, region_name)
+        regions = Gold(source, region_name=region_name).regions("engagement_analysis")
+        explained = _with_region_name(explained, regions)
     causes = {"fog": IS_FOG, "jamming": IS_JAMMED, "terrain": IS_MOUNTAIN}
     applying = ", ".join(f"if({applies}, '{cause}', NULL)" for cause, applies in causes.items())
     return explained.selectExpr(

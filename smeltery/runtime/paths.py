@@ -1,5 +1,6 @@
 """Paths on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,26 @@ class Path:
         names = (item.getPath().getName() for item in files.listStatus(path) if item.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files_below(self) -> list[str]:
+        """The relative paths of all files at any depth, also of those that Spark would hide."""
+        files, path = self._hadoop()
+        found = []
+        for item in files.listStatus(path):
+            name = item.getPath().getName()
+            if item.isDirectory():
+                found += [f"{name}/{below}" for below in (self / name).files_below()]
+            else:
+                found.append(name)
+        return sorted(found)
+
+    def without_wildcards(self) -> str:
+        """The location as a pattern, for Spark's readers, that matches only itself."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+
+    def copy_to(self, target: "Path") -> None:
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(*self._hadoop(), *target._hadoop(), False, self.spark._jsc.hadoopConfiguration())
+
     def last_match(self, pattern: str) -> "Path | None":
         """The child that matches a glob pattern and sorts last."""
         files, path = (self / pattern)._hadoop()

@@ -1,7 +1,8 @@
 """Creating a Spark session, and small helpers that work on one."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -45,6 +46,20 @@ def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
     return session
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it fall away."""
     row_type = f"struct<{schema}>" if isinstance(schema, str) else schema

@@ -14,6 +14,9 @@ from smeltery.runtime.sizes import is_small, small_job_tasks
 
 REGION_BUCKETS = 16
 
+# The folder level of a table that is split by the hash of a key column.
+BUCKET = "bucket"
+
 
 def domain_folder(domain: str) -> str:
     """The folder for a domain. Unknown values share one, so dirty data adds no folders."""
@@ -21,9 +24,13 @@ def domain_folder(domain: str) -> str:
     return f"if({is_one_of(label, DOMAINS)}, {label}, 'other')"
 
 
+def hash_bucket(value: str, buckets: int) -> str:
+    return f"int(pmod(xxhash64({value}), {buckets}))"
+
+
 def region_bucket(region_id: str) -> str:
     """The folder for a region. Dangling ids grow with the data, so ids are hashed to buckets."""
-    return f"int(pmod(xxhash64({region_id}), {REGION_BUCKETS}))"
+    return hash_bucket(region_id, REGION_BUCKETS)
 
 
 _TRANSFORMS = {
@@ -64,6 +71,9 @@ class Layout:
         version: Columns that decide which of two rows with one key wins. Without them the
             later write does.
         max_rows_per_file: 0 for no limit.
+        keeps_deletes: Remember deleted keys, so that an older row cannot revive them.
+        bucketed_by: A key column whose hash splits the table, in place of other partitions.
+        buckets: Into how many. The warehouse sets this from the table's size.
     """
 
     name: str
@@ -72,6 +82,9 @@ class Layout:
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     max_rows_per_file: int = 0
+    keeps_deletes: bool = False
+    bucketed_by: str | None = None
+    buckets: int = 1
 
     @classmethod
     def from_json(cls, stored: dict) -> "Layout":
@@ -88,10 +101,25 @@ class Layout:
         limit = min(rows_per_file, self.max_rows_per_file or rows_per_file)
         return replace(self, max_rows_per_file=limit)
 
+    def with_buckets(self, buckets: int) -> "Layout":
+        levels = (Partition(BUCKET, "hash", self.bucketed_by),) if buckets > 1 else ()
+        return replace(self, partitions=levels, buckets=buckets)
+
     def with_folder_columns(self, rows: DataFrame) -> DataFrame:
-        levels = {name: _TRANSFORMS[kind](source) for name, kind, source in self.partitions}
+        levels = {level.name: self._folder_of(level) for level in self.partitions}
         return derive(rows, **levels) if levels else rows
 
+    def prunable(self, stored: DataFrame) -> DataFrame:
+        """Tell the optimizer how hashed folders follow from their columns.
+
+        The condition holds for every row. Given a filter such as ``region_id = 'x'``, Spark puts
+        the constant into it, and is left with a filter on the folder.
+        """
+        for level in self.partitions:
+            if level.transform in ("region", "hash"):
+                stored = stored.where(f"{level.name} = {self._folder_of(level)}")
+        return stored
+
     def write(self, rows: DataFrame, location: str) -> None:
         """Write rows that have their folder columns to a new folder."""
         arranged = self._by_folder(rows) if self.partitions else rows
@@ -100,6 +128,11 @@ class Layout:
         writer = arranged.write.option("maxRecordsPerFile", self.max_rows_per_file)
         writer.partitionBy(*self.folder_columns).parquet(location)
 
+    def _folder_of(self, level: Partition) -> str:
+        if level.transform == "hash":
+            return hash_bucket(level.source, self.buckets)
+        return _TRANSFORMS[level.transform](level.source)
+
     def _by_folder(self, rows: DataFrame) -> DataFrame:
         """Gather the rows of a small folder into one file, and split a large one over tasks."""
         if is_small(rows):

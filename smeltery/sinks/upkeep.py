@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ def replace_partitions(
     draft.withdraw(layout.name, [old for old in earlier if _partition_of(old) in replaced])
 
 
-def drop_expired_partitions(draft: Draft, name: str, cutoff_micros: int) -> None:
-    """Take out, unread, the days or months of a table that end at or before the cutoff."""
-    spans = _time_spans(_append_only(draft, name))
-    draft.withdraw(name, [folder for folder, (_, end) in spans.items() if end <= cutoff_micros])
+def hide_expired(draft: Draft, name: str, cutoff_micros: int) -> None:
+    """Keep all rows before a rising cutoff from readers, without reading or writing any."""
+    _drop_expired_partitions(draft, name, cutoff_micros)
+    draft.hide(name, f"{_time_in_micros(draft.tables[name])} < {cutoff_micros}")
 
 
 def expire(draft: Draft, name: str, cutoff_micros: int) -> None:
@@ -40,10 +41,9 @@ def expire(draft: Draft, name: str, cutoff_micros: int) -> None:
 
     Only the day or month that holds the cutoff is rewritten.
     """
-    drop_expired_partitions(draft, name, cutoff_micros)
+    _drop_expired_partitions(draft, name, cutoff_micros)
     table = draft.tables[name]
-    _, transform, time = table.layout.partitions[0]
-    micros = f"`{time}` * 1000" if transform == "day_of_millis" else f"unix_micros(`{time}`)"
+    micros = _time_in_micros(table)
     mixed = [folder for folder, (start, _) in _time_spans(table).items() if start < cutoff_micros]
     if not mixed:
         return
@@ -53,20 +53,23 @@ def expire(draft: Draft, name: str, cutoff_micros: int) -> None:
         draft.withdraw(name, mixed)
 
 
-def compact(draft: Draft, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    draft: Draft, name: str, target_bytes: int = TARGET_FILE_BYTES, settled_writes: int = 0
+) -> None:
     """Merge a table's small files into files of about ``target_bytes``.
 
     Folders whose files are already at least half that size are left alone, as are partitions
-    that would not end up with fewer files.
+    that would not end up with fewer files. The table's first ``settled_writes`` are not even read.
     """
     # Footers make the rows of tiny files look large, so the first pass can still fall short.
-    if _merge_small_files(draft, name, target_bytes):
-        _merge_small_files(draft, name, target_bytes)
+    if _merge_small_files(draft, name, target_bytes, settled_writes):
+        _merge_small_files(draft, name, target_bytes, settled_writes)
 
 
-def _merge_small_files(draft: Draft, name: str, target_bytes: int) -> bool:
+def _merge_small_files(draft: Draft, name: str, target_bytes: int, settled_writes: int) -> bool:
     """Returns whether some partition had more rows than were estimated to fit one file."""
     table = _append_only(draft, name)
+    table = replace(table, folders=table.folders_after(settled_writes))
     small = defaultdict(list)
     for folder in _folder_statistics(draft, table).collect() if table.folders else []:
         if folder.bytes < folder.files * target_bytes / 2:
@@ -108,6 +111,17 @@ def _append_only(draft: Draft, name: str) -> Contents:
     return table
 
 
+def _drop_expired_partitions(draft: Draft, name: str, cutoff_micros: int) -> None:
+    """Take out, unread, the days or months of a table that end at or before the cutoff."""
+    spans = _time_spans(_append_only(draft, name))
+    draft.withdraw(name, [folder for folder, (_, end) in spans.items() if end <= cutoff_micros])
+
+
+def _time_in_micros(table: Contents) -> str:
+    _, transform, time = table.layout.partitions[0]
+    return f"`{time}` * 1000" if transform == "day_of_millis" else f"unix_micros(`{time}`)"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

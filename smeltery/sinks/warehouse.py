@@ -6,6 +6,7 @@ small numbered commit file, written last, lists the folders that make up each ta
     _commits/0000000007.json
     silver/detections/load=00000001-<id>/event_date=2025-01-15/domain_folder=air/
     silver/detections/patch=00000002-<id>/
+    bronze/detections/patch=00000005-<id>/bucket=17/
 
 Readers see all of a commit or none of it, and a job that stops early has published nothing.
 One job at a time may write to a warehouse.
@@ -13,6 +14,8 @@ One job at a time may write to a warehouse.
 
 import dataclasses
 import json
+import time
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,14 +28,21 @@ from smeltery.operators.latest import latest_by_key
 from smeltery.runtime.paths import OwnPath, Path
 from smeltery.runtime.scratch import new_shared_folder, scratch_space
 from smeltery.runtime.session import empty_frame
-from smeltery.sinks.layout import Layout
+from smeltery.runtime.sizes import UNKNOWN_BYTES, input_bytes
+from smeltery.sinks.layout import BUCKET, Layout, hash_bucket
 
 LOAD, PATCH = "load", "patch"
 
-# Readers that are at most this many commits behind can still finish.
-COMMITS_KEPT = 3
+# The layer of :mod:`smeltery.sinks.indexes`.
+INDEXES = "index"
 
-# At this many patches they are merged into one, or into the table if they are this share of it.
+# A reader has this long to finish after the files that it reads have been superseded.
+GRACE_SECONDS = 3600
+
+BUCKET_BYTES_SETTING, DEFAULT_BUCKET_BYTES = "spark.smeltery.bucketBytes", 64 * 2**20
+MAX_BUCKETS = 2**14
+
+# At this many patches on a bucket they become one, or part of it if they are this share of it.
 MAX_PATCHES = 16
 REWRITE_SHARE = 0.2
 
@@ -46,6 +56,15 @@ class Contents:
     writes: int = 0
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
+    hidden: str | None = None
+
+    def bucket_of(self, folder: str) -> int:
+        """A table that is not split by key is all in bucket 0."""
+        return int(folder.rpartition("=")[2]) if self.layout.buckets > 1 else 0
+
+    def folders_after(self, writes: int) -> list[str]:
+        """The folders that have been added since the table had seen this many writes."""
+        return [name for name in self.folders if int(name.split("=")[1].split("-")[0]) > writes]
 
 
 class Snapshot:
@@ -66,9 +85,44 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def names(self, prefix: str) -> list[str]:
+        return [name for name in list(self.tables) if name.startswith(prefix)]
+
+    def frozen(self) -> "Snapshot":
+        """A copy that later writes do not change."""
+        copy = Snapshot(self.root, self.version, self.tables, self.marks)
+        copy._scans = self._scans
+        return copy
+
+    def buckets_of(self, name: str, values: DataFrame) -> set[int]:
+        """The buckets of a table that the values in a one-column DataFrame fall in."""
+        buckets = self.tables[name].layout.buckets
+        if buckets == 1:
+            return {0}
+        hashed = values.toDF("value").selectExpr(hash_bucket("value", buckets))
+        return {bucket for (bucket,) in hashed.distinct().collect()}
+
+    def in_buckets(self, name: str, buckets: Collection[int]) -> "Snapshot":
+        """A copy in which one table has only some of its buckets."""
+        copy, table = self.frozen(), self.tables[name]
+        folders, patches = (
+            [folder for folder in listed if table.bucket_of(folder) in buckets]
+            for listed in (table.folders, table.patches)
+        )
+        copy.tables[name] = dataclasses.replace(table, folders=folders, patches=patches)
+        return copy
+
+    def size(self, name: str) -> int:
+        """The bytes of a table's files."""
+        table = self.tables[name]
+        parts = ((table.folders, LOAD), (table.patches, PATCH))
+        return sum(input_bytes(self.scan(name, *part)) for part in parts if part[0])
+
     def read(self, name: str, folder_columns: bool = False) -> DataFrame:
-        """A table's rows. Ask for its folder columns to prune by them."""
+        """A table's rows. Ask for its folder columns to prune by time."""
         rows = without_deletes(self.read_with_deletes(name))
+        if hidden := self.tables[name].hidden:
+            rows = rows.where(f"({hidden}) IS NOT TRUE")
         return rows if folder_columns else rows.drop(*self.tables[name].layout.folder_columns)
 
     def read_with_deletes(self, name: str) -> DataFrame:
@@ -78,21 +132,19 @@ class Snapshot:
         table = self.tables[name]
         if table.patches and not table.folders:
             return self._merged_patches(name)
-        rows = self.scan(name, table.folders).drop(LOAD)
+        rows = table.layout.prunable(self.scan(name, table.folders).drop(LOAD))
         if not table.patches:
             return rows
         return apply_delta(rows, self._merged_patches(name), table.layout.key, table.layout.version)
 
-    def read_unmerged(self, name: str) -> DataFrame:
-        """Every stored row, outranked ones included. Any filter on these reaches the files."""
-        table = self.tables[name]
-        patches = self.scan(name, table.patches, PATCH).drop(PATCH)
-        return self.scan(name, table.folders).drop(LOAD).unionByName(patches)
+    def _rows_to_keep(self, name: str) -> DataFrame:
+        keeps_deletes = self.tables[name].layout.keeps_deletes
+        return self.read_with_deletes(name) if keeps_deletes else self.read(name)
 
     def _merged_patches(self, name: str) -> DataFrame:
         table = self.tables[name]
         patches = self.scan(name, table.patches, PATCH)
-        if len(table.patches) > 1:
+        if len({patch.partition("/")[0] for patch in table.patches}) > 1:
             patches = latest_by_key(patches, table.layout.key, [*table.layout.version, PATCH])
         return patches.drop(PATCH)
 
@@ -102,7 +154,7 @@ class Snapshot:
 
     def scan(self, name: str, folders: Sequence[str], kind: str = LOAD) -> DataFrame:
         """The files of some folders as they are, with the write each came from as ``kind``."""
-        scan_key = (name, kind, *folders)
+        scan_key = (name, kind, str(self.tables[name].schema), *folders)
         if scan_key not in self._scans:
             schema = StructType.fromJson(self.tables[name].schema)
             schema = schema.add(CHANGE, "string").add(kind, "string")
@@ -137,8 +189,8 @@ class Draft(Snapshot):
 
     def replace(self, layout: Layout, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        written = self._load(layout, rows)
-        self._update(layout.name, layout=layout, folders=written, patches=())
+        self._rewrite(layout, rows)
+        self.drop(f"{INDEXES}/{layout.name}/")
 
     def append(self, layout: Layout, rows: DataFrame) -> list[str]:
         """Add rows, and return the folders that hold them."""
@@ -155,31 +207,67 @@ class Draft(Snapshot):
         if layout.name not in self:
             self._register(layout, layout.with_folder_columns(empty_frame(self.spark, schema)))
 
+    def drop(self, prefix: str) -> None:
+        """Take out the tables whose names start like this, and their indexes."""
+        for name in self.names(prefix) + self.names(f"{INDEXES}/{prefix}"):
+            del self.tables[name]
+
+    def hide(self, name: str, condition: str) -> None:
+        """Keep the rows that meet a condition from readers, without rewriting any file."""
+        self._update(name, hidden=condition)
+
     def upsert(self, layout: Layout, delta: DataFrame) -> DataFrame:
         """Apply a delta (see :mod:`smeltery.operators.changelog`) and return it as stored.
 
-        Only the delta is written. Readers lay it over the table until enough has piled up to
-        be worth a rewrite.
+        Only the delta is written. Readers lay it over the table until enough has piled up on a
+        bucket to be worth rewriting that bucket.
         """
-        patch = self._patch(layout, layout.with_folder_columns(delta))
-        patches = [*self.tables[layout.name].patches, patch]
-        self._update(layout.name, patches=patches)
-        if len(patches) >= MAX_PATCHES:
-            self._fold_patches(layout)
-        return self.scan(layout.name, [patch], PATCH).drop(PATCH, *layout.folder_columns)
+        name = layout.name
+        layout = self.tables[name].layout if name in self else layout
+        written = self._patch(layout, layout.with_folder_columns(delta))
+        self._update(name, patches=[*self.tables[name].patches, *written])
+        stored = self.scan(name, written, PATCH).drop(PATCH, *layout.folder_columns)
+        self._fold_patches(layout)
+        return stored
 
     def _fold_patches(self, layout: Layout) -> None:
         name, table = layout.name, self.tables[layout.name]
-        if self._size(name, table.patches) < REWRITE_SHARE * self._size(name, table.folders):
-            self._update(name, patches=[self._patch(layout, self._merged_patches(name))])
-        elif layout.version:
-            # Deletes are kept, so that an older row that arrives later cannot revive its key.
-            self.replace(layout, self.read_with_deletes(name))
-        else:
-            self.replace(layout, self.read(name))
-
-    def _size(self, name: str, folders: Sequence[str]) -> int:
-        return sum((self.root / name / folder).size() for folder in folders)
+        piles = Counter(map(table.bucket_of, table.patches))
+        due = {bucket for bucket, pile in piles.items() if pile >= MAX_PATCHES}
+        if layout.bucketed_by and self._has_outgrown_buckets(name, due):
+            self._rewrite(layout, self._rows_to_keep(name))
+            return
+        if not due:
+            return
+        base, patches = (self._bucket_sizes(name, due, of) for of in (table.folders, table.patches))
+        heavy = {bucket for bucket in due if patches[bucket] >= REWRITE_SHARE * base[bucket]}
+        folders = [folder for folder in table.folders if table.bucket_of(folder) not in heavy]
+        kept_patches = [patch for patch in table.patches if table.bucket_of(patch) not in due]
+        if heavy:
+            folders += self._load(layout, self.in_buckets(name, heavy)._rows_to_keep(name))
+        if light := due - heavy:
+            kept_patches += self._patch(layout, self.in_buckets(name, light)._merged_patches(name))
+        self._update(name, folders=folders, patches=kept_patches)
+
+    def _has_outgrown_buckets(self, name: str, due: Collection[int]) -> bool:
+        """Judged by the only bucket, or else when some are due. Regrouping gets ever rarer."""
+        buckets = self.tables[name].layout.buckets
+        if buckets == 1:
+            return buckets_for(self.spark, self.size(name)) > 1
+        return bool(due) and buckets_for(self.spark, self.size(name)) >= 4 * buckets
+
+    def _bucket_sizes(self, name: str, buckets: Collection[int], folders: Sequence[str]) -> Counter:
+        sizes = Counter()
+        for folder in folders:
+            if (bucket := self.tables[name].bucket_of(folder)) in buckets:
+                sizes[bucket] += (self.root / name / folder).size()
+        return sizes
+
+    def _rewrite(self, layout: Layout, rows: DataFrame) -> None:
+        if layout.bucketed_by:
+            layout = layout.with_buckets(buckets_for(self.spark, input_bytes(rows)))
+            rows = rows.drop(BUCKET)
+        self._update(layout.name, folders=self._load(layout, rows), layout=layout, patches=())
 
     def _register(self, layout: Layout, rows: DataFrame) -> None:
         columns = StructType([field for field in rows.schema if field.name != CHANGE])
@@ -190,21 +278,22 @@ class Draft(Snapshot):
     def _load(self, layout: Layout, rows: DataFrame) -> list[str]:
         rows = layout.with_folder_columns(rows)
         self._register(layout, rows)
-        load = self._new_folder(layout.name, LOAD)
-        layout.write(rows, str(load))
-        self.created.append(load)
-        if not layout.partitions:
-            return [load.name]
-        parts = load.own_folders()
-        self.created.extend(parts)
-        return [f"{load.name}/{part.name}" for part in parts]
+        return self._write(layout, rows, LOAD)
 
-    def _patch(self, layout: Layout, rows: DataFrame) -> str:
+    def _patch(self, layout: Layout, rows: DataFrame) -> list[str]:
+        """A key never leaves its bucket, but may leave its day or region; those are not split."""
         self._register(layout, rows)
-        patch = self._new_folder(layout.name, PATCH)
-        rows.write.parquet(str(patch))
-        self.created.append(patch)
-        return patch.name
+        return self._write(layout if layout.bucketed_by else Layout(layout.name), rows, PATCH)
+
+    def _write(self, layout: Layout, rows: DataFrame, kind: str) -> list[str]:
+        folder = self._new_folder(layout.name, kind)
+        layout.write(rows, str(folder))
+        self.created.append(folder)
+        if not layout.partitions:
+            return [folder.name]
+        parts = folder.own_folders()
+        self.created.extend(parts)
+        return [f"{folder.name}/{part.name}" for part in parts]
 
     def _new_folder(self, name: str, kind: str) -> OwnPath:
         self._update(name, writes=self.tables[name].writes + 1)
@@ -221,7 +310,8 @@ class Warehouse:
         self.spark = spark
         self.root = Path(spark, root or str(new_shared_folder(spark, "output")))
         self._commits = self.root / "_commits"
-        self._last_needed: dict[OwnPath, int] = {}
+        # What this object wrote, and since when no commit has needed it.
+        self._unused_since: dict[OwnPath, float | None] = {}
 
     def snapshot(self) -> Snapshot:
         """The newest commit."""
@@ -256,30 +346,39 @@ class Warehouse:
             yield draft
         if (draft.tables, draft.marks) != (draft.before.tables, draft.before.marks):
             self._commit(draft)
-            self._remove_unused(draft, COMMITS_KEPT)
+            self._remove_unused(draft, GRACE_SECONDS)
 
     def release_superseded(self) -> None:
         """Remove now what this object wrote and the newest commit no longer uses.
 
-        That otherwise happens a few commits later. What earlier runs wrote is never removed.
+        That otherwise happens after a grace period. What earlier runs wrote is never removed.
         """
-        self._remove_unused(self.snapshot(), 1)
+        self._remove_unused(self.snapshot(), 0)
 
     def _commit(self, draft: Draft) -> None:
         if self.snapshot().version != draft.before.version:
             raise RuntimeError(f"another job committed to {self.root} in the meantime")
         tables = {name: dataclasses.asdict(table) for name, table in draft.tables.items()}
         text = json.dumps({"version": draft.version, "marks": draft.marks, "tables": tables})
-        commit = self._commits.publish(f"{draft.version:010d}.json", text.encode())
-        self._last_needed.update(dict.fromkeys(draft.created, draft.before.version))
-        self._last_needed[commit] = draft.version
+        commit = self._commits.publish(_commit_name(draft.version), text.encode())
+        self._unused_since.update(dict.fromkeys([*draft.created, commit]))
 
-    def _remove_unused(self, newest: Snapshot, commits_kept: int) -> None:
-        folders = newest.locations()
+    def _remove_unused(self, newest: Snapshot, grace_seconds: float) -> None:
+        folders, now = newest.locations(), time.monotonic()
         in_use = folders | {folder.rpartition("/")[0] for folder in folders}
-        for path, last_needed in list(self._last_needed.items()):
-            if str(path) in in_use:
-                self._last_needed[path] = newest.version
-            elif last_needed <= newest.version - commits_kept:
+        in_use.add(str(self._commits / _commit_name(newest.version)))
+        for path in [path for path in self._unused_since if str(path) not in in_use]:
+            self._unused_since[path] = self._unused_since[path] or now
+            if now - self._unused_since[path] >= grace_seconds:
                 path.remove()
-                del self._last_needed[path]
+                del self._unused_since[path]
+
+
+def buckets_for(spark: SparkSession, size: int) -> int:
+    """Into how many buckets a table of this many bytes is split."""
+    bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    return 1 if size >= UNKNOWN_BYTES else min(1 + size // bucket_bytes, MAX_BUCKETS)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -5,18 +5,29 @@ wrapped in ``payload``. Its *image* is ``before`` for a delete and ``after`` oth
 is a *change* if it is in a known topic and has a usable op, change time and image id.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.functions.json_values import document_value, field_text, parse_document, typed_value
+from smeltery.functions.json_values import (
+    document_value,
+    field_text,
+    field_texts,
+    typed_value,
+    with_document,
+)
 from smeltery.functions.labels import is_one_of, literals
-from smeltery.model.tables import TABLES, TOPIC_PREFIX, Table
+from smeltery.model.tables import TABLES, Table
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.latest import latest_by_key
 
+# A table's topic is this prefix and its name.
+TOPIC_PREFIX_SETTING, DEFAULT_TOPIC_PREFIX = "spark.smeltery.topicPrefix", "ops.raw."
+
 RECORD_SCHEMA = "record_offset bigint, topic string, record_key string, record_value string"
 
 INSERT, SNAPSHOT_READ, UPDATE, DELETE = "c", "r", "u", "d"
@@ -49,6 +60,13 @@ _REASON = f"""
 """
 
 
+def topic_prefix(spark: SparkSession) -> str:
+    prefix = spark.conf.get(TOPIC_PREFIX_SETTING, DEFAULT_TOPIC_PREFIX)
+    if not re.fullmatch(r"[\w.-]*", prefix):
+        raise ValueError(f"{prefix!r} cannot start the name of a topic")
+    return prefix
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse records of any topics, once each.
 
@@ -56,13 +74,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``reason``: why the record is not a change, or null if it is one.
     """
     envelope = document_value("_document", _ENVELOPE, "$.payload", "$")
+    prefix = topic_prefix(records.sparkSession)
     return (
-        records.selectExpr("*", f"{parse_document('record_value')} AS _document")
+        with_document(records, "record_value", "_document")
         # Exploding a one-element array stops later filters from each repeating the parse.
         .selectExpr("*", f"explode(array({envelope})) AS _envelope")
         .selectExpr(
             "*",
-            f"if({_is_topic_of(TABLES)}, substr(topic, {len(TOPIC_PREFIX) + 1}), NULL) table_name",
+            f"if({_is_topic(prefix, TABLES)}, substr(topic, {len(prefix) + 1}), NULL) table_name",
             "_envelope.op",
             "if(schema_of_variant(_envelope.ts_ms) = 'BIGINT',"
             " try_cast(_envelope.ts_ms AS bigint), NULL) AS ts_ms",
@@ -74,13 +93,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _is_topic_of(names: Iterable[str]) -> str:
-    return is_one_of("topic", (TABLES[name].topic for name in names))
+def _is_topic(prefix: str, names: Iterable[str]) -> str:
+    return is_one_of("topic", (prefix + name for name in names))
 
 
 def in_topics(records: DataFrame, names: Iterable[str]) -> DataFrame:
     """The records of the named source tables."""
-    return records.where(_is_topic_of(names))
+    return records.where(_is_topic(topic_prefix(records.sparkSession), names))
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -103,11 +122,13 @@ def change_schema(table: Table) -> str:
     return f"{table.schema}, op string, ts_ms bigint, record_offset bigint"
 
 
-def typed_changes(parsed: DataFrame, table: Table) -> DataFrame:
+def typed_changes(
+    parsed: DataFrame, table: Table, undeclared: Mapping[str, str] | None = None
+) -> DataFrame:
     """A table's changes: its declared columns, then ``op``, ``ts_ms`` and ``record_offset``.
 
     A field that is absent or unreadable is null and spoils no other field. Fields that the
-    caller does not use are never extracted.
+    caller does not use are never extracted. ``undeclared`` adds text columns for further fields.
     """
     fields = (
         f"{typed_value(field_text('image', name), kind)} AS {name}"
@@ -115,7 +136,11 @@ def typed_changes(parsed: DataFrame, table: Table) -> DataFrame:
         if name != "id"
     )
     changes = usable(in_topics(parsed, [table.name]))
-    return changes.selectExpr("id", *fields, "op", *CHANGE_ORDER)
+    added = {name: F.expr(field_texts("image"))[key] for name, key in (undeclared or {}).items()}
+    return changes.select(
+        *map(F.expr, ("id", *fields, "op", *CHANGE_ORDER)),
+        *(value.alias(name) for name, value in added.items()),
+    )
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -139,8 +164,12 @@ class Batch(NamedTuple):
         """The tables that have changes."""
         return [name for name, topic in self.topics.items() if topic.changes]
 
-    def changes(self, name: str) -> DataFrame:
-        return typed_changes(self.parsed, TABLES[name])
+    @property
+    def last_offsets(self) -> dict[str, int]:
+        return {name: topic.last_offset for name, topic in self.topics.items()}
+
+    def changes(self, name: str, undeclared: Mapping[str, str] | None = None) -> DataFrame:
+        return typed_changes(self.parsed, TABLES[name], undeclared)
 
 
 @contextmanager

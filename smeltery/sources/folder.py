@@ -1,11 +1,14 @@
 """A source folder: one Parquet table per landed Bronze table, plus the change records."""
 
 import functools
+from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.model.tables import TABLES
 from smeltery.operators.frames import union_all
+from smeltery.runtime.paths import Path
 from smeltery.runtime.session import empty_frame
 from smeltery.runtime.sizes import spread
 from smeltery.sources import envelopes
@@ -40,6 +43,19 @@ class Source:
         """Where a table lies; it may be a single file or a folder of files."""
         return f"{self.folder}/{name}.parquet"
 
+    def landed_files(self, name: str) -> list[str]:
+        """The files behind ``landed[name]``, relative to the source folder."""
+        entry = f"/{name}.parquet"
+        paths = map(unquote, self.landed.with_copies(name).inputFiles())
+        return sorted(entry[1:] + path.partition(entry)[2] for path in paths)
+
+    def rows_in_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows, copies included, in some of a table's :meth:`landed_files`."""
+        if sorted(files) == self.landed_files(name):
+            return self.landed.with_copies(name)
+        paths = [(Path(self.spark, self.folder) / file).without_wildcards() for file in files]
+        return self.spark.read.schema(TABLES[name].schema).parquet(*paths)
+
     @functools.cached_property
     def records(self) -> DataFrame:
         """The raw records of all topics."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from smeltery.model.tables import TABLES, TOPIC_PREFIX
+from smeltery.model.tables import TABLES
 from smeltery.sources import envelopes
 from smeltery.sources.folder import RECORDS, Source
 
@@ -46,10 +46,10 @@ class StreamOptions:
             return reader.option("maxFilesPerTrigger", self.max_files)
         return reader.option("maxBytesPerTrigger", self.max_bytes)
 
-    def kafka_options(self, topics: Iterable[str] | None) -> dict[str, str]:
-        """Options for reading some topics, or else all change topics."""
+    def kafka_options(self, topics: Iterable[str] | None, prefix: str = "") -> dict[str, str]:
+        """Options for reading some topics, or else all that have a prefix."""
         if topics is None:
-            subscription = {"subscribePattern": re.escape(TOPIC_PREFIX) + ".*"}
+            subscription = {"subscribePattern": re.escape(prefix) + ".*"}
         else:
             subscription = {"subscribe": ",".join(topics)}
         return {
@@ -74,7 +74,8 @@ def record_stream(
 ) -> DataFrame:
     """The change records of the named source tables, or else of every topic."""
     if options.kafka_servers:
-        topics = None if names is None else [TABLES[name].topic for name in names]
+        prefix = envelopes.topic_prefix(source.spark)
+        topics = None if names is None else [prefix + name for name in names]
         return kafka_stream(source.spark, options, topics)
     records = _file_stream(source, RECORDS, envelopes.RECORD_SCHEMA, options)
     return records if names is None else envelopes.in_topics(records, names)
@@ -83,15 +84,19 @@ def record_stream(
 def kafka_stream(
     spark: SparkSession, options: StreamOptions, topics: Iterable[str] | None
 ) -> DataFrame:
-    """The records of some Kafka topics."""
-    reader = spark.readStream.format("kafka").options(**options.kafka_options(topics))
-    return from_kafka(reader.load())
+    """The records of some Kafka topics, or else of all change topics."""
+    settings = options.kafka_options(topics, envelopes.topic_prefix(spark))
+    return from_kafka(spark.readStream.format("kafka").options(**settings).load())
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """Kafka messages as records. Topics are keyed by row id, so offsets order a row's changes."""
+    """Kafka messages as records.
+
+    The partition goes into the top bits of the offset, which makes that unique within a topic.
+    Topics are keyed by row id, so offsets still order a row's changes.
+    """
     return messages.selectExpr(
-        "offset AS record_offset",
+        "shiftleft(bigint(partition), 48) + offset AS record_offset",
         "topic",
         "cast(key AS string) AS record_key",
         "cast(value AS string) AS record_value",

@@ -5,9 +5,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from smeltery.operators.joins import referring_to
 from smeltery.operators.latest import one_per_id
 
 Plan = Callable[[str], DataFrame]
+Match = Callable[[str, str, DataFrame], DataFrame]
 
 
 class Tables:
@@ -15,11 +17,14 @@ class Tables:
 
     ``tables[name]`` holds every row once. ``tables.with_copies(name)`` may hold exact copies of
     rows, and spares a shuffle where they do no harm, such as when picking the latest row.
+    ``tables.matching(name, column, values)`` is the part of that whose column holds a value of a
+    one-column DataFrame; stored tables find it without a scan.
     """
 
-    def __init__(self, plan: Plan, with_copies: Plan | None = None):
+    def __init__(self, plan: Plan, with_copies: Plan | None = None, matching: Match | None = None):
         self._plan = functools.cache(plan)
         self.with_copies = with_copies or self._plan
+        self.matching = matching or self._scan_for
 
     @classmethod
     def from_copies(cls, plan: Plan) -> "Tables":
@@ -30,7 +35,11 @@ class Tables:
     @classmethod
     def choosing(cls, choose: Callable[[str], "Tables"]) -> "Tables":
         """Tables that each come from the set that ``choose`` picks for their name."""
-        return cls(lambda name: choose(name)[name], lambda name: choose(name).with_copies(name))
+        return cls(
+            lambda name: choose(name)[name],
+            lambda name: choose(name).with_copies(name),
+            lambda name, column, values: choose(name).matching(name, column, values),
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._plan(name)
@@ -43,3 +52,6 @@ class Tables:
     def filtering(self, name: str, keep: Callable[[DataFrame], DataFrame]) -> "Tables":
         """The same tables, with a filter on one of them applied before its copies are removed."""
         return self.replacing({name: keep(self.with_copies(name))}, have_copies=True)
+
+    def _scan_for(self, name: str, column: str, values: DataFrame) -> DataFrame:
+        return referring_to(self.with_copies(name), values.toDF("id"), column)

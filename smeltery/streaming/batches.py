@@ -1,11 +1,10 @@
 """Running a stream into a warehouse so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from smeltery.runtime.session import concurrently
+from smeltery.runtime.session import concurrently, overridden
 from smeltery.sinks import upkeep
 from smeltery.sinks.layout import Layout
 from smeltery.sinks.warehouse import Draft, Warehouse
@@ -27,6 +26,7 @@ def run_batches(
     apply: Callable[[Draft, DataFrame], None],
     options: StreamOptions,
     output_mode: str = "append",
+    after_commit: Callable[[], None] | None = None,
 ) -> None:
     """Apply each micro-batch in a transaction, until the input is drained or the job is stopped.
 
@@ -44,6 +44,8 @@ def run_batches(
             else:
                 apply(draft, batch)
                 draft.marks[job] = position
+        if after_commit:
+            after_commit()
 
     writer = (
         stream.writeStream.foreachBatch(commit_batch)
@@ -51,7 +53,8 @@ def run_batches(
         .option("checkpointLocation", str(warehouse.root / "_checkpoints" / job))
         .trigger(**options.trigger)
     )
-    with _state_on_disk(warehouse.spark):
+    store = warehouse.spark.conf.get(_STATE_STORE_SETTING, None) or _DISK_STATE_STORE
+    with overridden(warehouse.spark, _STATE_STORE_SETTING, store):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -67,6 +70,7 @@ def run_changes(
     apply: Callable[[Draft, envelopes.Batch], None],
     options: StreamOptions,
     tables: Iterable[str] | None = None,
+    after_commit: Callable[[], None] | None = None,
 ) -> None:
     """Like :func:`run_batches` for the records of some tables, or of all topics.
 
@@ -80,26 +84,15 @@ def run_changes(
         with envelopes.opened(records) as batch:
             concurrently(source.spark, lambda step: step(draft, batch), (apply, set_aside))
 
-    run_batches(record_stream(source, options, tables), warehouse, job, apply_records, options)
+    records = record_stream(source, options, tables)
+    run_batches(records, warehouse, job, apply_records, options, after_commit=after_commit)
 
 
 def append_to_log(draft: Draft, layout: Layout, rows: DataFrame) -> None:
-    """Append a batch's rows, merging the small files of earlier batches now and then."""
+    """Append a batch's rows, and now and then merge the small files written since the last time."""
     draft.append(layout, rows)
-    counter = f"appends/{layout.name}"
-    draft.marks[counter] = draft.marks.get(counter, 0) + 1
-    if draft.marks[counter] % APPENDS_BETWEEN_COMPACTIONS == 0:
-        upkeep.compact(draft, layout.name)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started here keep state in RocksDB, unless the session names a store itself."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    mark = f"compacted/{layout.name}"
+    settled = draft.marks.get(mark, 0)
+    if draft.tables[layout.name].writes - settled >= APPENDS_BETWEEN_COMPACTIONS:
+        upkeep.compact(draft, layout.name, settled_writes=settled)
+        draft.marks[mark] = draft.tables[layout.name].writes

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.model.tables import TABLES
 from smeltery.operators.frames import union_all
-from smeltery.plans.bronze import replica
 from smeltery.plans.bronze.loading import by_ingest_date
+from smeltery.plans.bronze.replica import BRONZE, Replica
 from smeltery.runtime.session import concurrently
 from smeltery.sinks.warehouse import Draft, Warehouse
 from smeltery.sources.envelopes import Batch, change_schema
@@ -65,17 +65,14 @@ def bronze_cdc_upsert(
     Returns every current id with the change that wrote it.
     """
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
+    replica = Replica(source, BRONZE)
     with warehouse.transaction() as first:
-        replica.copy_landed_rows(first, source)
-
-    def upsert(draft: Draft, batch: Batch) -> None:
-        replica.apply_changes(draft, replica.BRONZE, batch)
-
-    run_changes(source, warehouse, "bronze_cdc_upsert", upsert, options)
+        replica.apply(first, None, replica.open(first))
+    run_changes(source, warehouse, "bronze_cdc_upsert", replica.apply, options)
     snapshot = warehouse.snapshot()
 
     def shared_columns(name: str) -> DataFrame:
-        return snapshot.read(replica.keyed_layout(replica.BRONZE, name).name).selectExpr(
+        return snapshot.read(replica.layout(name).name).selectExpr(
             f"'{name}' AS table_name",
             "id",
             "op AS last_op",

@@ -1,20 +1,23 @@
 """Loading exported Parquet files into the month-partitioned tables that their paths name."""
 
-from pyspark.errors import AnalysisException
+from itertools import batched, groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from smeltery.functions.times import utc_month
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.runtime.paths import Path
+from smeltery.runtime.scratch import new_shared_folder
 from smeltery.runtime.session import empty_frame
 from smeltery.sinks.layout import Layout, Partition
-from smeltery.sinks.warehouse import Warehouse
-from smeltery.sources.streams import DRAIN
-from smeltery.streaming.batches import append_to_log, run_batches
+from smeltery.sinks.ledger import Ledger
+from smeltery.sinks.warehouse import Draft, Snapshot, Warehouse
+from smeltery.streaming.batches import append_to_log
+
+FILES_PER_COMMIT = 10_000
 
-_ANY_PARQUET_FILE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_LEDGER = Ledger("ledgers/imported_files")
 
 # A table is partitioned by the first of these columns that it has.
 _TIME_COLUMNS = ("timestamp", "event_time", "created_at")
@@ -23,18 +26,24 @@ _TIME_COLUMNS = ("timestamp", "event_time", "created_at")
 def import_marts(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load every ``<table>/.../*.parquet`` file under a folder into the table ``marts/<table>``.
 
-    Files directly in the folder name no table and are skipped. Each table is read as a file
-    stream, whose checkpoint remembers the loaded files, so a rerun loads only new ones. Returns
-    control totals per table and month.
+    No name hides a file, so run this once the export has finished. Files directly in the folder
+    name no table and are skipped. Paths are committed with their rows, so a rerun loads only new
+    files. Returns control totals per table and month.
     """
     exports, warehouse = Path(spark, export_dir), Warehouse(spark, output_dir)
-    loaded = [empty_frame(spark, "table_name string, id string, row_time timestamp")]
-    for table in exports.folder_names():
-        schema = _exported_schema(exports / table)
-        if schema is not None:
-            loaded.append(_import_table(exports / table, schema, warehouse))
+    exported = {path for path in exports.files_below() if "/" in path and path.endswith(".parquet")}
+    loaded = _LEDGER.paths(warehouse.snapshot())
+    for table, paths in groupby(sorted(exported - loaded), _table_of):
+        for batch in batched(paths, FILES_PER_COMMIT):
+            with warehouse.transaction() as draft:
+                _load(draft, f"marts/{table}", [exports / path for path in batch])
+                _LEDGER.add(draft, batch)
+
+    stored, tables = warehouse.snapshot(), sorted(set(map(_table_of, exported | loaded)))
+    no_rows = empty_frame(spark, "table_name string, id string, row_time timestamp")
+    rows = union_all([no_rows, *(_control_columns(stored, table) for table in tables)])
     return summarise(
-        derive(union_all(loaded), yyyymm=utc_month("row_time")),
+        derive(rows, yyyymm=utc_month("row_time")),
         ["table_name", "yyyymm"],
         row_count="count(*)",
         distinct_ids="count(DISTINCT id)",
@@ -43,33 +52,38 @@ def import_marts(spark: SparkSession, export_dir: str, output_dir: str | None =
     )
 
 
-def _exported_schema(folder: Path) -> StructType | None:
-    """The columns of all Parquet files in a folder together, or None if it holds none."""
-    reader = folder.spark.read.options(mergeSchema="true", **_ANY_PARQUET_FILE)
+def _table_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
+def _load(draft: Draft, name: str, files: list[Path]) -> None:
+    staging = new_shared_folder(draft.spark, "import")
     try:
-        return reader.parquet(str(folder)).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
-
-
-def _import_table(folder: Path, schema: StructType, warehouse: Warehouse) -> DataFrame:
-    """Load a table's new files, and return the ``id`` and ``row_time`` of all its stored rows."""
-    time = next((name for name in _TIME_COLUMNS if name in schema.names), None)
-    layout = Layout(f"marts/{folder.name}", (Partition("yyyymm", "month", time),) if time else ())
-    with warehouse.transaction() as first:
-        first.declare(layout, schema)
-    reader = DRAIN.file_reader(folder.spark, schema).options(**_ANY_PARQUET_FILE)
-    run_batches(
-        reader.parquet(str(folder)),
-        warehouse,
-        f"import_{folder.name}",
-        lambda draft, rows: append_to_log(draft, layout, rows),
-        DRAIN,
-    )
-    return warehouse.read(layout.name).select(
-        F.lit(folder.name).alias("table_name"),
-        F.expr(f"cast({'id' if 'id' in schema.names else 'NULL'} AS string) AS id"),
-        F.expr(f"cast({time or 'NULL'} AS timestamp) AS row_time"),
+        # Spark skips a file whose name starts with an underscore or a dot, even if asked for it.
+        for number, file in enumerate(files):
+            if file.name.startswith(("_", ".")):
+                files[number] = staging / f"{number}.parquet"
+                file.copy_to(files[number])
+        rows = draft.spark.read.parquet(*map(Path.without_wildcards, files), mergeSchema=True)
+        if name in draft:
+            layout, earlier_columns = draft.tables[name].layout, draft.read_folders(name, [])
+            rows = union_all([earlier_columns, rows])
+        else:
+            time = _time_column(rows)
+            layout = Layout(name, (Partition("yyyymm", "month", time),) if time else ())
+        append_to_log(draft, layout, rows)
+    finally:
+        staging.remove()
+
+
+def _time_column(rows: DataFrame) -> str | None:
+    return next((name for name in _TIME_COLUMNS if name in rows.columns), None)
+
+
+def _control_columns(stored: Snapshot, table: str) -> DataFrame:
+    rows = stored.read(f"marts/{table}")
+    return rows.select(
+        F.lit(table).alias("table_name"),
+        F.expr(f"cast({'id' if 'id' in rows.columns else 'NULL'} AS string) AS id"),
+        F.expr(f"cast({_time_column(rows) or 'NULL'} AS timestamp) AS row_time"),
     )

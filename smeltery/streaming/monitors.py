@@ -1,26 +1,31 @@
 """Streaming jobs that watch detections, alerts and unit positions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.functions.times import utc_hour
 from smeltery.model.tables import COORDINATE, MEASURE
 from smeltery.operators.changelog import CHANGE, UPDATED, diff
-from smeltery.operators.frames import summarise, union_all
-from smeltery.operators.joins import lookup, referring_to
+from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.latest import latest_by_key
-from smeltery.plans.bronze import replica
+from smeltery.plans.bronze.replica import as_delta, keyed_layout
 from smeltery.plans.gold.alerts import IS_SERIOUS
 from smeltery.plans.gold.view import View
-from smeltery.runtime.scratch import materialise, scratch_space
-from smeltery.sinks.layout import Layout, Partition
+from smeltery.runtime.scratch import materialise
+from smeltery.sinks.indexes import rows_with
+from smeltery.sinks.layout import Layout, Partition, hash_bucket
 from smeltery.sinks.warehouse import Draft, Warehouse
-from smeltery.sources.envelopes import Batch
+from smeltery.sources.envelopes import CHANGE_ORDER, Batch
 from smeltery.sources.folder import Source
 from smeltery.sources.streams import DRAIN, StreamOptions, table_stream
 from smeltery.sources.tables import Tables
 from smeltery.streaming.batches import append_to_log, run_batches, run_changes
 from smeltery.streaming.live import live_table
 
+_COUNTS_SCHEMA = """
+    status string, threat_level string, alerts bigint, oldest timestamp, newest timestamp
+"""
+
 
 def stream_threat_alerting(
     spark: SparkSession,
@@ -30,26 +35,32 @@ def stream_threat_alerting(
 ) -> DataFrame:
     """Raise one alert for each high or critical detection that has none; return all raised.
 
-    The stored alerts are the job's only memory, so no delivery is too late to be recognised.
+    The ids of all detections with an alert are kept for good, so no delivery is too late to be
+    recognised. A batch reads only the buckets of the ids that it brings.
     """
+    job = "stream_threat_alerting"
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
     layout = Layout("monitors/raised_alerts", (Partition("created_date", "day", "created_at"),))
+    known, raised = (
+        Layout(f"state/{job}/{name}", key=("id",), bucketed_by="id") for name in ("known", "raised")
+    )
     serious = table_stream(source, "detections", options).where(IS_SERIOUS)
     with warehouse.transaction() as first:
         first.declare(layout, _new_alerts(serious).schema)
-
-    with scratch_space(spark):
-        known = materialise(source.current["alerts"].select("detection_id"))
-
-        def raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
-            detections = materialise(deliveries.distinct())
-            alerts = union_all([known, draft.read(layout.name).select("detection_id")])
-            covered = referring_to(alerts, detections, "detection_id").distinct()
-            uncovered = lookup(detections, covered, "id", "detection_id", "left_anti")
-            append_to_log(draft, layout, _new_alerts(uncovered))
-
-        job = "stream_threat_alerting"
-        run_batches(serious.select("id", "threat_level"), warehouse, job, raise_alerts, options)
+        first.declare(raised, "id string")
+        alerted = source.current["alerts"].selectExpr("detection_id AS id").distinct()
+        first.replace(known, materialise(alerted))
+
+    def raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
+        detections = materialise(deliveries.distinct())
+        covered = union_all(
+            rows_with(draft, ids.name, "id", detections.select("id")) for ids in (known, raised)
+        )
+        uncovered = materialise(detections.join(covered, "id", "left_anti"))
+        append_to_log(draft, layout, _new_alerts(uncovered))
+        draft.upsert(raised, uncovered.selectExpr("id", f"'{UPDATED}' AS {CHANGE}"))
+
+    run_batches(serious.select("id", "threat_level"), warehouse, job, raise_alerts, options)
     return warehouse.read(layout.name)
 
 
@@ -149,29 +160,39 @@ def stream_alert_counts(
     """Keep counts of current alerts by status and threat level.
 
     Groups are counted from the stored alerts, not adjusted by each record's before image, so lost
-    or repeated records cannot make them drift.
+    or repeated records cannot make them drift. Counts are kept per bucket of alerts, and a batch
+    counts only the buckets that it changes again.
     """
-    job = "stream_alert_counts"
+    job, groups = "stream_alert_counts", ("status", "threat_level")
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
-    layout = Layout("monitors/alert_counts", key=("status", "threat_level"))
+    layout = Layout("monitors/alert_counts", key=groups)
+    alerts, parts = keyed_layout(f"state/{job}", "alerts"), Layout(f"state/{job}/bucket_counts")
     with warehouse.transaction() as first:
-        first.declare(layout, _alert_counts(source.landed.with_copies("alerts")).schema)
+        first.declare(layout, _COUNTS_SCHEMA)
 
     def recount(draft: Draft, batch: Batch) -> None:
-        state = f"state/{job}"
-        if replica.apply_changes(draft, state, batch):
-            counts = _alert_counts(draft.read(replica.keyed_layout(state, "alerts").name))
-            draft.upsert(layout, diff(draft.read(layout.name), counts, layout.key))
+        if not batch.changed:
+            return
+        changes = batch.changes("alerts").select("id", *groups, "created_at", "op", *CHANGE_ORDER)
+        changed = draft.upsert(alerts, as_delta(changes))
+        buckets, before = draft.tables[alerts.name].layout.buckets, draft.before.tables
+        if alerts.name in before and before[alerts.name].layout.buckets == buckets:
+            stale = draft.buckets_of(alerts.name, changed.select("id"))
+            settled = [draft.read(parts.name).where(~F.col("part").isin(stale))]
+        else:
+            stale, settled = range(buckets), []
+        rows = draft.in_buckets(alerts.name, stale).read(alerts.name)
+        fresh = summarise(
+            derive(rows, part=hash_bucket("id", buckets)),
+            ["part", *groups],
+            alerts="count(*)",
+            oldest="min(created_at)",
+            newest="max(created_at)",
+        )
+        draft.replace(parts, union_all([fresh, *settled]).hint("rebalance"))
+        totals = {"alerts": "sum(alerts)", "oldest": "min(oldest)", "newest": "max(newest)"}
+        counts = summarise(draft.read(parts.name), groups, **totals)
+        draft.upsert(layout, diff(draft.read(layout.name), counts, groups))
 
     run_changes(source, warehouse, job, recount, options, ["alerts"])
     return warehouse.read(layout.name)
-
-
-def _alert_counts(alerts: DataFrame) -> DataFrame:
-    return summarise(
-        alerts,
-        ["status", "threat_level"],
-        alerts="count(*)",
-        oldest="min(created_at)",
-        newest="max(created_at)",
-    )

@@ -1,6 +1,7 @@
 """Append-only serving tables with times in epoch milliseconds and 30 days of history.
 
-While a job runs, rows expire a whole day at a time. The rest goes when the job ends.
+Readers never see an expired row. While a job runs, files leave a table a whole day at a time; the
+day that has expired in part is rewritten when the job ends.
 """
 
 from collections.abc import Iterable
@@ -26,16 +27,20 @@ from smeltery.streaming.batches import append_to_log, run_batches, run_changes
 MAX_ROWS_PER_FILE = 500_000
 
 
-def _serving_layout(name: str, time_column: str) -> Layout:
+def serving_layout(name: str, time_column: str) -> Layout:
     return Layout(
-        f"realtime/{name}",
+        name,
         partitions=(Partition("day", "day_of_millis", time_column),),
         sort=(time_column,),
         max_rows_per_file=MAX_ROWS_PER_FILE,
     )
 
 
-class _Retention(NamedTuple):
+def with_event_timestamp(gold: DataFrame) -> DataFrame:
+    return gold.selectExpr("* EXCEPT (event_time)", "unix_millis(event_time) AS event_timestamp")
+
+
+class Retention(NamedTuple):
     """Expires a job's rows by a clock that follows the data, and is committed with it."""
 
     job: str
@@ -46,9 +51,9 @@ class _Retention(NamedTuple):
             draft.marks[self._clock] = max(newest_ms, draft.marks.get(self._clock, newest_ms))
 
     def admit(self, draft: Draft, layout: Layout, rows: DataFrame | None) -> None:
-        """Drop the days that have expired, and append those of some rows that have not."""
+        """Withdraw what has expired, and append those of some rows that have not."""
         if (cutoff_ms := self._cutoff_ms(draft)) is not None:
-            upkeep.drop_expired_partitions(draft, layout.name, cutoff_ms * 1000)
+            upkeep.hide_expired(draft, layout.name, cutoff_ms * 1000)
             is_expired = f"{layout.partitions[0].source} < {cutoff_ms}"
             rows = None if rows is None else rows.where(f"({is_expired}) IS NOT TRUE")
         if rows is not None:
@@ -92,9 +97,12 @@ def realtime_bronze_ingest(
 
     A row expires ``days`` behind the newest change in any topic. Returns the rows that remain.
     """
-    retention = _Retention("realtime_bronze_ingest", days)
+    retention = Retention("realtime_bronze_ingest", days)
     source, warehouse = Source(spark, source_dir), Warehouse(spark, output_dir)
-    layouts = {table: _serving_layout(name, table.time_column) for name, table in TABLES.items()}
+    layouts = {
+        table: serving_layout(f"realtime/{name}", table.time_column)
+        for name, table in TABLES.items()
+    }
 
     def declare(draft: Draft, table: Table) -> None:
         no_rows = _flatten(empty_frame(spark, change_schema(table)), table)
@@ -143,15 +151,13 @@ def ingest_upserts(
     stays until it is ``days`` older than the newest row. Null values add and remove nothing.
     ``event_time`` is stored as ``event_timestamp``.
     """
-    retention = _Retention(f"realtime_{table}", days)
-    layout = _serving_layout(table, "event_timestamp")
+    retention = Retention(f"realtime_{table}", days)
+    layout = serving_layout(f"realtime/{table}", "event_timestamp")
     if options.kafka_servers:
         records = kafka_stream(spark, options, [kafka.upsert_topic(table)])
     else:
         records = options.file_reader(spark, "record_value string").parquet(str(records_dir))
-    values = record_values(records, GOLD[table].schema).selectExpr(
-        "* EXCEPT (event_time)", "unix_millis(event_time) AS event_timestamp"
-    )
+    values = with_event_timestamp(record_values(records, GOLD[table].schema))
 
     def ingest(draft: Draft, rows: DataFrame) -> None:
         retention.advance(draft, rows.selectExpr("max(event_timestamp)").first()[0])

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from smeltery.operators.running import SLICE_ROWS_SETTING
-from smeltery.plans.impact import REBUILD_SHARE_SETTING
 from smeltery.runtime.session import build_session, separate_session
+from smeltery.sinks.warehouse import BUCKET_BYTES_SETTING
 from tests import made_up
 
 
@@ -37,15 +37,17 @@ def cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def following(spark):
-    """A session in which updates follow each change, however large the batch."""
-    return separate_session(spark, {REBUILD_SHARE_SETTING: "inf"})
+def bucketed(spark):
+    """A session in which even small keyed tables are split into buckets, and get indexes."""
+    return separate_session(spark, {BUCKET_BYTES_SETTING: "9000"})
 
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

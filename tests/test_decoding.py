@@ -16,6 +16,10 @@ REASONS = {
     f' \n{{"schema":null,"payload":{GOOD}}} ': None,
     '{"payload":"text","op":"d","ts_ms":-1,"before":{"id":7}}': None,
     GOOD.replace("1", str(2**63 - 1)): None,
+    GOOD[:-1] + ',"source":{"db":1,"db":2}}': None,
+    '{"op":"x",' + GOOD[1:]: None,
+    '{"op":"x",' + GOOD[1:] + "}": "bad_json",
+    GOOD.replace('"a"', '"a","x":NaN'): "bad_json",
     None: "null_value",
     **dict.fromkeys(["", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD + GOOD], "bad_json"),
     **dict.fromkeys([f"{GOOD},true", f"{GOOD}]", GOOD.replace('"', "'")], "bad_json"),
@@ -40,6 +44,7 @@ def test_each_unusable_record_gets_its_first_reason(spark, tmp_path):
     reasons = [row.reason for row in parsed.orderBy("record_offset").select("reason").collect()]
     assert dict(zip(REASONS, reasons)) == REASONS
     assert reasons[-1] == "unknown_topic"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_decimals_are_read_exactly_and_rounded_half_up(spark, tmp_path):
@@ -48,7 +53,9 @@ def test_decimals_are_read_exactly_and_rounded_half_up(spark, tmp_path):
         "-1.00005": Decimal("-1.0001"),
         "123456789012345.67895": Decimal("123456789012345.6790"),
         '"1.5e2"': Decimal(150),
-        "1E-9": Decimal(0),
+        **dict.fromkeys(["1E-9", '"7e-1000000000"', '"0.0e99999"'], Decimal(0)),
+        '1,"range_km":2': Decimal(2),
+        '"1e99999"': None,
         **dict.fromkeys(["999999999999999.99995", "1e400", '"NaN"', '"1,5"', '""', "true", "[1]"]),
     }
     assert decode(spark, tmp_path, "sensors", "range_km", expected) == expected
@@ -78,10 +85,11 @@ def test_text_columns_take_other_values_as_json(spark, tmp_path):
 def test_upserts_keep_their_form_through_kafka_messages(spark):
     records = spark.createDataFrame([("ü", None), ("k", "v")], ["record_key", "record_value"])
     messages = to_kafka(records, "threat_assessment").selectExpr(
-        "5L AS offset", "topic", "binary(key) AS key", "binary(value) AS value"
+        "5L AS offset", "2 AS partition", "topic", "binary(key) AS key", "binary(value) AS value"
     )
     topic = "ops.gold.threat_assessment"
-    assert from_kafka(messages).collect() == [(5, topic, "ü", None), (5, topic, "k", "v")]
+    offset = 2 * 2**48 + 5
+    assert from_kafka(messages).collect() == [(offset, topic, "ü", None), (offset, topic, "k", "v")]
 
 
 def test_kafka_is_read_from_the_start_in_limited_batches():

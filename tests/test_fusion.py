@@ -6,6 +6,7 @@ import random
 import duckdb
 import pytest
 
+from smeltery.plans.fusion import tracks as correlation
 from smeltery.plans.fusion.areas import detection_hotspots
 from smeltery.plans.fusion.estimates import fused_track_estimates
 from smeltery.plans.fusion.tracks import track_correlation
@@ -27,8 +28,9 @@ def scene(folder, sightings, **shared) -> str:
     return made_up.write_source(folder, {"detections": detections + detections[:5]})
 
 
-@pytest.mark.parametrize("count", [350, 650])
-def test_tracks_equal_those_found_by_comparing_all_pairs(spark, tmp_path, count):
+@pytest.mark.parametrize(("count", "crowd"), [(350, 512), (650, 512), (650, 16)])
+def test_tracks_equal_those_of_comparing_all_pairs(spark, tmp_path, monkeypatch, count, crowd):
+    monkeypatch.setattr(correlation, "_CROWD", crowd)
     pick = random.Random(8)
 
     def near_the_date_line() -> tuple[float, float]:
@@ -56,6 +58,25 @@ def test_a_crowd_too_large_to_pair_up_is_still_correlated_exactly(spark, tmp_pat
     assert as_tuples(tracks.where("track_size = 2")) == [("t1", "t1", 2), ("t2", "t1", 2)]
 
 
+def test_candidates_in_a_busy_square_grow_about_as_its_detections(spark, tmp_path, monkeypatch):
+    pick, compare, candidates = random.Random(10), correlation._pairs, []
+
+    def counting(visitors, residents):
+        groups = residents.select("cell", "salt", "grp", "is_spare").distinct()
+        candidates[-1] += visitors.join(groups, ["cell", "salt"]).count()
+        return compare(visitors, residents)
+
+    monkeypatch.setattr(correlation, "_pairs", counting)
+    for count in (2000, 8000):
+        places = ([pick.uniform(0, 8 / KM_PER_DEGREE) for _ in "xy"] for _ in range(count))
+        sightings = [(f"t{n // 3}", pick.uniform(0, 239), *place) for n, place in enumerate(places)]
+        source = scene(tmp_path / str(count), sightings)
+        candidates.append(0)
+        expected = run_sql(source, statement("correlated_tracks"))
+        assert_same_rows(track_correlation(spark, source), expected)
+    assert candidates[1] < 5 * candidates[0]
+
+
 def test_a_hotspot_spans_the_date_line_but_not_the_pole(spark, tmp_path):
     band = [("t", 0, 0.01 + 0.05 * (step % 2), 179.01 + 0.05 * step) for step in range(40)]
     polar = [("t", 0, 89.99, 0.01), ("t", 0, 89.99, -179.99)]

@@ -119,12 +119,15 @@ def test_connected_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, e
     }
 
 
-@pytest.mark.parametrize("shape", ["random", "chain"])
+@pytest.mark.parametrize("shape", ["random", "chain", "many chains"])
 def test_offers_fare_as_if_made_one_at_a_time(spark, monkeypatch, shape):
     monkeypatch.setattr(conflicts, "_CHAIN_STEP", 120)
     pick = random.Random(5).choice
     if shape == "chain":
         offers = [(turn, f"i{(turn + 1) // 2}", f"n{turn // 2}") for turn in range(200)]
+    elif shape == "many chains":
+        links = (divmod(turn, 50) for turn in range(1500))
+        offers = [(n * 50 + c, f"{c}i{(n + 1) // 2}", f"{c}n{n // 2}") for n, c in links]
     else:
         names = [None, "held", *(f"n{number}" for number in range(25))]
         ids = ["old"] * 4 + [f"i{number}" for number in range(40)]

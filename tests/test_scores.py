@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 
 from smeltery.functions.decimals import Exact
-from smeltery.plans.gold.tables import GOLD, open_gold
+from smeltery.plans.gold.tables import GOLD, Gold
 from smeltery.runtime.session import empty_frame
 from smeltery.sources.folder import Source
 from smeltery.streaming.monitors import POSITIONS
@@ -73,7 +73,7 @@ def values(source, table, *columns):
     def plain(value):
         return round(float(value), 4) if isinstance(value, Decimal | float) else value
 
-    return {tuple(map(plain, row)) for row in open_gold(source)[table].select(*columns).collect()}
+    return {tuple(map(plain, row)) for row in Gold(source)[table].select(*columns).collect()}
 
 
 def test_strength_in_mountain_fog_and_in_a_swamp_without_weather(source):

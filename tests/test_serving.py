@@ -1,8 +1,10 @@
 """Questions asked of stored Gold tables, and who may see the answers."""
 
+import re
+
 import pytest
 
-from smeltery.plans.gold.tables import GOLD, open_gold
+from smeltery.plans.gold.tables import GOLD, Gold
 from smeltery.plans.security.access import clearance_filtered_threats, secure_alert_view, user_view
 from smeltery.plans.security.adhoc import adhoc_gold_sql
 from smeltery.plans.serving import lookups, questions
@@ -98,8 +100,10 @@ def test_lookups_take_their_parameters(spark, source_dir, gold_dir, expected, re
 
 
 def test_a_region_filter_prunes_the_folders_of_other_regions(spark, source_dir, gold_dir, capsys):
-    open_gold(Source(spark, source_dir), gold_dir, "anywhere")["threat_assessment"].explain()
+    Gold(Source(spark, source_dir), gold_dir, "anywhere")["threat_assessment"].explain()
     assert "dynamicpruningexpression(region_bucket" in capsys.readouterr().out
+    Warehouse(spark, gold_dir).read("gold/threat_assessment").where("region_id = 'x'").explain()
+    assert re.search(r"PartitionFilters: \[.*\(region_bucket#\d+ = \d+\)", capsys.readouterr().out)
 
 
 def test_one_clearance_sees_only_its_rows(spark, source_dir, gold_dir, expected):

@@ -6,16 +6,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from smeltery.model.tables import TABLES
 from smeltery.plans import maintenance
-from smeltery.plans.bronze.housekeeping import retention_purge
-from smeltery.plans.bronze.loading import insert_if_absent_targets
+from smeltery.plans.bronze.housekeeping import compact_detections, retention_purge
+from smeltery.plans.bronze.loading import by_ingest_date, insert_if_absent_targets
 from smeltery.plans.gold.marts import mart_logistics_readiness
 from smeltery.plans.silver.tables import silver_units
 from smeltery.runtime.scratch import materialise, scratch_space
+from smeltery.sinks import indexes
 from smeltery.sinks import warehouse as storage
 from smeltery.sinks.layout import Layout, Partition
 from smeltery.sinks.warehouse import Warehouse
+from smeltery.sources.folder import Source
 from smeltery.specification import statement
+from smeltery.streaming import batches
 from tests import made_up
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 from tests.made_up import at
@@ -86,6 +90,75 @@ def test_upserts_survive_the_merging_of_patches(spark, warehouse, monkeypatch, r
     assert len(draft.tables["keyed"].patches) < 3
 
 
+@pytest.mark.parametrize("rewrite_share", [0, 100])
+def test_a_fold_rewrites_only_the_bucket_that_is_due(bucketed, monkeypatch, rewrite_share):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 2)
+    monkeypatch.setattr(storage, "REWRITE_SHARE", rewrite_share)
+    warehouse, layout = Warehouse(bucketed), Layout("keyed", key=("id",), bucketed_by="id")
+    before = files_of(warehouse.store(layout, bucketed.range(9000).selectExpr("id", "0 AS value")))
+    for value in (1, 2):
+        with warehouse.transaction() as draft:
+            draft.upsert(layout, bucketed.sql(f"SELECT 7L id, {value} value, 'update' _change"))
+    after = warehouse.read("keyed")
+    assert after.selectExpr("count(*)", "sum(id * value)").first() == (9000, 14)
+    assert len({file.parent.name for file in before}) == 9
+    assert len({file.parent.name for file in set(before) ^ set(files_of(after))}) == 1
+
+
+def test_an_index_follows_rows_that_move_or_go(bucketed):
+    warehouse, layout = Warehouse(bucketed), Layout("keyed", key=("id",))
+    warehouse.store(layout, bucketed.range(9000).selectExpr("id", "id div 3 AS owner"))
+
+    def owned(draft):
+        rows = indexes.rows_with(draft, "keyed", "owner", bucketed.range(1, 2))
+        assert len({file.parent.name for file in files_of(rows)}) == 1
+        return sorted(row.id for row in rows.collect())
+
+    with warehouse.transaction() as draft:
+        assert owned(draft) == [3, 4, 5]
+    moves = "VALUES (3L, 1L, 'delete'), (4L, NULL, 'update'), (9L, 1L, 'update')"
+    with warehouse.transaction() as draft:
+        indexes.upsert(draft, layout, bucketed.sql(f"{moves} AS t(id, owner, _change)"))
+        assert owned(draft) == [5, 9]
+    warehouse.store(layout, bucketed.range(1))
+    assert list(warehouse.snapshot().tables) == ["keyed"]
+
+
+def test_superseded_files_outlast_further_commits_until_their_time_is_up(
+    spark, warehouse, monkeypatch
+):
+    reader, *_ = (warehouse.store(PLAIN, spark.range(3, numPartitions=1)) for _ in range(6))
+    assert reader.count() == 3
+    monkeypatch.setattr(storage, "GRACE_SECONDS", 0)
+    warehouse.store(PLAIN, spark.range(1))
+    assert not files_of(reader)[0].exists()
+
+
+def test_a_log_is_compacted_without_reading_what_is_settled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "APPENDS_BETWEEN_COMPACTIONS", 2)
+
+    def files_after_two_appends():
+        for _ in range(2):
+            with warehouse.transaction() as draft:
+                batches.append_to_log(draft, PLAIN, spark.range(3, numPartitions=1))
+        return files_of(warehouse.read("plain"))
+
+    [settled] = files_after_two_appends()
+    settled.write_bytes(b"made unreadable for this test")
+    assert len(files_after_two_appends()) == 2
+
+
+def test_the_detections_log_is_compacted_to_a_file_per_day_and_domain(spark, warehouse, tmp_path):
+    seen = {"target_domain": "air", "confidence": 0.25, "ingest_timestamp": at()}
+    rows = [seen | {"id": "a"}, seen | {"id": "b"}, {"id": "c"}]
+    source = Source(spark, made_up.write_source(tmp_path, {"detections": rows}))
+    for _ in range(3):
+        with warehouse.transaction() as draft:
+            draft.append(by_ingest_date("log", TABLES["detections"]), source.landed["detections"])
+    totals = compact_detections(spark, str(warehouse.root))
+    assert as_tuples(totals) == [(None, None, 3, 1, None, 1), (at().date(), "air", 6, 2, 1.5, 1)]
+
+
 def test_compaction_keeps_every_row_and_aims_at_the_target_size(spark, warehouse):
     rows = spark.range(9000).selectExpr(
         "sha2(string(id % 8000), 256) AS text", "timestamp_seconds(nullif(id % 2, 0)) AS event_time"

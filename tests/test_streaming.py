@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from smeltery.model.tables import TABLES
+from smeltery.plans.bronze.evolution import bronze_schema_evolution
 from smeltery.plans.gold.tables import gold_alerts_with_commands
 from smeltery.sinks.warehouse import Warehouse
 from smeltery.sources.streams import StreamOptions
@@ -99,6 +100,61 @@ def test_serving_rows_leave_storage_as_the_newest_change_advances(spark, tmp_pat
     assert sorted(stored) == ["on the limit", "timeless"]
 
 
+def test_a_running_stream_serves_no_expired_row(spark, tmp_path):
+    def report(offset, hours, row_id):
+        moment = at(hours)
+        ts_ms = int(moment.timestamp() * 1000)
+        return change("supply_status", offset, "c", ts_ms, id=row_id, event_time=moment)
+
+    source, output = made_up.write_source(tmp_path, {}, [report(1, 0, "old")]), tmp_path / "out"
+    realtime.realtime_bronze_ingest(spark, source, str(output))
+    made_up.add_records(source, [report(2, 30 * 24 + 10, "new")])
+    with crash(after_commit=True):
+        realtime.realtime_bronze_ingest(spark, source, str(output))
+    served = Warehouse(spark, str(output)).read("realtime/supply_status")
+    assert as_tuples(served.select("id")) == [("new",)]
+
+
+def test_new_fields_become_columns_that_later_changes_fill(spark, tmp_path):
+    records = [
+        change("units", 1, "u", 1, id="a", name="old", rank="outdated"),
+        change("units", 2, "u", 2, id="a", name="new", **{"Name": 7, "a.b": [True]}),
+        change("units", 3, "d", 2, id="b", load=None),
+    ]
+    source = made_up.write_source(tmp_path, {"units": [{"id": "b"}, {"id": "c"}]}, records)
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+
+    def evolved():
+        values = bronze_schema_evolution(spark, source, str(warehouse.root)).collect()
+        assert len(values) == 4 * 2
+        return {(row.id, row.column_name): row.field_value for row in values if row.field_value}
+
+    assert evolved() == {("a", "Name"): "7", ("a", "a.b"): "[true]"}
+    later = [change("units", 4, "u", 3, id="c", rank="high"), change("units", 5, "c", 1, id="b")]
+    made_up.add_records(source, later)
+    bronze.bronze_cdc_upsert(spark, source, str(warehouse.root))
+    version = warehouse.snapshot().version
+    assert evolved() == {("a", "Name"): "7", ("a", "a.b"): "[true]", ("c", "rank"): "high"}
+    assert warehouse.snapshot().version == version
+    units = warehouse.read("bronze/units").select("id", "name", "rank")
+    assert as_tuples(units) == [("a", "new", None), ("c", None, "high")]
+
+
+def test_alert_counts_stay_right_as_their_state_grows_into_buckets(bucketed, tmp_path):
+    def alerts(op, ts_ms, numbers, status):
+        return [
+            change("alerts", ts_ms * 1000 + n, op, ts_ms, id=str(n**9), status=status)
+            for n in numbers
+        ]
+
+    source = made_up.write_source(tmp_path, records=alerts("c", 1, [0], "active"))
+    made_up.add_records(source, alerts("c", 2, range(1, 900), "active"))
+    made_up.add_records(source, alerts("u", 3, [5], "resolved") + alerts("d", 3, [0], None))
+    counts = monitors.stream_alert_counts(bucketed, source, str(tmp_path / "out"), FILE_BY_FILE)
+    assert as_tuples(counts.select("status", "alerts")) == [("active", 898), ("resolved", 1)]
+    assert len(list(tmp_path.glob("out/state/*/alerts/load=*/bucket=*"))) > 2
+
+
 def test_ingested_upserts_keep_every_version_for_thirty_days(spark, tmp_path):
     topic, output = tmp_path / "topic", str(tmp_path / "out")
     topic.mkdir()
@@ -153,10 +209,10 @@ def test_detections_count_and_alert_once_however_late_they_repeat(spark, tmp_pat
     assert len(set(map(uuid.UUID, ids))) == alerts.count()
 
 
-def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(following, tmp_path):
+def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     reports = [{"id": f"r{hour}", "unit_id": "u", "event_time": at(hour)} for hour in (1, 2)]
     source = made_up.write_source(tmp_path, {"unit_status_updates": reports})
-    warehouse = Warehouse(following, str(tmp_path / "out"))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
     options = StreamOptions(continuous=True, interval="1 second")
 
     def wait_for(ids):
@@ -170,7 +226,7 @@ def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(following, tmp_
 
     with ThreadPoolExecutor(1) as pool:
         job = monitors.stream_unit_positions
-        running = pool.submit(job, following, source, str(warehouse.root), options)
+        running = pool.submit(job, spark, source, str(warehouse.root), options)
         try:
             wait_for(["r2"])
             made_up.add_records(source, [change("unit_status_updates", 1, "d", 1, id="r2")])
@@ -178,7 +234,7 @@ def test_a_continuous_job_picks_up_new_files_until_it_is_stopped(following, tmp_
             made_up.add_records(source, [change("unit_status_updates", 2, "d", 1, id="r1")])
             wait_for([])
         finally:
-            for query in following.streams.active:
+            for query in spark.streams.active:
                 query.stop()
 
 
@@ -211,3 +267,9 @@ def test_the_import_loads_each_exported_file_once(spark, tmp_path):
     export("supply/c/four.parquet", id=["4"], event_time=[at()])
     expected[1] = ("supply", 202502, 2)
     assert totals() == expected
+
+    for path in ("_two", "_b/three", ".four", "[five]*"):
+        export(f"plain/{path}.parquet", name=[path])
+    export("_u/a/six.parquet", name=["six"])
+    for _ in range(2):
+        assert totals() == [("_u", None, 1), ("plain", None, 5), *expected[1:]]

@@ -30,54 +30,67 @@ BATCHES = (
 )
 
 
-def test_live_gold_equals_a_full_build_after_every_batch(following, tmp_path):
+def test_live_gold_equals_a_full_build_after_every_batch(bucketed, tmp_path):
     world, output = made_up.World(seed=4), str(tmp_path / "out")
     source, states = made_up.write_source(tmp_path, world.landed, world.records(400)), []
     for size, tables in ((0, TABLES), *BATCHES):
         if size:
             made_up.add_records(source, world.records(size, tables))
         states.append({name: run_sql(source, sql) for name, sql in CURRENT_GOLD.items()})
-    history = live_gold_change_history(following, source, output, StreamOptions(max_files=1))
+    history = live_gold_change_history(bucketed, source, output, StreamOptions(max_files=1))
     assert {row.change for row in history.collect()} == {"insert", "update", "delete"}
 
     def check(name: str) -> None:
-        assert_same_rows(Warehouse(following, output).read(f"gold/{name}"), states[-1][name])
+        assert_same_rows(Warehouse(bucketed, output).read(f"gold/{name}"), states[-1][name])
         # The first version holds the landed rows, and each batch adds one.
         for version, state in enumerate(states, start=2):
-            assert_same_rows(replay_live_table(following, output, name, version), state[name])
+            assert_same_rows(replay_live_table(bucketed, output, name, version), state[name])
 
-    concurrently(following, check, GOLD)
+    concurrently(bucketed, check, GOLD)
 
 
-def test_new_reports_move_a_position_without_reading_the_history(spark, following, tmp_path):
+def test_positions_follow_late_and_repeated_changes_without_the_landed_files(spark, tmp_path):
     landed = [{"id": f"r{hour}", "unit_id": "u", "event_time": at(hour)} for hour in (1, 2)]
     source, offsets = made_up.write_source(tmp_path, {"unit_status_updates": landed}), count()
 
-    def latest_after(session, op, ts_ms, report, hour):
+    def latest_after(op, ts_ms, report, hour):
         row = {"id": report, "unit_id": "u", "event_time": at(hour)}
         record = made_up.change("unit_status_updates", next(offsets), op, ts_ms, **row)
         made_up.add_records(source, [record])
-        return stream_unit_positions(session, source, str(tmp_path / "out")).first().status_id
+        return stream_unit_positions(spark, source, str(tmp_path / "out")).first().status_id
 
-    assert latest_after(following, "u", 1, "r2", 0) == "r1"
-    # This session compares with a full build, which leaves the stored latest rows behind.
-    assert latest_after(spark, "c", 2, "r5", 5) == "r5"
-    assert latest_after(following, "c", 3, "r4", 4) == "r5"
+    assert latest_after("u", 1, "r2", 0) == "r1"
+    assert latest_after("c", 2, "r5", 5) == "r5"
+    assert latest_after("c", 3, "r4", 4) == "r5"
 
     for file in (tmp_path / "unit_status_updates.parquet").iterdir():
         file.write_bytes(b"made unreadable for this test")
-    assert latest_after(following, "d", 9, "r7", 7) == "r5"
-    assert latest_after(following, "c", 8, "r7", 7) == "r5"
-    assert latest_after(following, "c", 9, "r6", 6) == "r6"
+    assert latest_after("d", 9, "r7", 7) == "r5"
+    assert latest_after("c", 8, "r7", 7) == "r5"
+    assert latest_after("c", 9, "r6", 6) == "r6"
 
 
-def test_incremental_refreshes_equal_a_full_build_and_then_change_nothing(following, tmp_path):
+def test_a_bronze_file_that_lands_later_is_applied_but_loses_to_any_change(spark, tmp_path):
+    table, output = "unit_status_updates", str(tmp_path / "out")
+    deleted = made_up.change(table, 1, "d", 1, id="r4")
+    source = made_up.write_source(tmp_path, {table: [{"id": "r1", "unit_id": "u1"}]}, [deleted])
+
+    def units():
+        return sorted(row.unit_id for row in stream_unit_positions(spark, source, output).collect())
+
+    assert units() == ["u1"]
+    made_up.add_rows(source, table, [{"id": f"r{n}", "unit_id": f"u{n}"} for n in (1, 2, 2, 4)])
+    made_up.add_records(source, [made_up.change(table, 2, "c", 1, id="r3", unit_id="u3")])
+    assert units() == ["u1", "u2", "u3"]
+
+
+def test_incremental_refreshes_equal_a_full_build_and_then_change_nothing(spark, tmp_path):
     world = made_up.World(seed=5)
     source = made_up.write_source(tmp_path, world.landed, world.records(120, ["users", "alerts"]))
-    warehouse = Warehouse(following, str(tmp_path / "out"))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
 
     def refresh():
-        return medallion_incremental_refresh(following, source, str(warehouse.root))
+        return medallion_incremental_refresh(spark, source, str(warehouse.root))
 
     def check(table: str) -> None:
         layer, name = table.split("/")
@@ -89,7 +102,7 @@ def test_incremental_refreshes_equal_a_full_build_and_then_change_nothing(follow
     made_up.add_records(source, world.records(90))
     refresh()
     stored = [*(f"silver/{name}" for name in TABLES), *(f"gold/{name}" for name in GOLD)]
-    concurrently(following, check, stored)
+    concurrently(spark, check, stored)
     rejects = warehouse.read("quarantine/alerts")
     failures = rejects.selectExpr("'alerts' AS table_name", "id", "inline(failures)")
     every_failure = statement("failed_checks", "current")
