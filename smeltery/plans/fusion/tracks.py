@@ -101,7 +101,7 @@ def _tracks(points: DataFrame) -> DataFrame:
         in_crowds = materialise(_in_cells(labelled, crowded, "left_semi"))
         for classes in takewhile(lambda n: n > 1, (shares >> shift for shift in count(0, 2))):
             sample = materialise(with_root(in_crowds, groups, "target_id", "grp"))
-            salted = derive(sample, salt=f"pmod(xxhash64(target_id, {classes}), {classes})")
+            salted = derive(sample, salt=f"pmod(xxhash64(grp, {classes}), {classes})")
             pairs = _pairs(in_reachable_cells(salted, _FINE_GRID), in_home_cell(salted, _FINE_GRID))
             groups = connected_components(groups.union(materialise(_links(pairs))))
 
@@ -118,9 +118,9 @@ def _in_cells(points: DataFrame, cells: DataFrame, how: str) -> DataFrame:
 
 
 def _pairs_in_crowds(points: DataFrame, crowded: DataFrame, shares: int) -> DataFrame:
-    """Deal each crowd out in shares, and send every point nearby to each share."""
+    """Deal each crowd's groups out in shares, and send every point nearby to each share."""
     crowds = _in_cells(points, crowded, "left_semi")
-    salted = derive(crowds, salt=f"pmod(xxhash64(target_id), {shares})")
+    salted = derive(crowds, salt=f"pmod(xxhash64(grp), {shares})")
     residents = in_home_cell(salted, _FINE_GRID)
     nearby = in_reachable_cells(points, _SEARCH_GRID).join(crowded, "cell", "left_semi")
     visitors = in_reachable_cells(nearby.drop("cell", "salt").distinct(), _FINE_GRID)

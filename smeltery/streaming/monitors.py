@@ -11,7 +11,7 @@ from smeltery.operators.latest import latest_by_key
 from smeltery.plans.bronze.replica import as_delta, keyed_layout
 from smeltery.plans.gold.alerts import IS_SERIOUS
 from smeltery.plans.gold.view import View
-from smeltery.runtime.scratch import materialise
+from smeltery.runtime.scratch import materialise, new_shared_folder, scratch_space
 from smeltery.sinks.indexes import rows_with
 from smeltery.sinks.layout import Layout, Partition, hash_bucket
 from smeltery.sinks.warehouse import Draft, Warehouse
@@ -48,19 +48,26 @@ def stream_threat_alerting(
     with warehouse.transaction() as first:
         first.declare(layout, _new_alerts(serious).schema)
         first.declare(raised, "id string")
-        alerted = source.current["alerts"].selectExpr("detection_id AS id").distinct()
-        first.replace(known, materialise(alerted))
+    folder = new_shared_folder(spark, "known-alerts")
+    this_run = Draft(Warehouse(spark, str(folder)).snapshot())  # Never committed.
 
     def raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
         detections = materialise(deliveries.distinct())
         covered = union_all(
-            rows_with(draft, ids.name, "id", detections.select("id")) for ids in (known, raised)
+            rows_with(stored, ids.name, "id", detections.select("id"))
+            for stored, ids in ((this_run, known), (draft, raised))
         )
         uncovered = materialise(detections.join(covered, "id", "left_anti"))
         append_to_log(draft, layout, _new_alerts(uncovered))
         draft.upsert(raised, uncovered.selectExpr("id", f"'{UPDATED}' AS {CHANGE}"))
 
-    run_batches(serious.select("id", "threat_level"), warehouse, job, raise_alerts, options)
+    try:
+        with scratch_space(spark):
+            alerted = source.current["alerts"].selectExpr("detection_id AS id").distinct()
+            this_run.replace(known, materialise(alerted))
+        run_batches(serious.select("id", "threat_level"), warehouse, job, raise_alerts, options)
+    finally:
+        folder.remove()
     return warehouse.read(layout.name)
 
 

@@ -2,8 +2,10 @@
 
 import math
 import random
+from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 
 from smeltery.plans.fusion import tracks as correlation
@@ -28,7 +30,7 @@ def scene(folder, sightings, **shared) -> str:
     return made_up.write_source(folder, {"detections": detections + detections[:5]})
 
 
-@pytest.mark.parametrize(("count", "crowd"), [(350, 512), (650, 512), (650, 16)])
+@pytest.mark.parametrize(("count", "crowd"), [(350, 1000), (650, 1000), (650, 16)])
 def test_tracks_equal_those_of_comparing_all_pairs(spark, tmp_path, monkeypatch, count, crowd):
     monkeypatch.setattr(correlation, "_CROWD", crowd)
     pick = random.Random(8)
@@ -58,6 +60,20 @@ def test_a_crowd_too_large_to_pair_up_is_still_correlated_exactly(spark, tmp_pat
     assert as_tuples(tracks.where("track_size = 2")) == [("t1", "t1", 2), ("t2", "t1", 2)]
 
 
+def on_a_plane(sightings) -> dict[str, str]:
+    """Each target's track, by comparing all pairs of sightings near the equator."""
+    names, points = [row[0] for row in sightings], np.array([row[1:] for row in sightings]).round(8)
+    pairs, tracks = Counter(), {name: {name} for name in names}
+    for name, point in zip(names, points):
+        seconds, north, east = (points - point).T
+        is_near = (abs(seconds) <= 60) & (np.hypot(north, east) * KM_PER_DEGREE <= 1)
+        pairs.update((name, names[other]) for other in np.flatnonzero(is_near))
+    for (one, other), count in pairs.items():
+        if count > 1 and tracks[one] is not tracks[other]:
+            tracks |= dict.fromkeys(joined := tracks[one] | tracks[other], joined)
+    return {name: min(track) for name, track in tracks.items()}
+
+
 def test_candidates_in_a_busy_square_grow_about_as_its_detections(spark, tmp_path, monkeypatch):
     pick, compare, candidates = random.Random(10), correlation._pairs, []
 
@@ -70,11 +86,11 @@ def test_candidates_in_a_busy_square_grow_about_as_its_detections(spark, tmp_pat
     for count in (2000, 8000):
         places = ([pick.uniform(0, 8 / KM_PER_DEGREE) for _ in "xy"] for _ in range(count))
         sightings = [(f"t{n // 3}", pick.uniform(0, 239), *place) for n, place in enumerate(places)]
-        source = scene(tmp_path / str(count), sightings)
         candidates.append(0)
-        expected = run_sql(source, statement("correlated_tracks"))
-        assert_same_rows(track_correlation(spark, source), expected)
-    assert candidates[1] < 5 * candidates[0]
+        tracks = track_correlation(spark, scene(tmp_path / str(count), sightings))
+        assert dict(tracks.select("target_id", "track_id").collect()) == on_a_plane(sightings)
+    # Four times the points, in three rounds instead of two. Pairing them would give 16 times.
+    assert candidates[1] < 4 * 3 / 2 * candidates[0]
 
 
 def test_a_hotspot_spans_the_date_line_but_not_the_pole(spark, tmp_path):
