@@ -18,6 +18,7 @@ from smeltery.runtime.scratch import materialise
 
 _INDEX_SCHEMA = """dimension int, shard long, layer_sizes array<int>, neighbours array<int>,
     first_rows array<long>, vec_ids array<long>, vectors array<double>"""
+_FOUND = ("query_id", "vec_id", "score")
 
 # A shard, or a block of queries, holds at most about this many components.
 _MAX_COMPONENTS = 2**22
@@ -71,14 +72,15 @@ def nearest_neighbours(
     """
 
     def search(group: pa.RecordBatch) -> Columns:
-        shard, asked = _Shard(group[:1]), group[1:]
-        ids = asked["vec_id"].to_numpy()
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for start in range(0, len(asked), _QUERIES_AT_ONCE):
-            part = slice(start, start + _QUERIES_AT_ONCE)
-            vectors = _matrix(asked["embedding"][part])
-            found.append(shard.nearest(ids[part], vectors, k, beam, skip_own_id))
-        return dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
+        """The graph has no id, so it sorts first. Hashing may leave a shard or a block empty."""
+        if group["vec_id"].null_count == 0 or len(group) == 1:
+            return dict.fromkeys(_FOUND, [])
+        shard, found = _Shard(group[:1]), []
+        for start in range(1, len(group), _QUERIES_AT_ONCE):
+            asked = group.slice(start, _QUERIES_AT_ONCE)
+            ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked["embedding"])
+            found.append(shard.nearest(ids, vectors, k, beam, skip_own_id))
+        return dict(zip(_FOUND, map(np.concatenate, zip(*found))))
 
     asked = _usable(queries)
     blocks = _parts_per_dimension(asked, _QUERIES_PER_BLOCK, "blocks")

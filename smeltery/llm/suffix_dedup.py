@@ -5,19 +5,18 @@ first ``window`` bytes. The groups that still tie then are exactly the repeated
 compared, and hashes only decide where a suffix is sorted.
 
 Spark's shuffle is the pass over the leading digit (see :mod:`smeltery.llm.suffix_runs`), and tasks
-make the other passes on a few buckets at a time. The shuffle moves about three times the text, so
+make the other passes on a few buckets at a time. The shuffle moves over three times the text, so
 it is made in waves, each of which frees its files before the next begins.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import documents, suffix_runs
@@ -32,14 +31,19 @@ from smeltery.llm.arrays import (
 from smeltery.llm.tasks import Columns, map_blocks, map_partitions, shuffle_partitions, text_blocks
 from smeltery.operators.frames import union_all
 from smeltery.runtime.scratch import materialise
+from smeltery.runtime.session import overridden
 
 MAX_WINDOW = 4096
 
 _BUCKET_BYTES = 2**22
+
+# An anchor is crowded if it has half a task's share of the runs, within these bounds.
 _MIN_CROWDED_RUNS = 2**10
 _MAX_CROWDED_RUNS = 2**16
 _SAMPLED_RUNS_OF_CROWD = 32
 _CROWD_FILTER_WORDS = 2**20
+
+# Has Spark drop a query's shuffle files as it ends, not at some later garbage collection.
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A span holds its start in the high half of an integer, and its end in the low half.
@@ -91,7 +95,7 @@ def _repeated_spans(texts: DataFrame, window: int, waves: int) -> DataFrame:
         parcels = map_partitions(texts, wave.deal, "bucket long, runs binary, settled binary")
         by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
         spans = map_partitions(by_bucket, wave.sort, "doc_id long, text_key int, span long")
-        with _freeing_shuffle_files(spark):
+        with overridden(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
             found.append(materialise(spans))
     return union_all(found).groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
 
@@ -255,14 +259,3 @@ def _to_character_boundary(
         inside = (positions != limits) & (data.take(positions, mode="clip") & 0xC0 == 0x80)
         positions = positions + step * inside
     return positions
-
-
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -1,6 +1,5 @@
 """Running this package's Python code in Spark tasks, on bounded amounts of data at a time."""
 
-import functools
 import io
 import pathlib
 import zipfile
@@ -10,7 +9,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +25,8 @@ _BLOCK_SIZE = 2**21
 # What a row counts towards its block besides its text, so that blocks of empty texts end too.
 _ROW_SIZE = 512
 
+_shipped_to: set[str] = set()
+
 
 def map_partitions(
     rows: DataFrame,
@@ -34,7 +34,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -103,15 +103,16 @@ def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[
         yield pa.concat_batches(parts)
 
 
-@functools.cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library even if it is installed only where the job starts."""
-    package = pathlib.Path(smeltery.__file__).parent
-    if not package.is_dir():  # It came as an archive, which Spark distributes itself.
+    context, package = spark.sparkContext, pathlib.Path(smeltery.__file__).parent
+    # If the library came as an archive, Spark distributes that itself.
+    if context.applicationId in _shipped_to or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = new_shared_folder(SparkSession.active(), "code")
+    folder = new_shared_folder(spark, "code")
     context.addPyFile(str(folder.publish(f"{folder.name}.zip", content.getvalue())))
+    _shipped_to.add(context.applicationId)

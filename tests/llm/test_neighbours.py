@@ -55,7 +55,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_listed(spark):
     usable = [(1, [1e200, 0.0]), (2, [0.0, 1e-200]), (2, [0.0, 1e-200]), (3, [-2.0, 0.0])]
     others = [(4, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     vectors = vector_table(spark, usable + others)
-    found = nearest_neighbours(build_index(vectors), vectors)
+    found = nearest_neighbours(build_index(vectors, shard_size=1), vectors)
     assert rows_of(found, "*") == [
         *((1, 1, 2, 0.0), (1, 2, 3, -1.0)),
         *((2, 1, 1, 0.0), (2, 2, 3, 0.0)),
