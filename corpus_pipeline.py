@@ -16,7 +16,7 @@ from smeltery.llm.queries import PACKING_TOKENIZER, toxicity_model
 from smeltery.llm.suffix_dedup import remove_repeated_passages
 from smeltery.llm.toxicity import remove_toxic
 from smeltery.llm.vocabularies import vocabulary_path
-from smeltery.runtime.scratch import materialise, scratch_space
+from smeltery.runtime.scratch import scratch_space
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to the shared folder and read back."""
     docs = documents.read_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
-    with scratch_space(spark) as keep:
+    with scratch_space(spark) as keep_for_good:
         for _, stage in cleaning:
-            docs = materialise(stage(spark, docs, sf_dir))
-        return keep(last_stage(spark, docs, sf_dir))
+            with scratch_space(spark) as keep_for_this_run:
+                docs = keep_for_this_run(stage(spark, docs, sf_dir))
+        return keep_for_good(last_stage(spark, docs, sf_dir))
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
