@@ -38,8 +38,10 @@ def in_id_order(docs: DataFrame) -> DataFrame:
     sliced = located.withColumn("is_borrowed", F.explode(copies)).withColumn(
         "slice", F.pmod(F.col("own") - F.col("is_borrowed").cast("int"), max(len(firsts), 1))
     )
-    place = F.row_number().over(Window.partitionBy("slice").orderBy("is_borrowed", "position"))
-    return sliced.select("doc_id", "text", "slice", place.alias("place"), "is_borrowed")
+    # Ordering by the id itself keeps it from being pruned, so all readers share one shuffle.
+    in_slice = Window.partitionBy("slice").orderBy("is_borrowed", "doc_id", "position.tie")
+    place = F.row_number().over(in_slice).alias("place")
+    return sliced.select("doc_id", "text", "slice", place, "is_borrowed")
 
 
 def of_next(column: str) -> Column:
