@@ -1,9 +1,9 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame functions only.
 
 See Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010). A text is a bag
-of lower-cased words, split at white space and weighted by their counts. Two fingerprints agree in
-a sample with a probability equal to the generalised Jaccard similarity of their bags: the sum of
-the lesser weights over the sum of the greater ones.
+of lower-cased words, split at ASCII white space and weighted by their counts. Two fingerprints
+agree in a sample with a probability equal to the generalised Jaccard similarity of their bags: the
+sum of the lesser weights over the sum of the greater ones.
 """
 
 from collections.abc import Sequence
@@ -115,31 +115,30 @@ def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _draws(terms: DataFrame, samples: int) -> DataFrame:
     """Per term and sample, its ``draw`` and the ``step`` of its weight that the draw stands for.
 
-    Two Gamma(2, 1) variates r and c, each the negated logarithm of a product of two uniforms, and
-    a uniform beta depend only on the term and the sample. The weight enters through the step.
+    Two Gamma(2, 1) variates c and r and a uniform beta depend only on the term and the sample:
+    ``step = floor(ln(weight) / r + beta)`` and ``draw = c * exp(-r * (step + 1 - beta))``.
+
+    A sum of two exponentials is such a variate, and its split is an independent uniform. So three
+    exponentials give all three: ``c = e1 + e2``, ``r = e3 - ln(e1 / c)`` and ``beta = e3 / r``. The
+    draw is then ``e1 * exp(-r * step)``, and for the many terms of weight 1 simply ``e1``.
     """
     seeded = terms.selectExpr(
         "*", f"posexplode(sequence(first_seed, first_seed + {samples - 1})) AS (sample, seed)"
     )
-    noise = derive(seeded, one="xxhash64(seed)", other="xxhash64(~seed)")
     uniforms = derive(
-        noise,
-        r_product=f"{_uniform('one', 0, 21)} * {_uniform('one', 21, 21)}",
-        c_product=f"{_uniform('other', 0, 32)} * {_uniform('other', 32, 32)}",
-        beta=_uniform("one", 42, 22),
-    )
-    # A lower bound on the draw that needs no logarithm: c is at least 2 (1 - q) / (1 + q) for its
-    # product q, and its divisor at most weight * exp(r), or less if the step is known to be 0.
-    reach = "if(weight = 1, 1 - beta * (1 - r_product), weight)"
-    hopeful = uniforms.where(
-        f"""2 * (1 - c_product) * r_product * total <= {_HOPELESS} * (1 + c_product) * {reach}
-            OR term = 0"""
+        seeded,
+        u1=_uniform("xxhash64(seed)"),
+        u2=_uniform("xxhash64(~seed)"),
+        u3=_uniform("shiftright(xxhash64(seed), 32)"),
     )
-    gammas = derive(hopeful, r="-ln(r_product)", c="-ln(c_product)")
-    stepped = derive(gammas, step="if(weight = 1, 0, floor(ln(weight) / r + beta))")
-    return derive(stepped, draw="c * exp(-r * (step - beta + 1))")
+    least_draw = "(1 - u1) * if(weight = 1, 1, u3 / weight)"
+    hopeful = uniforms.where(f"{least_draw} * total <= {_HOPELESS} OR term = 0")
+    with_c = derive(hopeful, e1="-ln(u1)", c="-ln(u1 * u2)")
+    with_r = derive(with_c, r="if(weight = 1, NULL, -ln(u3 * e1 / c))")
+    stepped = derive(with_r, step="if(weight = 1, 0, floor(ln(weight / u3) / r))")
+    return derive(stepped, draw="if(step = 0, e1, e1 * exp(-r * step))")
 
 
-def _uniform(source: str, shift: int, bits: int) -> str:
-    """Some bits of a hash as a number strictly between 0 and 1."""
-    return f"(((shiftright({source}, {shift}) & {2**bits - 1}L) + 0.5D) * {2.0**-bits!r}D)"
+def _uniform(noise: str) -> str:
+    """The low half of a hash as a number strictly between 0 and 1."""
+    return f"(({noise} & {2**32 - 1}L) + 0.5D) * {2.0**-32!r}D"
