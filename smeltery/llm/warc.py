@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.capture_index import Match, find_lines, url_key, write_index
 from smeltery.llm.files import Folder
-from smeltery.llm.tasks import Columns, map_partitions, text_blocks
+from smeltery.llm.tasks import Columns, map_partitions, shuffle_partitions, text_blocks
 from smeltery.llm.warc_records import Page, Record, payload_digest
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.joins import lookup
@@ -114,7 +114,8 @@ def read_captures(captures: DataFrame, archive_dir: str) -> DataFrame:
             }
 
     stretch = F.expr(f"record.offset div {_READ_TOGETHER_BYTES}")
-    nearby = captures.repartition("record.file", stretch)
+    # Captures are tiny beside their records, so Spark must not merge tasks by their size.
+    nearby = captures.repartition(shuffle_partitions(captures.sparkSession), "record.file", stretch)
     return map_partitions(
         nearby.sortWithinPartitions("record.file", "record.offset"),
         lambda batches: _in_batches(read(batches)),
