@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.functions.json_values import canonical_text, field_texts
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.running import Total, running_totals
-from smeltery.runtime.scratch import materialise, reusable
+from smeltery.runtime.scratch import materialise, reusable, scratch_space
 from smeltery.sources import envelopes
 from smeltery.sources.envelopes import CHANGE_ORDER, DELETE, UPDATE
 from smeltery.sources.folder import Source
@@ -48,11 +48,11 @@ def cdc_continuity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
         record_offset="min(record_offset)",
     )
     previous = {"previous": Total("max", "struct(ts_ms, record_offset, op, leaves)")}
-    chained = materialise(running_totals(reusable(distinct), _ROW, CHANGE_ORDER, previous))
-    judged = derive(chained.where(f"op IN ('{UPDATE}', '{DELETE}')"), gap=_GAP)
-    return _in_any_order(judged.where("gap IS NOT NULL"), chained).select(
-        "table_name", "id", "record_offset", "ts_ms", "op", "gap"
-    )
+    with scratch_space(spark) as keep:
+        chained = materialise(running_totals(reusable(distinct), _ROW, CHANGE_ORDER, previous))
+        judged = derive(chained.where(f"op IN ('{UPDATE}', '{DELETE}')"), gap=_GAP)
+        gaps = _in_any_order(judged.where("gap IS NOT NULL"), chained)
+        return keep(gaps.select("table_name", "id", "record_offset", "ts_ms", "op", "gap"))
 
 
 def _in_any_order(gaps: DataFrame, chained: DataFrame) -> DataFrame:
