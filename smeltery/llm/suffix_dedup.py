@@ -35,7 +35,9 @@ from smeltery.runtime.session import overridden
 
 MAX_WINDOW = 4096
 
-_BUCKET_BYTES = 2**22
+# Buckets are small, so that tasks get even shares. A task sorts many of them at once.
+_BUCKET_BYTES = 2**16
+_SORT_BYTES = 2**22
 
 # An anchor is crowded if it has half a task's share of the runs, within these bounds.
 _MIN_CROWDED_RUNS = 2**10
@@ -91,9 +93,9 @@ def _repeated_spans(texts: DataFrame, window: int, waves: int) -> DataFrame:
 
     found = []
     for number in range(waves):
-        wave = _Wave(window, number, waves, buckets, _BUCKET_BYTES, crowded)
-        parcels = map_partitions(texts, wave.deal, "bucket long, runs binary, settled binary")
-        by_bucket = parcels.repartition("bucket").sortWithinPartitions("bucket")
+        wave = _Wave(window, number, waves, buckets, _SORT_BYTES, crowded)
+        dealt = map_partitions(texts, wave.deal, "bucket long, run binary, settled binary")
+        by_bucket = dealt.repartition("bucket").sortWithinPartitions("bucket")
         spans = map_partitions(by_bucket, wave.sort, "doc_id long, text_key int, span long")
         with overridden(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
             found.append(materialise(spans))
@@ -134,11 +136,11 @@ class _Wave:
     number: int
     waves: int
     buckets: int
-    bucket_bytes: int
+    sort_bytes: int
     crowded: Broadcast
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Pack the runs of a partition into parcels, one for each bucket at a time."""
+        """Give each run of a partition's texts the bucket of its anchor."""
         crowd_filter = np.zeros(_CROWD_FILTER_WORDS, np.int64)
         np.put(crowd_filter, *self.crowded.value)
         slabs = (
@@ -146,51 +148,49 @@ class _Wave:
             for block in text_blocks(batches)
             for runs in suffix_runs.cut_runs(block, self.window, self.number, self.waves)
         )
-        for runs in _gathered(slabs, self.bucket_bytes):
+        for runs in _gathered(slabs, self.sort_bytes):
             anchor = suffix_runs.anchor_hashes(runs).view(np.int64)
             word = crowd_filter[(anchor >> 6) % _CROWD_FILTER_WORDS]
             is_crowded = (word >> (anchor & 63) & 1).astype(bool)
             if is_crowded.any():
                 yield from self._deal_crowd(runs[is_crowded])
                 runs, anchor = runs[~is_crowded], anchor[~is_crowded]
-            yield self._parcels(runs, anchor)
+            yield self._rows(runs, anchor)
 
     def _deal_crowd(self, runs: np.ndarray) -> Iterator[Columns]:
         """Settle what repeats among these runs, and spread the rest by all digits of the window."""
         run, place = suffix_runs.repeated_suffixes(runs, self.window)
         settled = _spans(runs, run, place, self.window).tobytes()
-        yield {"bucket": runs["doc_id"][:1].copy(), "runs": [b""], "settled": [settled]}
+        yield {"bucket": runs["doc_id"][:1].copy(), "run": [None], "settled": [settled]}
         repeated = offsets_of(runs["suffixes"])[run] + place
         open_suffixes = np.delete(unroll(runs["suffixes"]), repeated, axis=1)
-        portions = 1 + open_suffixes.shape[1] * runs.itemsize // self.bucket_bytes
+        portions = 1 + open_suffixes.shape[1] * runs.itemsize // self.sort_bytes
         for run, place in np.array_split(open_suffixes, portions, axis=1):
             singles = suffix_runs.single_suffixes(runs, run, place, self.window)
             hashes = suffix_runs.window_hashes(singles, self.window)
-            yield self._parcels(singles, hashes.view(np.int64))
+            yield self._rows(singles, hashes.view(np.int64))
 
-    def _parcels(self, runs: np.ndarray, hashes: np.ndarray) -> Columns:
-        bucket = hashes % self.buckets
-        present, sizes = np.unique(bucket, return_counts=True)
-        packed = binary_array(runs.take(np.argsort(bucket, kind="stable")), offsets_of(sizes))
-        return {"bucket": present, "runs": packed, "settled": pa.repeat(b"", len(present))}
+    def _rows(self, runs: np.ndarray, hashes: np.ndarray) -> Columns:
+        packed = binary_array(runs, np.arange(len(runs) + 1))
+        return {"bucket": hashes % self.buckets, "run": packed, "settled": pa.nulls(len(runs))}
 
     def sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Sort the buckets of a partition in turn, and yield the spans of repeated windows."""
+        """Sort a partition's buckets, some at a time, and yield the spans of repeated windows."""
         layout = suffix_runs.run_type(self.window)
-        held, limit, open_bucket = bytearray(), 2 * self.bucket_bytes, None
+        held, buckets, limit = bytearray(), [], self.sort_bytes
         for batch in batches:
-            yield _span_columns(flat_bytes(batch["settled"])[0].view(_SPAN))
-            data, offsets = flat_bytes(batch["runs"])
-            for bucket, start, end in zip(batch["bucket"].to_pylist(), offsets, offsets[1:]):
-                if held and (bucket != open_bucket or len(held) > limit):
-                    spans, unsettled = self._settle(np.frombuffer(held, layout))
-                    yield spans
-                    # Later parcels of a large bucket need to meet only the first holders so far.
-                    runs = np.frombuffer(held, layout)[unsettled & (bucket == open_bucket)]
-                    held = bytearray(runs.tobytes())
-                    limit = 2 * max(self.bucket_bytes, len(held))
-                held += data[start:end].data
-                open_bucket = bucket
+            if batch["settled"].null_count < len(batch):
+                yield _span_columns(flat_bytes(batch["settled"])[0].view(_SPAN))
+            held += flat_bytes(batch["run"])[0].data
+            buckets.append(batch["bucket"].filter(batch["run"].is_valid()).to_numpy())
+            if len(held) > limit:
+                runs, bucket = np.frombuffer(held, layout), np.concatenate(buckets)
+                spans, unsettled = self._settle(runs)
+                yield spans
+                # The rest of the last bucket needs to meet only the first holders so far.
+                waiting = unsettled & (bucket == bucket[-1])
+                held, buckets = bytearray(runs[waiting].tobytes()), [bucket[waiting]]
+                limit = max(self.sort_bytes, 2 * len(held))
         if held:
             yield self._settle(np.frombuffer(held, layout))[0]
 

@@ -9,6 +9,7 @@ import pytest
 from smeltery.llm import suffix_dedup
 from smeltery.llm.radix import equal_prefixes
 from smeltery.llm.suffix_dedup import remove_repeated_passages
+from smeltery.runtime.session import separate_session
 from tests.llm.corpora import ODD_DOCUMENTS, in_any_order, prose, rows_of, table
 
 
@@ -64,10 +65,11 @@ def test_a_passage_in_most_documents_whether_or_not_it_is_noticed(spark, monkeyp
     monkeypatch.setattr(suffix_dedup, "_MIN_CROWDED_RUNS", sampled_runs)
     monkeypatch.setattr(suffix_dedup, "_MAX_CROWDED_RUNS", sampled_runs)
     monkeypatch.setattr(suffix_dedup, "_SAMPLED_RUNS_OF_CROWD", sampled_runs)
-    monkeypatch.setattr(suffix_dedup, "_BUCKET_BYTES", 2**13)
+    monkeypatch.setattr(suffix_dedup, "_SORT_BYTES", 2**13)
     documents = [(n, f"{prose(n % 5, n % 90)} {prose(25, -1)} {n % 7}") for n in range(600)]
     random.Random(6).shuffle(documents)
-    assert_exact(spark, documents, 50, 1)
+    small_batches = separate_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    assert_exact(small_batches, documents, 50, 1)
 
 
 def test_spans_can_be_widened_to_whole_characters(spark):
