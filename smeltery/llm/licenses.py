@@ -171,6 +171,7 @@ def _features(texts: DataFrame, ngrams: list[str], paragraph_break: str = "\n")
     keys = [name for name in texts.columns if name != "text"]
     split = F.posexplode(F.split("text", paragraph_break)).alias("paragraph", "text")
     words = texts.select(*keys, split).withColumn("words", _words(F.col("text")))
+    # Exploding a bare column would have the optimizer add a filter that finds the words again.
     found = (
         words.selectExpr("*", "posexplode(concat(words)) AS (at, word)")
         .join(F.broadcast(vocabulary), "word")

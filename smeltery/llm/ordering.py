@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import documents
 from smeltery.llm.literals import json_literal
-from smeltery.llm.tasks import shuffle_partitions
+from smeltery.runtime.session import shuffle_partitions
 
 _SLICES_PER_PARTITION = 32
 _MIN_SLICE_ROWS = 32

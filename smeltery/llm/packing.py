@@ -18,9 +18,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from smeltery.llm import documents
 from smeltery.llm.arrays import binary_array, byte_strings, flat_bytes, offsets_of, unroll
-from smeltery.llm.tasks import Columns, map_blocks, map_partitions, shuffle_partitions
+from smeltery.llm.tasks import Columns, map_blocks, map_partitions
 from smeltery.llm.vocabularies import read_vocabulary
 from smeltery.llm.word_cache import TOKEN, WordCache
+from smeltery.runtime.session import shuffle_partitions
 
 _PLACEMENT = ("sequence_id", "offset", "sequence_tokens", "padding")
 _SEQUENCES_PER_TASK = 2**36

@@ -5,7 +5,7 @@ first ``window`` bytes. The groups that still tie then are exactly the repeated
 compared, and hashes only decide where a suffix is sorted.
 
 Spark's shuffle is the pass over the leading digit (see :mod:`smeltery.llm.suffix_runs`), and tasks
-make the other passes on a few buckets at a time. The shuffle moves over three times the text, so
+make the other passes on a few buckets at a time. The shuffle moves about four times the text, so
 it is made in waves, each of which frees its files before the next begins.
 """
 
@@ -28,10 +28,10 @@ from smeltery.llm.arrays import (
     offsets_of,
     unroll,
 )
-from smeltery.llm.tasks import Columns, map_blocks, map_partitions, shuffle_partitions, text_blocks
+from smeltery.llm.tasks import Columns, map_blocks, map_partitions, text_blocks
 from smeltery.operators.frames import union_all
 from smeltery.runtime.scratch import materialise
-from smeltery.runtime.session import overridden
+from smeltery.runtime.session import overridden, shuffle_partitions
 
 MAX_WINDOW = 4096
 

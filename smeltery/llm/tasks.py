@@ -84,10 +84,6 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterat
             yield batch.slice(start, end - start)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     parts, open_key = [], None
     for batch in batches:

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.capture_index import Match, find_lines, url_key, write_index
 from smeltery.llm.files import Folder
-from smeltery.llm.tasks import Columns, map_partitions, shuffle_partitions, text_blocks
+from smeltery.llm.tasks import Columns, map_partitions, text_blocks
 from smeltery.llm.warc_records import Page, Record, payload_digest
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.joins import lookup
 from smeltery.runtime.paths import Path
 from smeltery.runtime.scratch import materialise, scratch_space
+from smeltery.runtime.session import shuffle_partitions
 
 _EXTENT = "struct<file: string, offset: long, length: long>"
 _CAPTURE = f"page_id long, url string, record {_EXTENT}, original {_EXTENT}"
