@@ -31,6 +31,7 @@ def source_folder(folder, docs) -> str:
 
 def test_stages_keep_the_columns_and_pass_their_decisions_on(spark, tmp_path):
     extra = ("bigint(length(text)) AS n_chars", "'own' AS spans", "'own' AS n_dropped")
+    extra += ("timestamp_seconds(1) AS seen", "map('a', array(1.5)) AS tags", "0.5D AS score")
     docs = table(spark, [*ODD_DOCUMENTS, *PLANTED.items()]).selectExpr("*", *extra)
     folder, expected = source_folder(tmp_path, docs), dict(PLANTED)
     effects = [
