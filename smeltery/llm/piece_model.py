@@ -30,6 +30,7 @@ class Piece:
 class PieceModel:
     pieces: tuple[Piece, ...]
     is_bpe: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: str
@@ -40,14 +41,17 @@ class PieceModel:
 
         The numbers below are those of the fields in SentencePiece's protocol buffer.
         """
-        fields = list(_fields(content))
-        pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == 1)
-        trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        fields = list(message_fields(content))
+        pieces = tuple(_piece(value) for number, value in fields if number == 1)
+        trainer, normaliser, denormaliser = (
+            dict(message_fields(dict(fields).get(number, b""))) for number in (2, 3, 5)
+        )
         texts = {piece.text for piece in pieces if piece.kind == Kind.NORMAL}
         unsupported = {
             "words or characters as its type": trainer.get(3, 1) not in (1, 2),
             "no byte fallback": sum(piece.kind == Kind.BYTE for piece in pieces) != 256,
-            "a character map in its normaliser": normaliser.get(2),
+            "rules for decoded text": denormaliser.get(2),
+            "spaces at the end of its pieces": trainer.get(24),
             "unescaped spaces": not normaliser.get(5, True),
             "user-defined or unused pieces": any(
                 piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces
@@ -60,6 +64,7 @@ class PieceModel:
         return cls(
             pieces,
             is_bpe=trainer.get(3) == 2,
+            character_map=normaliser.get(2, b""),
             adds_prefix=bool(normaliser.get(3, True)),
             squeezes_spaces=bool(normaliser.get(4, True)),
             unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),
@@ -69,12 +74,13 @@ class PieceModel:
         return {piece.text: at for at, piece in enumerate(self.pieces) if piece.kind == kind}
 
 
-def _piece(fields: dict) -> Piece:
+def _piece(message: bytes) -> Piece:
+    fields = dict(message_fields(message))
     (score,) = struct.unpack("<f", fields.get(2, bytes(4)))
     return Piece(fields[1].decode(), score, Kind(fields.get(3, Kind.NORMAL)))
 
 
-def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+def message_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and raw value of each field of a protocol buffer."""
     at = 0
     while at < len(message):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import documents
 from smeltery.llm.arrays import binary_array, byte_strings, flat_bytes, list_array, offsets_of
+from smeltery.llm.character_map import CharacterMap
 from smeltery.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel
 from smeltery.llm.tasks import Columns, map_blocks
 from smeltery.llm.transducer import Transducer
@@ -76,18 +77,31 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 class Encoder:
-    """Runs the transducer on the words that a worker has not met yet."""
+    """Runs the transducer on the words that a worker has not met yet.
+
+    A character map can make and remove spaces, so it is applied before texts are cut into words.
+    """
 
     def __init__(self, model: PieceModel):
+        self._characters = CharacterMap(model.character_map) if model.character_map else None
+        self._keeps_lone_prefix = model.adds_prefix and not model.squeezes_spaces
         self._transducer = Transducer(model)
         joined = re.findall("[A-Za-z]([.,])", " ".join(model.ids_of(Kind.NORMAL)))
         self._cache = WordCache("".join(set(".,").difference(joined)).encode())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        marked = pc.binary_join_element_wise(_TEXT_START, texts.cast(pa.binary()), b"")
-        ids, offsets = self._cache.encode(marked, self._encode_words)
+        ids, offsets = self._cache.encode(self._mapped_and_marked(texts), self._encode_words)
         return list_array(ids.view(np.int32), offsets)
 
+    def _mapped_and_marked(self, texts: pa.Array) -> pa.Array:
+        mapped = self._characters.apply(texts) if self._characters else texts.cast(pa.binary())
+        marked = pc.binary_join_element_wise(_TEXT_START, mapped, b"")
+        if self._characters and self._keeps_lone_prefix:
+            # Unlike an empty text, one whose characters all vanish still gets its prefix.
+            vanished = pc.and_(pc.equal(mapped, b""), pc.not_equal(texts, ""))
+            return pc.if_else(vanished, b" ", marked)
+        return marked
+
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         opens_text = np.array([word.startswith(_TEXT_START) for word in words])
         inputs = [word.removeprefix(_TEXT_START).decode() for word in words]

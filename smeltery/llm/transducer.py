@@ -1,6 +1,6 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers.
 
-    input  o  normaliser  o  (pieces | byte fallback)*  o  merge order
+    input  o  character map  o  normaliser  o  (pieces | byte fallback)*  o  merge order
 
 Weights are in the tropical semiring: they add along a path, and the least sum wins. A unigram
 model weighs each piece by its negated score. Scores of a BPE model are merge ranks, not costs, so
@@ -9,7 +9,7 @@ leave side by side. The one finite path is then the BPE segmentation (Berglund a
 "Formalizing BPE Tokenization", 2023).
 
 The machines are arc tables. They are composed with many inputs at once, and only as far as those
-inputs reach.
+inputs reach. The character map, if the model has one, is in :mod:`smeltery.llm.character_map`.
 """
 
 from dataclasses import dataclass

@@ -6,9 +6,9 @@ import struct
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from smeltery.llm.piece_model import Kind, PieceModel
+from smeltery.llm.piece_model import Kind, PieceModel, message_fields
 from smeltery.llm.sentence_pieces import (
     Decoder,
     Encoder,
@@ -26,11 +26,22 @@ def model_path():
     return vocabulary_path("piece_bpe_32k.model")
 
 
-def unigram_model(adds_prefix: bool, squeezes_spaces: bool, fallback: bool = True) -> bytes:
+def compiled_rules(name: str) -> bytes:
+    """One of the character maps that come with the SentencePiece library."""
+    model = dict(message_fields(SentencePieceNormalizer(rule_name=name).serialized_model_proto()))
+    return dict(message_fields(model[3]))[2]
+
+
+def unigram_model(
+    adds_prefix: bool, squeezes_spaces: bool, fallback: bool = True, character_map: bytes = b""
+) -> bytes:
     """A small model file, written by hand."""
 
+    def varint(value: int) -> bytes:
+        return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + varint(value >> 7)
+
     def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
+        return bytes([number << 3 | 2]) + varint(len(content)) + content
 
     def piece(text: str, score: float, kind: Kind) -> bytes:
         return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
@@ -44,7 +55,7 @@ def unigram_model(adds_prefix: bool, squeezes_spaces: bool, fallback: bool = Tru
             *(piece(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(256 * fallback)),
             *(piece(text, -pick.uniform(2, 3 + 2 * len(text)), Kind.NORMAL) for text in texts),
             field(2, bytes([0x18, 1, 0x98, 2, fallback])),
-            field(3, bytes([0x18, adds_prefix, 0x20, squeezes_spaces])),
+            field(3, field(2, character_map) + bytes([0x18, adds_prefix, 0x20, squeezes_spaces])),
         ]
     )
 
@@ -80,6 +91,19 @@ def test_the_shortest_path_is_the_likeliest_under_a_unigram_model(adds_prefix, s
     assert_like_the_library(unigram_model(adds_prefix, squeezes_spaces), texts)
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("adds_prefix", [True, False])
+@pytest.mark.parametrize("squeezes_spaces", [True, False])
+def test_a_character_map_is_applied_before_the_pieces(rules, adds_prefix, squeezes_spaces):
+    pick = random.Random(5)
+    # Characters that compose, expand, become spaces or vanish.
+    awkward = "abceA  é\u0301\u0323\u0344\u1100\u1161\u11a8ｶﾞａﬁ㍿ﷺ¨\t\u00a0\u3000\x00\x01\u200b"
+    texts = ["".join(pick.choices(awkward, k=pick.randrange(10))) for _ in range(4000)]
+    content = unigram_model(adds_prefix, squeezes_spaces, character_map=compiled_rules(rules))
+    assert_like_the_library(content, texts)
+    assert_like_the_library(content, [""])
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
     with pytest.raises(ValueError, match="no byte fallback"):
         PieceModel.parse(unigram_model(True, True, fallback=False))
