@@ -19,11 +19,13 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.operators.changelog import CHANGE, apply_delta, without_deletes
+from smeltery.operators.joins import join_groups
 from smeltery.operators.latest import latest_by_key
 from smeltery.runtime.paths import OwnPath, Path
 from smeltery.runtime.scratch import new_shared_folder, scratch_space
@@ -112,6 +114,21 @@ class Snapshot:
         copy.tables[name] = dataclasses.replace(table, folders=folders, patches=patches)
         return copy
 
+    def _under_patches(self, name: str) -> "Snapshot":
+        """A copy in which a table lacks the days or months whose rows no patch supersedes."""
+        table = self.tables[name]
+        if table.layout.bucketed_by or not (table.layout.partitions and table.folders):
+            return self
+        key, folder = table.layout.key, f"'.*/({LOAD}=[^/]+/[^/]+)/'"
+        placed = self.scan(name, table.folders).selectExpr(
+            *key, f"regexp_extract(_metadata.file_path, {folder}) AS _folder"
+        )
+        patched = self.scan(name, table.patches, PATCH).select(*key)
+        touched = join_groups(placed, patched, key, "left_semi").select("_folder").distinct()
+        copy, folders = self.frozen(), sorted(unquote(path) for (path,) in touched.collect())
+        copy.tables[name] = dataclasses.replace(table, folders=folders)
+        return copy
+
     def size(self, name: str) -> int:
         """The bytes of a table's files."""
         table = self.tables[name]
@@ -241,10 +258,12 @@ class Draft(Snapshot):
             return
         base, patches = (self._bucket_sizes(name, due, of) for of in (table.folders, table.patches))
         heavy = {bucket for bucket in due if patches[bucket] >= REWRITE_SHARE * base[bucket]}
-        folders = [folder for folder in table.folders if table.bucket_of(folder) not in heavy]
+        folders = list(table.folders)
         kept_patches = [patch for patch in table.patches if table.bucket_of(patch) not in due]
         if heavy:
-            folders += self._load(layout, self.in_buckets(name, heavy)._rows_to_keep(name))
+            outdated = self.in_buckets(name, heavy)._under_patches(name)
+            folders = sorted(set(folders).difference(outdated.tables[name].folders))
+            folders += self._load(layout, outdated._rows_to_keep(name))
         if light := due - heavy:
             kept_patches += self._patch(layout, self.in_buckets(name, light)._merged_patches(name))
         self._update(name, folders=folders, patches=kept_patches)

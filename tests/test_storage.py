@@ -105,6 +105,26 @@ def test_a_fold_rewrites_only_the_bucket_that_is_due(bucketed, monkeypatch, rewr
     assert len({file.parent.name for file in set(before) ^ set(files_of(after))}) == 1
 
 
+def test_a_fold_leaves_the_days_alone_that_no_patch_touches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 1)
+    monkeypatch.setattr(storage, "REWRITE_SHARE", 0)
+    layout, schema = Layout("keyed", DAILY.partitions, key=("id",)), "id int, event_time timestamp"
+    rows = [(1, at(days=1)), (2, at(days=2)), (3, at(days=2)), (4, None), (5, None)]
+    before = files_of(warehouse.store(layout, spark.createDataFrame(rows, schema)))
+
+    def untouched_after(*delta):
+        with warehouse.transaction() as draft:
+            draft.upsert(layout, spark.createDataFrame(delta, f"{schema}, _change string"))
+        assert not draft.tables["keyed"].patches
+        return [file.parent.name for file in before if file in files_of(draft.read("keyed"))]
+
+    assert len(untouched_after((6, at(days=1), "insert"))) == 3
+    moved, deleted = (2, at(days=9), "update"), (4, None, "delete")
+    assert untouched_after(moved, deleted) == [f"day={at(days=1).date()}"]
+    expected = [rows[0], (2, at(days=9)), rows[2], rows[4], (6, at(days=1))]
+    assert_same_rows(warehouse.read("keyed"), spark.createDataFrame(expected, schema))
+
+
 def test_an_index_follows_rows_that_move_or_go(bucketed):
     warehouse, layout = Warehouse(bucketed), Layout("keyed", key=("id",))
     warehouse.store(layout, bucketed.range(9000).selectExpr("id", "id div 3 AS owner"))
