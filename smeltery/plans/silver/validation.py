@@ -10,6 +10,7 @@ from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import first_by_key, latest_by_key, one_per_id
 from smeltery.plans.silver.rules import RULES
+from smeltery.runtime.scratch import reusable
 
 FAILURES = "failures"
 IS_VALID = f"size({FAILURES}) = 0"
@@ -29,11 +30,11 @@ def assess(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> D
     joined, flags = rows, []
     for name, parent in table.parents.items():
         flags.append(flag := f"_{name}_rejected")
-        verdict = parents[parent].withColumnRenamed("rejected", flag)
-        joined = lookup(joined, verdict, name, how="left")
+        broken = reusable(_broken_references(rows, name, parents[parent]))
+        joined = lookup(joined, broken.withColumnRenamed("rejected", flag), name, how="left")
         failures += [
             _failure_if(flag, name, "parent_rejected"),
-            _failure_if(f"{flag} IS NULL AND {name} IS NOT NULL", name, "parent_absent"),
+            _failure_if(f"NOT {flag}", name, "parent_absent"),
         ]
     assessed = derive(joined, failures=f"concat({', '.join(failures)})").drop(*flags)
     return _reject_duplicates(assessed, table.unique_column) if table.unique_column else assessed
@@ -76,6 +77,17 @@ def stored_verdicts(rows: DataFrame, rejects: DataFrame) -> DataFrame:
     return summarise(union_all(ids), ["id"], rejected="max(rejected)")
 
 
+def _broken_references(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Each ``id`` in a column whose parent row was ``rejected`` or, if not that, is absent.
+
+    These are far fewer than the parent's rows, so they can often be joined to the full rows
+    without shuffling those, even where the parent is too large for that.
+    """
+    keys = rows.select(column).dropna().distinct()
+    judged = lookup(keys, parent, column, how="left").where("rejected IS NOT FALSE")
+    return judged.selectExpr(f"{column} AS id", "rejected IS NOT NULL AS rejected")
+
+
 def _failure_if(condition: str, column: str, reason: str) -> str:
     """An array of one failure, or of none."""
     failure = f"named_struct('column_name', '{column}', 'reason', '{reason}')"

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from smeltery.model.tables import TABLES
 from smeltery.operators.joins import lookup, referring_to, without_keys
 from smeltery.operators.latest import latest_by_key, one_per_id
 from smeltery.operators.running import SLICE_ROWS_SETTING
@@ -11,8 +12,10 @@ from smeltery.operators.temporal import asof_join
 from smeltery.plans.cdc.records import cdc_decode_engagements
 from smeltery.plans.gold.tables import GOLD
 from smeltery.plans.serving.lookups import recent_critical_detections
+from smeltery.plans.silver.validation import assess
 from smeltery.runtime.session import separate_session
 from smeltery.sources.folder import Source
+from tests import made_up
 
 
 @pytest.fixture
@@ -68,6 +71,18 @@ def test_narrowing_a_patched_table_happens_before_it_is_shuffled(cluster, plan_o
     assert plan.index("LeftOuter") < plan.index("LeftSemi")
 
 
+def test_rows_are_checked_against_a_large_parent_without_being_shuffled(spark, tmp_path, plan_of):
+    session = separate_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    owners = {"fine": "1", "orphan": "none", "tainted": "7"}
+    weapons = [{"id": name, "unit_id": unit} for name, unit in owners.items()]
+    source = Source(session, made_up.write_source(tmp_path, {"weapons": weapons}))
+    units = session.range(50_000).selectExpr("string(id) AS id", "id = 7 AS rejected")
+    assessed = assess(TABLES["weapons"], source.landed.with_copies("weapons"), {"units": units})
+    reasons = dict(assessed.select("id", "failures.reason").collect())
+    assert reasons == {"fine": [], "orphan": ["parent_absent"], "tainted": ["parent_rejected"]}
+    assert "hashpartitioning" not in plan_of(assessed)
+
+
 def test_only_the_wanted_topic_is_parsed_and_only_once(spark, messy_dir, plan_of):
     plan = plan_of(cdc_decode_engagements(spark, messy_dir).where("hit"), "formatted")
     assert "EqualTo(topic,ops.raw.engagement_events)" in plan
