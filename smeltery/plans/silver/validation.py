@@ -8,7 +8,7 @@ from smeltery.functions.times import from_epoch_millis
 from smeltery.model.tables import Table
 from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.joins import lookup
-from smeltery.operators.latest import first_by_key, latest_by_key, one_per_id
+from smeltery.operators.latest import first_by_key, latest_of_rare_repeats, one_per_id
 from smeltery.plans.silver.rules import RULES
 from smeltery.runtime.scratch import reusable
 
@@ -49,7 +49,7 @@ def accepted(table: Table, rows: DataFrame, rejects: DataFrame) -> DataFrame:
     """The Silver rows: those not rejected, once each, cleaned."""
     # A rejection outranks the copies of its row, so one shuffle removes both.
     marks = rejects.selectExpr("id", "true AS _rejected")
-    survivors = latest_by_key(union_all([rows, marks]), ["id"], ["_rejected"])
+    survivors = latest_of_rare_repeats(union_all([rows, marks]), ["id"], ["_rejected"])
     return cleaned(table, survivors.where("_rejected IS NULL"))
 
 
