@@ -13,11 +13,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.runtime.paths import OwnPath, Path
-from smeltery.runtime.sizes import is_small
+from smeltery.runtime.sizes import compression, is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _open_space: ContextVar[OwnPath | None] = ContextVar("scratch_space", default=None)
+_is_dense: ContextVar[bool] = ContextVar("scratch_is_dense", default=False)
 
 
 def new_shared_folder(spark: SparkSession, label: str) -> OwnPath:
@@ -50,22 +51,26 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_space(
+    spark: SparkSession, dense: bool = False
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that are materialised in the block when it ends.
 
-    Yields a function that materialises a result which has to outlive the block.
+    Yields a function that materialises a result which has to outlive the block. In a ``dense``
+    block, more time is spent on compressing large tables.
     """
     outer, space = _open_space.get(), new_shared_folder(spark, "scratch")
-    token = _open_space.set(space)
+    token, density = _open_space.set(space), _is_dense.set(dense)
     try:
         yield functools.partial(_write_in, outer)
     finally:
         _open_space.reset(token)
+        _is_dense.reset(density)
         space.remove()
 
 
 def _write_in(space: OwnPath | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     table = str(space.new_child("table-") if space else new_shared_folder(spark, "table"))
-    rows.write.parquet(table)
+    rows.write.options(**compression(rows, _is_dense.get())).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -374,7 +374,7 @@ class Warehouse:
         The block is also a scratch space: what is materialised in it does not outlive it.
         """
         draft = Draft(self.snapshot())
-        with scratch_space(self.spark):
+        with scratch_space(self.spark, dense=True):
             yield draft
         if (draft.tables, draft.marks) != (draft.before.tables, draft.before.marks):
             self._commit(draft)
