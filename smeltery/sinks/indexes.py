@@ -10,8 +10,8 @@ import threading
 from pyspark.sql import DataFrame
 
 from smeltery.operators.changelog import diff, without_deletes
-from smeltery.operators.joins import join_groups, referring_to
-from smeltery.runtime.scratch import materialise
+from smeltery.operators.joins import join_groups, lookup, maybe_referring_to
+from smeltery.runtime.scratch import materialise, reusable
 from smeltery.runtime.session import concurrently
 from smeltery.sinks.layout import Layout
 from smeltery.sinks.warehouse import INDEXES, Draft, Snapshot, buckets_for
@@ -30,9 +30,9 @@ def stored_tables(snapshot: Snapshot, layer: str) -> Tables:
 
 def rows_with(snapshot: Snapshot, name: str, column: str, values: DataFrame) -> DataFrame:
     """The rows of a keyed table whose column holds a value of a one-column DataFrame."""
-    copy, values = _bucketed_copy(snapshot, name, column), values.toDF("id")
+    copy, values = _bucketed_copy(snapshot, name, column), reusable(values.toDF("id").distinct())
     rows = snapshot.in_buckets(copy, snapshot.buckets_of(copy, values)).read(copy)
-    return referring_to(rows, values, column)
+    return lookup(maybe_referring_to(rows, values, column), values, column, how="left_semi")
 
 
 def upsert(draft: Draft, layout: Layout, delta: DataFrame) -> DataFrame:
