@@ -75,7 +75,9 @@ def _widen(draft: Draft, replica: Replica, name: str, fields: list[str]) -> None
         change = ["id", "record_offset"]
         values = envelopes.typed_changes(replica.source.parsed, table, new).select(*change, *new)
         rows = draft.read_with_deletes(replica.layout(name).name)
-        widened = rows.join(values, change, "left").select(*rows.columns, *new)
+        # Only a change can fill the new columns, so landed rows stay out of the join.
+        filled = rows.where("record_offset IS NOT NULL").join(values, change, "left")
+        widened = union_all([rows.where("record_offset IS NULL"), filled])
         replica.widen(draft, name, widened, present | new)
 
 
