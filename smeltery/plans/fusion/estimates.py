@@ -14,6 +14,7 @@ from smeltery.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from smeltery.operators.components import with_root
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.joins import lookup
+from smeltery.operators.latest import first_by_key
 from smeltery.plans.fusion.tracks import linked_targets, usable_detections
 from smeltery.sources.folder import Source
 
@@ -64,7 +65,7 @@ def fused_track_estimates(
 
 
 def _fixes(detections: DataFrame, step_seconds: int) -> DataFrame:
-    """Per track and step, the mean time, place and velocity as ``fix``."""
+    """Per track and step, the mean time, place and velocity as ``fix``. Copies count once."""
     step_micros = step_seconds * MICROS_PER_SECOND
     course = heading_vector("lat", "lon", "heading_deg")
     readings = {
@@ -72,9 +73,11 @@ def _fixes(detections: DataFrame, step_seconds: int) -> DataFrame:
         **{f"{axis}_kmh": f"coalesce({_KNOWN_SPEED_KMH} * {course[axis]}, 0)" for axis in "xyz"},
         "speed_kmh": f"coalesce({_KNOWN_SPEED_KMH}, {FALLBACK_SPEED_KMH})",
     }
+    stepped = derive(detections, step=f"floor(unix_seconds(event_time) / {step_seconds})")
+    # Copies share their track and step, so one shuffle removes them and serves the aggregates.
+    gathered = stepped.repartition("track_id", "step")
     weighted = derive(
-        detections,
-        step=f"floor(unix_seconds(event_time) / {step_seconds})",
+        first_by_key(gathered, ["track_id", "step", "id"], ["id"]),
         into_step=f"pmod(unix_micros(event_time), {step_micros})",
         weight=f"pow({_ERROR_KM}, -2)",
     )

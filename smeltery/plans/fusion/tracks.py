@@ -12,6 +12,8 @@ Comparing all detections in a crowded spot would be quadratic. Three exact short
   pairs can be spare against spare, so the search never has to look for those.
 - A detection is compared with a group's only if their bounding box in a cell is within reach.
 
+Detections that no other target comes near take no part in any of this.
+
 Crowded cells are searched on a finer grid, and salted. Before that, rounds compare their targets
 only within ever larger random classes and merge those that link, so that the full search finds most
 of a crowd in one group already.
@@ -28,7 +30,8 @@ from smeltery.operators.components import connected_components, with_root
 from smeltery.operators.frames import derive, summarise
 from smeltery.operators.grid import Axis, in_home_cell, in_reachable_cells
 from smeltery.operators.joins import lookup
-from smeltery.operators.latest import first_rows, one_per_id
+from smeltery.operators.latest import first_rows
+from smeltery.operators.sieve import sift
 from smeltery.runtime.scratch import materialise, reusable, scratch_space
 from smeltery.sources.folder import Source
 
@@ -55,14 +58,14 @@ _FIX = "struct(micros, lat, lon)"
 
 
 def usable_detections(source: Source) -> DataFrame:
-    """The detections that have a target, a time and a place."""
+    """The detections that have a target, a time and a place, copies included."""
     is_usable = f"target_id IS NOT NULL AND event_time IS NOT NULL AND {on_globe('lat', 'lon')}"
-    return one_per_id(source.landed.with_copies("detections").where(is_usable))
+    return source.landed.with_copies("detections").where(is_usable)
 
 
 def track_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the target ids that are repeatedly seen at the same place and time into tracks."""
-    with scratch_space(spark) as keep:
+    with scratch_space(spark, dense=True) as keep:
         points = _points(usable_detections(Source(spark, source_dir)))
         targets = points.select("target_id").distinct()
         members = keep(with_root(targets, _tracks(points), "target_id", "track_id"))
@@ -72,20 +75,30 @@ def track_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def linked_targets(detections: DataFrame) -> DataFrame:
     """The tracks among usable detections, as :func:`connected_components` lists them."""
-    with scratch_space(detections.sparkSession) as keep:
+    with scratch_space(detections.sparkSession, dense=True) as keep:
         return keep(_tracks(_points(detections)))
 
 
 def _points(detections: DataFrame) -> DataFrame:
     """Each distinct time and place of each target, with its number of ``sightings``."""
-    fixes = detections.selectExpr(
-        "target_id", "unix_micros(event_time) AS micros", "double(lat) lat", "double(lon) lon"
-    )
-    points = summarise(fixes, fixes.columns, sightings="count(*)")
-    return materialise(derive(points, **cartesian_km("lat", "lon")))
+    point = ["target_id", "micros", "lat", "lon"]
+    exact = {"micros": "unix_micros(event_time)", "lat": "double(lat)", "lon": "double(lon)"}
+    # One shuffle serves both counts, and leaves a target's points side by side for later steps.
+    fixes = derive(detections, **exact).select("id", *point).repartitionByRange(*point)
+    points = summarise(fixes, point, sightings="count(DISTINCT id)").sortWithinPartitions(*point)
+    return derive(materialise(points), **cartesian_km("lat", "lon"))
+
+
+def _near_other_targets(points: DataFrame) -> DataFrame:
+    """The points in a cell that another target reaches, and a few more. No others can coincide."""
+    visits = in_reachable_cells(points, _SEARCH_GRID).select("cell", "target_id").distinct()
+    shared = summarise(visits, ["cell"], targets="count(*)").where("targets > 1")
+    near, _ = sift(in_home_cell(points, _SEARCH_GRID), ["cell"], shared, ["cell"])
+    return materialise(near.drop("cell"))
 
 
 def _tracks(points: DataFrame) -> DataFrame:
+    points = _near_other_targets(points)
     company = materialise(_in_company(points))
     groups = connected_components(company.select("target_id", "hub").union(_convoys(company)))
     spares = summarise(
