@@ -9,7 +9,8 @@ which return only the links that join something new. There are two passes:
 1. Each text meets one pivot, the least text that shares a bucket with it. That is linear, and
    joins most of any family of copies, however large.
 2. Buckets that still span several components are tiled in full, less the comparisons within their
-   largest component. Signatures screen these tiles, so that only likely texts are fetched.
+   largest component. Buckets that hold much the same texts are pooled first, so that a family is
+   not tiled again for every band. Signatures screen these tiles, and only likely texts are fetched.
 """
 
 import math
@@ -123,8 +124,9 @@ def _components(rows: DataFrame, nodes: DataFrame, rule: NearDuplicates) -> Data
     suspects = materialise(fetched.drop("row_key").dropDuplicates(["node"]))
 
     first_pass = connected_components(materialise(_verify(_pivot_tiles(suspects), rule)))
-    tiles = _bucket_tiles(materialise(with_root(seats, first_pass, "node", "component")))
-    likely = _screen(lookup(tiles, suspects.select("node", "signature"), "node", "node"), rule)
+    unsettled = _pooled(materialise(_unsettled(with_root(seats, first_pass, "node", "component"))))
+    tiles = _bucket_tiles(materialise(unsettled), suspects.select("node", "signature"))
+    likely = _screen(tiles, rule)
     likely = lookup(likely, suspects.select("node", "signature", "text"), "node", "node")
     links = materialise(_verify(likely, rule))
     return first_pass if links.isEmpty() else connected_components(links.union(first_pass))
@@ -162,7 +164,31 @@ def _pivot_tiles(suspects: DataFrame) -> DataFrame:
     return lookup(tiles, suspects.select("node", "signature", "text"), "node", "node")
 
 
-def _bucket_tiles(seats: DataFrame) -> DataFrame:
+def _unsettled(seats: DataFrame) -> DataFrame:
+    """The seats in buckets of several components. ``pool`` is the least pivot of their texts."""
+    buckets = summarise(
+        derive(seats, pivot="min(pivot) OVER (PARTITION BY node)"),
+        ["bucket"],
+        pool="min(pivot)",
+        is_mixed="min(component) <> max(component)",
+    )
+    return lookup(seats, buckets.where("is_mixed"), "bucket", "bucket").drop("pivot", "is_mixed")
+
+
+def _pooled(seats: DataFrame) -> DataFrame:
+    """Make one bucket of all those in a pool, where that gives their tiles fewer rows."""
+    tile_rows, text = f"count(*) * ceil(sum(bytes) / {_SIDE_BYTES})", ["node", "bytes", "component"]
+    members = seats.select("pool", *text).distinct()
+    apart = summarise(seats, ["pool", "bucket"], saved=tile_rows).drop("bucket")
+    together = summarise(members, ["pool"], saved=f"-{tile_rows}")
+    pools = summarise(apart.union(together), ["pool"], saved="sum(saved)")
+    chosen = materialise(pools.where("saved > 0").select("pool"))
+    merged = lookup(members, chosen, "pool", "pool", "left_semi")
+    others = lookup(seats, chosen, "pool", "pool", "left_anti").select(*text, "band", "bucket")
+    return others.union(merged.selectExpr(*text, "0 AS band", "xxhash64(pool) AS bucket"))
+
+
+def _bucket_tiles(seats: DataFrame, signatures: DataFrame) -> DataFrame:
     """Tiles in which any two texts of a bucket meet, unless both are in its largest component."""
     parts = summarise(seats, ["bucket", "component"], bytes="sum(bytes)")
     buckets = summarise(
@@ -178,13 +204,15 @@ def _bucket_tiles(seats: DataFrame) -> DataFrame:
                    pmod(xxhash64(node), open_sides))""",
         sides_to_meet="open_sides + if(component = largest, 0, joined_sides)",
     )
-    return placed.selectExpr("*", "explode(sequence(0, sides_to_meet - 1)) AS other").selectExpr(
+    signed = lookup(placed, signatures, "node", "node")
+    return signed.selectExpr("*", "explode(sequence(0, sides_to_meet - 1)) AS other").selectExpr(
         "xxhash64(bucket, least(side, other), greatest(side, other)) AS tile",
         "band",
         "node",
         "component",
         "side <= other AS on_left",
         "side >= other AS on_right",
+        "signature",
     )
 
 
@@ -225,7 +253,7 @@ def _likely_partners(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each left row with the right rows of other components that it may match, likeliest first.
 
-    A pair that shares an earlier band too is left to the tiles of that band.
+    A pair must share a band. If it shares an earlier one too, it is left to the tiles of that band.
     """
     signatures = flat_bytes(tile["signature"])[0].view(SLOT).reshape(len(tile), rule.slots)
     on_left, on_right = (np.array(tile[side]) for side in ("on_left", "on_right"))
@@ -237,7 +265,7 @@ def _likely_partners(
         equal = signatures[partners] == signatures[row]
         agreement = equal.sum(axis=1, dtype=np.int16)
         close = np.flatnonzero(agreement >= least_agreement)
-        by_band = equal[close].reshape(len(close), rule.bands, rule.slots_per_band)
-        close = close[~by_band[:, :band].all(axis=2).any(axis=1)]
+        shared = equal[close].reshape(len(close), rule.bands, rule.slots_per_band).all(axis=2)
+        close = close[shared.any(axis=1) & ~shared[:, :band].any(axis=1)]
         if len(close):
             yield row, partners[close[np.argsort(-agreement[close])]]

@@ -71,6 +71,22 @@ def test_families_around_the_threshold_in_many_tiles(spark, monkeypatch):
     assert rows_of(classes, "doc_id", "class_id", "class_size") == expected
 
 
+def test_a_family_around_the_threshold_is_not_tiled_again_for_every_band(spark, monkeypatch):
+    pick, base = random.Random(3), prose(100, 15)
+    documents = list(enumerate(edited(base, *pick.sample(range(100), 2)) for _ in range(120)))
+    tile_rows, screen = [], near_dedup._screen
+
+    def counting(tiles, rule):
+        tile_rows.append(tiles.count())
+        return screen(tiles, rule)
+
+    monkeypatch.setattr(near_dedup, "_screen", counting)
+    classes = near_duplicate_classes(table(spark, documents))
+    expected = in_any_order(by_all_pairs(documents))
+    assert rows_of(classes, "doc_id", "class_id", "class_size") == expected
+    assert 0 < sum(tile_rows) < 8 * len(documents)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     docs = table(spark, ODD_DOCUMENTS)
     kept = remove_near_duplicates(docs)
