@@ -10,7 +10,7 @@ from smeltery.operators.frames import derive, summarise, union_all
 from smeltery.operators.latest import latest_by_key
 from smeltery.plans.bronze.replica import as_delta, keyed_layout
 from smeltery.plans.gold.alerts import IS_SERIOUS
-from smeltery.plans.gold.view import View
+from smeltery.plans.gold.view import Latest, View
 from smeltery.runtime.scratch import materialise, new_shared_folder, scratch_space
 from smeltery.sinks.indexes import rows_with
 from smeltery.sinks.layout import Layout, Partition, hash_bucket
@@ -121,17 +121,13 @@ def stream_region_activity(
     return warehouse.read(layout.name)
 
 
+_POSITION = ("region_id", "lat", "lon", "health_percent", "status")
+
+
 def _latest_positions(tables: Tables) -> DataFrame:
     reports = tables.with_copies("unit_status_updates").where("unit_id IS NOT NULL")
     return latest_by_key(reports, ["unit_id"]).selectExpr(
-        "unit_id",
-        "id AS status_id",
-        "region_id",
-        "lat",
-        "lon",
-        "health_percent",
-        "status",
-        "event_time",
+        "unit_id", "id AS status_id", *_POSITION, "event_time"
     )
 
 
@@ -144,7 +140,7 @@ POSITIONS = View(
     _latest_positions,
     anchor="unit_id",
     anchored={"unit_status_updates": "unit_id"},
-    latest={"unit_status_updates": ("unit_id",)},
+    latest={"unit_status_updates": Latest(("unit_id",), _POSITION)},
 )
 
 
